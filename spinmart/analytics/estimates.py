@@ -111,6 +111,7 @@ def heavy_songs(events: DataFrame, share: float = 0.0015) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(pair, {SONG_COUNTERS})").alias("counters"),
             F.count("*").alias("plays"),
         )
+        .groupBy(F.lit("all"))
         .agg(merged.alias("counters"), F.sum("plays").alias("total_plays"))
     )
     most_possible = F.lit(min(int(1 / share) + 1, SONG_COUNTERS))

@@ -33,13 +33,13 @@ def fan_out(*variants: dict[str, object]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def keep_after(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on costly columns without computing them twice.
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like `select`, for costly columns that later filters must not compute again.
 
-    Catalyst pushes a plain filter below the projection that feeds it, copying the expressions. It
-    cannot push a generator, so the filter is written as one that yields one row or none.
+    Catalyst pushes a filter below the projection that feeds it, copying an expression for each
+    time the filter names it. It cannot push one below a generator, so the row comes out of one.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+    return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

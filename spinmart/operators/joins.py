@@ -1,6 +1,7 @@
-"""An equi-join for a large table in which a few keys hold much of the data."""
+"""Equi-joins for large tables in which a few keys hold much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,3 +70,18 @@ def salted_join(
     left = salted(rows, F.spark_partition_id() % salts)
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def pinned(rows: DataFrame, on: Sequence[str]) -> Iterator[DataFrame]:
+    """Prepare `rows` for many joins on the same keys: broadcast if small, else shuffled once."""
+    if fits_broadcast(rows):
+        yield F.broadcast(rows)
+        return
+    placed = rows.repartition(*on).sortWithinPartitions(*on).persist()
+    try:
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()

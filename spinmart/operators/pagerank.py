@@ -1,14 +1,22 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration.
 
-from pyspark.sql import DataFrame, Observation
+Whatever is spread evenly, be it the random jump or the score of a node without successors, passes
+through one extra node, the pool. An iteration is then one join and one aggregation, with no total
+to fetch in between.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.operators.frames import empty_frame
-from spinmart.operators.joins import lookup_join
+from spinmart.operators.frames import union_all
+from spinmart.operators.joins import lookup_join, pinned
 from spinmart.storage.scratch import Scratch, materialize
 
 EDGES_PER_SLICE = 1_000_000
 
+_POOL = -1
+_ITERATIONS_PER_SAVE = 5
+
 
 def pagerank(
     nodes: DataFrame,
@@ -17,63 +25,79 @@ def pagerank(
     damping: float = 0.85,
     edges_per_slice: int = EDGES_PER_SLICE,
 ) -> DataFrame:
-    """Add `score` to `nodes`, which have a numeric `node`. `edges` are `(source, target, weight)`.
+    """Add `score` to `nodes`, whose `node` is 0 or more. `edges` are `(source, target, weight)`.
+
+    Scores start even and always add up to 1. The edges are shuffled once and stay in place; those
+    of a hub are cut into slices, each of which gets its own copy of the hub's score.
+    """
+    with Scratch(nodes.sparkSession, "pagerank") as scratch:
+        degrees = scratch.save(_degrees(nodes, edges, edges_per_slice))
+        count, dead_ends = degrees.agg(F.count("*"), F.count_if(F.isnull("total"))).first()
+        if count == dead_ends:
+            return nodes.withColumn("score", F.lit(1 / max(count, 1)))
+
+        pool = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).select(
+            F.col("id").alias("node"), F.ceil(F.lit(count / edges_per_slice)).alias("slices")
+        )
+        slices = union_all([degrees.drop("total"), pool])
+        links = scratch.save(_sliced(_flows(edges, degrees, count, damping), slices))
+
+        pooled = 1 - damping + damping * dead_ends / count
+        start = F.when(F.col("node") == _POOL, pooled).otherwise(1 / count)
+        scores = slices.withColumn("score", start)
+        with pinned(links, ["node", "slice"]) as links:
+            for done in range(iterations):
+                if done and done % _ITERATIONS_PER_SAVE == 0:
+                    scores = scratch.save(scores)
+                scores = _iterate(links, scores, damping)
+            return materialize(nodes.join(scores.drop("slices"), "node"), "pagerank")
+
 
-    Scores start even, and a node without successors spreads its score over all nodes. A score is
-    kept as an even `base` plus what the node received over edges. As scores add up to 1, the base
-    follows from the total received, which each iteration observes while it writes.
+def _degrees(nodes: DataFrame, edges: DataFrame, edges_per_slice: int) -> DataFrame:
+    """Each node's `total` outgoing weight, null for a dead end, and its number of `slices`."""
+    outgoing = edges.select(F.col("source").alias("node"), "weight")
+    return (
+        union_all([nodes.select("node"), outgoing])
+        .groupBy("node")
+        .agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_slice).alias("slices"))
+    )
+
+
+def _flows(edges: DataFrame, degrees: DataFrame, count: int, damping: float) -> DataFrame:
+    """The `share` of a `node`'s score that reaches each `target`, the pool included.
 
-    The edges are shuffled once and stay in place. Those of a hub are cut into slices, each of
-    which gets its own copy of the hub's score.
+    The pool holds what the next iteration spreads. It therefore takes its part of a dead end's
+    score at the moment when that score flows into the dead end.
     """
-    spark = nodes.sparkSession
-    node_count = max(nodes.count(), 1)
-    base = 1 / node_count
-    received = empty_frame(spark, "node bigint, slices bigint, received double")
-
-    with Scratch(spark, "pagerank") as scratch:
-        links = scratch.save(_sliced_links(edges, edges_per_slice))
-        if links.isEmpty():
-            return nodes.withColumn("score", F.lit(base))
-        links = links.repartition("node", "slice").sortWithinPartitions("node", "slice").persist()
-        try:
-            for _ in range(iterations):
-                total = Observation()
-                passed = _pass_on(links, received, base, damping)
-                received = scratch.save(passed.observe(total, F.sum("received").alias("sum")))
-                base = (1 - total.get["sum"]) / node_count
-        finally:
-            links.unpersist()
-        scored = nodes.join(received, "node", "left")
-        return materialize(scored.select(*nodes.columns, _score(base).alias("score")), "pagerank")
-
-
-def _score(base: float):
-    return F.coalesce("received", F.lit(0.0)) + base
-
-
-def _sliced_links(edges: DataFrame, edges_per_slice: int) -> DataFrame:
-    """Each edge with its share of the source's weight, its slice and its target's slice count."""
-    sources = edges.groupBy("source").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_slice).alias("slices")
+    pool = F.lit(_POOL).cast("bigint")
+    followed = lookup_join(edges.withColumnRenamed("source", "node"), degrees, ["node"]).select(
+        "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    targets = sources.select(F.col("source").alias("target"), F.col("slices").alias("next_slices"))
-    links = lookup_join(lookup_join(edges, sources, ["source"]), targets, ["target"], "left")
-    return links.select(
-        F.col("source").alias("node"),
-        F.pmod(F.xxhash64("target"), "slices").alias("slice"),
-        "target",
-        F.coalesce("next_slices", F.lit(1)).alias("next_slices"),
-        (F.col("weight") / F.col("total")).alias("share"),
+    flows = followed.union(degrees.select(pool, "node", F.lit(1 / count)))
+    ends = degrees.select(F.col("node").alias("target"), F.isnull("total").alias("is_dead_end"))
+    pooled = (
+        lookup_join(flows, ends, ["target"])
+        .where(F.col("is_dead_end") | (F.col("node") == pool))
+        .groupBy("node", pool)
+        .agg(damping * F.sum(F.when(F.col("is_dead_end"), F.col("share")).otherwise(0.0)))
+    )
+    return flows.union(pooled)
+
+
+def _sliced(flows: DataFrame, slices: DataFrame) -> DataFrame:
+    """Give each flow its slice, and the number of slices that its target's score must serve."""
+    sourced = lookup_join(flows, slices, ["node"]).select(
+        "node", F.pmod(F.xxhash64("target"), "slices").alias("slice"), "target", "share"
     )
+    return lookup_join(sourced, slices.withColumnRenamed("node", "target"), ["target"])
 
 
-def _pass_on(links: DataFrame, received: DataFrame, base: float, damping: float) -> DataFrame:
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    copies = received.select("node", every_slice.alias("slice"), "received")
+def _iterate(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    jump = F.when(F.col("target") == _POOL, 1 - damping).otherwise(0.0)
     return (
-        links.join(copies, ["node", "slice"], "left")
-        .groupBy("target", "next_slices")
-        .agg(damping * F.sum(_score(base) * F.col("share")))
-        .toDF("node", "slices", "received")
+        links.join(scores.select("node", every_slice, "score"), ["node", "slice"])
+        .groupBy("target", "slices")
+        .agg(F.sum(F.col("score") * F.col("share")) + jump)
+        .toDF("node", "slices", "score")
     )

@@ -1,11 +1,13 @@
 """The lake load: JSON files in, five Parquet tables and SQL views out. Each half can run alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.models import lake as model
-from spinmart.models.events import is_play, plays
-from spinmart.operators.frames import keep_after, union_all
+from spinmart.models.events import plays
+from spinmart.operators.frames import union_all
 from spinmart.operators.joins import lookup_join
 from spinmart.parallel import in_parallel
 from spinmart.plans.staging import LOG_GLOB, SONG_GLOB
@@ -15,6 +17,8 @@ from spinmart.sources.raw_store import Keys, RawStore
 from spinmart.storage.lake import Lake
 from spinmart.storage.scratch import Scratch, new_folder
 
+SONG_FOLDERS = ("year", "artist_id")
+
 _MONTH = ("year", "month")
 
 
@@ -26,18 +30,20 @@ def run(
     logs: bool = True,
     song_glob: str = SONG_GLOB,
     log_glob: str = LOG_GLOB,
+    song_folders: Sequence[str] = SONG_FOLDERS,
     by_month: bool = False,
 ) -> None:
     """Replace the tables of the song half, the log half, or both. All JSON is parsed once.
 
-    With `by_month`, the time and play tables are partitioned by year and month.
+    With `by_month`, the time and play tables are partitioned by year and month. The default
+    `song_folders` make nearly one folder per song, so a large catalog is better off with the year.
     """
     spark = lake.spark
     with Scratch(spark, "lake-input") as scratch:
         records = scratch.save(read_songs(store, song_glob))
 
         def song_half() -> None:
-            write_songs(lake, records)
+            write_songs(lake, records, song_folders)
             lake.replace(model.ARTIST_TABLE, model.artists(records))
 
         def log_half() -> None:
@@ -49,7 +55,8 @@ def run(
                 lambda: write_songplays(lake, played, records, by_month),
             )
 
-        in_parallel(spark, *[song_half] * songs, *[log_half] * logs)
+        halves = {song_half: songs, log_half: logs}
+        in_parallel(spark, *(half for half, is_wanted in halves.items() if is_wanted))
 
 
 def read_songs(store: RawStore, glob: str = SONG_GLOB) -> DataFrame:
@@ -59,18 +66,18 @@ def read_songs(store: RawStore, glob: str = SONG_GLOB) -> DataFrame:
 
 def read_plays(store: RawStore, glob: str = LOG_GLOB) -> DataFrame:
     """The log lines that are JSON objects and plays, with the declared fields."""
-    return keep_after(read_objects(store.lines(Keys.matching(glob)), model.LOG_FIELDS), is_play())
+    return plays(read_objects(store.lines(Keys.matching(glob)), model.LOG_FIELDS))
 
 
-def write_songs(lake: Lake, records: DataFrame) -> None:
-    """Replace the song table, in one folder per year and artist.
+def write_songs(lake: Lake, records: DataFrame, folders: Sequence[str] = SONG_FOLDERS) -> None:
+    """Replace the song table, by default in one folder per year and artist.
 
     The cost lies in the number of folders rather than in bytes, so all shuffle partitions are
     used. Ranges give most folders a single file and still split a prolific artist.
     """
     tasks = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
-    songs = model.songs(records).repartitionByRange(tasks, "year", "artist_id", "song_id")
-    lake.replace(model.SONG_TABLE, songs, ["year", "artist_id"])
+    songs = model.songs(records).repartitionByRange(tasks, *folders, "song_id")
+    lake.replace(model.SONG_TABLE, songs, folders)
 
 
 def write_times(lake: Lake, played: DataFrame, by_month: bool = False) -> None:
@@ -143,6 +150,28 @@ def lake_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(model.TIME_TABLE)
 
 
+def lake_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the song table from the parsed catalog, in one folder per year, and return it."""
+    lake = _new_lake(spark)
+    write_songs(lake, feeds.song_records(spark, data_dir), folders=["year"])
+    return lake.read(model.SONG_TABLE)
+
+
+def lake_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the artist table, one row per artist id, from the parsed catalog and return it."""
+    lake = _new_lake(spark)
+    lake.replace(model.ARTIST_TABLE, model.artists(feeds.song_records(spark, data_dir)))
+    return lake.read(model.ARTIST_TABLE)
+
+
+def lake_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the exactly matched play table from the parsed feeds, unpartitioned, and return it."""
+    lake = _new_lake(spark)
+    played = plays(feeds.listen_events(spark, data_dir))
+    write_songplays(lake, played, feeds.song_records(spark, data_dir))
+    return lake.read(model.SONGPLAYS_TABLE)
+
+
 def lake_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the play table in year and month folders from the parsed feeds and return it."""
     lake = _new_lake(spark)

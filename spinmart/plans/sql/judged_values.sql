@@ -1,18 +1,20 @@
 -- Each staging column's value in each non-blank record, with the fault that a typed load finds.
 WITH targets AS (
-    SELECT 'log' AS dataset, json_path, [
+    SELECT 'log' AS dataset, row_number() OVER (ORDER BY path_no) AS position, json_path, [
         'artist_name', 'auth', 'firstname', 'gender', 'iteminsession', 'lastname', 'length',
         'level', 'location', 'method', 'page', 'registration', 'sessionid', 'song', 'status', 'ts',
-        'useragent', 'userid'][row_number() OVER (ORDER BY path_no)] AS column_name
+        'useragent', 'userid'][position] AS column_name
     FROM log_jsonpaths
     UNION ALL
-    SELECT 'song', '$[''' || name || ''']', name
+    SELECT 'song', position, '$[''' || name || ''']', name
     FROM unnest([
         'song_id', 'num_songs', 'title', 'artist_name', 'artist_latitude', 'year', 'duration',
-        'artist_id', 'artist_longitude', 'artist_location']) AS names(name)
+        'artist_id', 'artist_longitude', 'artist_location']) WITH ORDINALITY AS names(name, position)
 ), offered AS (
-    SELECT dataset, file_path, line_no, raw_record, j, column_name,
-        json_extract_string(j, '/' || json_path[4:-3]) AS v
+    SELECT dataset, file_path, line_no, raw_record, j, position, column_name,
+        if(json_type(j, '/' || json_path[4:-3]) = 'ARRAY',
+            regexp_extract(j, '"' || json_path[4:-3] || '"\s*:\s*(\[[^\]]*\])', 1),
+            json_extract_string(j, '/' || json_path[4:-3])) AS v
     FROM {{parsed_records}} JOIN targets USING (dataset)
     WHERE in_prefix AND NOT is_blank
 )

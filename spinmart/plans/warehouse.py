@@ -77,6 +77,22 @@ def _row_counts(database: Database) -> dict[str, int]:
     return dict(union_all(counts).collect()) if counts else {}
 
 
+def load_summary(database: Database) -> DataFrame:
+    """Each table's stored rows, and those it turned away by their first fault."""
+    outcomes = []
+    for table in model.TABLES:
+        name = F.lit(table.name).alias("table_name")
+        first_fault = F.col("faults")[0]
+        outcomes += [
+            database.read(table).select(name, F.lit("loaded").alias("outcome")),
+            database.rejects(table).select(
+                name, first_fault.reason.alias("outcome"), first_fault.column_name.alias("column_name")
+            ),
+        ]
+    counted = union_all(outcomes).groupBy("table_name", "outcome", "column_name")
+    return counted.agg(F.count("*").alias("row_count"))
+
+
 def restore(database: Database, table: Table, rows: DataFrame) -> None:
     """Put the rows of earlier loads into a table as they are, generated keys included."""
     database.insert(table, rows, list(table.columns))
@@ -89,6 +105,13 @@ def warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(model.SONGPLAY)
 
 
+def warehouse_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load into an empty warehouse and account for every row offered to a table."""
+    database = Database.temporary(spark, "warehouse")
+    run(database, feeds.raw_store(spark, data_dir), feeds.log_paths(spark, data_dir))
+    return load_summary(database)
+
+
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the past fact and users, and report what went."""
     database = Database.temporary(spark, "warehouse")

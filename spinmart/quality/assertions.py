@@ -85,6 +85,7 @@ def require(tables: Mapping[str, DataFrame], suite: Suite) -> None:
 
 def _measure(tables: Mapping[str, DataFrame], name: str, check: Check) -> DataFrame:
     result = tables[name].sparkSession.sql(check.sql, **{**tables, "table": tables[name]})
+    result = result.toDF(*(f"cell_{number}" for number in range(len(result.columns))))
     cell = result[0].cast("int") if result.dtypes[0][1] == "boolean" else result[0]
     return result.limit(1).agg(F.first(cell).alias("cell"))
 

@@ -51,7 +51,8 @@ def incomplete_sessions(events: DataFrame) -> DataFrame:
 
     first_gap = F.bit_count(bits.bitwiseAND(F.bitwise_not(bits + 1)))
     gap_number = F.try_add(F.try_multiply("block", F.lit(_BLOCK_SIZE)), first_gap)
-    first_missing = F.min(F.when(first_gap < _BLOCK_SIZE, gap_number))
+    earliest_gap = F.min(F.when(first_gap < _BLOCK_SIZE, gap_number))
+    first_missing = F.when(F.min("block") > 0, 0).otherwise(earliest_gap)
     last_item, numbers = F.max("last"), F.sum(F.bit_count(bits))
     return (
         blocks.groupBy("session_id")

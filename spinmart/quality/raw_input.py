@@ -39,12 +39,10 @@ def load_errors(
         "log": typed_records(lines, STAGING_EVENTS, paths),
         "song": typed_records(documents, STAGING_SONGS, clean=True),
     }
-    # The outer generator keeps Catalyst from copying the checks into a filter on `faults`.
-    faults = union_all(
-        rows.select(F.lit(name).alias("dataset"), "file_path", F.inline_outer("faults"), "raw_record")
+    return union_all(
+        rows.select(F.lit(name).alias("dataset"), "file_path", F.inline("faults"), "raw_record")
         for name, rows in checked.items()
     )
-    return faults.where(F.isnotnull("reason"))
 
 
 def audit_files(lines: DataFrame, paths: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spinmart.functions.faults import BAD_NUMBER, MALFORMED, TOO_LONG, fault, fault_list
 from spinmart.functions.predicates import any_of
 from spinmart.functions.text import TEXT_WIDTH, cleaned, is_blank
-from spinmart.operators.frames import keep_after, spread
+from spinmart.operators.frames import select_once, spread
 from spinmart.storage import files
 
 _PATH_STEP = r"(?:\.([^.\[\]*]+)|\['([^']*)'\])"
@@ -63,7 +63,8 @@ def with_members(records: DataFrame) -> DataFrame:
 
 def json_objects(records: DataFrame) -> DataFrame:
     """The records that are JSON objects, with their `members`."""
-    return keep_after(with_members(records), F.isnotnull("members"))
+    parsed = with_members(records)
+    return select_once(parsed, *parsed.columns).where(F.isnotnull("members"))
 
 
 def read_objects(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -76,7 +77,7 @@ def read_objects(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         source.spelled() if source.is_text else F.when(~source.is_quoted(), F.col(source.name))
         for source in sources
     ]
-    return _extract(json_objects(records), sources).select(*values).toDF(*fields)
+    return select_once(_extract(json_objects(records), sources), *values).toDF(*fields)
 
 
 def check_records(
@@ -111,7 +112,7 @@ def check_records(
             faults.append((F.octet_length(text) > TEXT_WIDTH, fault(TOO_LONG, name, text)))
 
     extracted = _extract(with_members(records), sources)
-    return extracted.select(*records.columns, *values, fault_list(faults).alias("faults"))
+    return select_once(extracted, *records.columns, *values, fault_list(faults).alias("faults"))
 
 
 class _Source:
@@ -130,7 +131,8 @@ class _Source:
         if self.key is not None:
             return F.col("members")[self.key]
         if _NESTED_PATH.fullmatch(self.path):
-            return F.when(F.isnotnull("members"), F.get_json_object("raw_record", self.path))
+            has_value = F.isnotnull("members") & (self._json_type() != "VOID")
+            return F.when(has_value, F.get_json_object("raw_record", self.path))
         return F.lit(None).cast("string")
 
     def number(self) -> Column:
@@ -146,19 +148,22 @@ class _Source:
         """Whether a value that reads as a number was a string in the record."""
         raw = F.col("raw_record")
         may_be_quoted = raw.contains(F.concat(self.text, F.lit('"'))) | raw.contains("\\u00")
-        json_type = F.schema_of_variant(F.variant_get(F.try_parse_json(raw), self.path, "variant"))
-        return self.text.isNotNull() & may_be_quoted & (json_type == "STRING")
+        return self.text.isNotNull() & may_be_quoted & (self._json_type() == "STRING")
 
     def may_be_respelled(self) -> Column:
         """Whether the text could be a fraction, array or object that the parser has normalized."""
         text = self.text
-        like_fraction = text.between("-", ":") & text.contains(".") | (text == '"Infinity"')
+        like_fraction = text.between("-", ":") & text.contains(".") | text.endswith('Infinity"')
         return like_fraction | text.startswith("[") | text.startswith("{")
 
     def spelled(self) -> Column:
         """The value as text, with anything but a string as the record spells it."""
         return self.text if self.key is None else F.coalesce(F.col("_spelled")[self.key], self.text)
 
+    def _json_type(self) -> Column:
+        value = F.variant_get(F.try_parse_json("raw_record"), self.path, "variant")
+        return F.schema_of_variant(value)
+
 
 def _extract(records: DataFrame, sources: list[_Source]) -> DataFrame:
     """Add each source's text, its number if it is numeric, and `_spelled` where that matters."""

@@ -23,7 +23,7 @@ from spinmart.functions.faults import FAULTS_TYPE, NULL_VALUE, fault, fault_list
 from spinmart.operators.frames import empty_frame
 from spinmart.storage import files, scratch
 from spinmart.storage.ledger import Ledger
-from spinmart.storage.partitions import overwrite_partitions
+from spinmart.storage.partitions import overwrite_partitions, read_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,10 @@ class Table:
         return fault_list([(F.isnull(name), fault(NULL_VALUE, name)) for name in self.required])
 
 
+def _columns(table: Table, outcome: str) -> Mapping[str, str]:
+    return {**table.columns, **_REJECT_DETAILS} if outcome == REJECTED else table.columns
+
+
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
@@ -94,8 +98,8 @@ class Database:
         """Create the tables where absent. Stored rows stay."""
         for table in tables:
             if not self._is_registered(table):
-                self._create(table, REJECTED, {**table.columns, **_REJECT_DETAILS})
-                self._create(table, ACCEPTED, table.columns)
+                self._create(table, REJECTED)
+                self._create(table, ACCEPTED)
 
     def drop(self, table: Table) -> None:
         """Drop a table with its rows and rejects, where present."""
@@ -121,9 +125,8 @@ class Database:
 
     def read_loads(self, table: Table, load_ids: Sequence[str], outcome: str) -> DataFrame:
         """The accepted or the rejected rows of some loads, each with its `load_id`."""
-        stored = self.spark.table(self._name(table, outcome))
-        load_id = F.regexp_extract("_metadata.file_path", r"/load_id=([^/]+)/[^/]+$", 1)
-        return stored.withColumn("load_id", load_id).where(F.col("load_id").isin(*load_ids))
+        schema, folder = f"{_ddl(_columns(table, outcome))}, load_id string", self._folder(table, outcome)
+        return read_partitions(self.spark, folder, schema, "load_id", load_ids)
 
     def ledger(self, table: Table) -> Ledger:
         """A record of the table's finished loads, which is cleared whenever its rows are."""
@@ -146,7 +149,7 @@ class Database:
         null in a required column are set aside. The options are those of `load`.
         """
         columns = list(columns or table.supplied_columns)
-        if not set(columns) <= set(table.columns) or len(columns) != len(rows.columns):
+        if not len(rows.columns) == len(columns) == len(set(columns) & set(table.columns)):
             raise ValueError(f"cannot bind {rows.columns} to {columns} of {table.name}")
         self.create(table)
         values = [
@@ -198,8 +201,8 @@ class Database:
     def _pattern(self, table: Table, outcome: str, entry: str) -> str:
         return f"{files.escape_glob(self._folder(table))}/outcome={outcome}/{entry}"
 
-    def _create(self, table: Table, outcome: str, columns: Mapping[str, str]) -> None:
-        folder = self._folder(table, outcome)
+    def _create(self, table: Table, outcome: str) -> None:
+        folder, columns = self._folder(table, outcome), _columns(table, outcome)
         files.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table, outcome)} ({_ddl(columns)}) "
@@ -209,9 +212,8 @@ class Database:
     def _truncate(self, table: Table, outcome: str) -> None:
         """TRUNCATE TABLE, which Spark does not offer for tables with a location."""
         if files.matches_anything(self.spark, self._pattern(table, outcome, "*")):
-            name = self._name(table, outcome)
-            nothing = empty_frame(self.spark, self.spark.table(name).schema)
-            nothing.write.insertInto(name, overwrite=True)
+            nothing = empty_frame(self.spark, _ddl(_columns(table, outcome)))
+            nothing.write.insertInto(self._name(table, outcome), overwrite=True)
 
     def _new_identity(self, table: Table) -> Column:
         """Unique numbers above all stored ones. Each task draws from its own range."""
@@ -228,5 +230,8 @@ class Database:
             load_id.alias("load_id"),
         )
         overwrite_partitions(routed, self._folder(table), "outcome", "load_id")
+        # `spark.catalog.refreshTable` would list the whole table at once. This only forgets the list.
+        state = self.spark._jsparkSession.sessionState()
         for outcome in (ACCEPTED, REJECTED):
-            self.spark.catalog.refreshTable(self._name(table, outcome))
+            identifier = state.sqlParser().parseTableIdentifier(self._name(table, outcome))
+            state.catalog().refreshTable(identifier)
