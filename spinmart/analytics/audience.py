@@ -7,6 +7,7 @@ account is no larger than the calendar.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spinmart.functions.aggregates import sum_if
 from spinmart.functions.clock import HOUR_MS, date_of, week_of
 from spinmart.functions.predicates import present
 from spinmart.models.events import (
@@ -34,28 +35,25 @@ def active_users(events: DataFrame) -> DataFrame:
     """
     days = plays(events, "userid", "ts").select("userid", date_of("ts").alias("day")).distinct()
     in_order = Window.partitionBy("userid").orderBy("day")
+    days_to_next = F.datediff(F.lead("day").over(in_order), "day")
     covers = (
         days.select(
             "day",
-            F.least(F.datediff(F.lead("day").over(in_order), "day"), F.lit(MONTH_DAYS)).alias("span"),
+            F.least(days_to_next, F.lit(MONTH_DAYS)).alias("span"),
             F.lag("day").over(in_order).isNull().alias("is_new"),
         )
         .groupBy("day", "span", "is_new")
         .count()
     )
     age = F.col("age")
-
-    def users_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         covers.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .groupBy(F.date_add("day", age).alias("activity_date"))
         .agg(
-            users_where(age == 0).alias("daily_users"),
-            users_where(age < WEEK_DAYS).alias("weekly_users"),
+            sum_if("count", age == 0).alias("daily_users"),
+            sum_if("count", age < WEEK_DAYS).alias("weekly_users"),
             F.sum("count").alias("monthly_users"),
-            users_where((age == 0) & F.col("is_new")).alias("new_users"),
+            sum_if("count", (age == 0) & F.col("is_new")).alias("new_users"),
         )
         .where(F.col("daily_users") > 0)
     )
@@ -72,13 +70,13 @@ def retention_by_cohort(events: DataFrame) -> DataFrame:
     placed = weeks.select(
         "active_week",
         week_of(F.min("registration").over(user)).alias("cohort_week"),
-        (F.row_number().over(user.orderBy("active_week")) == 1).alias("stands_for_user"),
+        (F.row_number().over(user.orderBy("active_week")) == 1).alias("is_first"),
     )
     week_no = (F.datediff("active_week", "cohort_week") / WEEK_DAYS).cast("int")
     return (
         placed.where(present("cohort_week"))
         .groupBy("cohort_week", week_no.alias("week_no"))
-        .agg(F.count("*").alias("active_users"), F.count_if("stands_for_user").alias("cohort_users"))
+        .agg(F.count("*").alias("active_users"), F.count_if("is_first").alias("cohort_users"))
         .withColumn("cohort_users", F.sum("cohort_users").over(Window.partitionBy("cohort_week")))
         .where(F.col("week_no") >= 0)
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
@@ -86,7 +84,7 @@ def retention_by_cohort(events: DataFrame) -> DataFrame:
 
 
 def funnel_by_week(events: DataFrame) -> DataFrame:
-    """How far free listeners get: upgrade page, upgrade, paid play, each strictly after the last."""
+    """How far free listeners get: upgrade page, upgrade and paid play, strictly in that order."""
     known = events.where(present("userid", "ts"))
     level = F.col("level")
     listeners = (
@@ -117,7 +115,9 @@ def funnel_by_week(events: DataFrame) -> DataFrame:
     )
 
 
-def _first_visit(events: DataFrame, page: str, users: DataFrame, after: str, name: str) -> DataFrame:
+def _first_visit(
+    events: DataFrame, page: str, users: DataFrame, after: str, name: str
+) -> DataFrame:
     """Each user's first time on a page that is later than their time in the column `after`."""
     visits = lookup_join(events.where(on_page(page)), users.select("userid", after), ["userid"])
     return visits.where(F.col("ts") > F.col(after)).groupBy("userid").agg(F.min("ts").alias(name))

@@ -43,7 +43,8 @@ def plays_by_hour_of_week(events: DataFrame) -> DataFrame:
         )
     )
     week = events.sparkSession.range(0, 7 * 24, numPartitions=1).select(
-        (F.col("id") / 24).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour")
+        (F.col("id") / 24).cast("int").alias("weekday"),
+        (F.col("id") % 24).cast("int").alias("hour"),
     )
     return week.join(counted, ["weekday", "hour"], "left").fillna(0)
 

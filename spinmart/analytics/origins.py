@@ -14,11 +14,12 @@ UNKNOWN_DECADE = -1
 
 def decade_mix(events: DataFrame, records: DataFrame) -> DataFrame:
     """Each level's plays by the decade of the earliest release of the exactly matching records."""
-    releases = records.where(F.col("year") > 0).groupBy(*RECORD_FIELDS).agg(F.min("year").alias("year"))
+    dated = records.where(F.col("year") > 0)
+    releases = dated.groupBy(*RECORD_FIELDS).agg(F.min("year").alias("year"))
     per_song = plays(events).where(has_known_level()).groupBy("level", *EVENT_FIELDS).count()
     decade = F.coalesce(F.col("year") - F.col("year") % 10, F.lit(UNKNOWN_DECADE))
     return (
-        match_songs(per_song, releases, Rule.EXACT, "left", ["year"])
+        match_songs(per_song, releases, Rule.EXACT, "left", ["year"], repeats=False)
         .groupBy("level", decade.alias("decade"))
         .agg(F.sum("count").alias("plays"))
         .withColumn("play_share", F.col("plays") / F.sum("plays").over(Window.partitionBy("level")))

@@ -52,15 +52,12 @@ def skip_rates(events: DataFrame) -> DataFrame:
     """
     length = F.col("length")
     is_judged = is_play() & present(*_SONG) & (length > 0)
-    moments = (
-        events.where(present("sessionid", "ts"))
-        .select("sessionid", "ts", *(F.when(is_judged, F.col(n)).alias(n) for n in [*_SONG, "length"]))
-        .distinct()
-    )
+    details = [F.when(is_judged, F.col(name)).alias(name) for name in (*_SONG, "length")]
+    moments = events.select("sessionid", "ts", *details).where(present("sessionid", "ts"))
     gap_ms = F.col("next_ts").cast("double") - F.col("ts")
     skips = F.count_if(gap_ms < length * (SECOND_MS / 2))
     return (
-        with_next_time(moments, ["sessionid"], "ts", "next_ts")
+        with_next_time(moments.distinct(), ["sessionid"], "ts", "next_ts")
         .where(present("song", "next_ts"))
         .groupBy(*_SONG)
         .agg(

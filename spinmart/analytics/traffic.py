@@ -16,6 +16,9 @@ FIRST_ERROR_STATUS = 400
 # More seconds than lie between any two timestamps. It keeps an absurd length from overflowing.
 _FOREVER = 2e13
 
+# The running total works in blocks of 2**16 seconds, or about 18 hours.
+_BLOCK_BITS = 16
+
 
 def daily_peaks(events: DataFrame) -> DataFrame:
     """Each day's greatest number of songs running at once, and the second that first reaches it.
@@ -33,10 +36,9 @@ def daily_peaks(events: DataFrame) -> DataFrame:
         .groupBy("second")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
     )
-    second = F.col("second")
-    running = with_running_total(
-        materialize(seconds, "seconds"), [], F.shiftright(second, 16), [second], F.col("net"), "plays"
-    )
+    seconds, second = materialize(seconds, "seconds"), F.col("second")
+    block = F.shiftright(second, _BLOCK_BITS)
+    running = with_running_total(seconds, [], block, [second], F.col("net"), "plays")
     peak_second = F.max_by(second, F.struct("plays", -second))
     return (
         running.where(F.col("starts") > 0)

@@ -58,7 +58,8 @@ def group_recordings(records: DataFrame) -> DataFrame:
     # Halves round to the even side, so durations a second apart can lie two cells apart.
     next_cells = F.explode(F.array(F.col("second") + 1, F.col("second") + 2)).alias("second")
     below = cells.select("title", "artist", next_cells, F.col("anchor").alias("song_id"), "longest")
-    across = below.join(cells.drop("longest"), cell).where(F.col("shortest") - F.col("longest") <= 1)
+    is_close = F.col("shortest") - F.col("longest") <= 1
+    across = below.join(cells.drop("longest"), cell).where(is_close)
     within = lookup_join(versions, cells, cell)
     links = within.select("song_id", "anchor").union(across.select("song_id", "anchor"))
 

@@ -47,7 +47,7 @@ def nearest_records(
         .withColumn("band", band(F.col("duration")))
     )
     candidates = (
-        lookup_join(probes, entries, ["name", "band", "piece"])
+        lookup_join(probes, entries, ["name", "band", "piece"], repeats=True)
         .withColumn("apart", F.abs(F.col("duration") - length))
         .where(F.col("apart") <= max_seconds)
         .withColumn("edits", F.levenshtein("heard", "listed", max_edits))

@@ -1,6 +1,6 @@
 """Scoring accounts whose listening does not look like one person's."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, period_of
@@ -45,7 +45,9 @@ def score_accounts(events: DataFrame) -> DataFrame:
         median, p90 = norm or (0.0, 0.0)
         spread = max((p90 - median) / _P90_DEVIATIONS, least_spread)
         excess[name] = F.greatest((F.col(name) - median) / spread, F.lit(0.0))
-    strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(n).alias("signal")) for n, z in excess.items()))
+    strongest = F.greatest(
+        *(F.struct(z.alias("excess"), F.lit(name).alias("signal")) for name, z in excess.items())
+    )
 
     score = F.col("score")
     return accounts.withColumn("score", F.sqrt(sum(z * z for z in excess.values()))).withColumns(
@@ -64,7 +66,7 @@ def _signals(events: DataFrame) -> DataFrame:
         plays(events, "userid", "ts").select("userid", "ts", "sessionid", place, track).distinct()
     )
 
-    def varies(name: str):
+    def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
     slots = distinct_plays.groupBy("userid", period_of("ts", SLOT_MS).alias("slot")).agg(

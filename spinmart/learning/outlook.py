@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.functions.aggregates import sum_if
 from spinmart.functions.clock import DAY_MS, midnight_ms, period_of
 from spinmart.functions.predicates import present
 from spinmart.models.events import FREE, PAID, SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE, on_page
@@ -56,32 +57,29 @@ def _snapshots(events: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     age = midnight_ms(cutoff) // DAY_MS - F.col("lag") - F.col("day")
-    is_past, is_recent, is_later = age >= 1, age.between(1, PERIOD_DAYS), age.between(1 - PERIOD_DAYS, 0)
-
-    def total(name: str, period: Column) -> Column:
-        return F.sum(F.when(period, F.col(name)).otherwise(0))
-
+    is_past, is_recent = age >= 1, age.between(1, PERIOD_DAYS)
+    is_later = age.between(1 - PERIOD_DAYS, 0)
     free, paid = (F.max(F.when(is_recent, F.col(name))) for name in ("last_free", "last_paid"))
     snapshots = (
         days.withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
         .groupBy("user_id", "lag")
         .agg(
-            total("rows", is_recent).alias("recent_rows"),
+            sum_if("rows", is_recent).alias("recent_rows"),
             F.count_if(is_recent).alias("recent_days"),
             F.count_if(age.between(1, 7)).alias("last_week_days"),
             F.min(F.when(is_past, age)).alias("idle_days"),
-            total("views", is_past).alias("upgrade_views"),
-            total("upgrades", is_past).alias("earlier_upgrades"),
+            sum_if("views", is_past).alias("upgrade_views"),
+            sum_if("upgrades", is_past).alias("earlier_upgrades"),
             F.coalesce(free > paid, free.isNotNull()).alias("is_free"),
-            total("rows", is_later).alias("later_rows"),
-            total("upgrades", is_later).alias("later_upgrades"),
+            sum_if("rows", is_later).alias("later_rows"),
+            sum_if("upgrades", is_later).alias("later_upgrades"),
         )
     )
     return materialize(snapshots.where(F.col("recent_rows") > 0), "snapshots")
 
 
 def _score(users: DataFrame, counts: Sequence[Column | str], outcome: str) -> DataFrame:
-    """Learn `outcome` from the logarithms of `counts` in earlier snapshots; score the current one."""
+    """Learn `outcome` from the logarithms of `counts` in earlier snapshots; score the latest."""
     history, current = users.where(F.col("lag") > 0), users.where(F.col("lag") == 0)
     seen, positive = history.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, seen):

@@ -66,7 +66,7 @@ def _rankings(heard: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _places_to_visit(members: DataFrame, rankings: DataFrame) -> DataFrame:
-    """Places 1 to `depth` of each listener's circle, and of everyone's if their own is too short."""
+    """Places 1 to `depth` of each listener's circle, and of everyone's if that is too short."""
     lengths = rankings.groupBy("circle").agg(F.count("*").alias("songs"))
     depth, first = F.col("depth"), F.col("first")
     visited = F.when(depth <= F.col("songs"), F.array("circle")).otherwise(

@@ -19,7 +19,8 @@ MOST_SCENES = 32
 
 def find_scenes(events: DataFrame, most: int = MOST_SCENES) -> DataFrame:
     """Every played artist with their scene, its size and its most widely heard artist."""
-    heard = materialize(plays(events, "userid", "artist").groupBy("userid", "artist").count(), "heard")
+    played = plays(events, "userid", "artist")
+    heard = materialize(played.groupBy("userid", "artist").count(), "heard")
     _, artists = learn_tastes(heard)
     reach = heard.groupBy("artist").agg(F.count("*").alias("listeners"))
     clustered = materialize(artists.clusters(most, "cluster").join(reach, "artist"), "clusters")
@@ -39,12 +40,16 @@ def _ties(heard: DataFrame, clusters: int) -> np.ndarray:
     """How strongly listeners tie each two clusters, from their counts of artists per cluster.
 
     A listener gives each artist they play one unit of weight, spread over their other artists.
+    A listener's mix has at most one entry per cluster, and the result one cell per two clusters.
     """
     mixes = (
         heard.groupBy("userid", "cluster")
         .agg(F.count("*").alias("artists"))
         .groupBy("userid")
-        .agg(F.collect_list(F.struct("cluster", "artists")).alias("mix"), F.sum("artists").alias("all"))
+        .agg(
+            F.collect_list(F.struct("cluster", "artists")).alias("mix"),
+            F.sum("artists").alias("all"),
+        )
         .where(F.col("all") > 1)
     )
     a, b = F.col("a"), F.col("b")

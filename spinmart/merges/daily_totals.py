@@ -30,7 +30,8 @@ def apply_deliveries(totals: MergeTable, events: DataFrame, delivery: Column) ->
     """
     additions = (
         plays(events, "ts", "artist")
-        .groupBy(delivery.cast("string").alias("delivery"), date_of("ts").alias("play_date"), "artist")
+        .withColumn("delivery", delivery.cast("string"))
+        .groupBy("delivery", date_of("ts").alias("play_date"), "artist")
         .agg(
             F.count("*").alias("plays"),
             song_seconds(),

@@ -65,7 +65,7 @@ def merge_song_files(database: Database, store: RawStore, prefix: str = SONG_PRE
     """
     checked = typed_records(store.documents(Keys.under(prefix)), STAGING_SONGS, clean=True)
     database.load(DELIVERED_SONGS, checked, replace=True)
-    delivered = database.read(DELIVERED_SONGS).where(present("song_id"))
+    delivered = database.read(DELIVERED_SONGS).where(~is_blank(F.col("song_id")))
     winners = first_per_group(delivered, ["song_id"], [F.desc("file_path")])
     return merge_into(database, CATALOG, winners.select(*CATALOG.columns))
 

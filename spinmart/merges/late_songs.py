@@ -70,9 +70,8 @@ def _with_first_record(played: DataFrame, records: DataFrame) -> DataFrame:
         "duration", whole_double(F.col("duration"))
     )
     first = first_per_group(rounded, RECORD_FIELDS, smallest_first(*details))
-    return match_songs(
-        played, first.withColumn("record", F.struct(*details)), Rule.ROUNDED, "left", ["record"]
-    )
+    first = first.withColumn("record", F.struct(*details))
+    return match_songs(played, first, Rule.ROUNDED, "left", ["record"], repeats=False)
 
 
 def late_song_rematch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,12 +42,14 @@ def match_songs(
     rule: Rule,
     how: str,
     take: Sequence[str] = ("song_id", "artist_id"),
+    repeats: bool = True,
 ) -> DataFrame:
     """Pair each event with every matching record, adding the record's columns `take`.
 
-    A hit song cannot overload a task, and the catalog may be of any size.
+    Neither a hit song nor a much repeated record can overload a task, and the catalog may be of
+    any size. Turn `repeats` off if no two records agree under the rule.
     """
     record_keys = match_keys(records, RECORD_FIELDS, rule)
     lookup = records.withColumns(record_keys).select(*record_keys, *take)
     keyed = events.withColumns(match_keys(events, EVENT_FIELDS, rule))
-    return lookup_join(keyed, lookup, list(record_keys), how).drop(*record_keys)
+    return lookup_join(keyed, lookup, list(record_keys), how, repeats).drop(*record_keys)

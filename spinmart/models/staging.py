@@ -1,8 +1,8 @@
-"""The columns of the staging tables: typed copies of the log lines and song files."""
+"""The columns of the tables in which log lines are staged."""
 
 
 def event_columns(artist: str, fractional: str) -> dict[str, str]:
-    """The 18 log fields in path-list order, given the first one's name and the type of fractions."""
+    """The 18 log fields in path-list order. The schemas differ in one name and one type."""
     return {
         artist: "string",
         "auth": "string",

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_WORTH_SPREADING_BYTES = range(256 * 1024, 128 * 1024**2)
+_WORTH_SPREADING_BYTES = range(256 * 1024, 32 * 1024**2)
+_MOST_SPREAD_TASKS = 16
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -48,11 +49,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal a small input out to several cores ahead of costly per-row work.
 
     A few megabytes of Parquet are often one row group, and so one task. Large inputs have splits
     enough, and tiny ones are not worth the shuffle; both are returned as they are.
     """
     if rows.isStreaming or estimated_bytes(rows) not in _WORTH_SPREADING_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, _MOST_SPREAD_TASKS))

@@ -6,14 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.functions.predicates import present
 from spinmart.operators.frames import estimated_bytes
 
 ROWS_PER_SALT = 100_000
 
-# Bounds the broadcast list of hot keys and the salts of one key. A key beyond the list holds less
-# than one in this many rows, and is joined like any other cool key.
+# Bounds the broadcast list of hot keys and the salts of one key. A key beyond the list yields
+# less than one in this many rows, and is joined like any other cool key.
 _MOST_SPLITS = 10_000
 
+# Keys are counted by 96 bits of hash, which keeps the list small however long they are.
+_FINGERPRINT = ["_hash64", "_hash32"]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size of `rows` is within the session's broadcast threshold."""
@@ -22,15 +26,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    repeats: bool = False,
 ) -> DataFrame:
-    """`rows.join(lookup, on, how)` for an inner or left join, whatever the skew of `rows`.
+    """`rows.join(lookup, on, how)` for an inner or left join, whatever the skew.
 
-    The lookup is broadcast if it is known to be small. Otherwise the hot keys are salted.
+    The lookup is broadcast if it is known to be small. Otherwise the hot keys are salted. Set
+    `repeats` unless the lookup is known to hold only a few rows per key.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how, repeats)
 
 
 def salted_join(
@@ -38,38 +47,63 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    repeats: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A shuffle join that splits each hot key of `rows` in proportion to its count.
+    """A shuffle join that splits each hot key in proportion to the rows that it yields.
 
-    One pre-aggregated pass over the key columns finds the hot keys, and only their lookup rows are
-    copied. A row's salt comes from its input partition: that parts identical rows too, and a task
-    that is run again after an executor loss sends each row where it went before.
+    One pre-aggregated pass over the key columns finds the hot keys. Each becomes a grid: a side's
+    rows are dealt out along its own axis and copied along the other. Rows are dealt by their input
+    partition, which parts identical rows too, and sends each row where it went before if a task is
+    run again after an executor loss.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
         raise TypeError(f"the keys {on} must have the same types on both sides")
 
-    key = F.xxhash64(*on).alias("_key")
-    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MOST_SPLITS))
-    hot = (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key")
+    fingerprint = dict(zip(_FINGERPRINT, [F.xxhash64(*on), F.hash(*on)]))
+    left, right = rows.withColumns(fingerprint), lookup.where(present(*on)).withColumns(fingerprint)
+    grids = F.broadcast(_grids(left, right if repeats else right.limit(0), rows_per_salt))
+
+    def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt, copied = (F.coalesce(f"{axis}_salts", F.lit(1)) for axis in (own, other))
+        return (
+            side.join(grids, _FINGERPRINT, "left")
+            .withColumn(own, F.spark_partition_id() % dealt)
+            .withColumn(other, F.explode(F.sequence(F.lit(0), copied - 1)))
+        )
+
+    cell = ["_left", "_right"]
+    left = on_grid(left, "_left", "_right").select(*rows.columns, *cell, "_right_salts")
+    right = on_grid(right, "_right", "_left").select(*lookup.columns, *cell)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, *cell], how)
+    # A key whose lookup rows were dealt out has a match, even if some of its cells stayed empty.
+    is_result = F.col("_matched") | (F.coalesce("_right_salts", F.lit(1)) == 1)
+    return joined.where(is_result).drop(*cell, "_right_salts", "_matched")
+
+
+def _grids(left: DataFrame, right: DataFrame, rows_per_salt: int) -> DataFrame:
+    """The number of salts on each side for the keys that yield, or hold, the most rows."""
+    sides = left.select(*_FINGERPRINT, F.lit(True).alias("is_left")).union(
+        right.select(*_FINGERPRINT, F.lit(False))
+    )
+    lefts = F.greatest(F.count_if("is_left"), F.lit(1.0))
+    rights = F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0))
+    right_salts = F.least(F.ceil(rights / rows_per_salt), F.lit(_MOST_SPLITS))
+    left_salts = F.least(F.ceil(lefts * rights / right_salts / rows_per_salt), F.lit(_MOST_SPLITS))
+    return (
+        sides.groupBy(*_FINGERPRINT)
+        .agg(
+            (lefts * rights).alias("work"),
+            left_salts.cast("int").alias("_left_salts"),
+            right_salts.cast("int").alias("_right_salts"),
+        )
+        .where(F.col("work") > rows_per_salt)
+        .orderBy(F.desc("work"), *_FINGERPRINT)
         .limit(_MOST_SPLITS)
-        .select("_key", needed.cast("int").alias("_salts"))
+        .drop("work")
     )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = side.select("*", key).join(F.broadcast(hot), "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    left = salted(rows, F.spark_partition_id() % salts)
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 @contextmanager

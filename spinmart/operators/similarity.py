@@ -61,7 +61,7 @@ def nearest_by_jaccard(
 
 
 def _items(members: DataFrame, crowds: list, min_shared: int) -> DataFrame:
-    """The items that can have a neighbour, with their number of groups, crowd mask and a short id."""
+    """The items that can have a neighbour, with their number of groups, mask and a short id."""
     bit = F.lit(0)
     if crowds:
         bits = F.map_from_arrays(F.lit(crowds), F.lit([1 << n for n in range(len(crowds))]))
@@ -101,8 +101,9 @@ def _stand_ins(items: DataFrame, count: int, min_shared: int) -> DataFrame:
     eligible = items.where(F.bit_count("mask") >= min_shared)
     leaders = top_per_group(eligible, ["mask"], ["reach", "item"], count + 1, "_rank")
     bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda n: F.getbit("mask", n) == 1)
-    by_bit = [side.select("id", "mask", F.explode(bits).alias("bit")) for side in (eligible, leaders)]
-    pairs = lookup_join(by_bit[0], by_bit[1].toDF("other_id", "other_mask", "bit"), ["bit"])
+    askers = eligible.select("id", "mask", F.explode(bits).alias("bit"))
+    offers = leaders.select("id", "mask", F.explode(bits)).toDF("other_id", "other_mask", "bit")
+    pairs = lookup_join(askers, offers, ["bit"], repeats=True)
     common = F.col("mask").bitwiseAND(F.col("other_mask"))
     is_highest_common_bit = F.call_function("shiftright", common, F.col("bit")) == 1
     return pairs.where(

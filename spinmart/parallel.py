@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions together, so that one fills the cores another leaves idle."""
+"""Submitting independent Spark actions together, so that one uses the cores another leaves."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

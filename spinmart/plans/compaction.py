@@ -13,15 +13,16 @@ _SCHEMA = "file_path string, folder string, track_id string, size_bytes bigint,
 
 
 def pack_song_files(store: RawStore, target: str, glob: str = SONG_GLOB) -> None:
-    """Add the files that `target` does not hold yet, byte for byte, empty and malformed ones too."""
+    """Add the files that `target` does not hold yet, unchanged, empty and malformed ones too."""
     documents = store.documents(Keys.matching(glob), with_empty=True)
     spark = documents.sparkSession
     if files.exists(spark, target):
         documents = documents.join(read_packed(spark, target), "file_path", "left_anti")
+    file_name = F.substring_index("file_path", "/", -1)
     packed = documents.select(
         "file_path",
         F.regexp_extract("file_path", r"(?s)/(.*)/", 1).alias("folder"),
-        F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.json\z", "").alias("track_id"),
+        F.regexp_replace(file_name, r"\.json\z", "").alias("track_id"),
         F.octet_length("raw_record").cast("bigint").alias("size_bytes"),
         F.col("raw_record").alias("raw_text"),
     )

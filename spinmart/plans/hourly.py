@@ -13,6 +13,7 @@ from spinmart.quality import assertions
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import RawStore, render_key
 from spinmart.storage.database import Database, Table
+from spinmart.storage.ledger import Ledger
 
 
 def run(
@@ -43,7 +44,8 @@ def run(
     def load(table: Table, build: Callable[..., DataFrame], *inputs: DataFrame) -> None:
         replace = replace_dimensions and table is not model.SONGPLAYS
         options = {"replace": replace, "strict": strict, "load_id": run_id}
-        database.ledger(table).once(run_id, lambda: database.insert(table, build(*inputs), **options))
+        finished = Ledger(spark, database.notes_folder(table, "runs"))
+        finished.once(run_id, lambda: database.insert(table, build(*inputs), **options))
 
     load(model.SONGPLAYS, model.songplays, events, records)
     in_parallel(
@@ -94,7 +96,7 @@ def hourly_users_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_songs_replace(
     spark: SparkSession, data_dir: str, first_load_before: str = "2018-11-01"
 ) -> DataFrame:
-    """Load the song dimension as of an earlier date, replace it from the whole catalog, return it."""
+    """Load the song dimension as of an earlier date, then replace it from the whole catalog."""
     database = Database.temporary(spark, "hourly")
     records = feeds.song_records(spark, data_dir)
     early = records.where(F.col("arrived_at") < F.lit(first_load_before).cast("timestamp_ntz"))

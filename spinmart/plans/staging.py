@@ -35,7 +35,8 @@ def append_logs(
 ) -> None:
     """Add the log lines under a prefix to warehouse staging, mapped by a path list."""
     table = warehouse.STAGING_EVENTS
-    database.load(table, typed_records(store.lines(Keys.under(prefix)), table, paths), strict=strict)
+    checked = typed_records(store.lines(Keys.under(prefix)), table, paths)
+    database.load(table, checked, strict=strict)
 
 
 def append_songs(database: Database, store: RawStore, prefix: str, strict: bool = False) -> None:

@@ -79,16 +79,13 @@ def _row_counts(database: Database) -> dict[str, int]:
 
 def load_summary(database: Database) -> DataFrame:
     """Each table's stored rows, and those it turned away by their first fault."""
+    first_fault = F.col("faults")[0]
+    why = first_fault.reason.alias("outcome"), first_fault.column_name.alias("column_name")
     outcomes = []
     for table in model.TABLES:
         name = F.lit(table.name).alias("table_name")
-        first_fault = F.col("faults")[0]
-        outcomes += [
-            database.read(table).select(name, F.lit("loaded").alias("outcome")),
-            database.rejects(table).select(
-                name, first_fault.reason.alias("outcome"), first_fault.column_name.alias("column_name")
-            ),
-        ]
+        outcomes.append(database.read(table).select(name, F.lit("loaded").alias("outcome")))
+        outcomes.append(database.rejects(table).select(name, *why))
     counted = union_all(outcomes).groupBy("table_name", "outcome", "column_name")
     return counted.agg(F.count("*").alias("row_count"))
 

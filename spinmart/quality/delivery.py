@@ -46,7 +46,11 @@ def incomplete_sessions(events: DataFrame) -> DataFrame:
         events.where(present("sessionid") & (item >= 0))
         .select(F.col("sessionid").alias("session_id"), item, F.explode(steps).alias("step"))
         .groupBy("session_id", (F.shiftright(item, _BLOCK_BITS) + F.col("step")).alias("block"))
-        .agg(F.bit_or(bit).alias("bits"), F.count_if(is_own).alias("rows"), F.max(item).alias("last"))
+        .agg(
+            F.bit_or(bit).alias("bits"),
+            F.count_if(is_own).alias("rows"),
+            F.max(item).alias("last"),
+        )
     )
 
     first_gap = F.bit_count(bits.bitwiseAND(F.bitwise_not(bits + 1)))

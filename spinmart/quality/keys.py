@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from spinmart.functions.faults import is_faulty
 from spinmart.functions.predicates import present
 from spinmart.models import hourly
-from spinmart.operators.frames import empty_frame, fan_out, union_all
+from spinmart.models.events import plays
+from spinmart.operators.frames import fan_out, union_all
 from spinmart.sources import feeds
 from spinmart.storage.database import Database, LoadRefused, Table
 
@@ -18,9 +19,8 @@ logger = logging.getLogger(__name__)
 
 def null_keys(rows: DataFrame, *tables: Table) -> DataFrame:
     """How many rows have no key. Tables with the same rows share one pass."""
-    counts = rows.agg(
-        F.count("*").alias("row_count"), *(F.count_if(F.isnull(t.key)).alias(t.name) for t in tables)
-    )
+    nulls = [F.count_if(F.isnull(table.key)).alias(table.name) for table in tables]
+    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
     results = [{"table_name": t.name, "key_column": t.key, "nulls": F.col(t.name)} for t in tables]
     return counts.select(fan_out(*results), "row_count").select(
         "table_name",
@@ -79,9 +79,9 @@ def null_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every play to the fact in strict mode and return the plays that make it refuse."""
     table = hourly.SONGPLAYS
-    no_catalog = empty_frame(spark, feeds.SCHEMAS["song_records"])
-    events = feeds.listen_events(spark, data_dir)
-    offered = hourly.songplays(events, no_catalog, "iteminsession", "ts", "song")
+    no_song = dict.fromkeys(("song_id", "artist_id"), F.lit(None).cast("string"))
+    unmatched = plays(feeds.listen_events(spark, data_dir)).withColumns(no_song)
+    offered = hourly.fact_rows(unmatched, "iteminsession", "ts", "song")
     checked = offered.withColumn("faults", table.null_faults())
     try:
         Database.temporary(spark, "guard").load(table, checked, strict=True)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.functions.aggregates import sum_if
 from spinmart.functions.clock import date_of
 from spinmart.functions.predicates import present
 from spinmart.models.events import plays
@@ -35,18 +36,14 @@ def compare_rules(events: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("matches"))
     )
     matches = F.coalesce("matches", F.lit(0))
-
-    def plays_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         wanted.join(offered, _KEY, "left")
         .groupBy("match_rule", "play_date")
         .agg(
             F.sum("count").alias("plays"),
-            plays_where(matches == 0).alias("unmatched"),
-            plays_where(matches == 1).alias("matched_once"),
-            plays_where(matches > 1).alias("matched_many"),
+            sum_if("count", matches == 0).alias("unmatched"),
+            sum_if("count", matches == 1).alias("matched_once"),
+            sum_if("count", matches > 1).alias("matched_many"),
             F.sum(F.col("count") * matches).alias("pairs"),
         )
     )

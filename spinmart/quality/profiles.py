@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.functions.aggregates import sum_if
 from spinmart.functions.clock import date_of, datetime_text
 from spinmart.functions.predicates import any_of
 from spinmart.functions.text import TEXT_WIDTH, is_blank
@@ -30,10 +31,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.col("id").cast("int").alias("number"), F.lit(0).alias("count")
     )
 
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     has_value, text = any_of(map(F.isnotnull, slots.values())), F.col(slots["string"])
+    size = F.octet_length(text)
     is_text = F.lit(list(kinds.values()))[F.col("number")] == "string"
     return (
         union_all([values, every_column])
@@ -41,11 +40,11 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         .agg(
             F.lit([name.lower() for name in kinds])[F.col("number")].alias("column_name"),
             F.sum("count").alias("row_count"),
-            rows_where(~has_value).alias("null_count"),
+            sum_if("count", ~has_value).alias("null_count"),
             F.count_if(has_value).alias("distinct_count"),
-            F.when(is_text, rows_where(is_blank(text))).alias("blank_count"),
-            F.when(is_text, rows_where(F.octet_length(text) > TEXT_WIDTH)).alias("too_long_count"),
-            F.max(F.octet_length(text)).cast("bigint").alias("max_bytes"),
+            F.when(is_text, sum_if("count", is_blank(text))).alias("blank_count"),
+            F.when(is_text, sum_if("count", size > TEXT_WIDTH)).alias("too_long_count"),
+            F.max(size).cast("bigint").alias("max_bytes"),
         )
         .drop("number")
     )

@@ -3,9 +3,10 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.functions.aggregates import sum_if
 from spinmart.functions.faults import is_faulty
 from spinmart.functions.text import is_blank
 from spinmart.models.events import is_play
@@ -70,7 +71,7 @@ def discover_fields(records: DataFrame) -> DataFrame:
     kinds = members.groupBy("key", F.left(F.schema_of_variant("value"), F.lit(3)).alias("kind"))
     is_null = F.col("kind") == "VOI"
 
-    def all_are(*wanted: str):
+    def all_are(*wanted: str) -> Column:
         return F.bool_and(F.when(~is_null, F.col("kind").isin(*wanted)))
 
     inferred = (
@@ -87,13 +88,13 @@ def discover_fields(records: DataFrame) -> DataFrame:
         .agg(
             inferred.alias("inferred_type"),
             F.sum("count").alias("present_records"),
-            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_records"),
+            sum_if("count", is_null).alias("null_records"),
         )
     )
 
 
 def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """For each file, the keys of the path list that its objects lack, and those they have beyond."""
+    """For each file, the keys of the path list that its objects lack, and their extra keys."""
     names = {step[1] for path in paths if (step := re.fullmatch(r"\$\['([^']*)'\]", path))}
     expected, found = F.lit(sorted(names)).cast("array<string>"), F.map_keys("members")
     drifting = F.concat(F.array_except(expected, found), F.array_except(found, expected))

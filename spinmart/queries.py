@@ -15,7 +15,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for package in (import_module(f"spinmart.{name}") for name in PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 parameters = list(inspect.signature(function).parameters)
                 if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                     found[name] = function

@@ -10,6 +10,7 @@ Earlier loads are never rewritten, and a load repeated under the same id takes t
 first attempt. Each table expects one writer at a time.
 """
 
+import atexit
 import logging
 import re
 from collections.abc import Mapping, Sequence
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from spinmart.functions.faults import FAULTS_TYPE, NULL_VALUE, fault, fault_list, is_faulty
 from spinmart.operators.frames import empty_frame
 from spinmart.storage import files, scratch
-from spinmart.storage.ledger import Ledger
 from spinmart.storage.partitions import overwrite_partitions, read_partitions
 
 logger = logging.getLogger(__name__)
@@ -91,8 +91,15 @@ class Database:
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> "Database":
-        """A new, empty database in scratch space."""
-        return cls(spark, f"{label}_{uuid4().hex}", scratch.new_folder(spark, label))
+        """A new, empty database in scratch space, which goes away when the application ends."""
+        database = cls(spark, f"{label}_{uuid4().hex}", scratch.new_folder(spark, label))
+
+        @atexit.register
+        def leave_no_entry_in_the_metastore() -> None:
+            if spark.sparkContext._jsc is not None:
+                spark.sql(f"DROP DATABASE IF EXISTS `{database.name}` CASCADE")
+
+        return database
 
     def create(self, *tables: Table) -> None:
         """Create the tables where absent. Stored rows stay."""
@@ -105,7 +112,8 @@ class Database:
         """Drop a table with its rows and rejects, where present."""
         if self.exists(table):
             for outcome in (REJECTED, ACCEPTED):
-                self._truncate(table, outcome)
+                nothing = empty_frame(self.spark, _ddl(_columns(table, outcome)))
+                self._truncate(table, outcome, nothing)
             for outcome in (ACCEPTED, REJECTED):
                 self.spark.sql(f"DROP TABLE {self._name(table, outcome)}")
 
@@ -125,12 +133,13 @@ class Database:
 
     def read_loads(self, table: Table, load_ids: Sequence[str], outcome: str) -> DataFrame:
         """The accepted or the rejected rows of some loads, each with its `load_id`."""
-        schema, folder = f"{_ddl(_columns(table, outcome))}, load_id string", self._folder(table, outcome)
+        schema = f"{_ddl(_columns(table, outcome))}, load_id string"
+        folder = self._folder(table, outcome)
         return read_partitions(self.spark, folder, schema, "load_id", load_ids)
 
-    def ledger(self, table: Table) -> Ledger:
-        """A record of the table's finished loads, which is cleared whenever its rows are."""
-        return Ledger(self.spark, f"{self._folder(table, ACCEPTED)}/_finished")
+    def notes_folder(self, table: Table, purpose: str) -> str:
+        """Where a job may note what it has loaded. Emptying the table clears the notes too."""
+        return f"{self._folder(table, ACCEPTED)}/_{purpose}"
 
     def insert(
         self,
@@ -174,7 +183,9 @@ class Database:
         """Store rows that hold the table's columns by name, and `faults`.
 
         Faulty rows go to the rejects. With `strict`, one is enough to raise `LoadRefused` before
-        the table is touched. With `replace`, the table's rows go first; its rejects stay.
+        the table is touched. With `replace`, the table is emptied first, and stays so if the load
+        then fails; its rejects are kept.
+
         Naming the load makes it safe to repeat. A column as `load_id` stores many loads at once.
         """
         self.create(table)
@@ -183,7 +194,8 @@ class Database:
             self._write(table, checked.where(is_faulty()), load_id)
             raise LoadRefused(f"refused to load {table.name}; see {self._name(table, REJECTED)}")
         if replace:
-            self._truncate(table, ACCEPTED)
+            # Emptying it with the new rows' plan makes Spark refuse rows read from this table.
+            self._truncate(table, ACCEPTED, checked.select(*table.columns).limit(0))
         self._write(table, checked, load_id)
         logger.info("%s %s.%s", "replaced" if replace else "appended to", self.name, table.name)
 
@@ -192,7 +204,12 @@ class Database:
         return f"`{self.name}`.`{table.name}{suffix}`"
 
     def _is_registered(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self._name(table, ACCEPTED))
+        name, catalog = self._name(table, ACCEPTED), self.spark.catalog
+        if not catalog.tableExists(name):
+            return False
+        if not catalog.tableExists(self._name(table, REJECTED)):
+            raise ValueError(f"{name} has no rejects table, so something else created it")
+        return True
 
     def _folder(self, table: Table, outcome: str | None = None) -> str:
         folder = f"{self.location}/{table.name}"
@@ -209,10 +226,9 @@ class Database:
             f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder)}"
         )
 
-    def _truncate(self, table: Table, outcome: str) -> None:
+    def _truncate(self, table: Table, outcome: str, nothing: DataFrame) -> None:
         """TRUNCATE TABLE, which Spark does not offer for tables with a location."""
         if files.matches_anything(self.spark, self._pattern(table, outcome, "*")):
-            nothing = empty_frame(self.spark, _ddl(_columns(table, outcome)))
             nothing.write.insertInto(self._name(table, outcome), overwrite=True)
 
     def _new_identity(self, table: Table) -> Column:
@@ -230,7 +246,7 @@ class Database:
             load_id.alias("load_id"),
         )
         overwrite_partitions(routed, self._folder(table), "outcome", "load_id")
-        # `spark.catalog.refreshTable` would list the whole table at once. This only forgets the list.
+        # `spark.catalog.refreshTable` would list every file again now; this waits for a reader.
         state = self.spark._jsparkSession.sessionState()
         for outcome in (ACCEPTED, REJECTED):
             identifier = state.sqlParser().parseTableIdentifier(self._name(table, outcome))

@@ -21,13 +21,14 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.root}/{name}.parquet"
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace a table and expose it as a view. Empty text in a partition column becomes null."""
+        """Replace a table and expose it as a view. In a partition column, '' becomes null."""
         for column, kind in rows.dtypes:
             if column in partition_by and kind == "string":
                 unfit = ~F.col(column).rlike(_FIT_FOR_A_FOLDER)
@@ -40,10 +41,14 @@ class Lake:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(name))
         files.write_note(self.spark, self._schema_note(name), rows.schema.toDDL())
-        self.read(name).createOrReplaceTempView(name)
+        self._written[name] = self._open(name)
+        self._written[name].createOrReplaceTempView(name)
 
     def read(self, name: str) -> DataFrame:
         """A stored table, with the column order and types with which it was written."""
+        return self._written[name] if name in self._written else self._open(name)
+
+    def _open(self, name: str) -> DataFrame:
         ddl = files.read_note(self.spark, self._schema_note(name))
         if ddl is None:
             raise FileNotFoundError(f"{self.path(name)} holds no finished table")

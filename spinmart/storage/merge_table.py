@@ -65,7 +65,12 @@ class MergeTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str, rows_move=False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str,
+        rows_move: bool = False,
     ):
         self._spark = spark
         self._path = path
@@ -100,7 +105,8 @@ class MergeTable:
 
     def _publish(self, rows: DataFrame, replaces: list[str]) -> None:
         column = self._partition_by
-        overwrite_partitions(rows.hint("rebalance", column), self._path, column)
+        gathered = rows.hint("rebalance", column) if len(replaces) > 1 else rows
+        overwrite_partitions(gathered, self._path, column)
         if self._rows_move:
             filled = {str(value) for (value,) in rows.select(column).distinct().collect()}
             vacated = {f"{column}={value}" for value in set(replaces) - filled}

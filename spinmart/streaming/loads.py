@@ -24,7 +24,7 @@ def stage_new_lines(database: Database, lines: DataFrame, paths: Sequence[str])
         database.load(LIVE_EVENTS, checked, load_id=f"batch-{batch_id}")
 
     database.create(LIVE_EVENTS)
-    drain(lines, _checkpoint(database, LIVE_EVENTS), store)
+    drain(lines, database.notes_folder(LIVE_EVENTS, "checkpoint"), store)
 
 
 def load_new_plays(database: Database, events: DataFrame, records: DataFrame) -> None:
@@ -35,11 +35,7 @@ def load_new_plays(database: Database, events: DataFrame, records: DataFrame) ->
         database.insert(hourly.SONGPLAYS, rows, load_id=f"batch-{batch_id}")
 
     database.create(hourly.SONGPLAYS)
-    drain(events, _checkpoint(database, hourly.SONGPLAYS), store)
-
-
-def _checkpoint(database: Database, table: Table) -> str:
-    return f"{database.location}/_checkpoints/{table.name}"
+    drain(events, database.notes_folder(hourly.SONGPLAYS, "checkpoint"), store)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

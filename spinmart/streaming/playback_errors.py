@@ -56,7 +56,7 @@ def _new_links(events: DataFrame) -> DataFrame:
         F.col("is_new").alias("is_new_error"),
     )
     return (
-        lookup_join(played, errors, ["sessionid", "period"])
+        lookup_join(played, errors, ["sessionid", "period"], repeats=True)
         .where(F.col("is_new") | F.col("is_new_error"))
         .where((F.col("error_ts") - F.col("ts")).between(0, LOOK_BACK_MS))
         .select(

@@ -55,7 +55,8 @@ def _rank_windows(slot_counts: DataFrame, places: int) -> DataFrame:
         .agg(F.sum("count").alias("plays"))
     )
     start = timestamp_of(F.col("slot") * SLOT_MS)
-    best = top_per_group(totals, ["slot"], [F.desc("plays"), "song", "artist"], places, "trend_rank")
+    order = [F.desc("plays"), "song", "artist"]
+    best = top_per_group(totals, ["slot"], order, places, "trend_rank")
     return best.withColumns({"window_start": start, "day": filing_day(start)}).drop("slot")
 
 

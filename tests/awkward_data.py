@@ -36,13 +36,24 @@ LOG_FILES = [
     "log_data_old/2018/12/2018-12-01-events.json",
     "other/2018/12/2018-12-01-events.json",
 ]
-SONG_FOLDERS = ["song_data/A/A/A", "song_data/A/A/A_retry", "song_data/A/B/C", "song_data_old/A/A/A"]
+SONG_FOLDERS = [
+    "song_data/A/A/A",
+    "song_data/A/A/A_retry",
+    "song_data/A/B/C",
+    "song_data_old/A/A/A",
+]
 
 
 def _pick(random: Random, values):
     return None if random.random() < 0.06 else random.choice(values)
 
 
+def _deliveries(random: Random, fields: dict[str, list]) -> list[dict]:
+    """One row drawn from the fields' values, delivered once or twice."""
+    row = {name: _pick(random, values) for name, values in fields.items()}
+    return [row | {"arrived_at": random.choice(ARRIVALS)} for _ in range(random.choice([1, 1, 2]))]
+
+
 def awkward_events(count: int = 900, seed: int = 1) -> list[dict]:
     random, rows = Random(seed), []
     for _ in range(count):
@@ -64,8 +75,7 @@ def awkward_events(count: int = 900, seed: int = 1) -> list[dict]:
             "registration": [moment + 0.5 for moment in MOMENTS[1:]],
             "ts": [random.choice(MOMENTS) + random.choice(OFFSETS)],
         }
-        row = {name: _pick(random, values) for name, values in fields.items()}
-        rows += [row | {"arrived_at": random.choice(ARRIVALS)} for _ in range(random.choice([1, 1, 2]))]
+        rows += _deliveries(random, fields)
     random.shuffle(rows)
     return rows
 
@@ -85,8 +95,7 @@ def awkward_records(count: int = 400, seed: int = 2) -> list[dict]:
             "year": [0, -5, 1999, 2000],
             "num_songs": [1],
         }
-        row = {name: _pick(random, values) for name, values in fields.items()}
-        rows += [row | {"arrived_at": random.choice(ARRIVALS)} for _ in range(random.choice([1, 1, 2]))]
+        rows += _deliveries(random, fields)
     return rows
 
 
@@ -102,62 +111,52 @@ def _as_json(random: Random, fields: dict, indent: int | None = None) -> str:
     return random.choice([*damaged, f" {text} ", text[:-1] + ',"more":{"ts":1}}', *[text] * 40])
 
 
-def write_awkward_data(data_dir: Path) -> None:
-    random = Random(3)
-    events, records = awkward_events(), awkward_records()
-    deliver(data_dir, "listen_events", events[::2])
-    deliver(data_dir, "listen_events", events[1::2])
-    deliver(data_dir, "song_records", records)
+def _log_lines(random: Random, events: list[dict]):
+    yield {"file_path": "log_data/2019/01/2019-01-05-events.json", "line_no": 1, "raw_line": ""}
+    for number, row in enumerate(events, 1):
+        text = _as_json(random, {key: row.get(key.lower()) for key in LOG_KEYS})
+        yield {"file_path": random.choice(LOG_FILES), "line_no": number, "raw_line": text}
 
-    paths = [{"path_no": 10 * number, "json_path": path} for number, path in enumerate(LOG_PATHS)]
-    deliver(data_dir, "log_jsonpaths", reversed(paths))
-    lines = [
-        (random.choice(LOG_FILES), _as_json(random, {key: row.get(key.lower()) for key in LOG_KEYS}))
-        for row in events
-    ]
-    lines.append(("log_data/2019/01/2019-01-05-events.json", ""))
-    deliver(
-        data_dir,
-        "log_lines",
-        ({"file_path": path, "line_no": n, "raw_line": text} for n, (path, text) in enumerate(lines)),
-    )
-    songs = ({key: row[key] for key in row if key != "arrived_at"} for row in awkward_records(250, 4))
-    deliver(
-        data_dir,
-        "song_files",
-        (
-            {
-                "file_path": f"{random.choice(SONG_FOLDERS)}/T{number}.json",
-                "raw_text": _as_json(random, fields, random.choice([None, 2])),
-            }
-            for number, fields in enumerate(songs)
-        ),
-    )
 
+def _song_files(random: Random, records: list[dict]):
+    for number, row in enumerate(records):
+        fields = {key: value for key, value in row.items() if key != "arrived_at"}
+        text = _as_json(random, fields, indent=random.choice([None, 2]))
+        yield {"file_path": f"{random.choice(SONG_FOLDERS)}/T{number}.json", "raw_text": text}
+
+
+def _past_songplays(events: list[dict], records: list[dict]):
+    """A fact that overlaps the events, and holds ids that the catalog lacks."""
     known = [row for row in events if row["userid"] is not None and row["ts"] is not None]
-    ids = {(r["title"], r["artist_name"], r["duration"]): r for r in records}
-    deliver(
-        data_dir,
-        "past_songplays",
-        (
-            {
-                "songplay_id": 3 * number,
-                "start_time": datetime(1970, 1, 1) + timedelta(seconds=int(row["ts"] / 1000)),
-                "user_id": row["userid"],
-                "level": row["level"],
-                "song_id": song.get("song_id") or "gone",
-                "artist_id": song.get("artist_id") or "gone",
-                "session_id": row["sessionid"],
-                "location": row["location"],
-                "user_agent": row["useragent"],
-            }
-            for number, row in enumerate(known[:200])
-            for song in [ids.get((row["song"], row["artist"], row["length"]), {})]
-        ),
-    )
+    songs = {(row["title"], row["artist_name"], row["duration"]): row for row in records}
+    for number, row in enumerate(known[:200]):
+        song = songs.get((row["song"], row["artist"], row["length"]), {})
+        yield {
+            "songplay_id": 3 * number,
+            "start_time": datetime(1970, 1, 1) + timedelta(seconds=int(row["ts"] / 1000)),
+            "user_id": row["userid"],
+            "level": row["level"],
+            "song_id": song.get("song_id") or "gone",
+            "artist_id": song.get("artist_id") or "gone",
+            "session_id": row["sessionid"],
+            "location": row["location"],
+            "user_agent": row["useragent"],
+        }
+
+
+def write_awkward_data(data_dir: Path) -> None:
+    random, events, records = Random(3), awkward_events(), awkward_records()
+    paths = [{"path_no": 10 * number, "json_path": path} for number, path in enumerate(LOG_PATHS)]
     users = [
         {"user_id": user, "first_name": "Kim", "last_name": name, "gender": "F", "level": "paid"}
         for user in (1, 2, 2, 3, 99)
         for name in ("Oak", None)
     ]
+    deliver(data_dir, "listen_events", events[::2])
+    deliver(data_dir, "listen_events", events[1::2])
+    deliver(data_dir, "song_records", records)
+    deliver(data_dir, "log_jsonpaths", reversed(paths))
+    deliver(data_dir, "log_lines", _log_lines(random, events))
+    deliver(data_dir, "song_files", _song_files(random, awkward_records(250, seed=4)))
+    deliver(data_dir, "past_songplays", _past_songplays(events, records))
     deliver(data_dir, "past_users", users)

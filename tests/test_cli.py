@@ -62,7 +62,8 @@ def test_a_refused_load_and_a_failed_check_exit_with_one(database, tmp_path, run
     assert run("warehouse {raw} {paths} {database} --strict") == 1
     for expected, status in [(0, 0), (7, 1)]:
         check = {"sql": "SELECT count(*) FROM {table}", "expected": expected}
-        (tmp_path / "suite.json").write_text(json.dumps({f"{database.name}.staging_events": [check]}))
+        suite = {f"{database.name}.staging_events": [check]}
+        (tmp_path / "suite.json").write_text(json.dumps(suite))
         assert run(f"check {tmp_path}/suite.json") == status
 
 

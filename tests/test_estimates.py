@@ -76,13 +76,12 @@ def test_small_overlaps_are_exact_and_cover_the_most_played_artists(spark):
 
 
 def test_quantiles_are_within_a_few_ranks(spark):
-    session = F.col("id")
-    events = spark.range(1, 100_001).select(
-        session.alias("sessionid"),
-        F.explode(F.array(F.lit(0), F.lit(ms("2018-11-07")), ms("2018-11-07") + session)).alias("ts"),
-    )
+    session, start = F.col("id"), F.lit(ms("2018-11-07"))
+    times = F.explode(F.array(F.lit(0), start, start + session))
+    events = spark.range(1, 100_001).select(session.alias("sessionid"), times.alias("ts"))
     ranks = (pytest.approx(rank, abs=50) for rank in (50_000, 90_000, 99_000))
-    assert rows_of(estimates.session_length_quantiles(events)) == [(date(2018, 11, 5), 100_000, *ranks)]
+    expected = [(date(2018, 11, 5), 100_000, *ranks)]
+    assert rows_of(estimates.session_length_quantiles(events)) == expected
 
 
 def test_heavy_songs_stand_out_from_more_songs_than_there_are_counters(spark):
@@ -94,5 +93,6 @@ def test_heavy_songs_stand_out_from_more_songs_than_there_are_counters(spark):
     events = tail.toDF("song", "artist").withColumn("page", F.lit("NextSong")).repartition(2)
 
     total = 300_000 + sum((heavy | light).values())
-    expected = [(*song, pytest.approx(n, abs=total / 10_000), total) for song, n in sorted(heavy.items())]
+    slack = total / 10_000
+    expected = [(*song, pytest.approx(n, abs=slack), total) for song, n in sorted(heavy.items())]
     assert rows_of(estimates.heavy_songs(events)) == expected

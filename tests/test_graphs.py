@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, pairwise
+from operator import itemgetter
 from random import Random
 
 from spinmart.analytics.sequences import rank_by_flow
@@ -19,7 +20,8 @@ def test_artists_are_grouped_through_chains_of_names(spark):
         for place, artist_id in enumerate(ids)
         for name in (f"Él {place}", f" ÉL\t{place + 1}")
     ]
-    unnamed = [record(artist_id=f"U{n}", artist_name=name) for n, name in enumerate([None, "", " "] * 2)]
+    blanks = [None, "", " "] * 2
+    unnamed = [record(artist_id=f"U{n}", artist_name=name) for n, name in enumerate(blanks)]
     rows = chain + unnamed + awkward_records(12)
 
     named = {(row["artist_id"], fold(row["artist_name"])) for row in rows if row["artist_id"]}
@@ -39,12 +41,13 @@ def test_recordings_are_grouped_through_chains_of_durations(spark):
     ]
 
     def same_recording(a, b):
-        texts = [fold(a[name]) and fold(a[name]) == fold(b[name]) for name in ("title", "artist_name")]
+        texts = ["" != fold(a[name]) == fold(b[name]) for name in ("title", "artist_name")]
         durations = a["duration"], b["duration"]
         return all(texts) and None not in durations and max(durations) - min(durations) <= 1
 
     known = [row for row in rows if row["song_id"]]
-    links = [(a["song_id"], b["song_id"]) for a, b in combinations(known, 2) if same_recording(a, b)]
+    pairs = combinations(known, 2)
+    links = [(a["song_id"], b["song_id"]) for a, b in pairs if same_recording(a, b)]
     group = brute_force.components({row["song_id"] for row in known}, links)
     sizes = Counter(group.values())
     expected = [(song_id, root, sizes[root]) for song_id, root in group.items()]
@@ -53,7 +56,8 @@ def test_recordings_are_grouped_through_chains_of_durations(spark):
 
 def test_songs_are_ranked_by_twenty_iterations_of_pagerank(spark):
     rows = [*awkward_events(), event(song="Heard alone", sessionid=99)]
-    played = {(r["sessionid"], r["ts"], r["song"], r["artist"]) for r in rows if r["page"] == "NextSong"}
+    fields = itemgetter("sessionid", "ts", "song", "artist")
+    played = {fields(row) for row in rows if row["page"] == "NextSong"}
     played = sorted(play for play in played if None not in play)
     steps = [(a[2:], b[2:]) for a, b in pairwise(played) if a[0] == b[0]]
     scores = brute_force.pagerank({play[2:] for play in played}, Counter(steps), 20)

@@ -36,13 +36,15 @@ def is_json_object(text):
 
 def test_objects_are_those_that_a_strict_parser_accepts(spark):
     random, seed = Random(5), '{"a": 1.5, "b": {"a": [true, null], "c": "x\\n"}, "c": "{"}'
-    texts = {"{}", "[]", "null", "", "{} {}", "{},{}", '{},{"":"0"}]', "{}]", '{"a":NaN}', "{'a':1}"}
+    texts = {"{}", "[]", "null", "", "{} {}", "{},{}", '{},{"":"0"}]', "{}]"}
+    texts |= {'{"a":NaN}', "{'a':1}"}
     texts |= {'{"a":1,"\\u0061":2}', '{"a":[{"b":1,"b":2}]}', '{"a":1,}', "\f{}", '{"a":"\t"}'}
     while len(texts) < 3000:
         text = seed
         for _ in range(random.randint(1, 2)):
             at = random.randrange(len(text) + 1)
-            text = text[:at] + random.choice(['', *'{}[],:"\\ab0-e ']) + text[at + random.randint(0, 1) :]
+            inserted = random.choice(["", *'{}[],:"\\ab0-e '])
+            text = text[:at] + inserted + text[at + random.randint(0, 1) :]
         texts.add(text)
     accepted = json_objects(records(spark, *texts)).select("raw_record")
     assert_same_rows(accepted, [(text,) for text in texts if is_json_object(text)])
@@ -51,7 +53,8 @@ def test_objects_are_those_that_a_strict_parser_accepts(spark):
 def test_integers_may_be_quoted_but_have_no_fraction_and_must_fit(spark):
     good = {"7": 7, '"-7"': -7, '"-0"': 0, '""': None, "null": None, "2147483647": 2**31 - 1}
     assert load_values(spark, "int", good) == list(good.values())
-    bad = ["2.0", "1e3", "2147483648", '" 7"', '"+7"', '"007"', '" "', "true", "[ 1 ]", '{"a": 1.0}']
+    bad = ["2.0", "1e3", "2147483648", '" 7"', '"+7"', '"007"', '" "']
+    bad += ["true", "[ 1 ]", '{"a": 1.0}']
     assert load_values(spark, "int", bad) == [("bad_number", token.strip('"')) for token in bad]
 
 
@@ -130,7 +133,8 @@ def test_the_forgiving_reading_nulls_what_is_not_a_plain_number(spark):
 def test_discovered_types_fit_all_values(spark):
     rows = records(
         spark,
-        '{"i": 1, "f": 1, "big": 9223372036854775808, "m": 1, "n": null, "b": true, "a": [], "s": {}}',
+        '{"i": 1, "f": 1, "big": 9223372036854775808, "m": 1, "n": null}',
+        '{"b": true, "a": [], "s": {}}',
         '{"i": null, "f": 1.0, "m": "1", "I": 1e2}',
     )
     assert_same_rows(

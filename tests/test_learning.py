@@ -51,8 +51,10 @@ def test_recommendations_beat_popularity_without_seeing_later_plays(spark, tmp_p
     assert rows_of(song_recommendations(spark, str(tmp_path))) == offers
 
     heard, wanted = heard_by_user(earlier), heard_by_user(later)
-    popular = [song for song, _ in Counter(s for songs in heard.values() for s in songs).most_common()]
-    baseline = sum(len(wanted[u] & set([s for s in popular if s not in heard[u]][:10])) for u in heard)
+    listeners, baseline = Counter(song for songs in heard.values() for song in songs), 0
+    for user in heard:
+        popular = [song for song, _ in listeners.most_common() if song not in heard[user]]
+        baseline += len(wanted[user] & set(popular[:10]))
     assert len(offers) == 10 * len(heard)
     assert sum((song, artist) in wanted[user] for user, _, song, artist, _ in offers) > 2 * baseline
 
@@ -107,8 +109,8 @@ def fading_and_curious_users() -> list[dict]:
 def test_outcomes_are_predicted_from_the_past_alone(spark, predict):
     rows = fading_and_curious_users()
     scored = rows_of(predict(events_frame(spark, rows)))
-    scores = {outcome: [row[-1] for row in scored if row[-2] == outcome] for outcome in (True, False)}
-    assert share_of_pairs_in_order(scores[True], scores[False]) > 0.8
+    did, did_not = ([row[-1] for row in scored if row[-2] == outcome] for outcome in (True, False))
+    assert share_of_pairs_in_order(did, did_not) > 0.8
     assert all(0 <= row[-1] <= 1 for row in scored)
 
     past = events_frame(spark, [row for row in rows if (row["ts"] or 0) < CUTOFF])
@@ -139,7 +141,8 @@ def test_segments_are_tight_and_everyone_is_nearest_their_own(spark):
     for user in range(200):
         for _ in range(20):
             hour = user % 4 * 6 + 3 if random.random() < 0.8 else random.randrange(24)
-            rows.append(event(userid=user, ts=START + random.randrange(7) * DAY_MS + hour * HOUR_MS))
+            midnight = START + random.randrange(7) * DAY_MS
+            rows.append(event(userid=user, ts=midnight + hour * HOUR_MS))
     segmented = rows_of(segment_listeners(events_frame(spark, rows)))
     assert len(segmented) == 201 and segmented[0][:6] == (-2, 1.0, 0.0, 0.0, 0.0, 0.0)
 
@@ -147,7 +150,7 @@ def test_segments_are_tight_and_everyone_is_nearest_their_own(spark):
     centers = np.array([points[labels == label].mean(axis=0) for label in range(6)])
     distances = ((points[:, None] - centers) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - centers[labels]) ** 2).sum() < 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert (points - centers[labels]).var(axis=0).sum() < 0.2 * points.var(axis=0).sum()
 
 
 def test_the_forecast_repeats_a_daily_rhythm_and_ignores_what_it_predicts(spark):

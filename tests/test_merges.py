@@ -81,7 +81,8 @@ def test_the_catalog_takes_the_last_file_and_keeps_rejected_ones(spark, database
 
 def test_a_repair_fills_only_unmatched_plays_and_only_once(spark, tmp_path):
     table, arrival = late_songs.play_table(spark, str(tmp_path)), datetime(2019, 1, 1)
-    played = events_frame(spark, [event(song=title) for title in ("Alpha", "Late", "Late", "Never")])
+    titles = ["Alpha", "Late", "Late", "Never"]
+    played = events_frame(spark, [event(song=title) for title in titles])
     late_songs.load_plays(table, played, records_frame(spark, [record()]))
     matched = data_files(tmp_path / "on_load=matched")
 

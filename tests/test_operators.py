@@ -1,7 +1,7 @@
 """The skew-safe operators against brute force, on inputs where one key holds much of the data."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 from random import Random
 from statistics import median_low
 
@@ -27,7 +27,8 @@ def skewed(spark):
     """A third of the rows are copies of one row, and a tenth have no key."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 10 != 1, number % 500)
-    return spark.range(0, 30_000, numPartitions=32).select(key.alias("key"), (key * 2).alias("value"))
+    numbers = spark.range(0, 30_000, numPartitions=32)
+    return numbers.select(key.alias("key"), (key * 2).alias("value"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -37,15 +38,26 @@ def test_salting_changes_no_result(spark, skewed, how):
     assert_same_rows(salted, skewed.join(lookup, "key", how).toArrow())
 
 
-def test_salting_spreads_a_hot_key_over_many_tasks(spark, skewed, without_broadcasts):
-    lookup = spark.range(500).toDF("key")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_a_hot_lookup_changes_no_result(spark, skewed, how):
+    rows = frame(spark, "key bigint", [(0,), (0,), (7,), (999,), (None,)])
+    salted = salted_join(rows, skewed, ["key"], how, repeats=True, rows_per_salt=100)
+    assert_same_rows(salted, rows.join(skewed, "key", how).toArrow())
+
+
+@pytest.mark.parametrize("hot_side", ["rows", "lookup"])
+def test_salting_spreads_a_hot_key_over_many_tasks(spark, skewed, without_broadcasts, hot_side):
+    keys = spark.range(500).toDF("key")
+    sides = (skewed, keys) if hot_side == "rows" else (keys, skewed)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = salted_join(skewed, lookup, ["key"], "left", rows_per_salt=100)
-        tasks = Counter(joined.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+        joined = salted_join(*sides, ["key"], "left", hot_side == "lookup", rows_per_salt=100)
+        hot = joined.select(F.spark_partition_id(), "key").where("key = 0")
+        tasks = Counter(hot.toArrow()[0].to_pylist())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(tasks.values()) < 30_000 / 4
+    assert tasks.total() == skewed.where("key = 0").count()
+    assert max(tasks.values()) < tasks.total() / 3
 
 
 def test_salting_refuses_keys_that_would_hash_differently(spark, skewed):
@@ -72,9 +84,9 @@ def test_the_smallest_row_survives_and_nulls_lose(spark):
 
 @pytest.fixture
 def timeline():
-    random = Random(1)
+    random, keys, steps = Random(1), [0, 0, 1, 2, 3], [1, HOUR // 3]
     return sorted(
-        (random.choice([0, 0, 1, 2, 3]), random.randrange(-40, 40) * random.choice([1, HOUR // 3]), n)
+        (random.choice(keys), random.randrange(-40, 40) * random.choice(steps), n)
         for n in range(400)
     )
 
@@ -83,11 +95,9 @@ def test_neighbours_are_found_across_blocks(spark, timeline):
     rows = frame(spark, "key bigint, ts bigint, n bigint", timeline)
     rows = ordered.with_previous(rows, ["key"], ["ts", "n"], F.col("n"), "before")
     rows = ordered.with_next(rows, ["key"], ["ts", "n"], F.col("n"), "after")
-
-    def neighbour(place, key):
-        return timeline[place][2] if 0 <= place < len(timeline) and timeline[place][0] == key else None
-
-    expected = [(*r, neighbour(i - 1, r[0]), neighbour(i + 1, r[0])) for i, r in enumerate(timeline)]
+    after = {a[2]: b[2] for a, b in pairwise(timeline) if a[0] == b[0]}
+    before = {later: earlier for earlier, later in after.items()}
+    expected = [(key, ts, n, before.get(n), after.get(n)) for key, ts, n in timeline]
     assert_same_rows(rows, expected)
 
 
@@ -133,7 +143,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, without_broadc
 def test_pagerank_with_sliced_hubs(spark, without_broadcasts, dead_ends):
     random, count = Random(3), 30
     weights = Counter((n, random.randrange(count)) for n in [*range(count - dead_ends), *[0] * 40])
-    edges = frame(spark, "source bigint, target bigint, weight bigint", [(*e, w) for e, w in weights.items()])
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, "source bigint, target bigint, weight bigint", rows)
     scores = pagerank(spark.range(count).toDF("node"), edges, iterations=7, edges_per_slice=4)
     assert_same_rows(scores, brute_force.pagerank(range(count), weights, 7).items())
 
@@ -151,7 +162,11 @@ def test_probe_keys_meet_every_text_within_two_edits(spark):
 def test_jaccard_neighbours_do_not_depend_on_what_counts_as_a_crowd(spark, crowd_size):
     random = Random(4)
     sizes = [80, 80, 60, 20, *(random.randint(1, 9) for _ in range(120))]
-    members = [(g, i) for g, size in enumerate(sizes) for i in random.sample(range(max(size, 40)), size)]
+    members = [
+        (group, item)
+        for group, size in enumerate(sizes)
+        for item in random.sample(range(max(size, 40)), size)
+    ]
     groups = defaultdict(set)
     for group, item in members:
         groups[item].add(group)

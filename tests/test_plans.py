@@ -189,8 +189,8 @@ class TestLake:
                 ("users_table", 3, 2, 0),
             ]
         assert (tmp_path / "lake/song_table.parquet/year=0/artist_id=A1").is_dir()
-        titles = spark.sql("SELECT DISTINCT title FROM songplays_table JOIN song_table USING (song_id)")
-        assert rows_of(titles) == [("Alpha",), ("Beta",)]
+        titles = "SELECT DISTINCT title FROM songplays_table JOIN song_table USING (song_id)"
+        assert rows_of(spark.sql(titles)) == [("Alpha",), ("Beta",)]
         assert spark.table("users_table").columns[:2] == ["userId", "firstName"]
 
     def test_the_log_half_runs_alone_and_a_month_reads_alone(self, spark, store, tmp_path):

@@ -31,7 +31,9 @@ def test_checks_may_read_other_tables(tables):
     assertions.require(tables, {"nothing": [orphans], "users": [Check("SELECT true, 5", 1)]})
 
 
-@pytest.mark.parametrize("sql", ["SELECT id FROM {table}", "SELECT max(id) FROM {table}", "SELECT 0.4"])
+@pytest.mark.parametrize(
+    "sql", ["SELECT id FROM {table}", "SELECT max(id) FROM {table}", "SELECT 0.4"]
+)
 def test_no_row_a_null_and_a_fraction_are_not_zero(tables, sql):
     with pytest.raises(CheckFailed):
         assertions.require({"nothing": tables["nothing"]}, {"nothing": [Check(sql, 0)]})

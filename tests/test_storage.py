@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spinmart.storage import files, merge_table, scratch
@@ -46,6 +47,13 @@ def test_replacing_keeps_earlier_rejects_and_may_leave_no_rows(spark, database):
     assert rows_of(database.rejects(PEOPLE), "name") == [("b",)]
 
 
+def test_a_table_cannot_be_replaced_by_rows_read_from_it(spark, database):
+    database.insert(PEOPLE, people(spark, (1, "a")))
+    with pytest.raises(AnalysisException, match="OVERWRITE"):
+        database.insert(PEOPLE, database.read(PEOPLE).distinct(), replace=True)
+    assert rows_of(database.read(PEOPLE)) == [(1, "a")]
+
+
 @pytest.mark.parametrize("replace", [False, True])
 def test_a_refused_load_leaves_the_table_unchanged(spark, database, replace):
     database.insert(PEOPLE, people(spark, (0, "a")), strict=True)
@@ -81,6 +89,14 @@ def test_a_new_catalog_finds_and_drops_the_rows_at_its_location(spark, database)
     assert later.read(PEOPLE).isEmpty() and later.rejects(PEOPLE).isEmpty()
 
 
+def test_a_table_that_something_else_created_is_left_alone(spark, database):
+    spark.range(1).write.saveAsTable(f"{database.name}.people")
+    for change in (database.drop, lambda table: database.insert(table, people(spark))):
+        with pytest.raises(ValueError, match="something else"):
+            change(PEOPLE)
+    assert rows_of(spark.table(f"{database.name}.people")) == [(0,)]
+
+
 def test_any_text_survives_as_a_lake_partition(spark, tmp_path):
     ids = ["A1", "007", "a/b=c%20", " ", "Å", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "__other__"]
     rows = frame(spark, "id string, n bigint", [(text, 1) for text in [*ids, "", None]])

@@ -53,7 +53,8 @@ def run(spark, tmp_path):
     def deliver_and_run(job, *deliveries):
         for rows in deliveries:
             deliver(tmp_path / "in", "listen_events", rows)
-        events = feeds.read_stream(spark, str(tmp_path / "in"), "listen_events", maxFilesPerTrigger=1)
+        data_dir = str(tmp_path / "in")
+        events = feeds.read_stream(spark, data_dir, "listen_events", maxFilesPerTrigger=1)
         return job(events, str(tmp_path / "out"))
 
     return deliver_and_run
@@ -90,7 +91,8 @@ def test_rows_meet_across_midnight_and_distant_days_stay_untouched(run, tmp_path
     run(JOBS[name], [event(ts=ms("2018-11-01 12:00")), event(ts=ms("2018-11-11"), page="Error")])
     distant = {entry for entry in data_files(tmp_path / "out") if "2018-11-01" in str(entry[0])}
     moments = ["2018-11-10 23:55", "2018-11-11 23:59", "2018-11-12 00:01"]
-    result = run(JOBS[name], *([event(ts=ms(at)), event(ts=ms(at), page="Error")] for at in moments))
+    deliveries = [[event(ts=ms(at)), event(ts=ms(at), page="Error")] for at in moments]
+    result = run(JOBS[name], *deliveries)
     assert_same_rows(result, run_sql(tmp_path / "in", plain_sql.statement(name)))
     assert distant and distant <= data_files(tmp_path / "out")
 
