@@ -2,9 +2,12 @@
 
 Distinct listeners use theta sketches. They are exact for small groups, can be intersected, and
 do not depend on the order or repetition of rows.
+
+Every task sends a sketch for every group it has seen. They are merged in two levels, so that the
+sketches of a hot group do not all arrive at one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.functions.clock import date_of, filing_day, month_of, month_text, week_of
@@ -25,15 +28,33 @@ QUANTILE_ACCURACY = 10_000
 # Frequent songs are found with this many counters, each off by under 1 in 10,000 of all plays.
 SONG_COUNTERS = 40_000
 
+_MERGE_BRANCHES = 256
+
+
+def _branch() -> Column:
+    return (F.spark_partition_id() % _MERGE_BRANCHES).alias("branch")
+
+
+def _sketch_users(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """For each group, its number of `rows` and a sketch of its `users`."""
+    keyed = events.select(*keys, _branch(), "userid")
+    names = keyed.columns[: len(keys)]
+    return (
+        keyed.groupBy(*names, "branch")
+        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("userid", SKETCH_BITS).alias("users"))
+        .groupBy(*names)
+        .agg(F.sum("rows").alias("rows"), F.theta_union_agg("users", SKETCH_BITS).alias("users"))
+    )
+
 
 def monthly_artist_listeners(events: DataFrame) -> DataFrame:
     """Each artist's exact plays and estimated distinct listeners per month."""
-    listeners = F.theta_sketch_estimate(F.theta_sketch_agg("userid", SKETCH_BITS))
-    return (
-        plays(events, "artist", "userid", "ts")
-        .groupBy("artist", month_of("ts").alias("play_month"))
-        .agg(F.count("*").alias("plays"), listeners.alias("listeners"))
-        .withColumn("play_month", month_text(F.col("play_month")))
+    played = plays(events, "artist", "userid", "ts")
+    return _sketch_users(played, "artist", month_of("ts").alias("month")).select(
+        "artist",
+        month_text(F.col("month")).alias("play_month"),
+        F.col("rows").alias("plays"),
+        F.theta_sketch_estimate("users").alias("listeners"),
     )
 
 
@@ -44,12 +65,8 @@ def daily_user_sketches(spark: SparkSession, path: str) -> MergeTable:
 
 def add_to_sketches(sketches: MergeTable, events: DataFrame, delivery: str) -> None:
     """Fold a delivery of events into the daily sketches. Late and repeated rows do no harm."""
-    fresh = (
-        events.where(present("userid", "ts"))
-        .groupBy(date_of("ts").alias("day"))
-        .agg(F.theta_sketch_agg("userid", SKETCH_BITS).alias("users"))
-        .withColumn("month", F.trunc(filing_day(F.col("day")), "month"))
-    )
+    days = _sketch_users(events.where(present("userid", "ts")), date_of("ts").alias("day"))
+    fresh = days.select("day", "users", F.trunc(filing_day(F.col("day")), "month").alias("month"))
     united = F.theta_union_agg("users", SKETCH_BITS).alias("users")
     with Scratch(events.sparkSession, "sketches") as scratch:
         fresh = scratch.save(fresh)
@@ -96,16 +113,13 @@ def session_length_quantiles(events: DataFrame) -> DataFrame:
 
 
 def heavy_songs(events: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The songs estimated to hold at least `share` of all plays, from one pass with fixed memory.
-
-    Each task's counters are merged in two levels, so that no task receives those of all others.
-    """
+    """The songs estimated to hold at least `share` of all plays, in one pass and fixed memory."""
     # The sketch counts single texts. The title's length makes the joined pair unambiguous.
     pair = F.concat_ws(":", F.length("song"), F.concat("song", "artist"))
     merged = F.expr(f"approx_top_k_combine(counters, {SONG_COUNTERS})")
     overall = (
         plays(events, "song", "artist")
-        .select(pair.alias("pair"), (F.spark_partition_id() % 256).alias("branch"))
+        .select(pair.alias("pair"), _branch())
         .groupBy("branch")
         .agg(
             F.expr(f"approx_top_k_accumulate(pair, {SONG_COUNTERS})").alias("counters"),
@@ -137,25 +151,18 @@ def audience_overlaps(events: DataFrame, artists: int = 50) -> DataFrame:
     """
     played = plays(events, "artist", "userid")
     chosen = played.groupBy("artist").count().orderBy(F.desc("count"), "artist").limit(artists)
-    audiences = (
-        played.join(F.broadcast(chosen), "artist", "left_semi")
-        .groupBy("artist")
-        .agg(F.theta_sketch_agg("userid", SKETCH_BITS).alias("users"))
-        .agg(F.array_sort(F.collect_list(F.struct("artist", "users"))).alias("all"))
-    )
+    sketches = _sketch_users(played.join(F.broadcast(chosen), "artist", "left_semi"), "artist")
+    audiences = sketches.agg(F.array_sort(F.collect_list(F.struct("artist", "users"))).alias("all"))
 
-    def overlaps_with_later(a, place):
-        return F.transform(
-            F.slice("all", place + 2, artists),
-            lambda b: F.struct(
-                a.artist.alias("artist_a"),
-                b.artist.alias("artist_b"),
-                F.theta_sketch_estimate(F.theta_intersection(a.users, b.users)).alias(
-                    "shared_listeners"
-                ),
-            ),
+    def overlap(a: Column, b: Column) -> Column:
+        shared = F.theta_sketch_estimate(F.theta_intersection(a.users, b.users))
+        return F.struct(
+            a.artist.alias("artist_a"), b.artist.alias("artist_b"), shared.alias("shared_listeners")
         )
 
+    def overlaps_with_later(a: Column, place: Column) -> Column:
+        return F.transform(F.slice("all", place + 2, artists), lambda b: overlap(a, b))
+
     return audiences.select(F.inline(F.flatten(F.transform("all", overlaps_with_later))))
 
 

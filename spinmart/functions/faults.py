@@ -16,12 +16,8 @@ NULL_VALUE = "null_value"
 
 
 def fault(reason: str, column_name: str | None = None, raw_value: Column | None = None) -> Column:
-    """One fault, of a whole record or of the value offered to one column."""
-    return F.struct(
-        F.lit(column_name).cast("string").alias("column_name"),
-        F.lit(reason).alias("reason"),
-        F.lit(raw_value).cast("string").alias("raw_value"),
-    )
+    """An entry for `fault_list`: a fault of a whole record or of one column's value."""
+    return F.struct(F.lit(column_name), F.lit(reason), F.lit(raw_value).alias("raw_value"))
 
 
 def fault_list(candidates: Sequence[tuple[Column, Column]]) -> Column:

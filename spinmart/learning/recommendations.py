@@ -58,6 +58,7 @@ def _rankings(heard: DataFrame, members: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64(*_SONG), F.lit(_TIE_BLOCKS)) - F.col("count") * _TIE_BLOCKS
     placed = with_running_total(fans, ["circle"], block, _SONG, F.lit(1), "place")
 
+    # One row per circle, so it can be broadcast.
     sizes = memberships.groupBy("circle").agg(F.count("*").alias("members"))
     score = F.col("count") / F.col("members") - (F.col("circle") == _EVERYONE).cast("int")
     return placed.join(F.broadcast(sizes), "circle").select(
@@ -67,6 +68,7 @@ def _rankings(heard: DataFrame, members: DataFrame) -> DataFrame:
 
 def _places_to_visit(members: DataFrame, rankings: DataFrame) -> DataFrame:
     """Places 1 to `depth` of each listener's circle, and of everyone's if that is too short."""
+    # One row per circle, so it can be broadcast.
     lengths = rankings.groupBy("circle").agg(F.count("*").alias("songs"))
     depth, first = F.col("depth"), F.col("first")
     visited = F.when(depth <= F.col("songs"), F.array("circle")).otherwise(

@@ -27,6 +27,7 @@ def find_scenes(events: DataFrame, most: int = MOST_SCENES) -> DataFrame:
 
     scene_of = merge_by_modularity(_ties(lookup_join(heard, clustered, ["artist"]), most))
     placed = clustered.withColumn("community_id", F.lit(scene_of)[F.col("cluster")])
+    # At most `most` rows, so it can be broadcast.
     scenes = placed.groupBy("community_id").agg(
         F.count("*").alias("community_size"),
         F.min_by("artist", F.struct(-F.col("listeners"), "artist")).alias("leading_artist"),

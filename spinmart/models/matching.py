@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from spinmart.functions.numbers import whole_double
+from spinmart.operators.frames import spread
 from spinmart.operators.joins import lookup_join
 
 EVENT_FIELDS = ("song", "artist", "length")
@@ -51,5 +52,5 @@ def match_songs(
     """
     record_keys = match_keys(records, RECORD_FIELDS, rule)
     lookup = records.withColumns(record_keys).select(*record_keys, *take)
-    keyed = events.withColumns(match_keys(events, EVENT_FIELDS, rule))
+    keyed = spread(events).withColumns(match_keys(events, EVENT_FIELDS, rule))
     return lookup_join(keyed, lookup, list(record_keys), how, repeats).drop(*record_keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.predicates import present
 from spinmart.operators.frames import estimated_bytes
+from spinmart.storage.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 
@@ -52,10 +53,10 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that splits each hot key in proportion to the rows that it yields.
 
-    One pre-aggregated pass over the key columns finds the hot keys. Each becomes a grid: a side's
-    rows are dealt out along its own axis and copied along the other. Rows are dealt by their input
-    partition, which parts identical rows too, and sends each row where it went before if a task is
-    run again after an executor loss.
+    A pre-aggregated pass over the key columns, which runs at once, finds the hot keys. Each becomes
+    a grid: a side's rows are dealt out along its own axis and copied along the other. Rows are
+    dealt by their input partition, which parts identical rows too, and sends each row where it went
+    before if a task is run again after an executor loss.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
@@ -64,12 +65,14 @@ def salted_join(
 
     fingerprint = dict(zip(_FINGERPRINT, [F.xxhash64(*on), F.hash(*on)]))
     left, right = rows.withColumns(fingerprint), lookup.where(present(*on)).withColumns(fingerprint)
-    grids = F.broadcast(_grids(left, right if repeats else right.limit(0), rows_per_salt))
+    grids = materialize(_grids(left, right if repeats else None, rows_per_salt), "hot-keys")
+    if grids.isEmpty():
+        return rows.join(lookup, list(on), how)
 
     def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
         dealt, copied = (F.coalesce(f"{axis}_salts", F.lit(1)) for axis in (own, other))
         return (
-            side.join(grids, _FINGERPRINT, "left")
+            side.join(F.broadcast(grids), _FINGERPRINT, "left")
             .withColumn(own, F.spark_partition_id() % dealt)
             .withColumn(other, F.explode(F.sequence(F.lit(0), copied - 1)))
         )
@@ -83,11 +86,11 @@ def salted_join(
     return joined.where(is_result).drop(*cell, "_right_salts", "_matched")
 
 
-def _grids(left: DataFrame, right: DataFrame, rows_per_salt: int) -> DataFrame:
+def _grids(left: DataFrame, right: DataFrame | None, rows_per_salt: int) -> DataFrame:
     """The number of salts on each side for the keys that yield, or hold, the most rows."""
-    sides = left.select(*_FINGERPRINT, F.lit(True).alias("is_left")).union(
-        right.select(*_FINGERPRINT, F.lit(False))
-    )
+    sides = left.select(*_FINGERPRINT, F.lit(True).alias("is_left"))
+    if right is not None:
+        sides = sides.union(right.select(*_FINGERPRINT, F.lit(False)))
     lefts = F.greatest(F.count_if("is_left"), F.lit(1.0))
     rights = F.greatest(F.count_if(~F.col("is_left")), F.lit(1.0))
     right_salts = F.least(F.ceil(rights / rows_per_salt), F.lit(_MOST_SPLITS))

@@ -6,7 +6,7 @@ A table `name` is the file or folder `<data_dir>/name.parquet`.
 from pyspark.sql import DataFrame, SparkSession
 
 from spinmart.sources.raw_store import PackedStore
-from spinmart.storage.files import escape_glob
+from spinmart.storage import files
 
 SCHEMAS = {
     "listen_events": """
@@ -36,9 +36,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """One table as a stream of its files. `options`, such as `maxBytesPerTrigger`, go to Spark."""
-    # Spark streams from a single file only when the path is a pattern; a folder matches it too.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    path = files.escape_glob(f"{data_dir}/{name}.parquet")
+    if not files.is_folder(spark, f"{data_dir}/{name}.parquet"):
+        # Spark streams from a single file only when its path is a pattern.
+        path = f"{files.escape_glob(data_dir)}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def listen_events(spark: SparkSession, data_dir: str) -> DataFrame:

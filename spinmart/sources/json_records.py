@@ -41,11 +41,12 @@ def read_path_list(spark: SparkSession, path: str) -> list[str]:
     return json.loads(text)["jsonpaths"]
 
 
-def with_members(records: DataFrame) -> DataFrame:
+def with_members(records: DataFrame, usual_keys: Sequence[str] = ()) -> DataFrame:
     """Add `members`, the map of `raw_record`; null unless that is one object with unique keys.
 
     Spark's parser stops after the first value and ignores whatever follows. To notice that, the
     text is parsed as the first item of an array whose second item must hold the text's own hash.
+    A record with just the `usual_keys`, in their order, is spared the search for repeated ones.
     """
     seal = F.xxhash64("raw_record").cast("string")
     array_text = F.concat(F.lit("["), "raw_record", F.lit(',{"":"'), seal, F.lit('"}]'))
@@ -53,7 +54,8 @@ def with_members(records: DataFrame) -> DataFrame:
 
     members = F.get("_items", 0)
     is_whole = F.get("_items", 1)[""] == seal
-    has_unique_keys = F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
+    keys, usual = F.map_keys(members), F.lit(list(dict.fromkeys(usual_keys))).cast("array<string>")
+    has_unique_keys = (keys == usual) | (F.size(F.array_distinct(keys)) == F.size(keys))
     is_flat = ~F.substr("raw_record", F.lit(2)).contains("{")
     has_unique_inner_keys = is_flat | F.try_parse_json("raw_record").isNotNull()
     checked = F.when(is_whole & has_unique_keys & has_unique_inner_keys, members)
@@ -111,7 +113,8 @@ def check_records(
             values.append(text.alias(name))
             faults.append((F.octet_length(text) > TEXT_WIDTH, fault(TOO_LONG, name, text)))
 
-    extracted = _extract(with_members(records), sources)
+    usual_keys = [source.key for source in sources if source.key is not None]
+    extracted = _extract(with_members(records, usual_keys), sources)
     return select_once(extracted, *records.columns, *values, fault_list(faults).alias("faults"))
 
 

@@ -23,9 +23,13 @@ RECORD_SCHEMA = "file_path string, raw_record string"
 def render_key(template: str, run_time: date) -> str:
     """Fill a key template, such as `log_data/{run:%Y/%m}/{ds}`, from a run's date or time.
 
-    `{run}` is the date or time itself and takes any `strftime` format; `{ds}` is 'YYYY-MM-DD'.
+    `{run}`, or `{execution_date}`, is the date or time itself and takes attributes and `strftime`
+    formats. `{ds}` is its date as 'YYYY-MM-DD', and `{ds_nodash}` as 'YYYYMMDD'.
     """
-    return template.format(run=run_time, ds=run_time.isoformat()[:10])
+    day = run_time.isoformat()[:10]
+    return template.format(
+        run=run_time, execution_date=run_time, ds=day, ds_nodash=day.replace("-", "")
+    )
 
 
 @dataclass(frozen=True)
@@ -114,11 +118,16 @@ class FileStore:
         return self._records(reader.text(self._pattern(prefix)), Keys.under(prefix))
 
     def _pattern(self, prefix: str) -> str:
-        return files.escape_glob(f"{self.root.rstrip('/')}/{prefix}") + "*"
+        """A glob for the folder that a prefix names, or else for all names that start with it."""
+        start = f"{self.root.rstrip('/')}/{prefix}"
+        return files.escape_glob(start) + ("" if start.endswith("/") else "*")
 
     def _scan(self, keys: Keys, whole_files: bool) -> DataFrame | None:
-        patterns = map(self._pattern, keys.prefixes)
-        found = [pattern for pattern in patterns if files.matches_anything(self.spark, pattern)]
+        found = [
+            files.escape_glob(path)
+            for prefix in keys.prefixes
+            for path in files.matches(self.spark, self._pattern(prefix))
+        ]
         if not found:
             return None
         return self.spark.read.text(found, wholetext=whole_files, recursiveFileLookup=True)

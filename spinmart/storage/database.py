@@ -15,6 +15,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,11 +84,14 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         if not re.fullmatch(r"\w+", name, re.ASCII):
             raise ValueError(f"not a database name: {name!r}")
+        location = location and files.qualified(spark, location)
         place = f" LOCATION {_quoted(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{place}")
         self.spark = spark
         self.name = name
-        self.location = spark.catalog.getDatabase(name).locationUri
+        self.location = unquote(spark.catalog.getDatabase(name).locationUri)
+        if location and files.qualified(spark, self.location) != location:
+            raise ValueError(f"the database {name} lies at {self.location}, not at {location}")
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> "Database":

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    system, target = locate(spark, path)
+    return system.exists(target) and system.getFileStatus(target).isDirectory()
+
+
 def escape_glob(text: str) -> str:
     """Make Hadoop take every character of a path literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
@@ -30,6 +36,18 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(target))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a Hadoop glob finds."""
+    system, target = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(target) or ()]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and host, and resolved against the working folder."""
+    system, target = locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """`path` from the root of its file system, without scheme or host."""
     system, target = locate(spark, path)

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

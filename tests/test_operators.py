@@ -67,8 +67,8 @@ def test_salting_refuses_keys_that_would_hash_differently(spark, skewed):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
     small, large = (spark.range(size).toDF("key") for size in (100, 10**9))
-    assert "_salt" not in plan_of(lookup_join(skewed, small, ["key"]))
-    assert "_salt" in plan_of(lookup_join(skewed, large, ["key"]))
+    assert "Broadcast" in plan_of(lookup_join(skewed, small, ["key"], "left"))
+    assert "Broadcast" not in plan_of(lookup_join(skewed, large, ["key"], "left"))
 
 
 def test_groups_are_cut_before_the_shuffle(skewed):

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from spinmart.models import hourly, lake, warehouse
 from spinmart.models.events import plays, song_steps
+from spinmart.operators.joins import ROWS_PER_SALT
 from spinmart.plans.staging import typed_records
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import Keys
-from tests.support import LOG_PATHS, plan_of
+from tests.support import LOG_PATHS, event, events_frame, plan_of
 
 
 @pytest.fixture
@@ -19,7 +21,9 @@ def data_dir(data_root):
 
 @pytest.mark.parametrize("model", [warehouse, lake, hourly])
 def test_facts_prune_columns_and_salt_a_large_catalog(spark, data_dir, without_broadcasts, model):
-    played = plays(feeds.listen_events(spark, data_dir))
+    copies = F.explode(F.array_repeat("ts", 2 * ROWS_PER_SALT))
+    hit = events_frame(spark, [event()]).withColumn("copy", copies).drop("copy")
+    played = plays(feeds.listen_events(spark, data_dir).union(hit))
     plan = plan_of(model.songplays(played, feeds.song_records(spark, data_dir)))
     assert "EqualTo(page,NextSong)" in plan and "_salt" in plan
     assert not re.search("firstname|artist_location|arrived_at", plan)

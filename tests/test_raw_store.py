@@ -60,3 +60,4 @@ def test_documents_keep_their_paths_and_bytes(store):
 def test_templates_are_filled_from_a_date_or_a_time():
     assert render_key("logs/{run:%Y/%m}/{ds}", date(2018, 1, 2)) == "logs/2018/01/2018-01-02"
     assert render_key("logs/{ds}/{run:%H}", datetime(2018, 1, 2, 3)) == "logs/2018-01-02/03"
+    assert render_key("{execution_date.month:02d}/{ds_nodash}", date(2018, 1, 2)) == "01/20180102"

@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -89,6 +90,14 @@ def test_a_new_catalog_finds_and_drops_the_rows_at_its_location(spark, database)
     assert later.read(PEOPLE).isEmpty() and later.rejects(PEOPLE).isEmpty()
 
 
+def test_a_database_stays_at_the_location_it_was_given(spark, tmp_path):
+    folder = tmp_path / "it's here"
+    Database(spark, "placed", os.path.relpath(folder)).insert(PEOPLE, people(spark, (1, "a")))
+    assert data_files(folder) and rows_of(Database(spark, "placed").read(PEOPLE)) == [(1, "a")]
+    with pytest.raises(ValueError, match="lies at"):
+        Database(spark, "placed", str(tmp_path / "elsewhere"))
+
+
 def test_a_table_that_something_else_created_is_left_alone(spark, database):
     spark.range(1).write.saveAsTable(f"{database.name}.people")
     for change in (database.drop, lambda table: database.insert(table, people(spark))):
