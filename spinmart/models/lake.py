@@ -34,6 +34,7 @@ SONG_FIELDS = {
     "artist_latitude": "double",
     "artist_longitude": "double",
 }
+USER_KEYS = ("userId", "firstName", "lastName", "gender", "level")
 
 SONG_TABLE = "song_table"
 ARTIST_TABLE = "artist_table"
@@ -64,7 +65,7 @@ def artists(records: DataFrame) -> DataFrame:
 
 def users(plays: DataFrame) -> DataFrame:
     """Every name and level with which a user played a song, under the log's own key names."""
-    return plays.select("userId", "firstName", "lastName", "gender", "level").distinct()
+    return plays.select(*USER_KEYS).distinct()
 
 
 def times(plays: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from spinmart.storage.scratch import Scratch, materialize
 EDGES_PER_SLICE = 1_000_000
 
 _POOL = -1
-_ITERATIONS_PER_SAVE = 5
+_ITERATIONS_PER_SAVE = 10
 
 
 def pagerank(

@@ -9,6 +9,6 @@ from pyspark.sql import SparkSession
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run all actions to their end and return their results, or raise the first one's error."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,16 +1,18 @@
 """Backfilling the scheduled fact date by date, from templated source keys.
 
 Each date is a load of its own, which can be repeated or resumed alone. Dates are nevertheless
-processed many at a time, so the catalog is joined once per pass rather than once per date.
+processed many at a time, so the catalog is joined once per pass rather than once per date. The
+backfill has its own staging tables and leaves those of the scheduled runs alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.functions.faults import is_faulty
 from spinmart.models import hourly as model
 from spinmart.operators.frames import union_all
 from spinmart.plans import staging
@@ -20,18 +22,10 @@ from spinmart.storage.database import ACCEPTED, REJECTED, Database, Table
 
 DATES_PER_PASS = 100
 
-RUNS = Table(
-    "backfill_runs",
-    {
-        "run_date": "date",
-        "staged_rows": "bigint",
-        "rejected_lines": "bigint",
-        "fact_rows": "bigint",
-        "matched_rows": "bigint",
-    },
-    required=("run_date",),
-    key="run_date",
-)
+EVENTS = Table("backfill_events", {"run_date": "string", **model.STAGING_EVENTS.columns})
+SONGS = Table("backfill_songs", model.STAGING_SONGS.columns)
+_COUNTS = ("staged_rows", "rejected_lines", "fact_rows", "matched_rows")
+RUNS = Table("backfill_runs", {"run_date": "date", **dict.fromkeys(_COUNTS, "bigint")})
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -50,7 +44,7 @@ def run(
 ) -> None:
     """Load the log files of each date that is not yet recorded in `RUNS`, and record it there.
 
-    A date without files is not recorded, so a later backfill looks for them again.
+    A date without a single line is not recorded, so a later backfill looks for its files again.
     """
     prefixes = {day: render_key(template, day) for day in dates}
     for prefix, following in pairwise(sorted(prefixes.values())):
@@ -58,42 +52,57 @@ def run(
             raise ValueError(f"{template!r} gives the files under {following!r} to several dates")
 
     database.create(RUNS)
-    finished = {row.run_date for row in database.read(RUNS).select("run_date").collect()}
-    pending = sorted(set(dates) - finished)
-    if pending:
-        staging.reload_songs(database, store, song_prefix, load_id="backfill")
-    for days in batched(pending, dates_per_pass):
-        _load_dates(database, store, paths, {prefixes[day]: day.isoformat() for day in days})
-
-
-def _load_dates(
-    database: Database, store: RawStore, paths: Sequence[str], date_of_prefix: dict[str, str]
-) -> None:
-    keys, days = Keys.under(*date_of_prefix), list(date_of_prefix.values())
-    run_dates = F.map_from_arrays(F.lit(list(date_of_prefix)), F.lit(days))
-    lines = store.lines(keys).withColumn("load_id", run_dates[keys.prefix_of(F.col("file_path"))])
-    load_id = F.col("load_id")
-
+    pending = _unrecorded(database, prefixes)
+    if not pending:
+        return
+    song_files = store.documents(Keys.under(song_prefix))
+    database.load(SONGS, staging.typed_records(song_files, SONGS), replace=True, load_id="latest")
+    for some in batched(sorted(pending.items()), dates_per_pass):
+        days = [day.isoformat() for day, _ in some]
+        _load(database, _dated_lines(store, dict(some)), paths)
+        _record(database, days)
+
+    # Dates whose lines are all blank have left no trace yet. Only their files are read again.
+    if traceless := _unrecorded(database, pending):
+        blank_days = _dated_lines(store, traceless).select("run_date").distinct()
+        database.insert(RUNS, blank_days.withColumns(dict.fromkeys(_COUNTS, F.lit(0))))
+
+
+def _unrecorded(database: Database, prefixes: Mapping[date, str]) -> dict[date, str]:
+    recorded = {day for (day,) in database.read(RUNS).select("run_date").collect()}
+    return {day: prefix for day, prefix in prefixes.items() if day not in recorded}
+
+
+def _dated_lines(store: RawStore, prefixes: Mapping[date, str]) -> DataFrame:
+    """The lines under the dates' prefixes, each with its `run_date` as text."""
+    keys, days = Keys.under(*prefixes.values()), [day.isoformat() for day in prefixes]
+    day_of_prefix = F.map_from_arrays(F.lit(list(keys.prefixes)), F.lit(days))
+    run_date = day_of_prefix[keys.prefix_of(F.col("file_path"))]
+    return store.lines(keys).withColumn("run_date", run_date)
+
+
+def _load(database: Database, lines: DataFrame, paths: Sequence[str]) -> None:
+    """Stage the lines and store their plays. What is kept for good is named after its date."""
+    run_date = F.col("run_date")
     typed = staging.typed_records(lines, model.STAGING_EVENTS, paths)
-    database.load(
-        model.STAGING_EVENTS, typed.hint("rebalance", load_id), replace=True, load_id=load_id
-    )
-    events = database.read_loads(model.STAGING_EVENTS, days, ACCEPTED)
+    staged_as = F.when(is_faulty(), run_date).otherwise("latest")
+    database.load(EVENTS, typed, replace=True, load_id=staged_as)
+
+    plays = model.songplays(database.read(EVENTS), database.read(SONGS), "run_date")
+    checked = plays.hint("rebalance", run_date).withColumn("faults", model.SONGPLAYS.null_faults())
+    database.load(model.SONGPLAYS, checked, load_id=run_date)
 
-    plays = model.songplays(events, database.read(model.STAGING_SONGS), "load_id")
-    checked = plays.hint("rebalance", load_id).withColumn("faults", model.SONGPLAYS.null_faults())
-    database.load(model.SONGPLAYS, checked, load_id=load_id)
 
+def _record(database: Database, days: Sequence[str]) -> None:
+    """Count what is stored for each of the dates and enter that in `RUNS`."""
+    rejected = database.read_loads(EVENTS, days, REJECTED)
     fact = database.read_loads(model.SONGPLAYS, days, ACCEPTED)
-    rejected = database.read_loads(model.STAGING_EVENTS, days, REJECTED)
     marks = [
-        lines.select(load_id),
-        events.select(load_id, F.lit(1).alias("staged_rows")),
-        rejected.select(load_id, F.lit(1).alias("rejected_lines")),
-        fact.select(load_id, F.lit(1).alias("fact_rows"), F.col("songid").alias("matched_rows")),
+        database.read(EVENTS).selectExpr("run_date", "1 AS staged_rows"),
+        rejected.selectExpr("run_date", "1 AS rejected_lines"),
+        fact.selectExpr("load_id AS run_date", "1 AS fact_rows", "songid AS matched_rows"),
     ]
-    counts = [F.count(name) for name in RUNS.columns if name != RUNS.key]
-    database.insert(RUNS, union_all(marks).groupBy(load_id).agg(*counts))
+    database.insert(RUNS, union_all(marks).groupBy("run_date").agg(*map(F.count, _COUNTS)))
 
 
 def dated_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

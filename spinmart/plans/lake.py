@@ -64,9 +64,12 @@ def read_songs(store: RawStore, glob: str = SONG_GLOB) -> DataFrame:
     return read_objects(store.documents(Keys.matching(glob)), model.SONG_FIELDS)
 
 
-def read_plays(store: RawStore, glob: str = LOG_GLOB) -> DataFrame:
-    """The log lines that are JSON objects and plays, with the declared fields."""
-    return plays(read_objects(store.lines(Keys.matching(glob)), model.LOG_FIELDS))
+def read_plays(
+    store: RawStore, glob: str = LOG_GLOB, keys: Sequence[str] = tuple(model.LOG_FIELDS)
+) -> DataFrame:
+    """The log lines that are JSON objects and plays, with the declared fields or some of them."""
+    fields = {key: model.LOG_FIELDS[key] for key in ("page", *keys)}
+    return plays(read_objects(store.lines(Keys.matching(glob)), fields))
 
 
 def write_songs(lake: Lake, records: DataFrame, folders: Sequence[str] = SONG_FOLDERS) -> None:
@@ -138,7 +141,8 @@ def lake_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the user table from the JSON logs and return it under lower-case names."""
     lake = _new_lake(spark)
-    lake.replace(model.USERS_TABLE, model.users(read_plays(feeds.raw_store(spark, data_dir))))
+    played = read_plays(feeds.raw_store(spark, data_dir), keys=model.USER_KEYS)
+    lake.replace(model.USERS_TABLE, model.users(played))
     users = lake.read(model.USERS_TABLE)
     return users.toDF(*map(str.lower, users.columns))
 

@@ -27,11 +27,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a fresh folder, which goes away when the application ends."""
-    folder = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
+    folder = files.qualified(spark, f"{checkpoint_root(spark)}/{label}-{uuid4().hex}")
     system, target = files.locate(spark, folder)
     system.mkdirs(target)
     system.deleteOnExit(target)
-    return system.makeQualified(target).toString()
+    return folder
 
 
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

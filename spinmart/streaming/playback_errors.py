@@ -10,7 +10,7 @@ from spinmart.operators.joins import lookup_join
 from spinmart.sources import feeds
 from spinmart.storage import files
 from spinmart.storage.partitions import filing_days, overwrite_partitions
-from spinmart.storage.scratch import new_folder
+from spinmart.storage.scratch import Scratch, new_folder
 from spinmart.streaming.batches import DailyLog, around, drain
 
 LOOK_BACK_MS = 5 * MINUTE_MS
@@ -36,19 +36,22 @@ def keep_error_links(events: DataFrame, folder: str) -> DataFrame:
         day = date_of("ts")
         earlier = seen.before(batch_id, around(filing_days(batch, day), before=1, after=1))
         both = earlier.withColumn("is_new", F.lit(False)).union(batch.select("*", F.lit(True)))
-        found = _new_links(both).hint("rebalance").withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(found, links, "batch_id")
+        with Scratch(spark, "errors") as scratch:
+            # Errors are rare. Stored, their size is known, which spares the plays a shuffle.
+            found = _new_links(both, scratch.save(both.where(on_page(ERROR_PAGE))))
+            stamped = found.hint("rebalance").withColumn("batch_id", F.lit(batch_id))
+            overwrite_partitions(stamped, links, "batch_id")
         seen.write(batch.withColumn("day", filing_day(day)), batch_id)
 
     drain(relevant, f"{folder}/checkpoint", store)
     return spark.read.schema(_LINKS).parquet(links).drop("batch_id")
 
 
-def _new_links(events: DataFrame) -> DataFrame:
+def _new_links(events: DataFrame, errors: DataFrame) -> DataFrame:
     """Join on session and five-minute period, so a long session compares only what is close."""
     period = period_of("ts", LOOK_BACK_MS)
     played = events.where(is_play()).drop("status").withColumn("period", period)
-    errors = events.where(on_page(ERROR_PAGE)).select(
+    errors = errors.select(
         "sessionid",
         F.explode(F.array(period - 1, period)).alias("period"),
         F.col("ts").alias("error_ts"),

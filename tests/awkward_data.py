@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from tests.support import LOG_KEYS, LOG_PATHS, deliver, ms
+from tests.support import LOG_KEYS, LOG_PATHS, deliver, event, ms, record
 
 TITLES = ["Alpha", "alpha", " Alpha\t", "Alpa", "Beta", "", " ", "é", "é", "𝄞", "～", "€" * 100]
 ARTISTS = ["Ann", "ANN", "Ann  Lee", "ann lee", "Bo", "", "𝄞", "～"]
@@ -160,3 +160,23 @@ def write_awkward_data(data_dir: Path) -> None:
     deliver(data_dir, "song_files", _song_files(random, awkward_records(250, seed=4)))
     deliver(data_dir, "past_songplays", _past_songplays(events, records))
     deliver(data_dir, "past_users", users)
+
+
+def write_extreme_data(data_dir: Path) -> None:
+    """The awkward data, and rows whose numbers lie at the ends of their types."""
+    write_awkward_data(data_dir)
+    wholes, reals = [2**63 - 1, -(2**63), 2**53 + 1, 9 * 10**15, -9 * 10**15], [1.7e308, -1e300]
+    events = [
+        event(**{name: value}, page=page)
+        for page in set(PAGES)
+        for names, values in [
+            (("ts", "sessionid", "userid", "iteminsession", "status"), wholes),
+            (("length", "registration"), reals),
+        ]
+        for name in names
+        for value in values
+    ]
+    records = [record(year=year) for year in wholes]
+    records += [record(duration=value, artist_latitude=value) for value in reals]
+    deliver(data_dir, "listen_events", events)
+    deliver(data_dir, "song_records", records)

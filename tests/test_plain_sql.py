@@ -7,24 +7,26 @@ import pytest
 from spinmart import plain_sql
 from spinmart.queries import all_queries
 from spinmart.sources.feeds import SCHEMAS
-from tests.awkward_data import write_awkward_data
+from tests.awkward_data import write_awkward_data, write_extreme_data
 from tests.support import LOG_PATHS, assert_same_rows, deliver, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
 KEYED = [name for name in QUERIES if plain_sql.has_statement(f"{name}_without_ids")]
 UNSTATED = [name for name in QUERIES if name not in STATED + KEYED]
+REPORTS = [name for name in QUERIES if QUERIES[name].__module__.startswith("spinmart.analytics")]
 DATA_SETS = ["sample", "awkward", "empty"]
 
 
 @pytest.fixture(scope="module")
 def folders(data_root, tmp_path_factory):
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    write_awkward_data(awkward)
+    made = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "extreme", "empty")}
+    write_awkward_data(made["awkward"])
+    write_extreme_data(made["extreme"])
     paths = [{"path_no": number, "json_path": path} for number, path in enumerate(LOG_PATHS)]
     for table in SCHEMAS:
-        deliver(empty, table, paths if table == "log_jsonpaths" else [])
-    return {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
+        deliver(made["empty"], table, paths if table == "log_jsonpaths" else [])
+    return made | {"sample": data_root / "sf0.01"}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +47,9 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(results, folders, data_set, name):
     expected = run_sql(folders[data_set], plain_sql.statement(name))
-    assert_same_rows(results[data_set, name].result(), expected)
+    actual = results[data_set, name].result()
+    assert_same_rows(actual, expected)
+    assert actual.schema.types == expected.schema.types
     assert data_set == "empty" or expected.num_rows > 0
 
 
@@ -64,3 +68,9 @@ def test_fact_equals_its_statement_and_has_unique_keys(results, folders, data_se
 def test_other_queries_accept_empty_input(results, data_set, name):
     hours_forecast = 2 * 14 * 24 if name == "play_volume_forecast" else 0
     assert results[data_set, name].result().num_rows == hours_forecast
+
+
+@pytest.mark.parametrize("data_set", ["extreme"])
+@pytest.mark.parametrize("name", [*REPORTS, "late_arrival_report", "fuzzy_song_match"])
+def test_extreme_numbers_overflow_nothing(results, data_set, name):
+    assert results[data_set, name].result().num_rows > 0

@@ -161,7 +161,7 @@ class TestBackfill:
         for _ in range(2):
             backfill.run(database, store, LOG_PATHS, self.DATES)
         assert rows_of(database.read(backfill.RUNS)) == self.RUNS
-        assert sizes(database, "songplays", "staging_events_rejects") == [6, 2]
+        assert sizes(database, "songplays", "backfill_events_rejects") == [6, 2]
 
     def test_a_stopped_backfill_resumes(self, database, store, root):
         write_service(root, BAD_LOG)
@@ -169,7 +169,7 @@ class TestBackfill:
             backfill.run(database, store, LOG_PATHS, self.DATES)
         backfill.run(database, store, LOG_PATHS, self.DATES, dates_per_pass=30)
         assert rows_of(database.read(backfill.RUNS)) == self.RUNS
-        assert sizes(database, "songplays", "staging_events_rejects") == [6, 2]
+        assert sizes(database, "songplays", "backfill_events_rejects") == [6, 2]
 
     def test_a_template_must_keep_the_dates_apart(self, database, store):
         with pytest.raises(ValueError, match="several dates"):
