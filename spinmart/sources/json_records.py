@@ -27,7 +27,9 @@ _TOP_LEVEL_PATH = re.compile(rf"\${_PATH_STEP}")
 _NESTED_PATH = re.compile(rf"\${_PATH_STEP}(?:{_PATH_STEP}|\[[0-9]+\])+")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+_MANTISSA = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
+_ORDINARY_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]{1,2})?\z"
+_EXTREME_NUMBER = _MANTISSA + r"[eE][+-]?[0-9]{3,}\z"
 
 # Objects and arrays nested deeper than this are given in Spark's spelling, not the source's.
 _SPELLING_DEPTH = 16
@@ -144,7 +146,10 @@ class _Source:
         if self.kind in ("int", "bigint"):
             # A cast also takes ' 7', '+7' and '007'. JSON's integers print back as they came.
             return F.when((number.cast("string") == self.text) | (self.text == "-0"), number)
-        number = F.when(self.text.rlike(_JSON_NUMBER), number)
+        # Rounding 1e-999999999 as a decimal would take a billion digits, so it goes by double.
+        number = F.when(self.text.rlike(_ORDINARY_NUMBER), number).when(
+            self.text.rlike(_EXTREME_NUMBER), self.text.try_cast("double").try_cast(self.kind)
+        )
         return F.when(F.abs(number) < float("inf"), number) if self.kind == "double" else number
 
     def is_quoted(self) -> Column:

@@ -29,6 +29,7 @@ class Lake:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a table and expose it as a view. In a partition column, '' becomes null."""
+        self._claim(name)
         for column, kind in rows.dtypes:
             if column in partition_by and kind == "string":
                 unfit = ~F.col(column).rlike(_FIT_FOR_A_FOLDER)
@@ -48,6 +49,14 @@ class Lake:
         """A stored table, with the column order and types with which it was written."""
         return self._written[name] if name in self._written else self._open(name)
 
+    def _claim(self, name: str) -> None:
+        """Note that the table's folder is the lake's own. Any other folder is never overwritten."""
+        claim = f"{self.root}/_tables/{name}"
+        if not files.exists(self.spark, claim):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} was not written by a lake load")
+            files.write_note(self.spark, claim)
+
     def _open(self, name: str) -> DataFrame:
         ddl = files.read_note(self.spark, self._schema_note(name))
         if ddl is None:

@@ -74,6 +74,11 @@ def test_whole_number_columns_round_and_check_their_range(spark):
     ]
 
 
+def test_an_extreme_exponent_cannot_stop_a_load(spark):
+    tokens = ['"1e-999999999"', '"0e999999999"', '"25e-001"', '"1e999999999"']
+    assert load_values(spark, "decimal(18,0)", tokens) == [0, 0, 3, ("bad_number", "1e999999999")]
+
+
 def test_other_values_in_a_text_column_keep_their_spelling(spark):
     tokens = ["1.50", "1e3", "1e999", "-1e999", "12", "true", '[1,  "]"]', '{ "a" : [{}] }']
     assert load_values(spark, "string", tokens) == tokens

@@ -2,14 +2,14 @@ import os
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spinmart.storage import files, merge_table, scratch
 from spinmart.storage.database import Database, LoadRefused, Table
 from spinmart.storage.lake import Lake
 from spinmart.storage.merge_table import MergeTable
-from tests.support import Stop, assert_same_rows, data_files, frame, rows_of, stopping
+from tests.support import Stop, assert_same_rows, data_files, frame, rows_of, stopping, write_files
 
 PEOPLE = Table("people", {"id": "bigint", "name": "string"}, required=("id",))
 VISITS = Table("visits", {"number": "bigint", "name": "string"}, key="number", identity=True)
@@ -114,6 +114,19 @@ def test_any_text_survives_as_a_lake_partition(spark, tmp_path):
     assert (tmp_path / "by_id.parquet" / "id=A1").is_dir()
 
 
+def test_the_lake_replaces_its_own_unfinished_table_but_no_other_folder(spark, tmp_path):
+    write_files(tmp_path, {"theirs.parquet/notes.txt": "keep"})
+    with pytest.raises(FileExistsError):
+        Lake(spark, str(tmp_path)).replace("theirs", spark.range(1))
+    assert (tmp_path / "theirs.parquet/notes.txt").exists()
+
+    failing = spark.range(1).select(F.raise_error("stopped").cast("string").alias("text"))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        Lake(spark, str(tmp_path)).replace("ours", failing)
+    Lake(spark, str(tmp_path)).replace("ours", spark.range(1))
+    assert rows_of(Lake(spark, str(tmp_path)).read("ours")) == [(0,)]
+
+
 def tally(spark, path, **options):
     return MergeTable(spark, str(path), "n bigint, part string", "part", **options)
 
