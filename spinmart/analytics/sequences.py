@@ -46,13 +46,13 @@ def rank_by_flow(events: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def skip_rates(events: DataFrame) -> DataFrame:
-    """How often each song is left before its middle, judged by the session's next event.
+    """How often each song is left before its middle, going by the session's next event.
 
     Plays that end their session are not counted, since nothing says how long they ran.
     """
     length = F.col("length")
-    is_judged = is_play() & present(*_SONG) & (length > 0)
-    details = [F.when(is_judged, F.col(name)).alias(name) for name in (*_SONG, "length")]
+    is_timed = is_play() & present(*_SONG) & (length > 0)
+    details = [F.when(is_timed, F.col(name)).alias(name) for name in (*_SONG, "length")]
     moments = events.select("sessionid", "ts", *details).where(present("sessionid", "ts"))
     gap_ms = F.col("next_ts").cast("double") - F.col("ts")
     skips = F.count_if(gap_ms < length * (SECOND_MS / 2))

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT userid, date_trunc('week', epoch_ms(floor(min(registration))::BIGINT))::DATE AS cohort_week
+    SELECT userid, date_trunc('week',
+        epoch_ms(floor(min(registration))::BIGINT))::DATE AS cohort_week
     FROM listen_events
     WHERE userid IS NOT NULL AND registration IS NOT NULL
     GROUP BY userid

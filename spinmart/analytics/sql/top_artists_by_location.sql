@@ -4,7 +4,8 @@ WITH credits AS (
     WHERE artist_id <> ''
 )
 SELECT location,
-    (row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, artist_id))::INT AS artist_rank,
+    (row_number() OVER (PARTITION BY location ORDER BY count(*) DESC,
+        artist_id))::INT AS artist_rank,
     artist_id, min(artist) AS artist_name, count(*) AS plays, count(DISTINCT userid) AS listeners
 FROM {{plays}} JOIN credits USING (song, artist, length)
 WHERE location <> ''

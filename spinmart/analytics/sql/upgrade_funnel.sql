@@ -3,11 +3,13 @@ WITH started AS (
     WHERE userid IS NOT NULL AND ts IS NOT NULL AND level = 'free'
     GROUP BY userid
 ), viewed AS (
-    SELECT *, (SELECT min(ts) FROM listen_events WHERE userid = u AND ts > t1 AND page = 'Upgrade') AS t2
+    SELECT *, (SELECT min(ts) FROM listen_events
+        WHERE userid = u AND ts > t1 AND page = 'Upgrade') AS t2
     FROM started
 ), submitted AS (
     SELECT *, (
-        SELECT min(ts) FROM listen_events WHERE userid = u AND ts > t2 AND page = 'Submit Upgrade') AS t3
+        SELECT min(ts) FROM listen_events
+        WHERE userid = u AND ts > t2 AND page = 'Submit Upgrade') AS t3
     FROM viewed
 ), paid AS (
     SELECT *, (SELECT min(ts) FROM {{plays}} WHERE userid = u AND ts > t3 AND level = 'paid') AS t4

@@ -1,10 +1,12 @@
 WITH played AS (SELECT * FROM {{plays}} WHERE userid IS NOT NULL AND ts IS NOT NULL),
 runs AS (
-    SELECT userid, play_date - (row_number() OVER (PARTITION BY userid ORDER BY play_date))::INT AS run
+    SELECT userid, play_date - (row_number()
+        OVER (PARTITION BY userid ORDER BY play_date))::INT AS run
     FROM played
     GROUP BY userid, play_date
 ), streaks AS (
-    SELECT DISTINCT userid, max(count(*)) OVER (PARTITION BY userid) AS longest FROM runs GROUP BY userid, run
+    SELECT DISTINCT userid, max(count(*)) OVER (PARTITION BY userid) AS longest FROM runs
+    GROUP BY userid, run
 ), favourites AS (
     SELECT userid, artist AS top_artist, count(*) AS top_plays
     FROM played

@@ -2,7 +2,8 @@ WITH missed AS (
     SELECT song, artist, length, count(*) AS plays,
         trim(regexp_replace(lower(song), '[ \t\n\v\f\r]+', ' ', 'g'), ' ') AS heard,
         trim(regexp_replace(lower(artist), '[ \t\n\v\f\r]+', ' ', 'g'), ' ') AS name
-    FROM {{plays}} ANTI JOIN song_records ON song = title AND artist = artist_name AND length = duration
+    FROM {{plays}} ANTI JOIN song_records ON song = title AND artist = artist_name
+        AND length = duration
     WHERE song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL
     GROUP BY song, artist, length
 ), entries AS (
@@ -25,4 +26,5 @@ WITH missed AS (
     QUALIFY row_number() OVER (
         PARTITION BY song, artist, length ORDER BY edits, abs(duration - length), song_id) = 1
 )
-SELECT song, artist, length, plays, song_id, edits FROM missed LEFT JOIN best USING (song, artist, length)
+SELECT song, artist, length, plays, song_id, edits FROM missed
+LEFT JOIN best USING (song, artist, length)

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.merges import daily_totals, dimensions, new_plays
+from spinmart.models.hourly import STAGING_SONGS
 from spinmart.models.warehouse import USERS
 from spinmart.plans import backfill, compaction, hourly, lake, staging, warehouse
 from spinmart.quality.assertions import Check, CheckFailed, require
@@ -155,8 +156,19 @@ def _merge_totals(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_staging(spark: SparkSession, args: Namespace) -> None:
     """Type the log files that have arrived since the last run."""
-    lines = FileStore(spark, args.input).line_stream(args.logs, maxBytesPerTrigger=args.batch_bytes)
-    loads.stage_new_lines(_database(spark, args), lines, read_path_list(spark, args.path_list))
+    lines, paths = _line_stream(spark, args), read_path_list(spark, args.path_list)
+    loads.stage_new_lines(_database(spark, args), lines, paths)
+
+
+def _stream_logs(spark: SparkSession, args: Namespace) -> None:
+    """Restage the songs, then add the log files that have arrived to the scheduled fact."""
+    database, paths = _database(spark, args), read_path_list(spark, args.path_list)
+    staging.reload_songs(database, FileStore(spark, args.input), args.songs, load_id="latest")
+    loads.load_new_lines(database, _line_stream(spark, args), paths, database.read(STAGING_SONGS))
+
+
+def _line_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return FileStore(spark, args.input).line_stream(args.logs, maxBytesPerTrigger=args.batch_bytes)
 
 
 def _stream_fact(spark: SparkSession, args: Namespace) -> None:
@@ -170,7 +182,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     LIVE_TABLES[args.table](_event_stream(spark, args), args.output)
 
 
-def _event_stream(spark: SparkSession, args: Namespace):
+def _event_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     limit = {"maxBytesPerTrigger": args.batch_bytes}
     return feeds.read_stream(spark, args.data_dir, "listen_events", **limit)
 
@@ -228,6 +240,7 @@ _COMMANDS = {
     "merge-songs": (_merge_songs, f"{_RAW} {_TARGET} --songs"),
     "merge-totals": (_merge_totals, "--data-dir --output --delivery"),
     "stream-staging": (_stream_staging, f"--input {_TARGET} --path-list --logs --batch-bytes"),
+    "stream-logs": (_stream_logs, f"--input {_TARGET} --path-list --logs --songs --batch-bytes"),
     "stream-fact": (_stream_fact, f"--data-dir {_TARGET} --batch-bytes"),
     "stream": (_stream, "table --data-dir --output --batch-bytes"),
     "check": (_check, "suite"),

@@ -1,7 +1,8 @@
 WITH earliest AS (
     SELECT * FROM song_records
     QUALIFY row_number() OVER (
-        PARTITION BY title, artist_name, round(duration) ORDER BY arrived_at, song_id, artist_id) = 1
+        PARTITION BY title, artist_name, round(duration) ORDER BY arrived_at, song_id,
+            artist_id) = 1
 )
 SELECT sessionid AS session_id, userid AS user_id, ts, song_id, artist_id,
     p.arrived_at AS loaded_at, r.arrived_at AS repaired_at

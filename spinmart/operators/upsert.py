@@ -33,5 +33,5 @@ def missing_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     both = candidates.withColumn("_is_new", F.lit(True)).union(
         stored.select(*columns, F.lit(False))
     )
-    verdicts = both.groupBy(*columns).agg(F.bool_and("_is_new").alias("_is_new"))
-    return verdicts.where("_is_new").select(*columns)
+    grouped = both.groupBy(*columns).agg(F.bool_and("_is_new").alias("_is_new"))
+    return grouped.where("_is_new").select(*columns)

@@ -7,5 +7,5 @@ SELECT file_path, m['artist_name'] AS artist_name, m['auth'] AS auth, m['firstna
     try_cast(m['sessionid'] AS BIGINT) AS sessionid, m['song'] AS song,
     try_cast(m['status'] AS INT) AS status, try_cast(m['ts'] AS BIGINT) AS ts,
     m['useragent'] AS useragent, try_cast(m['userid'] AS BIGINT) AS userid
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE dataset = 'log' AND is_sound

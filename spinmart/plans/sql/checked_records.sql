@@ -4,5 +4,5 @@ SELECT dataset, file_path, raw_record, map(list(column_name), list(v)) AS m,
     count(*) FILTER (
         reason = 'malformed' OR reason = 'bad_number' AND NOT regexp_full_match(v, '[ \t\n\v\f\r]*')
     ) = 0 AS is_sound_when_cleaned
-FROM {{judged_values}}
+FROM {{checked_values}}
 GROUP BY dataset, file_path, line_no, raw_record

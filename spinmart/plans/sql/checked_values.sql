@@ -9,7 +9,8 @@ WITH targets AS (
     SELECT 'song', position, '$[''' || name || ''']', name
     FROM unnest([
         'song_id', 'num_songs', 'title', 'artist_name', 'artist_latitude', 'year', 'duration',
-        'artist_id', 'artist_longitude', 'artist_location']) WITH ORDINALITY AS names(name, position)
+        'artist_id', 'artist_longitude', 'artist_location']) WITH ORDINALITY AS names(name,
+            position)
 ), offered AS (
     SELECT dataset, file_path, line_no, raw_record, j, position, column_name,
         if(json_type(j, '/' || json_path[4:-3]) = 'ARRAY',
@@ -22,10 +23,13 @@ SELECT *, CASE
     WHEN j IS NULL THEN 'malformed'
     WHEN v IS NULL OR v = '' THEN NULL
     WHEN column_name IN ('iteminsession', 'status', 'num_songs', 'year') THEN
-        if(regexp_full_match(v, '-?(0|[1-9]\d*)') AND try_cast(v AS INT) IS NOT NULL, NULL, 'bad_number')
+        if(regexp_full_match(v, '-?(0|[1-9]\d*)') AND try_cast(v AS INT) IS NOT NULL, NULL,
+            'bad_number')
     WHEN column_name IN ('sessionid', 'ts', 'userid') THEN
-        if(regexp_full_match(v, '-?(0|[1-9]\d*)') AND try_cast(v AS BIGINT) IS NOT NULL, NULL, 'bad_number')
-    WHEN column_name IN ('length', 'registration', 'duration', 'artist_latitude', 'artist_longitude') THEN
+        if(regexp_full_match(v, '-?(0|[1-9]\d*)') AND try_cast(v AS BIGINT) IS NOT NULL, NULL,
+            'bad_number')
+    WHEN column_name IN ('length', 'registration', 'duration', 'artist_latitude',
+        'artist_longitude') THEN
         if(regexp_full_match(v, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
             AND isfinite(try_cast(v AS DOUBLE)), NULL, 'bad_number')
     WHEN strlen(v) > 256 THEN 'too_long' END AS reason

@@ -3,7 +3,7 @@ WITH dated AS (
     FROM log_lines
     WHERE starts_with(file_path, strftime(run_date, 'log_data/%Y/%m/%Y-%m-%d'))
 ), marks AS (
-    SELECT file_path, if(is_sound, 'staged', 'rejected') AS mark FROM {{judged_records}}
+    SELECT file_path, if(is_sound, 'staged', 'rejected') AS mark FROM {{checked_records}}
     UNION ALL
     SELECT file_path, if(songid IS NOT NULL, 'matched', 'unmatched') FROM {{staged_plays}}
 )

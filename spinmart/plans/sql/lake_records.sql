@@ -1,3 +1,4 @@
+-- The song files as the lake reads them: what is not a plain JSON number is null.
 SELECT j ->> 'song_id' AS song_id, j ->> 'title' AS title, j ->> 'artist_id' AS artist_id,
     j ->> 'artist_name' AS name, j ->> 'artist_location' AS location,
     if(json_type(j, 'year') LIKE '%INT', try_cast(j ->> 'year' AS BIGINT), NULL) AS year,

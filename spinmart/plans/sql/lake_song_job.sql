@@ -4,7 +4,8 @@ songs AS (
     QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY title, artist_id, year, duration) = 1
 ), artists AS (
     SELECT * FROM records
-    QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY name, location, latitude, longitude) = 1
+    QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY name, location, latitude,
+        longitude) = 1
 )
 SELECT s.song_id, s.title, nullif(s.artist_id, '') AS artist_id, s.year, s.duration,
     a.name, a.location, a.latitude, a.longitude

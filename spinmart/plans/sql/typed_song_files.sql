@@ -5,5 +5,5 @@ SELECT file_path, is_sound, m['song_id'] AS song_id, try_cast(m['num_songs'] AS
     try_cast(m['duration'] AS DOUBLE) AS duration, m['artist_id'] AS artist_id,
     try_cast(m['artist_longitude'] AS DOUBLE) AS artist_longitude,
     m['artist_location'] AS artist_location
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE dataset = 'song' AND is_sound_when_cleaned

@@ -48,11 +48,11 @@ def load_errors(
 
 def audit_files(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """For each log file, how many lines staging skips, rejects and loads, and the times covered."""
-    judged = check_records(lines, STAGING_EVENTS.columns, paths).withColumns(
+    checked = check_records(lines, STAGING_EVENTS.columns, paths).withColumns(
         {"skipped": is_blank(F.col("raw_record")), "loaded": ~is_faulty()}
     )
     skipped, loaded = F.col("skipped"), F.col("loaded")
-    return judged.groupBy("file_path").agg(
+    return checked.groupBy("file_path").agg(
         F.count("*").alias("total_lines"),
         F.count_if(skipped).alias("skipped_lines"),
         F.count_if(~skipped & ~loaded).alias("rejected_lines"),

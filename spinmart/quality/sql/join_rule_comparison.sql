@@ -4,7 +4,8 @@ WITH per_play AS (
         (SELECT count(*) FROM song_records AS r
             WHERE r.title = song AND artist_name = artist AND duration = length) AS exact,
         (SELECT count(*) FROM song_records AS r
-            WHERE r.title = song AND artist_name = artist AND round(duration) = round(length)) AS rounded
+            WHERE r.title = song AND artist_name = artist
+                AND round(duration) = round(length)) AS rounded
     FROM {{plays}}
 )
 SELECT match_rule, play_date, count(*) AS plays, count(*) FILTER (n = 0) AS unmatched,

@@ -8,7 +8,8 @@ WITH expected AS (
     FROM {{parsed_records}}
     WHERE dataset = 'log' AND j IS NOT NULL
 ), drifts AS (
-    SELECT file_path, unnest(list_filter(names, lambda k: NOT list_contains(found, k))) AS field_name,
+    SELECT file_path, unnest(list_filter(names,
+        lambda k: NOT list_contains(found, k))) AS field_name,
         'missing' AS drift, object_lines
     FROM objects
     UNION ALL
@@ -16,4 +17,5 @@ WITH expected AS (
         'unexpected', object_lines
     FROM objects
 )
-SELECT file_path, field_name, drift, count(*) AS affected_lines, object_lines FROM drifts GROUP BY ALL
+SELECT file_path, field_name, drift, count(*) AS affected_lines, object_lines FROM drifts
+GROUP BY ALL

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spinmart.models import hourly
 from spinmart.models.warehouse import STAGING_EVENTS
 from spinmart.operators.frames import union_all
-from spinmart.plans.staging import LOG_PREFIX, typed_records
+from spinmart.plans.staging import LOG_PREFIX, SONG_PREFIX, reload_songs, typed_records
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import Keys, PackedStore
 from spinmart.storage.database import Database, Table
 from spinmart.streaming.batches import drain
 
 LIVE_EVENTS = Table("live_events", {"file_path": "string", **STAGING_EVENTS.columns})
+NEW_EVENTS = Table("new_events", hourly.STAGING_EVENTS.columns)
 
 
 def stage_new_lines(database: Database, lines: DataFrame, paths: Sequence[str]) -> None:
@@ -38,6 +39,26 @@ def load_new_plays(database: Database, events: DataFrame, records: DataFrame) ->
     drain(events, database.notes_folder(hourly.SONGPLAYS, "checkpoint"), store)
 
 
+def load_new_lines(
+    database: Database, lines: DataFrame, paths: Sequence[str], records: DataFrame
+) -> None:
+    """Append the plays in a stream of raw log lines to the scheduled fact.
+
+    This is the scheduled run without the reload: only new files are read. Each batch is staged in
+    `NEW_EVENTS`, whose rejects keep the bad lines of all batches.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"lines-{batch_id}"
+        checked = typed_records(batch, NEW_EVENTS, paths)
+        database.load(NEW_EVENTS, checked, replace=True, load_id=load_id)
+        rows = hourly.songplays(database.read(NEW_EVENTS), records)
+        database.insert(hourly.SONGPLAYS, rows, load_id=load_id)
+
+    database.create(NEW_EVENTS, hourly.SONGPLAYS)
+    drain(lines, database.notes_folder(hourly.SONGPLAYS, "lines_checkpoint"), store)
+
+
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the activity log into an empty fact and return that."""
     database = Database.temporary(spark, "stream")
@@ -46,11 +67,19 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(hourly.SONGPLAYS)
 
 
+def stream_json_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the song files, stream the raw log lines into an empty fact, and return that."""
+    database = Database.temporary(spark, "stream")
+    reload_songs(database, feeds.raw_store(spark, data_dir), SONG_PREFIX)
+    lines, paths = _line_stream(spark, data_dir), feeds.log_paths(spark, data_dir)
+    load_new_lines(database, lines, paths, database.read(hourly.STAGING_SONGS))
+    return database.read(hourly.SONGPLAYS)
+
+
 def stream_stage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log lines into staging and quarantine, and return where each one went."""
     database = Database.temporary(spark, "stream")
-    store = PackedStore(line_table=feeds.read_stream(spark, data_dir, "log_lines"))
-    stage_new_lines(database, store.lines(Keys.under(LOG_PREFIX)), feeds.log_paths(spark, data_dir))
+    stage_new_lines(database, _line_stream(spark, data_dir), feeds.log_paths(spark, data_dir))
     return union_all(
         [
             database.read(LIVE_EVENTS).selectExpr(
@@ -61,3 +90,8 @@ def stream_stage_log(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         ]
     )
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = PackedStore(line_table=feeds.read_stream(spark, data_dir, "log_lines"))
+    return store.lines(Keys.under(LOG_PREFIX))

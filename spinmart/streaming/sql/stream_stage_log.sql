@@ -2,5 +2,5 @@ SELECT file_path, 'loaded' AS outcome, ts, userid, sessionid, page, NULL AS raw_
 FROM {{accepted_log_lines}}
 UNION ALL
 SELECT file_path, 'rejected', NULL, NULL, NULL, NULL, raw_record
-FROM {{judged_records}}
+FROM {{checked_records}}
 WHERE dataset = 'log' AND NOT is_sound

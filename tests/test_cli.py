@@ -1,9 +1,12 @@
 import json
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from spinmart.cli import main
+from spinmart.queries import all_queries
 from tests.small_service import BAD_LOG, write_service
 from tests.support import deliver, event, record
 
@@ -35,6 +38,7 @@ def run(spark, database, tmp_path):
         ("merge-users {feeds} {database}", "users", 2),
         ("merge-songs {raw} {database}", "catalog", 3),
         ("stream-staging {raw} {paths} {database}", "live_events", 7),
+        ("stream-logs {raw} {paths} {database}", "songplays", 6),
         ("stream-fact {feeds} {database}", "songplays", 2),
     ],
 )
@@ -72,3 +76,9 @@ def test_the_list_says_what_each_query_does(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("warehouse_job ") for line in lines)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_documentation_lists_every_query_as_it_describes_itself():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| `(\w+)` \| `\w+` \| (.*) \|$", text, re.MULTILINE))
+    assert listed == {name: query.__doc__ for name, query in all_queries().items()}

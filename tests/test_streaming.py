@@ -20,6 +20,7 @@ from tests.support import (
     data_files,
     deliver,
     event,
+    log_line,
     ms,
     records_frame,
     rows_of,
@@ -120,3 +121,17 @@ def test_each_log_line_lands_once_in_staging_or_quarantine(spark, database, tmp_
     assert stage() == (7, 2)
     assert set(rows_of(database.rejects(loads.LIVE_EVENTS), "file_path")) == {(*BAD_LOG,)}
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_each_log_file_reaches_the_fact_once(spark, database, tmp_path):
+    def load():
+        lines = FileStore(spark, str(tmp_path)).line_stream("log_data/")
+        loads.load_new_lines(database, lines, LOG_PATHS, records_frame(spark, []))
+        return database.read(SONGPLAYS).count(), database.rejects(loads.NEW_EVENTS).count()
+
+    write_service(tmp_path, BAD_LOG)
+    assert load() == (5, 2)
+    write_files(tmp_path, {"log_data/2019/01/2019-01-01-events.json": log_line()})
+    with stop_before_the_commit():
+        load()
+    assert load() == (6, 2)
