@@ -10,7 +10,7 @@ sketches of a hot group do not all arrive at one task.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import date_of, filing_day, month_of, month_text, week_of
+from spinmart.functions.clock import date_of, filing_month, month_of, month_text, week_of
 from spinmart.functions.predicates import present
 from spinmart.models.events import plays
 from spinmart.operators.frames import fan_out
@@ -66,7 +66,7 @@ def daily_user_sketches(spark: SparkSession, path: str) -> MergeTable:
 def add_to_sketches(sketches: MergeTable, events: DataFrame, delivery: str) -> None:
     """Fold a delivery of events into the daily sketches. Late and repeated rows do no harm."""
     days = _sketch_users(events.where(present("userid", "ts")), date_of("ts").alias("day"))
-    fresh = days.select("day", "users", F.trunc(filing_day(F.col("day")), "month").alias("month"))
+    fresh = days.select("day", "users", filing_month(F.col("day")).alias("month"))
     united = F.theta_union_agg("users", SKETCH_BITS).alias("users")
     with Scratch(events.sparkSession, "sketches") as scratch:
         fresh = scratch.save(fresh)

@@ -121,3 +121,8 @@ def filing_day(day: Column) -> Column:
     never has more than 36,525 partitions, whatever the clients send.
     """
     return F.least(F.greatest(day.cast("date"), F.lit(FIRST_FILING_DAY)), F.lit(LAST_FILING_DAY))
+
+
+def filing_month(day: Column) -> Column:
+    """The first day of the month of the `filing_day`."""
+    return F.trunc(filing_day(day), "month")

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from spinmart.functions.clock import timestamp_of
 from spinmart.functions.predicates import present
 from spinmart.models.events import FREE, PAID, has_known_level
-from spinmart.operators.ordered import time_block, with_next, with_previous, with_running_total
+from spinmart.operators.ordered import (
+    TIME_BLOCK,
+    with_next,
+    with_previous,
+    with_running_total,
+    with_time_block,
+)
 from spinmart.sources import feeds
 from spinmart.storage.database import Database, Table
 from spinmart.storage.scratch import materialize
@@ -28,16 +34,17 @@ LEVEL_HISTORY = Table(
 def level_periods(events: DataFrame) -> DataFrame:
     """One row per stretch of a user's events with one level. Paid wins within a millisecond."""
     user, is_paid = ["userid"], F.col("is_paid")
+    known = events.where(present("userid", "ts") & has_known_level())
     moments = (
-        events.where(present("userid", "ts") & has_known_level())
-        .groupBy("userid", "ts")
+        with_time_block(known, user, "ts")
+        .groupBy("userid", TIME_BLOCK, "ts")
         .agg(F.bool_or(F.col("level") == PAID).alias("is_paid"))
     )
     compared = with_previous(moments, user, ["ts"], is_paid, "was_paid")
     changes = materialize(compared.where(~is_paid.eqNullSafe(F.col("was_paid"))), "level-changes")
 
     periods = with_next(changes, user, ["ts"], F.col("ts"), "next_ts")
-    numbered = with_running_total(periods, user, time_block("ts"), ["ts"], F.lit(1), "version_no")
+    numbered = with_running_total(periods, user, F.col(TIME_BLOCK), ["ts"], F.lit(1), "version_no")
     return numbered.select(
         "userid",
         F.col("version_no").cast("int"),

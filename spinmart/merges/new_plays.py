@@ -1,9 +1,8 @@
 """Merging plays into the warehouse fact, so that replayed logs add nothing twice."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spinmart.functions.clock import date_of, filing_day
+from spinmart.functions.clock import date_of
 from spinmart.functions.predicates import present
 from spinmart.models.events import plays
 from spinmart.models.matching import RECORD_FIELDS, Rule, match_songs
@@ -18,7 +17,7 @@ from spinmart.storage.partitions import filing_days
 def merge_plays(database: Database, events: DataFrame, records: DataFrame) -> None:
     """Append the exactly matched plays that the fact does not hold yet. Safe to repeat.
 
-    Only the stored rows of the days in `events` are shuffled for the comparison.
+    Of the stored fact, only the months in `events` are read, and only their days shuffled.
     """
     database.create(SONGPLAY)
     played = plays(events, "ts", "userid")
@@ -26,8 +25,7 @@ def merge_plays(database: Database, events: DataFrame, records: DataFrame) -> No
     songs = identified.select(*RECORD_FIELDS, "song_id", "artist_id").distinct()
     candidates = fact_values(match_songs(played, songs, Rule.EXACT, "inner"))
 
-    days = filing_days(played, date_of("ts"))
-    stored = database.read(SONGPLAY).where(filing_day(F.col("start_time")).isin(days))
+    stored = database.read_days(SONGPLAY, filing_days(played, date_of("ts")))
     database.insert(SONGPLAY, missing_rows(candidates, stored))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.predicates import present
-from spinmart.operators.ordered import with_next
+from spinmart.operators.ordered import with_next, with_time_block
 
 # The pages and subscription levels that jobs give a meaning. They compare exactly.
 PLAY_PAGE = "NextSong"
@@ -49,7 +49,8 @@ def latest_level() -> Column:
 def song_steps(events: DataFrame) -> DataFrame:
     """One row per distinct play, with the song that follows in its session; null for the last."""
     fields = ["sessionid", "ts", "song", "artist"]
-    distinct_plays = plays(events, *fields).select(*fields).distinct()
+    played = plays(events, *fields).select(*fields)
+    distinct_plays = with_time_block(played, ["sessionid"], "ts").distinct()
     steps = with_next(distinct_plays, fields[:1], fields[1:], F.struct("song", "artist"), "next")
     return steps.select(
         "song",

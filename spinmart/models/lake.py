@@ -36,6 +36,7 @@ SONG_FIELDS = {
 }
 USER_KEYS = ("userId", "firstName", "lastName", "gender", "level")
 
+# The five tables, and the key of each.
 SONG_TABLE = "song_table"
 ARTIST_TABLE = "artist_table"
 USERS_TABLE = "users_table"

@@ -13,6 +13,7 @@ from spinmart.models.matching import Rule, match_songs
 from spinmart.models.staging import event_columns
 from spinmart.storage.database import Table
 
+# The seven tables. Users' SQL relies on these names, the spelling `lattitude` included.
 STAGING_EVENTS = Table("staging_events", event_columns("artist_name", "double"))
 STAGING_SONGS = Table(
     "staging_songs",
@@ -45,6 +46,7 @@ SONGPLAY = Table(
     required=("start_time", "user_id", "song_id", "artist_id"),
     key="songplay_id",
     identity=True,
+    filed_by="start_time",
 )
 USERS = Table(
     "users",

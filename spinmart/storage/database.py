@@ -15,12 +15,14 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.functions.clock import filing_day, filing_month
 from spinmart.functions.faults import FAULTS_TYPE, NULL_VALUE, fault, fault_list, is_faulty
 from spinmart.operators.frames import empty_frame
 from spinmart.storage import files, scratch
@@ -43,7 +45,8 @@ class Table:
     """A table's definition.
 
     `required` columns may not be null. `key` is the declared primary key, which the quality checks
-    watch but loads do not enforce. With `identity`, the database generates the key.
+    watch but loads do not enforce. With `identity`, the database generates the key. `filed_by`
+    names a timestamp by whose month each load is split into folders, for `read_days`.
     """
 
     name: str
@@ -51,6 +54,7 @@ class Table:
     required: tuple[str, ...] = ()
     key: str | None = None
     identity: bool = False
+    filed_by: str | None = None
 
     @property
     def supplied_columns(self) -> list[str]:
@@ -141,6 +145,17 @@ class Database:
         folder = self._folder(table, outcome)
         return read_partitions(self.spark, folder, schema, "load_id", load_ids)
 
+    def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
+        """The stored rows whose `filed_by` column falls on some filing days.
+
+        Spark pushes no filter on a zoneless timestamp into Parquet, so files are picked by folder.
+        """
+        month = F.regexp_extract("_metadata.file_path", r"/filed=([^/]+)/[^/]+$", 1)
+        # Files that plain SQL has added lie in no month's folder and are always read.
+        wanted = {"", *(day.replace(day=1).isoformat() for day in days)}
+        stored = self.read(table).where(month.isin(*wanted))
+        return stored.where(filing_day(F.col(table.filed_by)).isin(list(days)))
+
     def notes_folder(self, table: Table, purpose: str) -> str:
         """Where a job may note what it has loaded. Emptying the table clears the notes too."""
         return f"{self._folder(table, ACCEPTED)}/_{purpose}"
@@ -243,13 +258,15 @@ class Database:
     def _write(self, table: Table, checked: DataFrame, load_id: Column) -> None:
         faulty = is_faulty()
         details = [n for n in _REJECT_DETAILS if n in checked.columns and n not in table.columns]
+        folders = {"outcome": F.when(faulty, REJECTED).otherwise(ACCEPTED), "load_id": load_id}
+        if table.filed_by:
+            folders["filed"] = F.when(~faulty, filing_month(F.col(table.filed_by)))
         routed = checked.select(
             *table.columns,
             *(F.when(faulty, F.col(name)).alias(name) for name in details),
-            F.when(faulty, REJECTED).otherwise(ACCEPTED).alias("outcome"),
-            load_id.alias("load_id"),
+            *(value.alias(name) for name, value in folders.items()),
         )
-        overwrite_partitions(routed, self._folder(table), "outcome", "load_id")
+        overwrite_partitions(routed, self._folder(table), *folders)
         # `spark.catalog.refreshTable` would list every file again now; this waits for a reader.
         state = self.spark._jsparkSession.sessionState()
         for outcome in (ACCEPTED, REJECTED):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import HOUR_MS, filing_day, floored_timestamp, timestamp_of
+from spinmart.functions.clock import HOUR_MS, filing_month, floored_timestamp, timestamp_of
 from spinmart.functions.predicates import all_of, present
 from spinmart.models.events import (
     SUBMIT_UPGRADE_PAGE,
@@ -33,7 +33,7 @@ def keep_hourly_plays(events: DataFrame, folder: str) -> DataFrame:
         )
         .agg(F.count("*").alias("plays"), song_seconds())
     )
-    month = F.trunc(filing_day(F.col("hour_start")), "month")
+    month = filing_month(F.col("hour_start"))
     return _upsert_changes(totals, ["hour_start", "level"], "month", month, folder)
 
 

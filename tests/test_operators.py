@@ -91,35 +91,45 @@ def timeline():
     )
 
 
-def test_neighbours_are_found_across_blocks(spark, timeline):
+@pytest.fixture(params=[5, ordered.ROWS_PER_BLOCK])
+def blocked(request, spark, timeline):
     rows = frame(spark, "key bigint, ts bigint, n bigint", timeline)
-    rows = ordered.with_previous(rows, ["key"], ["ts", "n"], F.col("n"), "before")
+    return ordered.with_time_block(rows, ["key"], "ts", rows_per_block=request.param)
+
+
+def test_a_burst_within_one_period_is_cut_into_small_blocks(spark):
+    burst = spark.range(5_000, 25_000).select(F.lit(0).alias("key"), F.col("id").alias("ts"))
+    blocks = ordered.with_time_block(burst, ["key"], "ts", rows_per_block=1_000)
+    assert rows_of(blocks.groupBy(ordered.TIME_BLOCK).count(), "count") == [(1_000,)] * 20
+
+
+def test_neighbours_are_found_across_blocks(blocked, timeline):
+    rows = ordered.with_previous(blocked, ["key"], ["ts", "n"], F.col("n"), "before")
     rows = ordered.with_next(rows, ["key"], ["ts", "n"], F.col("n"), "after")
     after = {a[2]: b[2] for a, b in pairwise(timeline) if a[0] == b[0]}
     before = {later: earlier for earlier, later in after.items()}
     expected = [(key, ts, n, before.get(n), after.get(n)) for key, ts, n in timeline]
-    assert_same_rows(rows, expected)
+    assert_same_rows(rows.drop(ordered.TIME_BLOCK), expected)
 
 
-def test_the_next_time_skips_ties(spark, timeline):
-    rows = frame(spark, "key bigint, ts bigint, n bigint", timeline)
+def test_the_next_time_skips_ties(blocked, timeline):
     expected = [
         (key, ts, n, min((t for k, t, _ in timeline if k == key and t > ts), default=None))
         for key, ts, n in timeline
     ]
-    assert_same_rows(ordered.with_next_time(rows, ["key"], "ts", "next_ts"), expected)
+    rows = ordered.with_next_time(blocked, ["key"], "ts", "next_ts")
+    assert_same_rows(rows.drop(ordered.TIME_BLOCK), expected)
 
 
-def test_running_totals_continue_across_blocks(spark, timeline):
-    rows = frame(spark, "key bigint, ts bigint, n bigint", timeline)
+def test_running_totals_continue_across_blocks(blocked, timeline):
     totals = ordered.with_running_total(
-        rows, ["key"], ordered.time_block("ts"), ["ts", "n"], F.col("n"), "total"
+        blocked, ["key"], F.col(ordered.TIME_BLOCK), ["ts", "n"], F.col("n"), "total"
     )
     expected = []
     for key in range(4):
         own = [row for row in timeline if row[0] == key]
         expected += [(*row, total) for row, total in zip(own, accumulate(n for *_, n in own))]
-    assert_same_rows(totals, expected)
+    assert_same_rows(totals.drop(ordered.TIME_BLOCK), expected)
 
 
 def test_medians_are_exact(spark, timeline):

@@ -1,4 +1,5 @@
 import os
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -79,6 +80,19 @@ def test_identity_keys_are_unique_stable_and_rising(spark, database):
     assert len({number for number, _ in both}) == 100
 
 
+def test_reading_some_days_opens_no_file_of_another_month(spark, database):
+    table = Table("moments", {"at": "timestamp_ntz"}, filed_by="at")
+    moments = [datetime(2018, 11, 30), datetime(2018, 12, 1, 5), datetime(2018, 12, 2)]
+    database.insert(table, frame(spark, "at timestamp_ntz", [(at,) for at in moments]))
+    spark.sql(f"INSERT INTO {database.name}.moments VALUES (TIMESTAMP_NTZ '2018-12-01 06:00')")
+    for path, _ in data_files(database.location):
+        if "2018-11" in path.parent.name:
+            # Deliberately corrupted, so that opening it would fail the test.
+            path.write_text("not Parquet")
+    found = rows_of(database.read_days(table, [date(2018, 12, 1)]))
+    assert found == [(datetime(2018, 12, 1, 5),), (datetime(2018, 12, 1, 6),)]
+
+
 def test_a_new_catalog_finds_and_drops_the_rows_at_its_location(spark, database):
     database.insert(PEOPLE, people(spark, (1, "a"), (None, "b")))
     later = Database(spark, f"{database.name}_later", database.location)
