@@ -28,8 +28,9 @@ def run(
 ) -> None:
     """Do one scheduled run. Both source prefixes may be templates that `run_time` fills.
 
-    A run with a new `run_time` appends again. A retry with the same one skips the tables that are
-    finished and overwrites what it had begun of the others. Raises `CheckFailed` if a key is null.
+    A run with a new `run_time` appends again. A retry with the same one stages again, so that it
+    sees repaired files, skips the star tables that are finished, and overwrites what it had begun
+    of the others. Raises `CheckFailed` if a key is null.
     """
     spark, run_id = database.spark, f"{run_time:%Y%m%dT%H%M%S}"
     song_prefix = render_key(song_template, run_time)

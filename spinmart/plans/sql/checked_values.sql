@@ -9,8 +9,8 @@ WITH targets AS (
     SELECT 'song', position, '$[''' || name || ''']', name
     FROM unnest([
         'song_id', 'num_songs', 'title', 'artist_name', 'artist_latitude', 'year', 'duration',
-        'artist_id', 'artist_longitude', 'artist_location']) WITH ORDINALITY AS names(name,
-            position)
+        'artist_id', 'artist_longitude', 'artist_location'
+    ]) WITH ORDINALITY AS names(name, position)
 ), offered AS (
     SELECT dataset, file_path, line_no, raw_record, j, position, column_name,
         if(json_type(j, '/' || json_path[4:-3]) = 'ARRAY',

@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     data_files,
     events_frame,
+    log_line,
     plan_of,
     rows_of,
     stopping,
@@ -121,10 +122,8 @@ class TestHourly:
         assert sizes(database, *self.STAR) == [6, 3, 3, 3, 6]
         hourly.run(database, store, LOG_PATHS, ONE)
         assert sizes(database, "staging_events", *self.STAR) == [7, 12, 6, 6, 6, 18]
-        hourly.run(
-            database, store, LOG_PATHS, datetime(2018, 11, 12), staging.DAY_TEMPLATE,
-            replace_dimensions=True,
-        )
+        one_day = datetime(2018, 11, 12), staging.DAY_TEMPLATE
+        hourly.run(database, store, LOG_PATHS, *one_day, replace_dimensions=True)
         assert sizes(database, "staging_events", *self.STAR) == [3, 15, 2, 3, 3, 15]
 
     def test_a_retry_repeats_no_append(self, database, store):
@@ -143,6 +142,14 @@ class TestHourly:
         hourly.run(database, store, LOG_PATHS, NOON)
         assert sizes(database, "songplays", "songplays_rejects", "users_rejects") == [6, 1, 1]
 
+    def test_a_retry_sees_a_repaired_file(self, database, store, root):
+        write_service(root, ANONYMOUS_PLAY)
+        with pytest.raises(LoadRefused):
+            hourly.run(database, store, LOG_PATHS, NOON, strict=True)
+        write_files(root, dict.fromkeys(ANONYMOUS_PLAY, log_line()))
+        hourly.run(database, store, LOG_PATHS, NOON, strict=True)
+        assert sizes(database, "songplays") == [7]
+
     def test_a_null_key_from_elsewhere_fails_the_run(self, spark, database, store):
         database.create(hourly_model.SONGS)
         spark.sql(f"INSERT INTO {database.name}.songs (title) VALUES ('No id')")
