@@ -9,6 +9,7 @@ from spinmart.models.warehouse import SONGPLAY, USERS
 from spinmart.plans.warehouse import restore
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import FileStore
+from spinmart.storage import merge_table
 from spinmart.storage.database import Database
 from tests.small_service import BAD_SONG, write_service
 from tests.support import (
@@ -110,3 +111,18 @@ def test_a_late_delivery_corrects_its_day_and_no_other(spark, tmp_path):
         [(date(2018, 11, 1), 2, 305.8, 2), (date(2018, 11, 2), 1, 0.0, 1)],
     )
     assert untouched and data_files(tmp_path / "day=2018-11-02") == untouched
+
+
+def test_a_refresh_that_stops_after_publishing_counts_no_play_twice(spark, tmp_path):
+    table = daily_totals.totals_table(spark, str(tmp_path))
+    events = events_frame(spark, [event(userid=1), event(userid=2)])
+    publish = merge_table.overwrite_partitions
+
+    def publish_then_stop(*arguments):
+        publish(*arguments)
+        raise Stop
+
+    with stopping(merge_table, "overwrite_partitions", publish_then_stop):
+        daily_totals.apply_deliveries(table, events, F.col("userid"))
+    daily_totals.apply_deliveries(table, events, F.col("userid"))
+    assert rows_of(table.read(), "plays", "deliveries") == [(2, 2)]

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spinmart import plain_sql
 from spinmart.models import hourly as hourly_model
 from spinmart.models import warehouse as warehouse_model
 from spinmart.models.events import plays
@@ -25,6 +26,7 @@ from tests.support import (
     log_line,
     plan_of,
     rows_of,
+    run_sql,
     stopping,
     write_files,
 )
@@ -107,6 +109,20 @@ class TestWarehouse:
         warehouse.run(database, store, LOG_PATHS)
         assert sizes(database, *self.STAR) == [6, 4, 3, 3, 4]
 
+    @pytest.mark.parametrize("last_statement", ["DROP TABLE", "CREATE TABLE"])
+    def test_a_stopped_reset_can_be_run_again(self, spark, database, last_statement):
+        database.insert(warehouse_model.USERS, spark.range(3), ["user_id"])
+        sql = spark.sql
+
+        def run_then_stop(statement):
+            sql(statement)
+            if statement.startswith(last_statement):
+                raise Stop
+
+        with stopping(spark, "sql", run_then_stop):
+            warehouse.reset(database)
+        assert rows_of(warehouse.reset(database), "rows_after") == [(0,)] * 7
+
     def test_strict_mode_stops_at_the_faulty_table(self, database, store, root):
         write_service(root, BAD_LOG)
         with pytest.raises(LoadRefused, match="staging_events"):
@@ -233,3 +249,14 @@ def test_packing_adds_only_new_files_and_can_feed_a_load(spark, database, store,
     assert ("B/B/B", "T9", 0) in rows_of(packed, "folder", "track_id", "size_bytes")
     staging.append_songs(database, PackedStore(document_table=packed), "song_data")
     assert sizes(database, "staging_songs") == [4]
+
+
+def test_real_files_load_like_their_packed_form(spark, database, data_root, tmp_path):
+    sample = data_root / "sf0.001"
+    files = """
+        SELECT file_path, string_agg(raw_line, chr(10)) FROM log_lines GROUP BY file_path
+        UNION ALL SELECT * FROM song_files"""
+    write_files(tmp_path, dict(rows_of(run_sql(sample, files))))
+    hourly.run(database, FileStore(spark, str(tmp_path)), LOG_PATHS, NOON)
+    expected = run_sql(sample, plain_sql.statement("hourly_job"))
+    assert_same_rows(database.read(hourly_model.SONGPLAYS), expected)
