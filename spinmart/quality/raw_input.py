@@ -96,14 +96,14 @@ def discover_fields(records: DataFrame) -> DataFrame:
 def key_drift(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     """For each file, the keys of the path list that its objects lack, and their extra keys."""
     names = {step[1] for path in paths if (step := re.fullmatch(r"\$\['([^']*)'\]", path))}
-    expected, found = F.lit(sorted(names)).cast("array<string>"), F.map_keys("members")
-    drifting = F.concat(F.array_except(expected, found), F.array_except(found, expected))
-    shapes = json_objects(lines).groupBy("file_path", drifting.alias("fields")).count()
+    shapes = json_objects(lines).groupBy("file_path", F.map_keys("members").alias("keys")).count()
     shapes = materialize(shapes, "key-shapes")
 
+    expected = F.lit(sorted(names)).cast("array<string>")
+    drifting = F.concat(F.array_except(expected, "keys"), F.array_except("keys", expected))
     drift = F.when(F.array_contains(expected, F.col("field_name")), "missing")
     affected = (
-        shapes.select("file_path", F.explode("fields").alias("field_name"), "count")
+        shapes.select("file_path", F.explode(drifting).alias("field_name"), "count")
         .groupBy("file_path", "field_name")
         .agg(drift.otherwise("unexpected").alias("drift"), F.sum("count").alias("affected_lines"))
     )
