@@ -12,28 +12,40 @@ from spinmart.llm.columns import whole_text
 
 # Working arrays take some tens of bytes per byte of text, so this sets a task's memory.
 SLICE_BYTES = 2 * 1024**2
+SLICE_ROWS = 2**16 - 1
 
 
-def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut texts or lists into runs of about `size` bytes or items. No value is ever split."""
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Cut texts or lists into runs of at most `SLICE_BYTES` bytes or items, or of one value."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
+    offsets = offsets_of(measure(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
-        used = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, used + size, "right")))
-        yield values[start:stop]
+        fitting = int(offsets.searchsorted(offsets[start] + SLICE_BYTES, "right")) - 1
+        stop = min(max(fitting, start + 1), start + SLICE_ROWS)
+        yield slice(start, stop)
         start = stop
 
 
-def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """The column that `compute` makes of each slice of `values`, one result for each value."""
+def map_slices(
+    values: Column | str, compute: Callable[..., pa.Array], returns: str, *others: Column | str
+) -> Column:
+    """The column that `compute` makes of each slice of `values`, and the same rows of `others`."""
 
-    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch))
+            columns = batch if others else (batch,)
+            for rows in slices(columns[0]):
+                yield compute(*(column[rows] for column in columns))
 
-    return F.arrow_udf(over_slices, returns)(values)
+    return F.arrow_udf(over_slices, returns)(values, *others)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The slices of the only column of a partition's batches."""
+    for batch in batches:
+        (texts,) = batch.columns
+        yield from (texts[rows] for rows in slices(texts))
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:

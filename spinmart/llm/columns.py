@@ -32,12 +32,9 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The rows given to `packed`, and `results`, which replace any columns of the same names."""
-    replaced = {name.lower() for name in results}
-    kept = [name for name in rows.schema["input"].dataType.names if name.lower() not in replaced]
-    return rows.select(
-        *(F.col("input")[name].alias(name) for name in kept),
-        *(value.alias(name) for name, value in results.items()),
-    )
+    given = {name: F.col("input")[name] for name in rows.schema["input"].dataType.names}
+    columns = {name.lower(): value.alias(name) for name, value in (given | results).items()}
+    return rows.select(*columns.values())
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

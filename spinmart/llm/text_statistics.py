@@ -98,10 +98,10 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """The number of words that lie in a window of words which the text holds more than once."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    windows = F.transform(
-        first_words, lambda _, at: F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " ")
-    )
+
+    def window_at(word: Column, at: Column) -> Column:
+        # Inside a lambda, `slice` would copy all the words for each window.
+        return F.concat_ws(" ", word, *(F.get(words, at + k) for k in range(1, REPEAT_WINDOW)))
 
     def repeated(ordered: Column) -> Column:
         return F.filter(ordered, lambda window, at: window == F.get(ordered, at + 1))
@@ -111,7 +111,8 @@ def _repeat_words(words: Column) -> Column:
         covered = bind(singles, lambda singles: _covered_words(windows, singles))
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
-    return bind(windows, count)
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
+    return bind(F.transform(first_words, window_at), count)
 
 
 def _covered_words(windows: Column, singles: Column) -> Column:
