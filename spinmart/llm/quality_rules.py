@@ -24,6 +24,7 @@ class Threshold(NamedTuple):
     from_words: int = 0
 
 
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 BASE_THRESHOLDS = (
     Threshold("n_words", low=10),
     Threshold("repeat_word_ratio", high=0.2),
@@ -86,7 +87,7 @@ def judge(text: Column | str, thresholds: Sequence[Threshold] = THRESHOLDS) -> C
         failed = F.array_compact(F.array(*failures).cast("array<string>"))
         return F.struct(counts.alias("counts"), failed.alias("failed"))
 
-    return bind(text_counts(text), verdict)
+    return bind(text_counts(text, [*BASE_COUNTS, *(rule.statistic for rule in thresholds)]), verdict)
 
 
 def drop_junk(
@@ -99,11 +100,10 @@ def drop_junk(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, the thresholds that it fails, and whether it is kept."""
     judged = tables.documents(spark, data_dir).select("doc_id", judge("text").alias("verdict"))
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base = F.lit([rule.statistic for rule in BASE_THRESHOLDS])
     return judged.select(
         "doc_id",
-        *(f"verdict.counts.{name}" for name in counts),
+        *(f"verdict.counts.{name}" for name in BASE_COUNTS),
         F.arrays_overlap("verdict.failed", base).alias("base_failed"),
         (F.size("verdict.failed") == 0).alias("kept"),
         F.array_join("verdict.failed", ",").alias("failed_rules"),

@@ -5,6 +5,9 @@ return. A line is the text between line feeds, if it holds a word. Null counts a
 whose counts and ratios are all 0.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +43,7 @@ RATIOS = {
 }
 STATISTICS = ("n_words", "n_lines", *RATIOS)
 
+# None of these is a small letter from a to z or white space, so those are removed before counting.
 _CHARACTERS = {
     "n_symbols": "[#*$%&|<>]",
     "n_exclamations": "!",
@@ -48,41 +52,50 @@ _CHARACTERS = {
     "n_capitals": r"\p{Lu}",
     "n_digits": "[0-9]",
 }
-_LINES = {
-    "n_bullet_lines": r"\A\s*+[-*•‣◦▪]\s",
-    "n_ellipsis_lines": r"(?:\.\.\.|…)\s*+\z",
-    "n_ended_lines": r"""[.!?"”»。]\s*+\z""",
-}
+_BULLET = r"\A\s*+[-*•‣◦▪]\s"
+_LINE_ENDS = {"n_ellipsis_lines": r"(?:\.\.\.|…)\z", "n_ended_lines": r"""[.!?"”»。]\z"""}
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
-def text_counts(text: Column | str) -> Column:
-    """A struct of all the counts that `RATIOS` names, each over the whole text."""
+def text_counts(text: Column | str, names: Iterable[str] = STATISTICS) -> Column:
+    """A struct of the named counts, and those behind the named ratios, over the whole text."""
+    wanted = dict.fromkeys(count for name in names for count in RATIOS.get(name, [name]))
 
     def parts(text: Column) -> Column:
-        words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-        return F.struct(text.alias("text"), words.alias("words"), lines.alias("lines"))
+        spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), _WHITE_SPACE[1:], text)
+        return F.struct(
+            F.array_remove(F.split(spaced, " "), "").alias("words"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+            F.regexp_replace(text, "[a-z ]++", "").alias("others"),
+        )
+
+    def chosen(of: Column) -> Column:
+        counts = _counts(of.words, of.lines, of.others)
+        if unknown := wanted.keys() - counts.keys():
+            raise ValueError(f"unknown statistics {unknown}; there are {', '.join(STATISTICS)}")
+        return F.struct(*(counts[name].cast("bigint").alias(name) for name in wanted))
 
-    return bind(bind(whole_text(text), parts), lambda of: _counts(of.text, of.words, of.lines))
+    return bind(bind(whole_text(text), parts), chosen)
 
 
 def statistic(counts: Column, name: str) -> Column:
-    """One of `STATISTICS`, from the result of `text_counts`."""
-    if name not in STATISTICS:
-        raise ValueError(f"unknown statistic {name!r}; there are {', '.join(STATISTICS)}")
+    """A count or a ratio, from the result of `text_counts`."""
     if name not in RATIOS:
         return counts[name].cast("double")
     numerator, denominator = RATIOS[name]
     return counts[numerator] / F.greatest(counts[denominator], F.lit(1))
 
 
-def _counts(text: Column, words: Column, lines: Column) -> Column:
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+def _counts(words: Column, lines: Column, others: Column) -> dict[str, Column]:
+    def lines_ending(pattern: str) -> Column:
+        def ends_so(line: Column) -> Column:
+            return F.right(F.rtrim(line, F.lit(_WHITE_SPACE)), F.lit(3)).rlike(pattern)
+
+        return F.size(F.filter(lines, ends_so))
 
     stop_words = set(" ".join(STOP_WORDS.values()).split())
     spellings = sorted(stop_words | {word.capitalize() for word in stop_words})
-    counts = {
+    return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
@@ -90,42 +103,49 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTERS.items()},
-        **{name: lines_like(pattern) for name, pattern in _LINES.items()},
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET))),
+        **{name: lines_ending(pattern) for name, pattern in _LINE_ENDS.items()},
+        **{name: F.regexp_count(others, F.lit(pattern)) for name, pattern in _CHARACTERS.items()},
     }
-    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words that lie in a window of words which the text holds more than once."""
+    """The number of words that lie in a window of words which the text holds more than once.
+
+    Each window becomes one number, its hash above its position, so a single sort brings equal
+    windows together. Neighbours with equal hashes are then compared word by word.
+    """
+    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(REPEAT_WINDOW)))
+    position_bits = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(count))) - 1
+    starts = bind(position_bits, lambda bits: bind(windows, lambda of: _repeat_starts(of, bits)))
+
+    def covered(starts: Column) -> Column:
+        def new_words(start: Column, at: Column) -> Column:
+            return F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
 
-    def window_at(word: Column, at: Column) -> Column:
-        # Inside a lambda, `slice` would copy all the words for each window.
-        return F.concat_ws(" ", word, *(F.get(words, at + k) for k in range(1, REPEAT_WINDOW)))
+        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda window, at: window == F.get(ordered, at + 1))
+    return bind(starts, covered)
 
-    def count(windows: Column) -> Column:
-        singles = F.array_except(windows, bind(F.sort_array(windows), repeated))
-        covered = bind(singles, lambda singles: _covered_words(windows, singles))
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return bind(F.transform(first_words, window_at), count)
+def _repeat_starts(windows: Column, position_bits: Column) -> Column:
+    """The positions, in order, of the windows that equal another."""
 
+    def key(window: Column, at: Column) -> Column:
+        return F.xxhash64(window).bitwiseOR(position_bits) - at
 
-def _covered_words(windows: Column, singles: Column) -> Column:
-    """Walk the windows beside those that occur once, which keep their order, in linear time."""
+    def in_order(keys: Column) -> Column:
+        def has_twin(at: Column) -> Column:
+            return keys[at].bitwiseXOR(F.get(keys, at + 1)).bitwiseOR(position_bits) == position_bits
 
-    def state(next_single, uncounted, total) -> Column:
-        fields = {"next_single": next_single, "uncounted": uncounted, "total": total}
-        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+        def positions(at: Column) -> Column:
+            both = (F.bitwise_not(keys[at + step]).bitwiseAND(position_bits) for step in (0, 1))
+            return F.array(*both).cast("array<int>")
 
-    def step(so_far: Column, window: Column) -> Column:
-        uncounted = F.least(so_far.uncounted + 1, F.lit(REPEAT_WINDOW))
-        passed = state(so_far.next_single + 1, uncounted, so_far.total)
-        counted = state(so_far.next_single, 0, so_far.total + uncounted)
-        return F.when(window == F.get(singles, so_far.next_single), passed).otherwise(counted)
+        pairs = F.transform(F.filter(F.sequence(F.lit(0), F.size(keys) - 1), has_twin), positions)
+        equal = F.filter(pairs, lambda pair: windows[pair[0]] == windows[pair[1]])
+        return F.sort_array(F.flatten(equal))
 
-    return F.aggregate(windows, state(0, REPEAT_WINDOW, 0), step, lambda end: end.total)
+    starts = bind(F.sort_array(F.transform(windows, key)), in_order)
+    return F.when(F.size(windows) > 1, starts).otherwise(F.array())
