@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_WORTH_SPREADING_BYTES = range(256 * 1024, 32 * 1024**2)
-_MOST_SPREAD_TASKS = 16
+_SCAN_NODES = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -48,13 +47,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to several cores ahead of costly per-row work.
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come from storage without a shuffle, and so cheaply and in a fixed order."""
 
-    A few megabytes of Parquet are often one row group, and so one task. Large inputs have splits
-    enough, and tiny ones are not worth the shuffle; both are returned as they are.
-    """
-    if rows.isStreaming or estimated_bytes(rows) not in _WORTH_SPREADING_BYTES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _MOST_SPREAD_TASKS))
+    def is_plain(node) -> bool:
+        name, children = node.nodeName(), node.children()
+        if name == "Join":
+            return "broadcast" in node.hint().rightHint().toString() and is_plain(node.left())
+        return name in _SCAN_NODES and all(map(is_plain, map(children.apply, range(children.size()))))
+
+    return is_plain(rows._jdf.queryExecution().optimizedPlan())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.predicates import present
-from spinmart.operators.frames import estimated_bytes
+from spinmart.operators.frames import estimated_bytes, is_plain_scan
 from spinmart.storage.scratch import materialize
 
 ROWS_PER_SALT = 100_000
@@ -54,15 +54,18 @@ def salted_join(
     """A shuffle join that splits each hot key in proportion to the rows that it yields.
 
     A pre-aggregated pass over the key columns, which runs at once, finds the hot keys. Each becomes
-    a grid: a side's rows are dealt out along its own axis and copied along the other. Rows are
-    dealt by their input partition, which parts identical rows too, and sends each row where it went
-    before if a task is run again after an executor loss.
+    a grid: a side's rows are dealt out along its own axis and copied along the other.
+
+    A counted side that is more than a scan is stored first, so it is computed once. Its rows are
+    then dealt by their place in the files, which parts even identical rows of a single file, and
+    sends each row where it went before if a task is run again after an executor loss.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
         raise TypeError(f"the keys {on} must have the same types on both sides")
 
+    rows, lookup = _scannable(rows), _scannable(lookup) if repeats else lookup
     fingerprint = dict(zip(_FINGERPRINT, [F.xxhash64(*on), F.hash(*on)]))
     left, right = rows.withColumns(fingerprint), lookup.where(present(*on)).withColumns(fingerprint)
     grids = materialize(_grids(left, right if repeats else None, rows_per_salt), "hot-keys")
@@ -73,7 +76,7 @@ def salted_join(
         dealt, copied = (F.coalesce(f"{axis}_salts", F.lit(1)) for axis in (own, other))
         return (
             side.join(F.broadcast(grids), _FINGERPRINT, "left")
-            .withColumn(own, F.spark_partition_id() % dealt)
+            .withColumn(own, F.pmod(F.hash(F.monotonically_increasing_id()), dealt))
             .withColumn(other, F.explode(F.sequence(F.lit(0), copied - 1)))
         )
 
@@ -86,6 +89,10 @@ def salted_join(
     return joined.where(is_result).drop(*cell, "_right_salts", "_matched")
 
 
+def _scannable(rows: DataFrame) -> DataFrame:
+    return rows if is_plain_scan(rows) else materialize(rows, "join-side")
+
+
 def _grids(left: DataFrame, right: DataFrame | None, rows_per_salt: int) -> DataFrame:
     """The number of salts on each side for the keys that yield, or hold, the most rows."""
     sides = left.select(*_FINGERPRINT, F.lit(True).alias("is_left"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spinmart.functions.faults import BAD_NUMBER, MALFORMED, TOO_LONG, fault, fault_list
 from spinmart.functions.predicates import any_of
 from spinmart.functions.text import TEXT_WIDTH, cleaned, is_blank
-from spinmart.operators.frames import select_once, spread
+from spinmart.operators.frames import select_once
 from spinmart.storage import files
 
 _PATH_STEP = r"(?:\.([^.\[\]*]+)|\['([^']*)'\])"
@@ -31,8 +31,8 @@ _MANTISSA = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
 _ORDINARY_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]{1,2})?\z"
 _EXTREME_NUMBER = _MANTISSA + r"[eE][+-]?[0-9]{3,}\z"
 
-# Objects and arrays nested deeper than this are given in Spark's spelling, not the source's.
-_SPELLING_DEPTH = 16
+# A string, one mark of structure, or whatever lies between those.
+_TOKEN = r"""["](?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:]++"""
 
 
 def read_path_list(spark: SparkSession, path: str) -> list[str]:
@@ -61,7 +61,7 @@ def with_members(records: DataFrame, usual_keys: Sequence[str] = ()) -> DataFram
     is_flat = ~F.substr("raw_record", F.lit(2)).contains("{")
     has_unique_inner_keys = is_flat | F.try_parse_json("raw_record").isNotNull()
     checked = F.when(is_whole & has_unique_keys & has_unique_inner_keys, members)
-    parsed = spread(records).withColumn("_items", items)
+    parsed = records.withColumn("_items", items)
     return parsed.select(*records.columns, checked.alias("members"))
 
 
@@ -81,7 +81,10 @@ def read_objects(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         source.spelled() if source.is_text else F.when(~source.is_quoted(), F.col(source.name))
         for source in sources
     ]
-    return select_once(_extract(json_objects(records), sources), *values).toDF(*fields)
+    in_doubt = any_of(source.may_be_quoted() for source in sources if not source.is_text)
+    extracted = _extract(json_objects(records), sources)
+    typed = extracted.withColumn("_variant", F.when(in_doubt, F.try_parse_json("raw_record")))
+    return select_once(typed, *values).toDF(*fields)
 
 
 def check_records(
@@ -136,7 +139,8 @@ class _Source:
         if self.key is not None:
             return F.col("members")[self.key]
         if _NESTED_PATH.fullmatch(self.path):
-            has_value = F.isnotnull("members") & (self._json_type() != "VOID")
+            json_type = self._json_type(F.try_parse_json("raw_record"))
+            has_value = F.isnotnull("members") & (json_type != "VOID")
             return F.when(has_value, F.get_json_object("raw_record", self.path))
         return F.lit(None).cast("string")
 
@@ -152,25 +156,28 @@ class _Source:
         )
         return F.when(F.abs(number) < float("inf"), number) if self.kind == "double" else number
 
-    def is_quoted(self) -> Column:
-        """Whether a value that reads as a number was a string in the record."""
+    def may_be_quoted(self) -> Column:
+        """Whether the record could hold the value as a string, plain or escaped."""
         raw = F.col("raw_record")
-        may_be_quoted = raw.contains(F.concat(self.text, F.lit('"'))) | raw.contains("\\u00")
-        return self.text.isNotNull() & may_be_quoted & (self._json_type() == "STRING")
+        is_escaped = raw.contains("\\u00") & raw.rlike(r"\\u00(?:[23]|[46]5)")
+        return self.text.isNotNull() & (raw.contains(F.concat(self.text, F.lit('"'))) | is_escaped)
+
+    def is_quoted(self) -> Column:
+        """Whether a value that reads as a number was a string in the record's `_variant`."""
+        return self.may_be_quoted() & (self._json_type(F.col("_variant")) == "STRING")
 
     def may_be_respelled(self) -> Column:
-        """Whether the text could be a fraction, array or object that the parser has normalized."""
+        """Whether the text could be a number, array or object that the parser has normalized."""
         text = self.text
         like_fraction = text.between("-", ":") & text.contains(".") | text.endswith('Infinity"')
-        return like_fraction | text.startswith("[") | text.startswith("{")
+        return like_fraction | (text == "0") | text.startswith("[") | text.startswith("{")
 
     def spelled(self) -> Column:
         """The value as text, with anything but a string as the record spells it."""
         return self.text if self.key is None else F.coalesce(F.col("_spelled")[self.key], self.text)
 
-    def _json_type(self) -> Column:
-        value = F.variant_get(F.try_parse_json("raw_record"), self.path, "variant")
-        return F.schema_of_variant(value)
+    def _json_type(self, variant: Column) -> Column:
+        return F.schema_of_variant(F.variant_get(variant, self.path, "variant"))
 
 
 def _extract(records: DataFrame, sources: list[_Source]) -> DataFrame:
@@ -183,15 +190,32 @@ def _extract(records: DataFrame, sources: list[_Source]) -> DataFrame:
         for source in sources
     )
     texts = records.withColumns({source.text_name: source.lookup() for source in sources})
-    return texts.withColumns({**numbers, "_spelled": F.when(spelling_matters, _spellings())})
-
-
-def _spellings() -> Column:
-    """A map of the record's numbers, arrays and objects as written: 1.50, not the parser's 1.5."""
-    string, nested = r'"(?:[^"\\]++|\\.)*+"', "(?!)"
-    for _ in range(_SPELLING_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
-    member = rf"\G\s*+[{{,]\s*+{string}\s*+:\s*+(?:{string}|[a-z]++|({nested}|[-+.0-9eE]++))"
-    written = F.regexp_extract_all("raw_record", F.lit(member))
-    entries = F.map_from_entries(F.arrays_zip(F.map_keys("members"), written))
-    return F.map_filter(entries, lambda _, spelling: spelling != "")
+    keys = [source.key for source in sources if source.key is not None]
+    return texts.withColumns({**numbers, "_spelled": F.when(spelling_matters, _spellings(keys))})
+
+
+def _spellings(keys: list[str]) -> Column:
+    """The numbers, arrays and objects under `keys` as written: 1.50, not the parser's 1.5.
+
+    One walk over the record's tokens keeps track of the depth, and notes where top-level values lie.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        is_top = state.depth == 1
+        ends_value = is_top & token.isin(",", "}")
+        key = F.get(F.map_keys("members"), state.member)
+        value = F.trim(F.substr("raw_record", state.start, state.at - state.start), F.lit(" \t\n\r"))
+        is_noted = ends_value & key.isin(keys) & ~value.startswith('"') & (value != "null")
+        noted = F.map_concat(state.found, F.create_map(key, value))
+        nesting = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        return F.struct(
+            (state.at + F.length(token)).alias("at"),
+            (state.depth + nesting).alias("depth"),
+            (state.member + ends_value.cast("int")).alias("member"),
+            F.when(is_top & (token == ":"), state.at + 1).otherwise(state.start).alias("start"),
+            F.when(is_noted, noted).otherwise(state.found).alias("found"),
+        )
+
+    outset = "struct(1 at, 0 depth, 0 member, 1 start, CAST(map() AS map<string, string>) found)"
+    tokens = F.regexp_extract_all("raw_record", F.lit(_TOKEN), 0)
+    return F.aggregate(tokens, F.expr(outset), step, lambda state: state.found)
