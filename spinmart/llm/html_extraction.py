@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from math import sqrt
+from math import cbrt, sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,7 +112,7 @@ def extract(html: str, threshold: float = THRESHOLD) -> str:
     paths = list(dict.fromkeys(path_of.values()))
     lengths = _smoothed({path: _ratio(path, path.chars) for path in paths}, outline)
     marks = _smoothed({path: _ratio(path, path.marks + 1) for path in paths}, outline)
-    fused = {path: sqrt(lengths[path] * marks[path]) for path in paths}
+    fused = {path: cbrt(lengths[path] ** 2 * marks[path]) for path in paths}
     bar = threshold * max(fused.values())
     content = {path for path in paths if fused[path] >= bar > 0 and not _is_link_list(path)}
     return "\n\n".join(_with_headings(blocks, [path_of[b.element] in content for b in blocks]))

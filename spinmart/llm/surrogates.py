@@ -54,6 +54,8 @@ class Surrogates:
             case "phone":
                 first = "0" if value[0] == "0" else random.choice("23456789")
                 drawn = first + _scrambled(value[1:] + "0" * extra, random)
+            case "ipv6" if extra:
+                drawn = random.randbytes(16).hex(":", 2)
             case "secret" | "mac" | "ipv6":
                 drawn = _scrambled_code(value + "0" * extra, random)
             case _:
