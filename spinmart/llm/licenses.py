@@ -23,7 +23,7 @@ _LICENSE_FILE = (
 # Words that mark a line as part of a legal notice.
 _LEGAL_WORDS = (
     "(?i)licen[cs]|copyright|rights reserved|warrant|permission|redistribut|liab(?:le|ility)"
-    "|public domain|creative commons|(?:released|distributed) under|gpl|cc[ -]by"
+    "|public domain|unencumbered|creative commons|(?:released|distributed) under|gpl|cc[ -]by"
 )
 # Legal lines with at most this many others between them form one notice.
 _GAP_LINES = 4

@@ -50,10 +50,13 @@ WITH texts AS MATERIALIZED (
             string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
         ) AS lines
     FROM documents
+), placed AS (
+    SELECT row_no, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM texts
 ), windows AS (
-    SELECT row_no, unnest(range(1, len(words) - 3)) AS start,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS phrase
-    FROM texts
+    SELECT row_no, start, string_agg(word, ' ') OVER five AS phrase
+    FROM placed
+    WINDOW five AS (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5
 ), repeated AS (
     SELECT row_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1
 ), covered AS (

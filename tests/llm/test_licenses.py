@@ -35,7 +35,8 @@ def test_headers_and_notices_are_recognized_anywhere_in_a_text(spark):
         None: None,
     }
     files = frame(spark, FILES, [("r", f"{number:02}", text) for number, text in enumerate(cases)])
-    assert [name for _, name in rows_of(scan_licenses(files), "path", "license")] == [*cases.values()]
+    expected = [(f"{number:02}", name) for number, name in enumerate(cases.values())]
+    assert_same_rows(scan_licenses(files).select("path", "license"), expected)
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark, without_broadcasts):
