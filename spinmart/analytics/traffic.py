@@ -13,8 +13,8 @@ from spinmart.storage.scratch import materialize
 
 FIRST_ERROR_STATUS = 400
 
-# More seconds than lie between any two timestamps. It keeps an absurd length from overflowing.
-_FOREVER = 2e13
+# More seconds than lie between any two clocks. It keeps an absurd length from overflowing.
+_FOREVER = 2e16
 
 # The running total works in blocks of 2**16 seconds, or about 18 hours.
 _BLOCK_BITS = 16
@@ -24,7 +24,7 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     """Each day's greatest number of songs running at once, and the second that first reaches it.
 
     Starts and ends are netted per second before the shuffle, so the running total works on the
-    seconds of the calendar and not on the plays.
+    seconds of the calendar and not on the plays. Clocks beyond any date count under a null date.
     """
     start = period_of("ts", SECOND_MS)
     end = start + F.ceil(F.least("length", F.lit(_FOREVER)))
@@ -32,20 +32,19 @@ def daily_peaks(events: DataFrame) -> DataFrame:
         plays(events, "ts")
         .where(F.col("length") > 0)
         .select(fan_out({"second": start, "change": 1}, {"second": end, "change": -1}))
-        .where(present("second"))
         .groupBy("second")
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
     )
     seconds, second = materialize(seconds, "seconds"), F.col("second")
     block = F.shiftright(second, _BLOCK_BITS)
     running = with_running_total(seconds, [], block, [second], F.col("net"), "plays")
-    peak_second = F.max_by(second, F.struct("plays", -second))
+    moment = F.try_multiply(second, F.lit(SECOND_MS))
     return (
         running.where(F.col("starts") > 0)
-        .groupBy(date_of(second * SECOND_MS).alias("play_date"))
+        .groupBy(date_of(moment).alias("play_date"))
         .agg(
             F.max("plays").alias("peak_plays"),
-            timestamp_of(peak_second * SECOND_MS).alias("peak_at"),
+            timestamp_of(F.max_by(moment, F.struct("plays", -second))).alias("peak_at"),
             F.sum("starts").alias("plays_started"),
         )
     )

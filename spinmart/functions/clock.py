@@ -14,7 +14,7 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# Spark keeps a timestamp as 64 bits of microseconds. Clocks beyond that read as null.
+# Spark keeps a timestamp as 64 bits of microseconds. Clocks beyond that have no timestamp.
 _LIMIT_MS = (2**63 - 1) // 1_000
 
 FIRST_FILING_DAY = date(2000, 1, 1)
@@ -25,9 +25,12 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _column(ms: Column | str) -> Column:
+    return F.col(ms) if isinstance(ms, str) else ms
+
+
 def _representable(ms: Column | str) -> Column:
-    ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.when(ms.between(SECOND_MS - _LIMIT_MS, _LIMIT_MS), ms)
+    return F.when(_column(ms).between(SECOND_MS - _LIMIT_MS, _LIMIT_MS), _column(ms))
 
 
 def midnight_ms(day: date) -> int:
@@ -37,7 +40,8 @@ def midnight_ms(day: date) -> int:
 
 def period_of(ms: Column | str, width_ms: int) -> Column:
     """The number of the fixed-width period that holds a time, counted from the epoch."""
-    return F.floor(_representable(ms) / width_ms)
+    toward_zero = F.call_function("div", _column(ms), F.lit(width_ms))
+    return toward_zero - (_column(ms) % width_ms < 0).cast("int")
 
 
 def timestamp_of(ms: Column | str) -> Column:
@@ -53,7 +57,7 @@ def timestamp_to_second(ms: Column | str) -> Column:
 
 def floored_timestamp(ms: Column | str, width_ms: int = SECOND_MS) -> Column:
     """The start of the second, or other fixed-width period, that holds a time."""
-    return timestamp_of(period_of(ms, width_ms) * width_ms)
+    return timestamp_of(F.try_multiply(period_of(ms, width_ms), F.lit(width_ms)))
 
 
 def datetime_text(ms: Column | str) -> Column:
@@ -62,8 +66,8 @@ def datetime_text(ms: Column | str) -> Column:
 
 
 def date_of(ms: Column | str) -> Column:
-    """The date."""
-    return F.date_from_unix_date(period_of(ms, DAY_MS).cast("int"))
+    """The date, or null beyond the 5.8 million years that a date can hold."""
+    return F.date_from_unix_date(period_of(ms, DAY_MS).try_cast("int"))
 
 
 def week_of(ms: Column | str) -> Column:

@@ -8,27 +8,34 @@ from spinmart.functions.predicates import present
 from spinmart.operators.ordered import lower_median
 from spinmart.sources import feeds
 
+# Stands for a day or a delay that is too large to hold.
+_BEYOND = 2**63 - 1
+
 _BLOCK_BITS = 5
 _BLOCK_SIZE = 1 << _BLOCK_BITS
 
 
 def arrival_delays(events: DataFrame) -> DataFrame:
-    """For each event day, how long its rows took to reach storage."""
+    """For each event day, how long its rows took to reach storage.
+
+    Every row with a clock counts. Those beyond any date share the row whose `event_date` is null.
+    """
     delay = F.col("delay")
-    delays = (
-        events.withColumn("event_date", date_of("ts"))
-        .where(present("ts", "event_date"))
-        .select("event_date", (epoch_ms(F.col("arrived_at")) - F.col("ts")).alias("delay"))
+    waited = F.try_subtract(epoch_ms(F.col("arrived_at")), "ts")
+    delays = events.where(present("ts")).select(
+        F.coalesce(F.unix_date(date_of("ts")), F.lit(_BEYOND)).alias("day"),
+        F.when(present("arrived_at"), F.coalesce(waited, F.lit(_BEYOND))).alias("delay"),
     )
-    counts = delays.groupBy("event_date").agg(
+    counts = delays.groupBy("day").agg(
         F.count("*").alias("row_count"),
         F.count_if(delay < 0).alias("early_rows"),
         F.count_if(delay > HOUR_MS).alias("late_hour_rows"),
         F.count_if(delay > DAY_MS).alias("late_day_rows"),
         F.max(delay).alias("max_delay_ms"),
     )
-    medians = lower_median(delays, ["event_date"], "delay", "median_delay_ms")
-    return counts.join(medians, "event_date")
+    medians = lower_median(delays, ["day"], "delay", "median_delay_ms")
+    event_date = F.date_from_unix_date(F.col("day").try_cast("int")).alias("event_date")
+    return counts.join(medians, "day").select(event_date, *counts.columns[1:], "median_delay_ms")
 
 
 def incomplete_sessions(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spinmart.quality.raw_input import discover_fields
 from spinmart.sources.json_records import check_records, json_objects, read_objects
@@ -85,9 +86,14 @@ def test_other_values_in_a_text_column_keep_their_spelling(spark):
     assert load_values(spark, "string", ['"1.50"', '"[\\u00e9]"', '" "']) == ["1.50", "[é]", " "]
 
 
-def test_very_deep_nesting_still_loads(spark):
-    deep = "[" * 40 + "]" * 40
-    assert load_values(spark, "string", [deep]) == [deep]
+@pytest.mark.parametrize("depth", [1, 17, 40])
+def test_spelling_survives_in_and_after_values_of_any_depth(spark, depth):
+    deep = "[ " * depth + '2.50e1, "}"' + " ]" * depth
+    tokens = ["1.50", "2.50e1", "-0", "0", deep]
+    rows = records(spark, *(f'{{"ignored": {deep}, "v":\n{token}\t}}' for token in tokens))
+    assert [row.v for row in check_records(rows, {"v": "string"}).collect()] == tokens
+    faults = check_records(rows, {"v": "int"}).select(F.explode("faults.raw_value"))
+    assert [value for (value,) in faults.collect()] == ["1.50", "2.50e1", deep]
 
 
 def test_long_text_is_a_fault_unless_it_is_cleaned(spark):
