@@ -12,6 +12,7 @@ FAULTS_TYPE = "array<struct<column_name: string, reason: string, raw_value: stri
 MALFORMED = "malformed"
 TOO_LONG = "too_long"
 BAD_NUMBER = "bad_number"
+BAD_VALUE = "bad_value"
 NULL_VALUE = "null_value"
 
 

@@ -1,7 +1,5 @@
 """Upserts that leave a dimension with one current row per key."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from spinmart.plans.staging import SONG_PREFIX, typed_records
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import Keys, RawStore
 from spinmart.storage.database import Database, Table
-from spinmart.storage.merge_table import Journal
+from spinmart.storage.scratch import materialize
 
 CATALOG = Table("catalog", SONG.columns, required=("song_id",), key="song_id")
 DELIVERED_SONGS = Table("delivered_songs", {"file_path": "string", **STAGING_SONGS.columns})
@@ -23,23 +21,14 @@ DELIVERED_SONGS = Table("delivered_songs", {"file_path": "string", **STAGING_SON
 def merge_into(database: Database, table: Table, new: DataFrame) -> DataFrame:
     """Upsert `new`, which has one row per key, and return the table's rows with their `action`.
 
-    Of several stored rows with one key, the smallest counts. A stopped merge loses nothing: the
-    next one first completes it. The returned frame is valid until the table is merged again.
+    Of several stored rows with one key, the smallest counts. A stopped merge leaves either the old
+    rows or the merged ones.
     """
     database.create(table)
-    journal = Journal(
-        database.spark,
-        f"{database.location}/_merges/{table.name}",
-        f"{database.read(table).schema.toDDL()}, action string",
-        lambda rows, _: database.insert(table, rows.drop("action"), replace=True),
-    )
-
-    def merged() -> DataFrame:
-        old = one_row_per_key(database.read(table), table.key)
-        return upsert(old, new.toDF(*table.columns).to(old.schema), table.key)
-
-    journal.apply(uuid4().hex, merged)
-    return journal.rows()
+    old = one_row_per_key(database.read(table), table.key)
+    merged = materialize(upsert(old, new.toDF(*table.columns).to(old.schema), table.key), "merge")
+    database.insert(table, merged.drop("action"), replace=True)
+    return merged
 
 
 def latest_users(events: DataFrame) -> DataFrame:

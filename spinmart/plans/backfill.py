@@ -12,13 +12,13 @@ from itertools import batched, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.functions.faults import is_faulty
 from spinmart.models import hourly as model
 from spinmart.operators.frames import union_all
 from spinmart.plans import staging
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import Keys, RawStore, render_key
-from spinmart.storage.database import ACCEPTED, REJECTED, Database, Table
+from spinmart.storage.database import ACCEPTED, REJECTED, Database, Loads, Table
+from spinmart.storage.partitions import gathered
 
 DATES_PER_PASS = 100
 
@@ -36,11 +36,12 @@ def date_range(first: date, last: date) -> list[date]:
 def run(
     database: Database,
     store: RawStore,
-    paths: Sequence[str],
+    paths: staging.Paths,
     dates: Sequence[date],
     template: str = staging.DAY_TEMPLATE,
     song_prefix: str = staging.SONG_PREFIX,
     dates_per_pass: int = DATES_PER_PASS,
+    song_paths: staging.Paths = None,
 ) -> None:
     """Load the log files of each date that is not yet recorded in `RUNS`, and record it there.
 
@@ -55,11 +56,11 @@ def run(
     pending = _unrecorded(database, prefixes)
     if not pending:
         return
-    song_files = store.documents(Keys.under(song_prefix))
-    database.load(SONGS, staging.typed_records(song_files, SONGS), replace=True, load_id="latest")
+    songs = staging.typed_records(store.documents(Keys.under(song_prefix)), SONGS, song_paths)
+    database.load(SONGS, songs, replace=True, load_id="latest")
     for some in batched(sorted(pending.items()), dates_per_pass):
         days = [day.isoformat() for day, _ in some]
-        _load(database, _dated_lines(store, dict(some)), paths)
+        _load(database, _dated_lines(store, dict(some)), paths, days)
         _record(database, days)
 
     # Dates whose lines are all blank have left no trace yet. Only their files are read again.
@@ -81,16 +82,15 @@ def _dated_lines(store: RawStore, prefixes: Mapping[date, str]) -> DataFrame:
     return store.lines(keys).withColumn("run_date", run_date)
 
 
-def _load(database: Database, lines: DataFrame, paths: Sequence[str]) -> None:
+def _load(database: Database, lines: DataFrame, paths: staging.Paths, days: Sequence[str]) -> None:
     """Stage the lines and store their plays. What is kept for good is named after its date."""
-    run_date = F.col("run_date")
+    by_date = Loads(days, F.col("run_date"))
     typed = staging.typed_records(lines, model.STAGING_EVENTS, paths)
-    staged_as = F.when(is_faulty(), run_date).otherwise("latest")
-    database.load(EVENTS, typed, replace=True, load_id=staged_as)
+    database.load(EVENTS, typed, replace=True, load_id=by_date)
 
     plays = model.songplays(database.read(EVENTS), database.read(SONGS), "run_date")
-    checked = plays.hint("rebalance", run_date).withColumn("faults", model.SONGPLAYS.null_faults())
-    database.load(model.SONGPLAYS, checked, load_id=run_date)
+    checked = gathered(plays, "run_date").withColumn("faults", model.SONGPLAYS.null_faults())
+    database.load(model.SONGPLAYS, checked, load_id=by_date)
 
 
 def _record(database: Database, days: Sequence[str]) -> None:

@@ -15,12 +15,12 @@ from spinmart.sources import feeds
 from spinmart.sources.json_records import read_objects
 from spinmart.sources.raw_store import Keys, RawStore
 from spinmart.storage.lake import Lake
+from spinmart.storage.partitions import gathered
 from spinmart.storage.scratch import Scratch, new_folder
 
 SONG_FOLDERS = ("year", "artist_id")
 
 _MONTH = ("year", "month")
-_SHARES_PER_MONTH = 8
 
 
 def run(
@@ -98,12 +98,7 @@ def write_songplays(
 ) -> None:
     """Replace the play table. Keys are drawn by the writing tasks, each from its own range."""
     fact = model.songplays(played, records)
-    if by_month:
-        # Few files per month, yet never just one task. Spark splits large shares further.
-        shared = fact.withColumn("share", F.spark_partition_id() % _SHARES_PER_MONTH)
-        fact = shared.hint("rebalance", *_MONTH, "share").drop("share")
-    else:
-        fact = fact.drop(*_MONTH)
+    fact = gathered(fact, *_MONTH) if by_month else fact.drop(*_MONTH)
     keyed = fact.select(F.monotonically_increasing_id().alias("songplay_id"), "*")
     lake.replace(model.SONGPLAYS_TABLE, keyed, _MONTH if by_month else ())
 

@@ -21,9 +21,12 @@ SONG_GLOB = "song_data/*/*/*/*.json"
 MONTH_TEMPLATE = "log_data/{run.year:04d}/{run:%m}/"
 DAY_TEMPLATE = "log_data/{run.year:04d}/{run:%m}/{ds}"
 
+# One JSON path for each staging column, in column order; or None, to map keys by name.
+type Paths = Sequence[str] | None
+
 
 def typed_records(
-    records: DataFrame, table: Table, paths: Sequence[str] | None = None, clean: bool = False
+    records: DataFrame, table: Table, paths: Paths = None, clean: bool = False
 ) -> DataFrame:
     """Skip the blank records and give the others the table's columns and their `faults`."""
     filled = records.where(~is_blank(F.col("raw_record")))
@@ -31,18 +34,20 @@ def typed_records(
 
 
 def append_logs(
-    database: Database, store: RawStore, prefix: str, paths: Sequence[str], strict: bool = False
+    database: Database, store: RawStore, prefix: str, paths: Paths, strict: bool = False
 ) -> None:
-    """Add the log lines under a prefix to warehouse staging, mapped by a path list."""
+    """Add the log lines under a prefix to warehouse staging."""
     table = warehouse.STAGING_EVENTS
     checked = typed_records(store.lines(Keys.under(prefix)), table, paths)
     database.load(table, checked, strict=strict)
 
 
-def append_songs(database: Database, store: RawStore, prefix: str, strict: bool = False) -> None:
-    """Add the song files under a prefix to warehouse staging, mapped by key name and cleaned."""
+def append_songs(
+    database: Database, store: RawStore, prefix: str, strict: bool = False, paths: Paths = None
+) -> None:
+    """Add the song files under a prefix to warehouse staging, cleaned."""
     table = warehouse.STAGING_SONGS
-    checked = typed_records(store.documents(Keys.under(prefix)), table, clean=True)
+    checked = typed_records(store.documents(Keys.under(prefix)), table, paths, clean=True)
     database.load(table, checked, strict=strict)
 
 
@@ -51,7 +56,7 @@ def reload_logs(
     store: RawStore,
     template: str,
     run_time: date,
-    paths: Sequence[str],
+    paths: Paths,
     strict: bool = False,
     load_id: str | None = None,
 ) -> None:
@@ -67,10 +72,11 @@ def reload_songs(
     prefix: str,
     strict: bool = False,
     load_id: str | None = None,
+    paths: Paths = None,
 ) -> None:
     """Replace hourly song staging with the files under a prefix. Text is not cleaned."""
     table = hourly.STAGING_SONGS
-    checked = typed_records(store.documents(Keys.under(prefix)), table)
+    checked = typed_records(store.documents(Keys.under(prefix)), table, paths)
     database.load(table, checked, replace=True, strict=strict, load_id=load_id)
 
 

@@ -1,7 +1,5 @@
 """The warehouse load: stage all JSON input, then append to the fact and four dimensions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,11 @@ from spinmart.storage.database import Database, Table
 def run(
     database: Database,
     store: RawStore,
-    paths: Sequence[str],
+    paths: staging.Paths,
     log_prefix: str = staging.LOG_PREFIX,
     song_prefix: str = staging.SONG_PREFIX,
     strict: bool = False,
+    song_paths: staging.Paths = None,
 ) -> None:
     """Load the warehouse. Every table is appended to, so a full reload starts with `reset`.
 
@@ -31,7 +30,7 @@ def run(
     in_parallel(
         database.spark,
         lambda: staging.append_logs(database, store, log_prefix, paths, strict),
-        lambda: staging.append_songs(database, store, song_prefix, strict),
+        lambda: staging.append_songs(database, store, song_prefix, strict, song_paths),
     )
     events, records = database.read(model.STAGING_EVENTS), database.read(model.STAGING_SONGS)
 

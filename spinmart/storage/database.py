@@ -7,15 +7,20 @@ Every table `t` has a twin `t_rejects` for the rows that it turned away. The two
 
 One partitioned write therefore fills both, so a load reads its input once and caches nothing.
 Earlier loads are never rewritten, and a load repeated under the same id takes the place of its
-first attempt. Each table expects one writer at a time.
+first attempt, rejects included. Each table expects one writer at a time.
+
+A replacing load is written beside the table and, once whole, moved to `outcome=ready`. Only then is
+the table emptied and the load moved in. If that is cut short, the next use of the table finishes it.
 """
 
 import atexit
+import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -23,15 +28,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.functions.clock import filing_day, filing_month
-from spinmart.functions.faults import FAULTS_TYPE, NULL_VALUE, fault, fault_list, is_faulty
+from spinmart.functions.faults import (
+    BAD_VALUE,
+    FAULTS_TYPE,
+    NULL_VALUE,
+    fault,
+    fault_list,
+    is_faulty,
+)
 from spinmart.operators.frames import empty_frame
 from spinmart.storage import files, scratch
-from spinmart.storage.partitions import overwrite_partitions, read_partitions
+from spinmart.storage.partitions import (
+    overwrite_partitions,
+    overwrite_with_nothing,
+    read_partitions,
+)
 
 logger = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+_INCOMING = "incoming"
+_READY = "ready"
 
 _REJECT_DETAILS = {"file_path": "string", "raw_record": "string", "faults": FAULTS_TYPE}
 
@@ -61,9 +79,17 @@ class Table:
         """The columns whose values come from the caller."""
         return [name for name in self.columns if not (self.identity and name == self.key)]
 
-    def null_faults(self) -> Column:
-        """A `faults` column that names the required columns in which a row holds null."""
-        return fault_list([(F.isnull(name), fault(NULL_VALUE, name)) for name in self.required])
+    def null_faults(self, *others: tuple[Column, Column]) -> Column:
+        """A `faults` column of `others`, then of the required columns in which a row holds null."""
+        nulls = [(F.isnull(name), fault(NULL_VALUE, name)) for name in self.required]
+        return fault_list([*others, *nulls])
+
+
+class Loads(NamedTuple):
+    """Many named loads in one write: their `ids`, and a column that gives each row one of them."""
+
+    ids: Sequence[str]
+    of_row: Column
 
 
 def _columns(table: Table, outcome: str) -> Mapping[str, str]:
@@ -74,6 +100,11 @@ def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def _failed_cast(name: str) -> tuple[Column, Column]:
+    given = F.col(f"_given_{name}")
+    return F.isnull(name) & given.isNotNull(), fault(BAD_VALUE, name, given.cast("string"))
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -115,13 +146,25 @@ class Database:
             if not self._is_registered(table):
                 self._create(table, REJECTED)
                 self._create(table, ACCEPTED)
+                note = self.notes_folder(table, "columns.json")
+                files.write_note(self.spark, note, json.dumps(dict(table.columns)))
+            self._finish_replacing(table)
+
+    def attach(self) -> dict[str, DataFrame]:
+        """Enter every table stored at the location in the catalog, and return their rows by name."""
+        tables = []
+        for name in files.child_names(self.spark, self.location):
+            note = self.notes_folder(Table(name, {}), "columns.json")
+            if columns := files.read_note(self.spark, note):
+                tables.append(Table(name, json.loads(columns)))
+        self.create(*tables)
+        return {table.name: self.read(table) for table in tables}
 
     def drop(self, table: Table) -> None:
-        """Drop a table with its rows and rejects, where present."""
+        """Drop a table, where present, with its rows, rejects, notes and unfinished loads."""
         if self.exists(table):
-            for outcome in (REJECTED, ACCEPTED):
-                nothing = empty_frame(self.spark, _ddl(_columns(table, outcome)))
-                self._truncate(table, outcome, nothing)
+            overwrite_with_nothing(self.spark, self._folder(table))
+            self._refresh(table)
             for outcome in (ACCEPTED, REJECTED):
                 self.spark.sql(f"DROP TABLE {self._name(table, outcome)}")
 
@@ -133,6 +176,7 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows."""
+        self._finish_replacing(table)
         return self.spark.table(self._name(table, ACCEPTED))
 
     def rejects(self, table: Table) -> DataFrame:
@@ -141,6 +185,7 @@ class Database:
 
     def read_loads(self, table: Table, load_ids: Sequence[str], outcome: str) -> DataFrame:
         """The accepted or the rejected rows of some loads, each with its `load_id`."""
+        self._finish_replacing(table)
         schema = f"{_ddl(_columns(table, outcome))}, load_id string"
         folder = self._folder(table, outcome)
         return read_partitions(self.spark, folder, schema, "load_id", load_ids)
@@ -148,17 +193,17 @@ class Database:
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
         """The stored rows whose `filed_by` column falls on some filing days.
 
-        Spark pushes no filter on a zoneless timestamp into Parquet, so files are picked by folder.
+        Only the folders of those months are listed, and the files that plain SQL has added.
         """
-        month = F.regexp_extract("_metadata.file_path", r"/filed=([^/]+)/[^/]+$", 1)
-        # Files that plain SQL has added lie in no month's folder and are always read.
-        wanted = {"", *(day.replace(day=1).isoformat() for day in days)}
-        stored = self.read(table).where(month.isin(*wanted))
+        self._finish_replacing(table)
+        months = ",".join(sorted({day.replace(day=1).isoformat() for day in days}))
+        found = self._entries(table, ACCEPTED, "part-*", f"load_id=*/filed={{{months}}}")
+        stored = self._read_paths(table, found)
         return stored.where(filing_day(F.col(table.filed_by)).isin(list(days)))
 
     def notes_folder(self, table: Table, purpose: str) -> str:
-        """Where a job may note what it has loaded. Emptying the table clears the notes too."""
-        return f"{self._folder(table, ACCEPTED)}/_{purpose}"
+        """Where a job may note what it has loaded. Only dropping the table clears the notes."""
+        return f"{self._folder(table)}/_{purpose}"
 
     def insert(
         self,
@@ -173,21 +218,24 @@ class Database:
         """Insert like `INSERT INTO table (columns) SELECT ...`.
 
         The columns of `rows` bind by position to `columns`, by default all that are not generated,
-        and are cast to the declared types. Other columns get null, or a new identity. Rows with
-        null in a required column are set aside. The options are those of `load`.
+        and are cast to the declared types. Other columns get null, or a new identity. Rows with a
+        value that cannot be cast, or null in a required column, are set aside. The options are
+        those of `load`.
         """
         columns = list(columns or table.supplied_columns)
         if not len(rows.columns) == len(columns) == len(set(columns) & set(table.columns)):
             raise ValueError(f"cannot bind {rows.columns} to {columns} of {table.name}")
         self.create(table)
         values = [
-            f"CAST({f'`{name}`' if name in columns else 'NULL'} AS {kind}) AS `{name}`"
+            f"TRY_CAST({f'`{name}`' if name in columns else 'NULL'} AS {kind}) AS `{name}`"
             for name, kind in table.columns.items()
         ]
-        bound = rows.toDF(*columns).selectExpr(*values)
+        given = rows.toDF(*columns)
+        recast = [name for name, kind in given.dtypes if table.columns[name] not in (kind, "string")]
+        bound = given.selectExpr(*values, *(f"`{name}` AS `_given_{name}`" for name in recast))
         if table.identity and table.key not in columns:
             bound = bound.withColumn(table.key, self._new_identity(table))
-        checked = bound.withColumn("faults", table.null_faults())
+        checked = bound.withColumn("faults", table.null_faults(*map(_failed_cast, recast)))
         self.load(table, checked, replace=replace, strict=strict, load_id=load_id)
 
     def load(
@@ -197,25 +245,31 @@ class Database:
         *,
         replace: bool = False,
         strict: bool = False,
-        load_id: str | Column | None = None,
+        load_id: str | Loads | None = None,
     ) -> None:
         """Store rows that hold the table's columns by name, and `faults`.
 
         Faulty rows go to the rejects. With `strict`, one is enough to raise `LoadRefused` before
-        the table is touched. With `replace`, the table is emptied first, and stays so if the load
-        then fails; its rejects are kept.
+        the table is touched. With `replace`, the rows take the place of the table's, from which
+        they may be computed. The old rows stay if the load fails, and earlier rejects are kept.
 
-        Naming the load makes it safe to repeat. A column as `load_id` stores many loads at once.
+        Naming the load, with letters, digits, '-' and '_', makes it safe to repeat.
         """
         self.create(table)
-        load_id = F.lit(uuid4().hex if load_id is None else load_id)
+        name = load_id if isinstance(load_id, str) else uuid4().hex
+        loads = load_id if isinstance(load_id, Loads) else Loads([name], F.lit(name))
+        if not all(re.fullmatch(r"[\w-]+", each, re.ASCII) for each in loads.ids):
+            raise ValueError(f"not names for loads: {loads.ids}")
+
         if strict and not checked.where(is_faulty()).isEmpty():
-            self._write(table, checked.where(is_faulty()), load_id)
+            self._write(table, checked.where(is_faulty()), loads, _INCOMING)
             raise LoadRefused(f"refused to load {table.name}; see {self._name(table, REJECTED)}")
+        self._write(table, checked, loads, _INCOMING if replace else ACCEPTED)
         if replace:
-            # Emptying it with the new rows' plan makes Spark refuse rows read from this table.
-            self._truncate(table, ACCEPTED, checked.select(*table.columns).limit(0))
-        self._write(table, checked, load_id)
+            written = f"{self._folder(table, _INCOMING)}/load_id={_INCOMING}"
+            files.make_folder(self.spark, written)
+            files.move(self.spark, written, f"{self._folder(table, _READY)}/load_id={name}")
+            self._finish_replacing(table)
         logger.info("%s %s.%s", "replaced" if replace else "appended to", self.name, table.name)
 
     def _name(self, table: Table, outcome: str) -> str:
@@ -245,28 +299,76 @@ class Database:
             f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder)}"
         )
 
-    def _truncate(self, table: Table, outcome: str, nothing: DataFrame) -> None:
-        """TRUNCATE TABLE, which Spark does not offer for tables with a location."""
-        if files.matches_anything(self.spark, self._pattern(table, outcome, "*")):
-            nothing.write.insertInto(self._name(table, outcome), overwrite=True)
+    def _entries(self, table: Table, outcome: str, *patterns: str) -> list[str]:
+        globs = (self._pattern(table, outcome, pattern) for pattern in patterns)
+        return [path for glob in globs for path in files.matches(self.spark, glob)]
+
+    def _read_paths(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, _ddl(table.columns))
+        reader = self.spark.read.schema(_ddl(table.columns)).option("recursiveFileLookup", True)
+        return reader.parquet(*map(files.escape_glob, paths))
+
+    def _finish_replacing(self, table: Table) -> None:
+        ready, accepted = self._folder(table, _READY), self._folder(table, ACCEPTED)
+        for name in files.child_names(self.spark, ready):
+            if files.matches_anything(self.spark, self._pattern(table, ACCEPTED, "*")):
+                overwrite_with_nothing(self.spark, accepted)
+            files.move(self.spark, f"{ready}/{name}", f"{accepted}/{name}")
+            self._refresh(table)
 
     def _new_identity(self, table: Table) -> Column:
-        """Unique numbers above all stored ones. Each task draws from its own range."""
-        (highest,) = self.read(table).agg(F.max(table.key)).first()
-        return F.monotonically_increasing_id() + (0 if highest is None else highest + 1)
+        """Unique numbers above all earlier ones. Each task draws from its own range.
 
-    def _write(self, table: Table, checked: DataFrame, load_id: Column) -> None:
+        A stored load is scanned for its highest key once. A note then spares later loads that.
+        """
+        folder, notes = self._folder(table, ACCEPTED), self.notes_folder(table, "keys")
+        noted = [re.fullmatch(r"(.*) below (\d+)", n) for n in files.child_names(self.spark, notes)]
+        bounds = {note[1]: int(note[2]) for note in noted if note}
+        unseen = {
+            version: f"{folder}/{name}"
+            for name, changed in files.child_times(self.spark, folder).items()
+            if not name.startswith("_") and (version := f"{name} of {changed}") not in bounds
+        }
+        first = max(bounds.values(), default=0)
+        if unseen:
+            (highest,) = self._read_paths(table, [*unseen.values()]).agg(F.max(table.key)).first()
+            first = max(first, 0 if highest is None else highest + 1)
+        for version in unseen:
+            files.write_note(self.spark, f"{notes}/{version} below {first}")
+        return F.monotonically_increasing_id() + first
+
+    def _write(self, table: Table, checked: DataFrame, loads: Loads, destination: str) -> None:
+        """Write sound rows to `destination` and others to the rejects, over earlier attempts."""
         faulty = is_faulty()
-        details = [n for n in _REJECT_DETAILS if n in checked.columns and n not in table.columns]
-        folders = {"outcome": F.when(faulty, REJECTED).otherwise(ACCEPTED), "load_id": load_id}
+        sound = loads if destination == ACCEPTED else Loads([_INCOMING], F.lit(_INCOMING))
+        folders = {
+            "outcome": F.when(faulty, REJECTED).otherwise(destination),
+            "load_id": F.when(faulty, loads.of_row).otherwise(sound.of_row),
+        }
         if table.filed_by:
             folders["filed"] = F.when(~faulty, filing_month(F.col(table.filed_by)))
+        details = [n for n in _REJECT_DETAILS if n in checked.columns and n not in table.columns]
         routed = checked.select(
             *table.columns,
             *(F.when(faulty, F.col(name)).alias(name) for name in details),
             *(value.alias(name) for name, value in folders.items()),
         )
+
+        below = "*/part-*" if table.filed_by else "part-*"
+        earlier = {
+            path.rpartition("/")[0]: path
+            for outcome, ids in ((destination, sound.ids), (REJECTED, loads.ids))
+            for path in self._entries(table, outcome, f"load_id={{{','.join(ids)}}}/{below}")
+        }
         overwrite_partitions(routed, self._folder(table), *folders)
+        # Spark replaces only the folders for which this attempt has rows.
+        for folder, file in earlier.items():
+            if files.exists(self.spark, file):
+                overwrite_with_nothing(self.spark, folder)
+        self._refresh(table)
+
+    def _refresh(self, table: Table) -> None:
         # `spark.catalog.refreshTable` would list every file again now; this waits for a reader.
         state = self.spark._jsparkSession.sessionState()
         for outcome in (ACCEPTED, REJECTED):

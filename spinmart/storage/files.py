@@ -3,7 +3,10 @@
 import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_GLOB_CHARACTER = r"([\\*?\[\]{}])"
 
 
 def locate(spark: SparkSession, path: str):
@@ -27,7 +30,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def escape_glob(text: str) -> str:
     """Make Hadoop take every character of a path literally."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
+    return re.sub(_GLOB_CHARACTER, r"\\\1", text)
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
@@ -62,6 +65,49 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
+def child_count(spark: SparkSession, folder: str) -> int:
+    """The number of entries directly inside a folder; 0 if it is absent."""
+    system, target = locate(spark, folder)
+    return len(system.listStatus(target)) if system.exists(target) else 0
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file that a scan has listed, as `value`. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
+def read_whole_files(paths: DataFrame) -> DataFrame:
+    """Read each file that the only column of `paths` names as one text. The list stays in the JVM."""
+    spark = paths.sparkSession
+    patterns = paths.select(F.regexp_replace(paths[0], _GLOB_CHARACTER, r"\\$1"))
+    names = getattr(patterns._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark.read.option("wholetext", True)._jreader.text(names.collect()), spark)
+
+
+def child_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each entry of a folder was last changed, by name."""
+    system, target = locate(spark, folder)
+    return {s.getPath().getName(): s.getModificationTime() for s in system.listStatus(target)}
+
+
+def takes_any_name(spark: SparkSession, path: str) -> bool:
+    """Whether names below `path` may go beyond ASCII. On a local disk, the locale decides."""
+    system, _ = locate(spark, path)
+    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+    return system.getUri().getScheme() != "file" or encoding == "UTF-8"
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet, on the same file system."""
+    (system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where absent."""
     system, target = locate(spark, folder)

@@ -1,18 +1,24 @@
-"""A folder of Parquet tables that are replaced whole and exposed to SQL as views."""
+"""A folder of Parquet tables that are replaced whole and exposed to SQL as views.
+
+A partition value is a folder name, which a few texts cannot be: those of over 255 bytes with the
+column's name and escapes, those that hold NUL, the name that Spark reserves for null, and, on a
+local disk under a locale without UTF-8, all but ASCII. Only if a table has such values, it gains a
+column `unfiled_<column>` for them, and their rows lie in the folder of null. Views put them back.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinmart.storage import files
 
-# Text that is certain to survive as a folder name: printable ASCII, short enough when escaped, and
-# unlike the names that Spark reserves. Other values share one folder and are stored in the rows.
-_FIT_FOR_A_FOLDER = r"\A(?!__)[ -~]{0,64}\z"
-_OTHER_FOLDER = "__other__"
-_OTHER_PREFIX = "other_"
+_LONGEST_NAME_BYTES = 255
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark writes as %XX in a folder name.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_UNFILED = "unfiled_"
 
 
 class Lake:
@@ -32,13 +38,10 @@ class Lake:
         self._claim(name)
         for column, kind in rows.dtypes:
             if column in partition_by and kind == "string":
-                unfit = ~F.col(column).rlike(_FIT_FOR_A_FOLDER)
-                rows = rows.withColumns(
-                    {
-                        column: F.when(unfit, _OTHER_FOLDER).otherwise(F.col(column)),
-                        _OTHER_PREFIX + column: F.when(unfit, F.col(column)),
-                    }
-                )
+                unfit = self._is_unfit(column)
+                if not rows.where(unfit).isEmpty():
+                    filed, unfiled = (F.when(side, F.col(column)) for side in (~unfit, unfit))
+                    rows = rows.withColumns({column: filed, _UNFILED + column: unfiled})
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(name))
         files.write_note(self.spark, self._schema_note(name), rows.schema.toDDL())
@@ -49,6 +52,12 @@ class Lake:
         """A stored table, with the column order and types with which it was written."""
         return self._written[name] if name in self._written else self._open(name)
 
+    def _is_unfit(self, column: str) -> Column:
+        value = F.col(column)
+        size = len(column) + 1 + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+        barred = r"\x00" if files.takes_any_name(self.spark, self.root) else r"[^\x01-\x7f]"
+        return (size > _LONGEST_NAME_BYTES) | value.rlike(barred) | (value == _NULL_FOLDER)
+
     def _claim(self, name: str) -> None:
         """Note that the table's folder is the lake's own. Any other folder is never overwritten."""
         claim = f"{self.root}/_tables/{name}"
@@ -64,11 +73,10 @@ class Lake:
         schema = StructType.fromDDL(ddl)
         rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
         for column in schema.names:
-            if (stored := _OTHER_PREFIX + column) in schema.names:
+            if (stored := _UNFILED + column) in schema.names:
                 # A union, unlike coalesce, lets a filter on the column prune folders.
-                is_other = F.col(column).eqNullSafe(_OTHER_FOLDER)
-                restored = rows.where(is_other).withColumn(column, F.col(stored))
-                rows = rows.where(~is_other).union(restored).drop(stored)
+                restored = rows.where(F.isnull(column)).withColumn(column, F.col(stored))
+                rows = rows.where(F.isnotnull(column)).union(restored).drop(stored)
         return rows
 
     def _schema_note(self, name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinmart.operators.frames import empty_frame
 from spinmart.storage import files
 from spinmart.storage.ledger import Ledger
-from spinmart.storage.partitions import overwrite_partitions, read_partitions
+from spinmart.storage.partitions import gathered, overwrite_partitions, read_partitions
 
 
 class Journal:
@@ -93,6 +93,11 @@ class MergeTable:
         self._journal.recover()
         rows.write.mode("append").partitionBy(self._partition_by).parquet(self._path)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions in which `rows` belong. The rows must not come from this table."""
+        self._journal.recover()
+        overwrite_partitions(rows, self._path, self._partition_by)
+
     def merge(
         self, step: str, partitions: Sequence, change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -105,8 +110,8 @@ class MergeTable:
 
     def _publish(self, rows: DataFrame, replaces: list[str]) -> None:
         column = self._partition_by
-        gathered = rows.hint("rebalance", column) if len(replaces) > 1 else rows
-        overwrite_partitions(gathered, self._path, column)
+        arranged = gathered(rows, column) if len(replaces) > 1 else rows
+        overwrite_partitions(arranged, self._path, column)
         if self._rows_move:
             filled = {str(value) for (value,) in rows.select(column).distinct().collect()}
             vacated = {f"{column}={value}" for value in set(replaces) - filled}

@@ -4,12 +4,30 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinmart.functions.clock import filing_day
 from spinmart.operators.frames import empty_frame
 from spinmart.storage import files
 
+_SHARES_PER_PARTITION = 8
+
+
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Arrange rows for a partitioned write: few files for each partition, yet never one task.
+
+    A hot partition is split into shares, and Spark splits large shares further.
+    """
+    shared = rows.withColumn("_share", F.spark_partition_id() % _SHARES_PER_PARTITION)
+    return shared.hint("rebalance", *partition_by, "_share").drop("_share")
+
+
+def overwrite_with_nothing(spark: SparkSession, path: str) -> None:
+    """Overwrite a Parquet folder with no rows. Being partitioned, the write leaves no data file."""
+    nothing = empty_frame(spark, "part int, value int").write.partitionBy("part")
+    nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions for which there are rows, and leave all others alone."""

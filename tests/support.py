@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from spinmart.sources.feeds import SCHEMAS
+from spinmart.storage import files
 
 LOG_KEYS = """
     artist auth firstName gender itemInSession lastName length level location method page
@@ -131,14 +133,26 @@ def stopping(owner, name: str, replacement):
     assert stop.type is Stop or "Stop" in str(stop.value)
 
 
+def stop_at_move(number: int):
+    """Stop a replacing load before it is ready (1), or with its table already emptied (2)."""
+    move, moves = files.move, count(1)
+
+    def move_or_stop(*arguments):
+        if next(moves) == number:
+            raise Stop
+        move(*arguments)
+
+    return stopping(files, "move", move_or_stop)
+
+
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                parts = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{parts}'")
         return connection.sql(sql).to_arrow_table()
 
 

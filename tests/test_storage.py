@@ -3,14 +3,23 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spinmart.storage import files, merge_table, scratch
 from spinmart.storage.database import Database, LoadRefused, Table
 from spinmart.storage.lake import Lake
 from spinmart.storage.merge_table import MergeTable
-from tests.support import Stop, assert_same_rows, data_files, frame, rows_of, stopping, write_files
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    data_files,
+    frame,
+    rows_of,
+    stop_at_move,
+    stopping,
+    write_files,
+)
 
 PEOPLE = Table("people", {"id": "bigint", "name": "string"}, required=("id",))
 VISITS = Table("visits", {"number": "bigint", "name": "string"}, key="number", identity=True)
@@ -49,13 +58,38 @@ def test_replacing_keeps_earlier_rejects_and_may_leave_no_rows(spark, database):
     assert rows_of(database.rejects(PEOPLE), "name") == [("b",)]
 
 
-def test_a_table_cannot_be_replaced_by_rows_read_from_it(spark, database):
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, database):
+    database.insert(PEOPLE, people(spark, (1, "a"), (1, "a")))
+    database.insert(PEOPLE, database.read(PEOPLE).distinct(), replace=True)
+    assert rows_of(database.read(PEOPLE)) == [(1, "a")]
+
+
+def test_a_replacing_load_that_fails_keeps_the_old_rows(spark, database):
     database.insert(PEOPLE, people(spark, (1, "a")))
-    with pytest.raises(AnalysisException, match="OVERWRITE"):
-        database.insert(PEOPLE, database.read(PEOPLE).distinct(), replace=True)
+    failing = spark.range(1).select("id", F.raise_error("stopped").cast("string"))
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        database.insert(PEOPLE, failing, replace=True)
     assert rows_of(database.read(PEOPLE)) == [(1, "a")]
 
 
+def test_a_load_that_was_never_ready_is_not_part_of_the_next(spark, database):
+    with stop_at_move(1):
+        database.insert(PEOPLE, people(spark, (1, "a")), replace=True)
+    database.insert(PEOPLE, people(spark), replace=True)
+    assert rows_of(database.read(PEOPLE)) == []
+
+
+def test_a_value_that_cannot_be_cast_is_a_fault(spark, database):
+    table = Table("albums", {"title": "string", "year": "int"})
+    rows = frame(spark, "title string, year string", [("a", "2004"), ("b", "soon")])
+    database.insert(table, rows)
+    with pytest.raises(LoadRefused):
+        database.insert(table, rows, replace=True, strict=True)
+    assert rows_of(database.read(table)) == [("a", 2004)]
+    faults = database.rejects(table).select(F.inline("faults"))
+    assert rows_of(faults) == [("year", "bad_value", "soon")] * 2
+
+
 @pytest.mark.parametrize("replace", [False, True])
 def test_a_refused_load_leaves_the_table_unchanged(spark, database, replace):
     database.insert(PEOPLE, people(spark, (0, "a")), strict=True)
@@ -71,6 +105,25 @@ def test_a_named_load_takes_the_place_of_its_first_attempt(spark, database):
     assert rows_of(database.read(PEOPLE)) == [(1, "again"), (2, "b")]
 
 
+def test_a_repeated_load_leaves_no_row_or_reject_of_its_first_attempt(spark, database):
+    table = Table("moments", {"at": "timestamp_ntz"}, required=("at",), filed_by="at")
+    for at in (None, datetime(2018, 11, 1), datetime(2018, 12, 1), None):
+        database.insert(table, frame(spark, "at timestamp_ntz", [(at,)]), load_id="one")
+        assert rows_of(database.read(table)) + rows_of(database.rejects(table), "at") == [(at,)]
+
+
+def test_a_load_is_scanned_for_its_highest_key_only_once(spark, database):
+    visits = spark.range(0, 5, numPartitions=1).select(F.lit("visit"))
+    database.insert(VISITS, visits, load_id="first")
+    database.insert(VISITS, visits, load_id="second")
+    for path, _ in data_files(f"{database.location}/visits/outcome=accepted/load_id=first"):
+        # Deliberately corrupted, so that opening it would fail the test.
+        path.write_text("not Parquet")
+    database.insert(VISITS, visits, load_id="third")
+    third = database.read_loads(VISITS, ["third"], "accepted")
+    assert rows_of(third, "number") == [(number,) for number in range(10, 15)]
+
+
 def test_identity_keys_are_unique_stable_and_rising(spark, database):
     database.insert(VISITS, spark.range(0, 50, numPartitions=4).select(F.lit("old")))
     old = rows_of(database.read(VISITS))
@@ -128,6 +181,17 @@ def test_any_text_survives_as_a_lake_partition(spark, tmp_path):
     assert (tmp_path / "by_id.parquet" / "id=A1").is_dir()
 
 
+def test_a_plain_reader_gets_every_partition_value_that_can_be_a_folder(spark, tmp_path):
+    ids = ["x" * 252, "/" * 84, "__other__", *["Aé"] * files.takes_any_name(spark, str(tmp_path))]
+    lake = Lake(spark, str(tmp_path))
+    lake.replace("fit", frame(spark, "n bigint, id string", [(1, text) for text in ids]), ["id"])
+    assert_same_rows(spark.read.parquet(lake.path("fit")), [(1, text) for text in ids])
+
+    lake.replace("unfit", frame(spark, "n bigint, id string", [(1, "a"), (1, "x" * 253)]), ["id"])
+    stored = spark.read.parquet(lake.path("unfit"))
+    assert rows_of(stored, "id", "unfiled_id") == [(None, "x" * 253), ("a", None)]
+
+
 def test_the_lake_replaces_its_own_unfinished_table_but_no_other_folder(spark, tmp_path):
     write_files(tmp_path, {"theirs.parquet/notes.txt": "keep"})
     with pytest.raises(FileExistsError):
