@@ -1,6 +1,6 @@
-"""The scheduled load: reload staging, append the fact and dimensions, then check the keys."""
+"""The scheduled load: reload staging, append the fact and dimensions, then run the checks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,36 +15,46 @@ from spinmart.sources.raw_store import RawStore, render_key
 from spinmart.storage.database import Database, Table
 from spinmart.storage.ledger import Ledger
 
+DIMENSIONS = tuple(table.name for table in model.STAR_TABLES if table is not model.SONGPLAYS)
+KEY_CHECKS = {table.name: [assertions.no_nulls(table.key)] for table in model.STAR_TABLES}
+
 
 def run(
     database: Database,
     store: RawStore,
-    paths: Sequence[str],
+    paths: staging.Paths,
     run_time: datetime,
     log_template: str = staging.LOG_PREFIX,
     song_template: str = staging.SONG_PREFIX,
-    replace_dimensions: bool = False,
+    *,
+    song_paths: staging.Paths = None,
+    replace: Collection[str] = (),
+    checks: assertions.Suite = KEY_CHECKS,
     strict: bool = False,
-) -> None:
+) -> DataFrame:
     """Do one scheduled run. Both source prefixes may be templates that `run_time` fills.
 
-    A run with a new `run_time` appends again. A retry with the same one stages again, so that it
-    sees repaired files, skips the star tables that are finished, and overwrites what it had begun
-    of the others. Raises `CheckFailed` if a key is null.
+    The `DIMENSIONS` named in `replace` are replaced, and all other star tables appended to. A run
+    with a new `run_time` appends again. A retry with the same one stages again, so that it sees
+    repaired files, skips the star tables that it had finished, whatever became of them since, and
+    overwrites what it had begun of the others.
+
+    Returns the report of the `checks`, or raises `CheckFailed` with it. The loads stay either way.
     """
+    if unknown := set(replace) - set(DIMENSIONS):
+        raise ValueError(f"{sorted(unknown)} are not among the dimensions {DIMENSIONS}")
     spark, run_id = database.spark, f"{run_time:%Y%m%dT%H%M%S}"
     song_prefix = render_key(song_template, run_time)
     database.create(*model.TABLES)
     in_parallel(
         spark,
         lambda: staging.reload_logs(database, store, log_template, run_time, paths, strict, run_id),
-        lambda: staging.reload_songs(database, store, song_prefix, strict, run_id),
+        lambda: staging.reload_songs(database, store, song_prefix, strict, run_id, song_paths),
     )
     events, records = database.read(model.STAGING_EVENTS), database.read(model.STAGING_SONGS)
 
     def load(table: Table, build: Callable[..., DataFrame], *inputs: DataFrame) -> None:
-        replace = replace_dimensions and table is not model.SONGPLAYS
-        options = {"replace": replace, "strict": strict, "load_id": run_id}
+        options = {"replace": table.name in replace, "strict": strict, "load_id": run_id}
         finished = Ledger(spark, database.notes_folder(table, "runs"))
         finished.once(run_id, lambda: database.insert(table, build(*inputs), **options))
 
@@ -56,14 +66,8 @@ def run(
         lambda: load(model.ARTISTS, model.artists, records),
         lambda: load(model.TIME, model.times, database.read(model.SONGPLAYS)),
     )
-    check_keys(database)
-
-
-def check_keys(database: Database) -> None:
-    """Raise `CheckFailed` for the first of the five star tables that holds a null key."""
-    tables = {table.name: database.read(table) for table in model.STAR_TABLES}
-    suite = {table.name: [assertions.no_nulls(table.key)] for table in model.STAR_TABLES}
-    assertions.require(tables, suite)
+    stored = {table.name: database.read(table) for table in model.TABLES}
+    return assertions.require({name: stored[name] for name in checks}, checks, stored)
 
 
 def adopt_warehouse_fact(database: Database, fact: DataFrame) -> None:

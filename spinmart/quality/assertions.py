@@ -1,33 +1,48 @@
 """Suites of SQL checks with expected values, as a report or as a gate."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from numbers import Number
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NullType, NumericType
 
 from spinmart.operators.frames import union_all
 from spinmart.sources import feeds
 
 
 class CheckFailed(ValueError):
-    """A check measured something other than its expected value."""
+    """A check measured something other than its expected value. `report` has all the results."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 @dataclass(frozen=True)
 class Check:
-    """A query whose first cell must equal `expected`.
+    """A query whose first cell must equal `expected`, a scalar of any type.
 
     In `sql`, `{table}` stands for the checked table and `{name}` for any other table of the run.
+    All other braces mean themselves. Numbers compare by value, with true as 1, and never equal
+    text. A date or time may be expected as text. None expects a null, or no row.
     """
 
     sql: str
-    expected: int
+    expected: object
 
 
 Suite = Mapping[str, Sequence[Check]]
 
 
+def parse_suite(text: str) -> Suite:
+    """A suite from JSON of the form `{"users": [{"sql": "...", "expected": 0}]}`."""
+    return {name: [Check(**check) for check in checks] for name, checks in json.loads(text).items()}
+
+
 def no_nulls(column: str) -> Check:
     """No row has null in the column."""
     return Check(f"SELECT count(*) FROM {{table}} WHERE `{column}` IS NULL", 0)
@@ -43,21 +58,24 @@ def has_rows() -> Check:
     return Check("SELECT CAST(EXISTS (SELECT 1 FROM {table}) AS INT)", 1)
 
 
-def evaluate(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
-    """Run the checks of each table, in one query. One row per check, also after a failure."""
+def evaluate(
+    tables: Mapping[str, DataFrame], suite: Suite, others: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Run the checks of each table, in one query. One row per check, also after a failure.
+
+    `expected` and `actual` are given as text. Checks may also read `others`, which go unchecked.
+    """
     unchecked = [name for name in tables if not suite.get(name)]
     if unchecked or not tables:
         raise ValueError(f"there are no checks for the tables {unchecked}")
 
     listed = [(name, index, check) for name in tables for index, check in enumerate(suite[name])]
     measured = union_all(
-        _measure(tables, name, check).select(
+        _measure({**(others or {}), **tables, "table": tables[name]}, check).select(
             F.lit(position).alias("position"),
             F.lit(name).alias("table_name"),
             F.lit(index).alias("check_index"),
-            F.lit(check.expected).cast("bigint").alias("expected"),
-            F.col("cell").try_cast("bigint").alias("actual"),
-            F.col("cell").eqNullSafe(check.expected).alias("passed"),
+            "*",
         )
         for position, (name, index, check) in enumerate(listed)
     )
@@ -73,21 +91,53 @@ def evaluate(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     )
 
 
-def require(tables: Mapping[str, DataFrame], suite: Suite) -> None:
-    """Raise `CheckFailed`, naming table and check, for the first mismatch in suite order."""
-    failure = evaluate(tables, suite).where("first_failure").first()
-    if failure:
-        raise CheckFailed(
-            f"check {failure.check_index} of table {failure.table_name} measured "
-            f"{failure.actual}, not {failure.expected}"
-        )
-
+def require(
+    tables: Mapping[str, DataFrame], suite: Suite, others: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Run the checks now and return their report, which later loads leave as it is.
 
-def _measure(tables: Mapping[str, DataFrame], name: str, check: Check) -> DataFrame:
-    result = tables[name].sparkSession.sql(check.sql, **{**tables, "table": tables[name]})
+    Raises `CheckFailed`, naming table and check, for the first mismatch in suite order.
+    """
+    pending = evaluate(tables, suite, others)
+    results = pending.toArrow()
+    report = pending.sparkSession.createDataFrame(results, pending.schema)
+    for result in results.to_pylist():
+        if result["first_failure"]:
+            message = "check {check_index} of table {table_name} measured {actual}, not {expected}"
+            raise CheckFailed(message.format(**result), report)
+    return report
+
+
+def _measure(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
+    """One row: `expected`, `actual` and `passed`."""
+    fields = {f"{{{name}}}": f"t{number}" for number, name in enumerate(tables)}
+    template = re.sub(
+        "|".join([*map(re.escape, fields), "[{}]"]),
+        lambda found: f"{{{fields[found[0]]}}}" if found[0] in fields else found[0] * 2,
+        check.sql,
+    )
+    result = tables["table"].sparkSession.sql(template, **dict(zip(fields.values(), tables.values())))
     result = result.toDF(*(f"cell_{number}" for number in range(len(result.columns))))
-    cell = result[0].cast("int") if result.dtypes[0][1] == "boolean" else result[0]
-    return result.limit(1).agg(F.first(cell).alias("cell"))
+    cell, expected = F.first("cell_0"), check.expected
+    return result.limit(1).agg(
+        F.lit(None if expected is None else str(expected)).cast("string").alias("expected"),
+        cell.cast("string").alias("actual"),
+        _equals(cell, result.schema[0].dataType, expected).alias("passed"),
+    )
+
+
+def _equals(cell: Column, kind: DataType, expected: object) -> Column:
+    if expected is None:
+        return cell.isNull()
+    is_number = isinstance(kind, NumericType | BooleanType)
+    if kind == NullType() or isinstance(expected, Number) != is_number:
+        return F.lit(False)
+    if is_number:
+        number = cell.cast("int") if kind == BooleanType() else cell
+        return number.eqNullSafe(int(expected) if isinstance(expected, bool) else expected)
+    # By way of text, a time means the same in every session time zone.
+    wanted = F.lit(expected if isinstance(expected, bytes) else str(expected)).try_cast(kind)
+    return cell.isNotNull() & cell.eqNullSafe(wanted)
 
 
 STORED_TABLE_SUITE: Suite = {
@@ -100,4 +150,5 @@ STORED_TABLE_SUITE: Suite = {
 def quality_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys of the stored users, catalog and fact."""
     tables = {name: feeds.read(spark, data_dir, name) for name in STORED_TABLE_SUITE}
-    return evaluate(tables, STORED_TABLE_SUITE)
+    counts = {name: F.col(name).cast("bigint") for name in ("expected", "actual")}
+    return evaluate(tables, STORED_TABLE_SUITE).withColumns(counts)

@@ -1,8 +1,12 @@
+from datetime import date, datetime
+
 import pytest
+from pyspark.sql import functions as F
 
+from spinmart.analytics.traffic import daily_peaks, errors_by_platform
 from spinmart.quality import assertions
 from spinmart.quality.assertions import Check, CheckFailed, has_rows, no_nulls, no_repeats
-from spinmart.quality.delivery import incomplete_sessions
+from spinmart.quality.delivery import arrival_delays, incomplete_sessions
 from tests.support import event, events_frame, frame, rows_of
 
 
@@ -17,10 +21,10 @@ def tables(spark):
 def test_every_check_is_reported_and_the_gate_names_the_first_failure(tables):
     suite = {"nothing": [no_nulls("id")], "users": [has_rows(), no_nulls("id"), no_repeats("id")]}
     assert rows_of(assertions.evaluate(tables, suite)) == [
-        ("nothing", 0, 0, 0, True, False),
-        ("users", 0, 1, 1, True, False),
-        ("users", 1, 0, 1, False, True),
-        ("users", 2, 0, 2, False, False),
+        ("nothing", 0, "0", "0", True, False),
+        ("users", 0, "1", "1", True, False),
+        ("users", 1, "0", "1", False, True),
+        ("users", 2, "0", "2", False, False),
     ]
     with pytest.raises(CheckFailed, match="check 1 of table users measured 1, not 0"):
         assertions.require(tables, suite)
@@ -39,6 +43,39 @@ def test_no_row_a_null_and_a_fraction_are_not_zero(tables, sql):
         assertions.require({"nothing": tables["nothing"]}, {"nothing": [Check(sql, 0)]})
 
 
+def test_checks_take_any_sql_and_any_scalar(tables):
+    cases = [
+        ("SELECT count(*) FROM {table} WHERE 'abcd' RLIKE '^[a-z]{4}$'", 3, True),
+        ("SELECT '{other} {} }{'", "{other} {} }{", True),
+        ("SELECT max(id) * 1.5 FROM {table}", 1.5, True),
+        ("SELECT 1.5", 1, False),
+        ("SELECT '1'", 1, False),
+        ("SELECT 1", "one", False),
+        ("SELECT 1 < 2", True, True),
+        ("SELECT DATE '2018-11-12'", date(2018, 11, 12), True),
+        ("SELECT DATE '2018-11-12'", "soon", False),
+        ("SELECT TIMESTAMP_NTZ '2018-11-12 10:00'", datetime(2018, 11, 12, 10), True),
+        ("SELECT NULL", None, True),
+        ("SELECT NULL", "paid", False),
+        ("SELECT 0", None, False),
+    ]
+    suite = {"users": [Check(sql, expected) for sql, expected, _ in cases]}
+    report = assertions.evaluate({"users": tables["users"]}, suite).collect()
+    assert [row.passed for row in report] == [passes for *_, passes in cases]
+    assert report[3].actual == "1.5"
+
+
+@pytest.mark.parametrize(
+    "report, count",
+    [(arrival_delays, "row_count"), (errors_by_platform, "requests"), (daily_peaks, "plays_started")],
+)
+def test_dated_reports_count_every_clock(spark, report, count):
+    clocks = [86_400_000, 10**16, 1_541_894_400 * 10**9, -(2**63)]
+    result = report(events_frame(spark, [event(ts=ts) for ts in clocks]))
+    days = result.select(F.unix_date(result[0]), count)
+    assert rows_of(days) == [(None, 2), (1, 1), (10**16 // 86_400_000, 1)]
+
+
 def test_a_table_without_checks_is_an_error(tables):
     with pytest.raises(ValueError, match="nothing"):
         assertions.evaluate(tables, {"users": [has_rows()]})
