@@ -12,12 +12,13 @@ from spinmart.storage.scratch import new_folder
 _SCHEMA = "file_path string, folder string, track_id string, size_bytes bigint, raw_text string"
 
 
-def pack_song_files(store: RawStore, target: str, glob: str = SONG_GLOB) -> None:
+def pack_song_files(
+    spark: SparkSession, store: RawStore, target: str, glob: str = SONG_GLOB
+) -> None:
     """Add the files that `target` does not hold yet, unchanged, empty and malformed ones too."""
-    documents = store.documents(Keys.matching(glob), with_empty=True)
-    spark = documents.sparkSession
-    if files.exists(spark, target):
-        documents = documents.join(read_packed(spark, target), "file_path", "left_anti")
+    files.make_folder(spark, target)
+    known = read_packed(spark, target).select("file_path")
+    documents = store.new_documents(Keys.matching(glob), known)
     file_name = F.substring_index("file_path", "/", -1)
     packed = documents.select(
         "file_path",
@@ -37,5 +38,5 @@ def read_packed(spark: SparkSession, target: str) -> DataFrame:
 def song_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all song files into a new folder and return its rows."""
     target = f"{new_folder(spark, 'compaction')}/song_files"
-    pack_song_files(feeds.raw_store(spark, data_dir), target)
+    pack_song_files(spark, feeds.raw_store(spark, data_dir), target)
     return read_packed(spark, target)

@@ -2,11 +2,12 @@
 
 A store yields `(file_path, raw_record)` rows, one per line or one per file, with paths relative
 to its root. `FileStore` reads real files; `PackedStore` reads files that were packed into tables.
-Every job accepts either.
+Every job accepts either, or a `MixedStore` of both.
 """
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -14,11 +15,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.operators.frames import empty_frame
+from spinmart.operators.frames import empty_frame, union_all
 from spinmart.storage import files
+from spinmart.storage.scratch import materialize
 
 RECORD_SCHEMA = "file_path string, raw_record string"
 
+# A folder with more entries than this is listed in one go, not entry by entry.
+_MOST_BRANCHES = 100
+
 
 def render_key(template: str, run_time: date) -> str:
     """Fill a key template, such as `log_data/{run:%Y/%m}/{ds}`, from a run's date or time.
@@ -69,8 +74,11 @@ class RawStore(Protocol):
     def lines(self, keys: Keys) -> DataFrame:
         """One record per line of the chosen files."""
 
-    def documents(self, keys: Keys, with_empty: bool = False) -> DataFrame:
-        """One record per chosen file. Files of zero bytes may be missing unless asked for."""
+    def documents(self, keys: Keys) -> DataFrame:
+        """One record per chosen file. Files of zero bytes may be missing."""
+
+    def new_documents(self, keys: Keys, known: DataFrame) -> DataFrame:
+        """One record per chosen file, of zero bytes too, whose `file_path` is not in `known`."""
 
 
 @dataclass(frozen=True)
@@ -83,15 +91,35 @@ class PackedStore:
     def lines(self, keys: Keys) -> DataFrame:
         return self._records(self.line_table, "raw_line", keys)
 
-    def documents(self, keys: Keys, with_empty: bool = False) -> DataFrame:
+    def documents(self, keys: Keys) -> DataFrame:
         return self._records(self.document_table, "raw_text", keys)
 
+    def new_documents(self, keys: Keys, known: DataFrame) -> DataFrame:
+        return self.documents(keys).join(known, "file_path", "left_anti")
+
     @staticmethod
     def _records(table: DataFrame, text: str, keys: Keys) -> DataFrame:
         chosen = table.where(keys.covers(F.col("file_path")))
         return chosen.select("file_path", F.col(text).alias("raw_record"))
 
 
+@dataclass(frozen=True)
+class MixedStore:
+    """Lines from one store and whole files from another, such as raw logs and packed songs."""
+
+    line_store: RawStore
+    document_store: RawStore
+
+    def lines(self, keys: Keys) -> DataFrame:
+        return self.line_store.lines(keys)
+
+    def documents(self, keys: Keys) -> DataFrame:
+        return self.document_store.documents(keys)
+
+    def new_documents(self, keys: Keys, known: DataFrame) -> DataFrame:
+        return self.document_store.new_documents(keys, known)
+
+
 @dataclass(frozen=True)
 class FileStore:
     """Files below `root` on any Hadoop file system. Only the chosen prefixes are listed."""
@@ -102,20 +130,47 @@ class FileStore:
     def lines(self, keys: Keys) -> DataFrame:
         return self._records(self._scan(keys, whole_files=False), keys)
 
-    def documents(self, keys: Keys, with_empty: bool = False) -> DataFrame:
-        scan = self._scan(keys, whole_files=True)
-        records = self._records(scan, keys)
-        if scan is None or not with_empty:
-            return records
-        # Spark lists files of zero bytes but gives them to no task, so they come from its listing.
-        listing = self.spark.createDataFrame(scan.inputFiles(), "string")
-        paths = listing.select(self._relative("value")).where(keys.covers(F.col("file_path")))
-        return paths.join(records, "file_path", "left").fillna({"raw_record": ""})
+    def documents(self, keys: Keys) -> DataFrame:
+        return self._records(self._scan(keys, whole_files=True), keys)
+
+    def new_documents(self, keys: Keys, known: DataFrame) -> DataFrame:
+        """Lists one branch of the tree at a time, and opens only the files that are new."""
+        parts = [self._new_documents(branch, known) for branch in self._branches(keys)]
+        return union_all([empty_frame(self.spark, RECORD_SCHEMA), *parts])
 
-    def line_stream(self, prefix: str, **options: str) -> DataFrame:
+    def line_stream(self, prefix: str, whole_files: bool = False, **options: str) -> DataFrame:
         """Like `lines`, as a stream of the files that appear under a prefix."""
         reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
-        return self._records(reader.text(self._pattern(prefix)), Keys.under(prefix))
+        return self._records(reader.text(self._pattern(prefix), whole_files), Keys.under(prefix))
+
+    def document_stream(self, prefix: str) -> DataFrame:
+        """Like `documents`, as a stream of the files that appear under a prefix."""
+        return self.line_stream(prefix, whole_files=True)
+
+    def _branches(self, keys: Keys) -> Iterator[Keys]:
+        """The same files, split by the first character below each prefix that is a folder."""
+        for prefix in keys.prefixes:
+            folder = f"{self.root.rstrip('/')}/{prefix}"
+            if folder.endswith("/") and files.child_count(self.spark, folder) <= _MOST_BRANCHES:
+                initials = {name[0] for name in files.child_names(self.spark, folder)} - set("._")
+                yield from (Keys((prefix + initial,), keys.regex) for initial in sorted(initials))
+            else:
+                yield Keys((prefix,), keys.regex)
+
+    def _new_documents(self, keys: Keys, known: DataFrame) -> DataFrame:
+        scan, is_chosen = self._scan(keys, whole_files=True), keys.covers(F.col("file_path"))
+        if scan is None:
+            return self._records(None, keys)
+        listed = files.input_files(scan).select("value", self._relative("value")).where(is_chosen)
+        new = materialize(listed.join(known.where(is_chosen), "file_path", "left_anti"), "new-files")
+        if new.isEmpty():
+            return self._records(None, keys)
+        if not known.where(is_chosen).isEmpty():
+            scan = files.read_whole_files(new.select(_decoded("value")))
+        records = materialize(self._records(scan, keys), "new-files")
+        # Spark lists files of zero bytes but gives them to no task, so they come from its listing.
+        empty = new.join(records, "file_path", "left_anti")
+        return records.union(empty.select("file_path", F.lit("")))
 
     def _pattern(self, prefix: str) -> str:
         """A glob for the folder that a prefix names, or else for all names that start with it."""
@@ -141,7 +196,10 @@ class FileStore:
         return records.where(keys.covers(F.col("file_path")))
 
     def _relative(self, uri: str) -> Column:
-        encoded = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        path = _decoded(F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", ""))
         root = files.absolute_path(self.spark, self.root).rstrip("/") + "/"
         return F.substr(path, F.lit(len(root) + 1)).alias("file_path")
+
+
+def _decoded(uri: Column | str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

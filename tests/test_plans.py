@@ -11,8 +11,8 @@ from spinmart.models import hourly as hourly_model
 from spinmart.models import warehouse as warehouse_model
 from spinmart.models.events import plays
 from spinmart.plans import backfill, compaction, hourly, lake, staging, warehouse
-from spinmart.quality.assertions import CheckFailed
-from spinmart.sources.raw_store import FileStore, PackedStore
+from spinmart.quality.assertions import Check, CheckFailed
+from spinmart.sources.raw_store import FileStore, Keys, PackedStore
 from spinmart.storage.database import Database, LoadRefused
 from spinmart.storage.lake import Lake
 from tests.awkward_data import awkward_events
@@ -139,7 +139,7 @@ class TestHourly:
         hourly.run(database, store, LOG_PATHS, ONE)
         assert sizes(database, "staging_events", *self.STAR) == [7, 12, 6, 6, 6, 18]
         one_day = datetime(2018, 11, 12), staging.DAY_TEMPLATE
-        hourly.run(database, store, LOG_PATHS, *one_day, replace_dimensions=True)
+        hourly.run(database, store, LOG_PATHS, *one_day, replace=hourly.DIMENSIONS)
         assert sizes(database, "staging_events", *self.STAR) == [3, 15, 2, 3, 3, 15]
 
     def test_a_retry_repeats_no_append(self, database, store):
@@ -150,6 +150,22 @@ class TestHourly:
         assert sizes(database, *self.STAR) == [6, 3, 3, 3, 6]
         assert data_files(f"{database.location}/songplays") == finished
 
+    def test_a_retry_after_a_later_replacing_run_adds_nothing(self, database, store):
+        hourly.run(database, store, LOG_PATHS, NOON)
+        hourly.run(database, store, LOG_PATHS, ONE, replace=["users", "time"])
+        hourly.run(database, store, LOG_PATHS, NOON)
+        assert sizes(database, *self.STAR) == [12, 3, 6, 6, 12]
+        with pytest.raises(ValueError, match="songplays"):
+            hourly.run(database, store, LOG_PATHS, ONE, replace=["songplays"])
+
+    def test_a_run_takes_the_callers_song_paths_and_checks(self, database, store):
+        columns = hourly_model.STAGING_SONGS.columns
+        song_paths = [f"$.{'artist_name' if name == 'title' else name}" for name in columns]
+        titles = Check("SELECT max(title) FROM {table}", "Bo")
+        checks = {"songs": [titles, Check("SELECT count(*) FROM {songplays}", 0)]}
+        with pytest.raises(CheckFailed, match="check 1 of table songs measured 5, not 0"):
+            hourly.run(database, store, LOG_PATHS, NOON, song_paths=song_paths, checks=checks)
+
     def test_a_play_without_a_user_is_refused_or_set_aside(self, database, store, root):
         write_service(root, ANONYMOUS_PLAY)
         with pytest.raises(LoadRefused, match="songplays"):
@@ -164,7 +180,7 @@ class TestHourly:
             hourly.run(database, store, LOG_PATHS, NOON, strict=True)
         write_files(root, dict.fromkeys(ANONYMOUS_PLAY, log_line()))
         hourly.run(database, store, LOG_PATHS, NOON, strict=True)
-        assert sizes(database, "songplays") == [7]
+        assert sizes(database, "songplays", "songplays_rejects") == [7, 0]
 
     def test_a_null_key_from_elsewhere_fails_the_run(self, spark, database, store):
         database.create(hourly_model.SONGS)
@@ -237,18 +253,21 @@ class TestLake:
 
 def test_packing_adds_only_new_files_and_can_feed_a_load(spark, database, store, root, tmp_path):
     target = str(tmp_path / "packed")
-    compaction.pack_song_files(store, target)
-    later = {"song_data/B/B/B/T9.json": ""}
-    write_files(root, later)
+    compaction.pack_song_files(spark, store, target)
+    later = {"song_data/B/B/B/T9.json": "", "song_data/A/A/A/T [8]+%41.json": "{}"}
+    # A deliberately wrong checksum, so that opening the packed file again would fail the test.
+    write_files(root, {**later, "song_data/A/A/A/.T1.json.crc": "crc\0\0\0\2\0none"})
     for _ in range(2):
-        compaction.pack_song_files(store, target)
+        compaction.pack_song_files(spark, store, target)
+    with pytest.raises(Exception, match="Checksum|FAILED_READ_FILE"):
+        store.documents(Keys.under("song_data")).collect()
 
     packed = compaction.read_packed(spark, target)
     songs = {path: text for path, text in (FILES | later).items() if path.startswith("song_data")}
     assert_same_rows(packed.select("file_path", "raw_text"), songs.items())
     assert ("B/B/B", "T9", 0) in rows_of(packed, "folder", "track_id", "size_bytes")
     staging.append_songs(database, PackedStore(document_table=packed), "song_data")
-    assert sizes(database, "staging_songs") == [4]
+    assert sizes(database, "staging_songs") == [5]
 
 
 def test_real_files_load_like_their_packed_form(spark, database, data_root, tmp_path):

@@ -48,13 +48,16 @@ def test_a_star_never_crosses_a_slash(store):
     assert texts(store.lines(Keys.matching("log_data/*/*/*.json"))) == ["", "odd name", "x1", "x3"]
 
 
-def test_no_matching_file_gives_no_rows(store):
+def test_no_matching_file_gives_no_rows(spark, store):
     assert texts(store.lines(Keys.under("log_data/2030/"))) == []
-    assert texts(store.documents(Keys.under("nothing"), with_empty=True)) == []
+    for prefix in ("nothing", "nothing/"):
+        assert texts(store.new_documents(Keys.under(prefix), frame(spark, "file_path string", []))) == []
 
 
-def test_documents_keep_their_paths_and_bytes(store):
-    assert_same_rows(store.documents(Keys.under(""), with_empty=True), FILES.items())
+def test_new_documents_keep_their_paths_and_bytes(spark, store):
+    known, *new = FILES.items()
+    found = store.new_documents(Keys.under(""), frame(spark, "file_path string", [known[:1]]))
+    assert_same_rows(found, new)
 
 
 def test_templates_are_filled_from_a_date_or_a_time():
