@@ -1,7 +1,7 @@
 """A play table whose unmatched rows are repaired when their song reaches the catalog.
 
-The table is partitioned by whether a play matched when it was loaded, so a repair reads and
-rewrites only the few that did not.
+Plays that matched when they were loaded share one partition, which a repair never opens. The few
+others have one for each day of arrival, and a repair rewrites only the days that gain a match.
 """
 
 from uuid import uuid4
@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.functions.clock import filing_day
 from spinmart.functions.numbers import whole_double
 from spinmart.functions.predicates import present
 from spinmart.models.events import plays
@@ -22,7 +23,7 @@ _SCHEMA = """
     session_id bigint, user_id bigint, ts bigint, song string, artist string, length double,
     song_id string, artist_id string, loaded_at timestamp_ntz, repaired_at timestamp_ntz,
     on_load string"""
-_UNMATCHED = "unmatched"
+_MATCHED = "matched"
 
 
 def play_table(spark: SparkSession, path: str) -> MergeTable:
@@ -33,6 +34,7 @@ def play_table(spark: SparkSession, path: str) -> MergeTable:
 def load_plays(table: MergeTable, events: DataFrame, records: DataFrame) -> None:
     """Append each play once, with the ids that the catalog held when the play arrived."""
     in_time = F.col("record.arrived_at") <= F.col("arrived_at")
+    unmatched = F.concat(F.lit("unmatched-"), filing_day(F.col("arrived_at")))
     table.append(
         _with_first_record(plays(events), records).select(
             F.col("sessionid").alias("session_id"),
@@ -43,7 +45,7 @@ def load_plays(table: MergeTable, events: DataFrame, records: DataFrame) -> None
             F.when(in_time, F.col("record.artist_id")).alias("artist_id"),
             F.col("arrived_at").alias("loaded_at"),
             F.lit(None).cast("timestamp_ntz").alias("repaired_at"),
-            F.when(in_time, "matched").otherwise(_UNMATCHED).alias("on_load"),
+            F.when(in_time, _MATCHED).otherwise(unmatched).alias("on_load"),
         )
     )
 
@@ -56,13 +58,20 @@ def repair(table: MergeTable, records: DataFrame) -> None:
         name: F.when(still_open, F.col("record")[source]).otherwise(F.col(name))
         for name, source in sources.items()
     }
+    waiting = _unmatched_on_load(table).where(still_open & present(*EVENT_FIELDS))
+    titles = waiting.select("on_load", *EVENT_FIELDS).distinct()
+    gaining = _with_first_record(titles, records).where(present("record")).select("on_load")
     table.merge(
         uuid4().hex,
-        [_UNMATCHED],
+        [day for (day,) in gaining.distinct().collect()],
         lambda stored: _with_first_record(stored, records).withColumns(filled).drop("record"),
     )
 
 
+def _unmatched_on_load(table: MergeTable) -> DataFrame:
+    return table.read().where(F.col("on_load") != _MATCHED)
+
+
 def _with_first_record(played: DataFrame, records: DataFrame) -> DataFrame:
     """Add `record`: the earliest one that matches on rounded duration, or null."""
     details = ("arrived_at", "song_id", "artist_id")
@@ -80,4 +89,4 @@ def late_song_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     records = feeds.song_records(spark, data_dir)
     load_plays(table, feeds.listen_events(spark, data_dir), records)
     repair(table, records)
-    return table.read([_UNMATCHED]).where(present("repaired_at")).drop(*EVENT_FIELDS, "on_load")
+    return _unmatched_on_load(table).where(present("repaired_at")).drop(*EVENT_FIELDS, "on_load")

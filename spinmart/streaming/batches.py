@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.storage import files
-from spinmart.storage.partitions import overwrite_partitions, read_partitions
+from spinmart.storage.partitions import gathered, overwrite_partitions, read_partitions
 
 # State is kept on disk and checkpointed as changes, unless the session has chosen otherwise.
 _STATE_SETTINGS = {
@@ -61,7 +61,7 @@ class DailyLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of any earlier attempt at that batch."""
-        stamped = rows.hint("rebalance", "day").withColumn("batch_id", F.lit(batch_id))
+        stamped = gathered(rows, "day").withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(stamped, self._path, "day", "batch_id")
 
     def before(self, batch_id: int, days: Iterable[date]) -> DataFrame:

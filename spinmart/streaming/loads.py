@@ -1,13 +1,11 @@
 """Loading new files into staging and into the fact, each exactly once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spinmart.models import hourly
 from spinmart.models.warehouse import STAGING_EVENTS
 from spinmart.operators.frames import union_all
-from spinmart.plans.staging import LOG_PREFIX, SONG_PREFIX, reload_songs, typed_records
+from spinmart.plans.staging import LOG_PREFIX, SONG_PREFIX, Paths, typed_records
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import Keys, PackedStore
 from spinmart.storage.database import Database, Table
@@ -15,9 +13,10 @@ from spinmart.streaming.batches import drain
 
 LIVE_EVENTS = Table("live_events", {"file_path": "string", **STAGING_EVENTS.columns})
 NEW_EVENTS = Table("new_events", hourly.STAGING_EVENTS.columns)
+LIVE_SONGS = Table("live_songs", hourly.STAGING_SONGS.columns)
 
 
-def stage_new_lines(database: Database, lines: DataFrame, paths: Sequence[str]) -> None:
+def stage_new_lines(database: Database, lines: DataFrame, paths: Paths) -> None:
     """Type a stream of log lines into `LIVE_EVENTS`. Its rejects are the quarantine."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -28,6 +27,18 @@ def stage_new_lines(database: Database, lines: DataFrame, paths: Sequence[str])
     drain(lines, database.notes_folder(LIVE_EVENTS, "checkpoint"), store)
 
 
+def stage_new_songs(database: Database, documents: DataFrame, paths: Paths = None) -> DataFrame:
+    """Type a stream of song files into `LIVE_SONGS`, each once, and return all that it holds."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        checked = typed_records(batch, LIVE_SONGS, paths)
+        database.load(LIVE_SONGS, checked, load_id=f"batch-{batch_id}")
+
+    database.create(LIVE_SONGS)
+    drain(documents, database.notes_folder(LIVE_SONGS, "checkpoint"), store)
+    return database.read(LIVE_SONGS)
+
+
 def load_new_plays(database: Database, events: DataFrame, records: DataFrame) -> None:
     """Append the plays in a stream of events to the scheduled fact, matched to the catalog."""
 
@@ -39,9 +50,7 @@ def load_new_plays(database: Database, events: DataFrame, records: DataFrame) ->
     drain(events, database.notes_folder(hourly.SONGPLAYS, "checkpoint"), store)
 
 
-def load_new_lines(
-    database: Database, lines: DataFrame, paths: Sequence[str], records: DataFrame
-) -> None:
+def load_new_lines(database: Database, lines: DataFrame, paths: Paths, records: DataFrame) -> None:
     """Append the plays in a stream of raw log lines to the scheduled fact.
 
     This is the scheduled run without the reload: only new files are read. Each batch is staged in
@@ -70,9 +79,10 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_json_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the song files, stream the raw log lines into an empty fact, and return that."""
     database = Database.temporary(spark, "stream")
-    reload_songs(database, feeds.raw_store(spark, data_dir), SONG_PREFIX)
+    store = PackedStore(document_table=feeds.read_stream(spark, data_dir, "song_files"))
+    records = stage_new_songs(database, store.documents(Keys.under(SONG_PREFIX)))
     lines, paths = _line_stream(spark, data_dir), feeds.log_paths(spark, data_dir)
-    load_new_lines(database, lines, paths, database.read(hourly.STAGING_SONGS))
+    load_new_lines(database, lines, paths, records)
     return database.read(hourly.SONGPLAYS)
 
 

@@ -15,12 +15,18 @@ from spinmart.models.events import (
     plays,
     song_seconds,
 )
+from spinmart.operators.ranking import first_per_group
 from spinmart.sources import feeds
 from spinmart.storage.merge_table import MergeTable
 from spinmart.storage.scratch import Scratch, new_folder
 from spinmart.streaming.batches import drain
 
-USER_BUCKETS = 16
+BATCHES_PER_COMPACTION = 24
+
+_USER_SCHEMA = """
+    user_id bigint, level string, first_seen timestamp_ntz, last_seen timestamp_ntz, plays bigint,
+    upgrades bigint, batch_id bigint, layer int"""
+_BASE_LAYER = -1
 
 
 def keep_hourly_plays(events: DataFrame, folder: str) -> DataFrame:
@@ -37,11 +43,14 @@ def keep_hourly_plays(events: DataFrame, folder: str) -> DataFrame:
     return _upsert_changes(totals, ["hour_start", "level"], "month", month, folder)
 
 
-def keep_user_state(events: DataFrame, folder: str, buckets: int = USER_BUCKETS) -> DataFrame:
-    """Keep one row per listener in a table in `folder`, and return that table.
+def keep_user_state(
+    events: DataFrame, folder: str, batches_per_compaction: int = BATCHES_PER_COMPACTION
+) -> DataFrame:
+    """Keep each listener's totals in a table in `folder`, and return its `read_user_state`.
 
-    The level is that of the greatest event time, so a late row cannot roll it back. `buckets`
-    must stay the same for the life of the table.
+    The level is that of the greatest event time, so a late row cannot roll it back. A batch writes
+    only the listeners that it changed, as one layer of a ring, and the batch that fills the ring
+    folds it into a base layer. `batches_per_compaction` must stay the same for a table's life.
     """
     users = (
         events.where(present("userid", "ts"))
@@ -54,8 +63,32 @@ def keep_user_state(events: DataFrame, folder: str, buckets: int = USER_BUCKETS)
             F.count_if(on_page(SUBMIT_UPGRADE_PAGE)).alias("upgrades"),
         )
     )
-    bucket = F.pmod(F.hash("user_id"), F.lit(buckets))
-    return _upsert_changes(users, ["user_id"], "bucket", bucket, folder)
+    spark = events.sparkSession
+    table = _user_table(spark, folder)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        layer = batch_id % batches_per_compaction
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "layer": F.lit(layer)}
+        table.replace(batch.withColumns(stamps))
+        if layer == batches_per_compaction - 1:
+            folded = _latest_users(table).withColumn("layer", F.lit(_BASE_LAYER))
+            table.merge(f"batch-{batch_id}", [_BASE_LAYER], lambda _: folded)
+
+    drain(users, f"{folder}/checkpoint", store, mode="update")
+    return read_user_state(spark, folder)
+
+
+def read_user_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listener: of those that `keep_user_state` has stored, the latest batch's."""
+    return _latest_users(_user_table(spark, folder)).drop("batch_id", "layer")
+
+
+def _user_table(spark: SparkSession, folder: str) -> MergeTable:
+    return MergeTable(spark, f"{folder}/totals", _USER_SCHEMA, "layer")
+
+
+def _latest_users(table: MergeTable) -> DataFrame:
+    return first_per_group(table.read(), ["user_id"], [F.desc("batch_id")])
 
 
 def _upsert_changes(

@@ -8,7 +8,7 @@ from spinmart.models.events import plays
 from spinmart.operators.ranking import top_per_group
 from spinmart.sources import feeds
 from spinmart.storage import files
-from spinmart.storage.partitions import filing_days, overwrite_partitions
+from spinmart.storage.partitions import filing_days, gathered, overwrite_partitions
 from spinmart.storage.scratch import Scratch, new_folder
 from spinmart.streaming.batches import DailyLog, around, drain
 
@@ -28,7 +28,7 @@ def keep_trending_songs(events: DataFrame, folder: str, places: int = 5) -> Data
     spark, ranking = events.sparkSession, f"{folder}/ranking"
     counts = DailyLog(spark, f"{folder}/counts", _COUNTS)
     files.make_folder(spark, ranking)
-    slot_day = date_of(F.col("slot") * SLOT_MS)
+    slot_day = date_of(F.try_multiply("slot", F.lit(SLOT_MS)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "slot-counts") as scratch:
@@ -39,7 +39,7 @@ def keep_trending_songs(events: DataFrame, folder: str, places: int = 5) -> Data
             earlier = counts.before(batch_id, around(window_days, before=0, after=1))
             ranked = _rank_windows(fresh.unionByName(earlier), places)
             affected = ranked.where(F.col("day").isin(window_days))
-            overwrite_partitions(affected.hint("rebalance", "day"), ranking, "day")
+            overwrite_partitions(gathered(affected, "day"), ranking, "day")
 
     played = plays(events, "ts", "song", "artist")
     slots = played.select(period_of("ts", SLOT_MS).alias("slot"), "song", "artist")
@@ -54,7 +54,7 @@ def _rank_windows(slot_counts: DataFrame, places: int) -> DataFrame:
         .groupBy("slot", "song", "artist")
         .agg(F.sum("count").alias("plays"))
     )
-    start = timestamp_of(F.col("slot") * SLOT_MS)
+    start = timestamp_of(F.try_multiply("slot", F.lit(SLOT_MS)))
     order = [F.desc("plays"), "song", "artist"]
     best = top_per_group(totals, ["slot"], order, places, "trend_rank")
     return best.withColumns({"window_start": start, "day": filing_day(start)}).drop("slot")

@@ -1,12 +1,14 @@
 """Removing redelivered rows from the stream of events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinmart.functions.clock import date_of, filing_day
+from spinmart.operators.joins import lookup_join
 from spinmart.operators.upsert import missing_rows
 from spinmart.sources import feeds
 from spinmart.storage.partitions import filing_days
-from spinmart.storage.scratch import new_folder
+from spinmart.storage.scratch import Scratch, new_folder
 from spinmart.streaming.batches import DailyLog, drain
 
 
@@ -14,17 +16,24 @@ def keep_unique_events(events: DataFrame, folder: str) -> DataFrame:
     """Append each distinct event once to a table in `folder`, and return that table.
 
     A copy has the time of its original, so it is looked for in that one day, however late it is.
+    Stored rows carry a hash, and only those whose hash the batch repeats are compared in full.
     """
-    logged = events.drop("arrived_at")
-    seen = DailyLog(events.sparkSession, f"{folder}/events", logged.schema.toDDL())
+    spark, logged = events.sparkSession, events.drop("arrived_at")
+    logged = logged.withColumn("row_hash", F.xxhash64(*logged.columns))
+    seen = DailyLog(spark, f"{folder}/events", logged.schema.toNullable().toDDL())
 
     def store(batch: DataFrame, batch_id: int) -> None:
         day = date_of("ts")
-        unseen = missing_rows(batch, seen.before(batch_id, filing_days(batch, day)))
-        seen.write(unseen.withColumn("day", filing_day(day)), batch_id)
+        stored = seen.before(batch_id, filing_days(batch, day))
+        with Scratch(spark, "row-hashes") as scratch:
+            if not stored.isEmpty():
+                offered = scratch.save(batch.select("row_hash").distinct())
+                repeated = stored.select("row_hash").join(offered, "row_hash", "left_semi")
+                stored = lookup_join(stored, scratch.save(repeated.distinct()), ["row_hash"])
+            seen.write(missing_rows(batch, stored).withColumn("day", filing_day(day)), batch_id)
 
     drain(logged, f"{folder}/checkpoint", store)
-    return seen.read()
+    return seen.read().drop("row_hash")
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streams end with the result of one batch over everything, however the rows were cut up."""
 
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,7 +42,7 @@ JOBS = {
     "stream_fact_load": keep_fact,
     "stream_event_dedup": unique_events.keep_unique_events,
     "stream_hourly_plays": totals.keep_hourly_plays,
-    "stream_user_state": totals.keep_user_state,
+    "stream_user_state": partial(totals.keep_user_state, batches_per_compaction=2),
     "stream_trending_songs": trending.keep_trending_songs,
     "stream_listening_sessions": stretches.keep_stretches,
     "stream_errors_after_plays": playback_errors.keep_error_links,
@@ -98,6 +100,28 @@ def test_rows_meet_across_midnight_and_distant_days_stay_untouched(run, tmp_path
     assert distant and distant <= data_files(tmp_path / "out")
 
 
+def test_a_small_batch_writes_only_the_listeners_that_it_changes(run, tmp_path):
+    run(totals.keep_user_state, [event(userid=user) for user in range(500)])
+    before = data_files(tmp_path / "out")
+    state = run(totals.keep_user_state, [event(userid=7)])
+    assert state.count() == 500 and rows_of(state.where("plays = 2"), "user_id") == [(7,)]
+    added = data_files(tmp_path / "out") ^ before
+    assert sum(pq.read_metadata(path).num_rows for path, _ in added) == 1
+
+
+def test_a_small_batch_is_compared_only_with_the_events_that_it_repeats(run, monkeypatch):
+    run(unique_events.keep_unique_events, [event(userid=user) for user in range(500)])
+    compared, missing_rows = [], unique_events.missing_rows
+
+    def counting(batch, stored):
+        compared.append(stored.count())
+        return missing_rows(batch, stored)
+
+    monkeypatch.setattr(unique_events, "missing_rows", counting)
+    unique = run(unique_events.keep_unique_events, [event(userid=7), event(userid=500)])
+    assert unique.count() == 501 and compared == [1]
+
+
 def test_a_late_play_joins_a_stretch_of_many_days_to_the_next(run):
     first, last = ms("2018-11-01"), ms("2018-11-06 23:30")
     nonstop = [event(ts=ts, length=1.0) for ts in range(first, last + 1, stretches.SILENCE_MS)]
