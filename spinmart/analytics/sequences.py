@@ -7,7 +7,7 @@ from spinmart.functions.clock import SECOND_MS
 from spinmart.functions.predicates import present
 from spinmart.models.events import is_play, plays, song_steps
 from spinmart.operators.joins import lookup_join
-from spinmart.operators.ordered import with_next_time, with_time_block
+from spinmart.operators.ordered import with_next_time
 from spinmart.operators.pagerank import pagerank
 from spinmart.operators.ranking import top_per_group
 from spinmart.operators.similarity import nearest_by_jaccard
@@ -54,12 +54,12 @@ def skip_rates(events: DataFrame) -> DataFrame:
     is_timed = is_play() & present(*_SONG) & (length > 0)
     details = [F.when(is_timed, F.col(name)).alias(name) for name in (*_SONG, "length")]
     moments = events.select("sessionid", "ts", *details).where(present("sessionid", "ts"))
-    moments = with_time_block(moments, ["sessionid"], "ts").distinct()
     gap_ms = F.col("next_ts").cast("double") - F.col("ts")
     skips = F.count_if(gap_ms < length * (SECOND_MS / 2))
     return (
         with_next_time(moments, ["sessionid"], "ts", "next_ts")
         .where(present("song", "next_ts"))
+        .distinct()
         .groupBy(*_SONG)
         .agg(
             F.count("*").alias("plays"),

@@ -7,8 +7,7 @@ from spinmart.functions.predicates import present
 from spinmart.functions.text import folded
 from spinmart.models.events import plays
 from spinmart.models.matching import EVENT_FIELDS, RECORD_FIELDS
-from spinmart.operators.edit_distance import probe_keys, segment_keys
-from spinmart.operators.joins import lookup_join
+from spinmart.operators.edit_distance import near_candidates
 from spinmart.operators.ranking import first_per_group
 from spinmart.sources import feeds
 from spinmart.storage.scratch import materialize
@@ -36,18 +35,18 @@ def nearest_records(
     length = F.col("length")
     probes = (
         missed.select(*played, folded("artist").alias("name"), folded("song").alias("heard"))
-        .withColumn("piece", F.explode(probe_keys(F.col("heard"), max_edits)))
+        .withColumn("text", F.col("heard"))
         .withColumn("band", F.explode(F.sequence(band(length - margin), band(length + margin))))
     )
     entries = (
         records.where(present("song_id", *RECORD_FIELDS))
         .groupBy(folded("artist_name").alias("name"), folded("title").alias("listed"), "duration")
         .agg(F.min("song_id").alias("song_id"))
-        .withColumn("piece", F.explode(segment_keys(F.col("listed"), max_edits)))
+        .withColumn("text", F.col("listed"))
         .withColumn("band", band(F.col("duration")))
     )
     candidates = (
-        lookup_join(probes, entries, ["name", "band", "piece"], repeats=True)
+        near_candidates(probes, entries, ["name", "band"], max_edits)
         .withColumn("apart", F.abs(F.col("duration") - length))
         .where(F.col("apart") <= max_seconds)
         .withColumn("edits", F.levenshtein("heard", "listed", max_edits))

@@ -75,10 +75,13 @@ def _places_to_visit(members: DataFrame, rankings: DataFrame) -> DataFrame:
         F.array("circle", F.lit(_EVERYONE))
     )
     places = F.sequence(first, F.least(first + (_PLACES_PER_STEP - 1), depth))
+    # The steps are few rows that grow to many, so Spark must not merge their partitions.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         members.join(F.broadcast(lengths), "circle")
         .withColumn("circle", F.explode(visited))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_STEP))))
+        .repartition(tasks, "userid", "first")
         .select("userid", "circle", F.explode(places).alias("place"))
     )
 

@@ -50,7 +50,7 @@ def song_steps(events: DataFrame) -> DataFrame:
     """One row per distinct play, with the song that follows in its session; null for the last."""
     fields = ["sessionid", "ts", "song", "artist"]
     played = plays(events, *fields).select(*fields)
-    distinct_plays = with_time_block(played, ["sessionid"], "ts").distinct()
+    distinct_plays = with_time_block(played, ["sessionid"], "ts", fields[2:]).distinct()
     steps = with_next(distinct_plays, fields[:1], fields[1:], F.struct("song", "artist"), "next")
     return steps.select(
         "song",

@@ -1,39 +1,80 @@
-"""Join keys for texts that are a few edits apart.
+"""Joining texts that are a few edits apart.
 
 If a text is cut into k + 1 segments, k edits leave one of them whole and move it by a known,
 small distance. Joining on the segments therefore finds every near text without comparing all
 pairs. See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2012).
+
+Where many texts share a segment, as numbered titles do, the same holds for what is left of them
+without it. Crowded blocks are therefore keyed again, on the segments of that rest.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.operators.frames import union_all
+from spinmart.operators.joins import lookup_join
+from spinmart.storage.scratch import materialize
 
-def segment_keys(text: Column, max_edits: int) -> Column:
-    """The keys under which to file a text that is searched for."""
-    places = [(0, number, 0) for number in range(max_edits + 1)]
-    return _keys(text, places, max_edits)
+CROWDED_BLOCK = 100
 
 
-def probe_keys(text: Column, max_edits: int) -> Column:
-    """Keys that include a segment key of every text within `max_edits` of this one."""
-    places = [
+def near_candidates(
+    probes: DataFrame,
+    entries: DataFrame,
+    on: Sequence[str],
+    max_edits: int,
+    crowded_block: int = CROWDED_BLOCK,
+) -> DataFrame:
+    """Distinct pairs of rows equal in `on`, among them all whose `text` is within `max_edits`.
+
+    The result has all columns of both sides but `text`. `crowded_block` affects only the cost.
+    """
+    probe_places = [
         (surplus, number, shift)
         for surplus in range(-max_edits, max_edits + 1)
         for number in range(max_edits + 1)
         for shift in range(-number, number + 1)
         if abs(surplus - shift) <= max_edits - number
     ]
-    return _keys(text, places, max_edits)
+    entry_places = [(0, number, 0) for number in range(max_edits + 1)]
+
+    block, found = [*on, "piece"], []
+    probes, entries = (side.withColumn("piece", F.lit(0)) for side in (probes, entries))
+    while True:
+        probes = _keyed(probes, probe_places, max_edits + 1)
+        entries = materialize(_keyed(entries, entry_places, max_edits + 1), "segments")
+        sizes = entries.where(F.length("text") > max_edits).groupBy(*block).count()
+        crowded = materialize(sizes.where(F.col("count") > crowded_block), "crowded-blocks")
+        if crowded.isEmpty():
+            return union_all([*found, _pairs(probes, entries, block)]).distinct()
+        marked = [lookup_join(side, crowded, block, "left") for side in (probes, entries)]
+        found.append(_pairs(*(side.where(F.isnull("count")) for side in marked), block))
+        probes, entries = (side.where(F.isnotnull("count")).drop("count") for side in marked)
+        probes = materialize(probes.distinct(), "segments")
 
 
-def _keys(text: Column, places: list[tuple[int, int, int]], max_edits: int) -> Column:
-    """A place is segment `number` of a text `surplus` code points shorter, moved by `shift`."""
+def _pairs(probes: DataFrame, entries: DataFrame, block: list[str]) -> DataFrame:
+    probes, entries = (side.drop("text", "count") for side in (probes, entries))
+    return lookup_join(probes, entries, block, repeats=True).drop("piece")
 
-    def key(place: Column) -> Column:
-        length, number, shift = F.length(text) - place[0], place[1], place[2]
-        start, end = (F.floor(n * length / (max_edits + 1)) for n in (number, number + 1))
-        return F.xxhash64(length, number, F.substr(text, start + shift + 1, end - start))
 
+def _keyed(rows: DataFrame, places: list[tuple[int, int, int]], segments: int) -> DataFrame:
+    """For each place, the row with that segment hashed into `piece` and taken out of `text`.
+
+    A place is segment `number` of a text `surplus` code points shorter, moved by `shift`.
+    """
     constants = F.expr(f"array({', '.join(f'array{place}' for place in places)})")
-    return F.array_distinct(F.transform(constants, key))
+    text, place = F.col("text"), F.col("place")
+    length, number, shift = F.length(text) - place[0], place[1], place[2]
+
+    def edge(segment: Column) -> Column:
+        return F.floor(segment * length / segments).cast("int") + shift
+
+    start, end = edge(number), edge(number + 1)
+    piece = F.xxhash64("piece", length, number, F.substr(text, start + 1, end - start))
+    rest = F.concat(F.left(text, start), F.substr(text, end + 1))
+    placed = rows.withColumn("place", F.explode(constants))
+    possible = placed.where((length >= 0) & (start >= 0) & (end <= F.length(text)))
+    return possible.withColumns({"piece": piece, "text": rest}).drop("place")

@@ -1,24 +1,32 @@
 """Each item's nearest neighbours by Jaccard similarity of the groups that hold it. Exact.
 
-Counting shared groups by pairing their members is quadratic in the size of a group, so the most
-crowded groups are never paired. Each gets one bit of a mask on the item instead:
+Counting shared groups by pairing their members is quadratic in the size of a group, so crowded
+groups are not paired. Each gets one bit of a mask on the item instead:
 
 * For items that meet in an ordinary group, the crowds they share are the bits common to both.
-* Among items with one mask, those in the fewest groups are the most similar to anything that
-  shares only crowds with them. The first few of each mask thus stand in for all the others.
+* Those meetings, and a few min-hash guesses, give each item a bar: its worst neighbour so far.
+* Any other neighbour shares only crowds and must beat the bar. That bounds its reach, and it must
+  be in one of the item's smallest crowds. Items meet on those two, and only winners leave the join.
+* Among items with one mask, the first few by reach stand in for all the others.
+
+What stays quadratic is the number of masks compared inside that join, when many items of like reach
+share crowds at random, and the pairing of large groups beyond the `MOST_CROWDS` largest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.functions.predicates import all_of
 from spinmart.operators.frames import fan_out
 from spinmart.operators.joins import lookup_join
 from spinmart.operators.ranking import top_per_group
-from spinmart.storage.scratch import materialize
+from spinmart.storage.scratch import Scratch, materialize
 
 CROWD_SIZE = 200
+MOST_CROWDS = 1024
 
-_MASK_BITS = 63
+_GUESSES = [(seed, width) for seed in range(3) for width in (2, 3)]
+_NEIGHBOUR = ["item", "other", "shared", "similarity"]
 
 
 def nearest_by_jaccard(
@@ -29,46 +37,45 @@ def nearest_by_jaccard(
     Each item gets its `count` most similar others among those with which it shares at least
     `min_shared` groups. Ties take the smaller other. `crowd_size` affects only the cost.
     """
-    members = materialize(memberships.toDF("group", "item").distinct(), "members")
-    large = members.groupBy("group").count().where(F.col("count") > crowd_size)
-    large = materialize(large, "large-groups")
-    crowds = [row.group for row in large.orderBy(F.desc("count"), "group").take(_MASK_BITS)]
-
-    items = materialize(_items(members, crowds, min_shared), "items")
-    ordinary = lookup_join(
-        members.where(~F.col("group").isin(crowds)), items.select("item", "id"), ["item"]
-    )
-    candidates = _meetings(lookup_join(ordinary, large, ["group"], "left"), crowd_size)
-    if len(crowds) >= min_shared:
-        candidates = (
-            candidates.unionByName(_stand_ins(items, count, min_shared))
-            .groupBy("id", "other_id")
-            .agg(F.max("met").alias("met"))
+    with Scratch(memberships.sparkSession, "neighbours") as scratch:
+        members = scratch.save(memberships.toDF("group", "item").distinct())
+        large = scratch.save(members.groupBy("group").count().where(F.col("count") > crowd_size))
+        largest = large.orderBy(F.desc("count"), "group").take(MOST_CROWDS)
+        crowds = [row.group for row in reversed(largest)]
+
+        items = scratch.save(_items(members, crowds, min_shared))
+        ordinary = lookup_join(
+            members.where(~F.col("group").isin(crowds)), items.select("item", "id"), ["item"]
         )
-    candidates = candidates.where(F.col("met") + len(crowds) >= min_shared)
-
-    others = items.select(*(F.col(name).alias(f"other_{name}") for name in items.columns))
-    shared = F.col("met") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    either = F.col("reach") + F.col("other_reach") - shared
-    scored = (
-        lookup_join(lookup_join(candidates, items, ["id"]), others, ["other_id"])
-        .where(shared >= min_shared)
-        .select("item", "other_item", shared, shared / either)
-        .toDF("item", "other", "shared", "similarity")
-    )
-    nearest = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], count, "rank")
-    return nearest.select("item", "rank", "other", "shared", "similarity")
+        met = _meetings(lookup_join(ordinary, large, ["group"], "left"), crowd_size)
+        met = met.where(F.col("met") + len(crowds) >= min_shared)
+        masks = items.drop("crowds")
+        met = lookup_join(lookup_join(met, masks, ["id"]), _as_others(masks), ["other_id"])
+        nearest = _best(_scored(met, F.col("met"), min_shared), count)
+
+        if len(crowds) >= min_shared:
+            askers = items.where(F.size("crowds") >= min_shared)
+            offers = scratch.save(_leaders(askers, "crowds", count))
+            guesses = _scored(_guesses(askers, offers, count), F.lit(0), min_shared)
+            nearest = scratch.save(_best_of_both(nearest, guesses, count))
+            nearest = _best_of_both(nearest, _winners(askers, offers, nearest, count, min_shared), count)
+        return materialize(nearest.select("item", "rank", *_NEIGHBOUR[1:]), "neighbours")
 
 
 def _items(members: DataFrame, crowds: list, min_shared: int) -> DataFrame:
-    """The items that can have a neighbour, with their number of groups, mask and a short id."""
-    bit = F.lit(0)
+    """The items that can have a neighbour: their number of groups, crowds, masks and a short id."""
+    number = F.lit(None).cast("int")
     if crowds:
-        bits = F.map_from_arrays(F.lit(crowds), F.lit([1 << n for n in range(len(crowds))]))
-        bit = F.coalesce(bits[F.col("group")], bit)
+        place = F.array_position(F.lit(crowds), F.col("group")) - 1
+        number = F.when(F.col("group").isin(crowds), place.cast("int"))
+    masks = [
+        F.expr(f"bit_or(IF(crowd DIV 64 = {word}, shiftleft(1L, crowd), 0L)) AS mask_{word}")
+        for word in range(len(crowds) // 64 + 1)
+    ]
     return (
-        members.groupBy("item")
-        .agg(F.count("*").alias("reach"), F.bit_or(bit.cast("bigint")).alias("mask"))
+        members.withColumn("crowd", number)
+        .groupBy("item")
+        .agg(F.count("*").alias("reach"), F.sort_array(F.collect_list("crowd")).alias("crowds"), *masks)
         .where(F.col("reach") >= min_shared)
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -96,18 +103,80 @@ def _meetings(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _stand_ins(items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """For each item, the leading items of every mask with which it shares enough crowds."""
-    eligible = items.where(F.bit_count("mask") >= min_shared)
-    leaders = top_per_group(eligible, ["mask"], ["reach", "item"], count + 1, "_rank")
-    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda n: F.getbit("mask", n) == 1)
-    askers = eligible.select("id", "mask", F.explode(bits).alias("bit"))
-    offers = leaders.select("id", "mask", F.explode(bits)).toDF("other_id", "other_mask", "bit")
-    pairs = lookup_join(askers, offers, ["bit"], repeats=True)
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    is_highest_common_bit = F.call_function("shiftright", common, F.col("bit")) == 1
-    return pairs.where(
-        is_highest_common_bit
-        & (F.bit_count(common) >= min_shared)
-        & (F.col("id") != F.col("other_id"))
-    ).select("id", "other_id", F.lit(0).alias("met"))
+def _as_others(items: DataFrame, *keys: str) -> DataFrame:
+    return items.toDF(*(name if name in keys else f"other_{name}" for name in items.columns))
+
+
+def _common_masks(pairs: DataFrame) -> list[Column]:
+    masks = [name for name in pairs.columns if name.startswith("mask_")]
+    return [F.col(mask).bitwiseAND(F.col(f"other_{mask}")) for mask in masks]
+
+
+def _scored(pairs: DataFrame, met: Column, min_shared: int) -> DataFrame:
+    """Add `other`, `shared` and `similarity`, given in how many ordinary groups the items met."""
+    shared = sum(map(F.bit_count, _common_masks(pairs)), met)
+    similarity = shared / (F.col("reach") + F.col("other_reach") - shared)
+    values = {"other": F.col("other_item"), "shared": shared.cast("bigint"), "similarity": similarity}
+    return pairs.where((shared >= min_shared) & (F.col("id") != F.col("other_id"))).withColumns(values)
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("similarity"), "other"]
+    return top_per_group(scored.select(_NEIGHBOUR), ["item"], order, count, "rank")
+
+
+def _best_of_both(nearest: DataFrame, scored: DataFrame, count: int) -> DataFrame:
+    """A pair that was scored both with and without its meetings keeps the higher score."""
+    both = nearest.select(_NEIGHBOUR).union(scored.select(_NEIGHBOUR)).groupBy("item", "other")
+    return _best(both.agg(*(F.max(name).alias(name) for name in ("shared", "similarity"))), count)
+
+
+def _leaders(items: DataFrame, key: str, count: int) -> DataFrame:
+    return top_per_group(items, [key], ["reach", "item"], count + 1, "_rank").drop("_rank")
+
+
+def _guesses(askers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """A bounded number of likely neighbours: those whose first crowds in a random order agree."""
+
+    def key(seed: int, width: int) -> Column:
+        ranks = F.sort_array(F.transform("crowds", lambda crowd: F.hash(crowd, F.lit(seed))))
+        return F.xxhash64(F.slice(ranks, 1, width))
+
+    keys = F.explode(F.array(*(key(*guess) for guess in _GUESSES)))
+    askers, offers = (side.withColumn("key", keys).drop("crowds") for side in (askers, offers))
+    return lookup_join(askers, _as_others(_leaders(offers, "key", count), "key"), ["key"])
+
+
+def _winners(
+    askers: DataFrame, offers: DataFrame, nearest: DataFrame, count: int, min_shared: int
+) -> DataFrame:
+    """The pairs that beat the asker's bar by their shared crowds alone."""
+    bars = nearest.where(F.col("rank") == count).selectExpr("item", "similarity bar", "other last")
+    askers = lookup_join(askers, bars, ["item"], "left").fillna({"bar": 0.0})
+
+    def band(reach: Column) -> Column:
+        return F.floor(F.log2(reach))
+
+    bar, crowds = F.col("bar"), F.size("crowds")
+    fewest = F.greatest(F.floor(bar * F.col("reach")), F.lit(min_shared)).cast("int")
+    (widest,) = offers.agg(F.max("reach")).first()
+    most = F.least(F.try_divide(crowds, bar) + 1, F.lit(widest))
+    askers = (
+        askers.where(fewest <= F.least(crowds, most))
+        .withColumn("crowd", F.explode(F.slice("crowds", 1, crowds - fewest + 1)))
+        .withColumn("band", F.explode(F.sequence(band(fewest), band(most))))
+    )
+    offers = offers.select("*", F.explode("crowds").alias("crowd"), band("reach").alias("band"))
+    on = ["crowd", "band"]
+    met = lookup_join(askers.drop("crowds"), _as_others(offers.drop("crowds"), *on), on, repeats=True)
+    wins_tie = F.isnull("last") | (F.col("other") < F.col("last"))
+    wins = (F.col("similarity") > bar) | (F.col("similarity") == bar) & wins_tie
+    return _scored(met.where(_is_first_common_crowd(met)), F.lit(0), min_shared).where(wins)
+
+
+def _is_first_common_crowd(pairs: DataFrame) -> Column:
+    earlier = "CASE sign(crowd DIV 64 - {}) WHEN 1 THEN -1L WHEN 0 THEN ~shiftleft(-1L, crowd) ELSE 0L END"
+    return all_of(
+        common.bitwiseAND(F.expr(earlier.format(word))) == 0
+        for word, common in enumerate(_common_masks(pairs))
+    )

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from spinmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from spinmart.learning import outlook
@@ -15,9 +16,10 @@ from spinmart.learning.forecast import forecast_plays
 from spinmart.learning.recommendations import recommend, song_recommendations
 from spinmart.learning.scenes import find_scenes
 from spinmart.learning.segments import segment_listeners
+from spinmart.learning.vectors import factorize
 from tests.awkward_data import awkward_events
 from tests.brute_force import share_of_pairs_in_order
-from tests.support import deliver, event, events_frame, ms, rows_of
+from tests.support import deliver, event, events_frame, frame, ms, rows_of
 
 START, CUTOFF = ms("2018-11-01"), ms("2019-01-04")
 GENRES = 4
@@ -188,3 +190,20 @@ def test_planted_shared_and_automated_accounts_are_the_ones_flagged(spark):
         (-1, "parallel_share"),
     ]
     assert scored.where("is_abnormal = (chart_weight = 1)").isEmpty()
+
+
+def test_a_hit_and_a_venue_are_learned_in_shards_that_fit_a_block(spark, monkeypatch):
+    counts = {(user, item) for user in range(2, 302) for item in (1, 2 + user % 2, 4 + user % 2)}
+    counts |= {(1, item) for item in range(6, 306)}
+    largest, fit = [], ALS.fit
+
+    def measuring(als, ratings):
+        largest.extend(max(rows_of(ratings.groupBy(side).count(), "count")) for side in ("user", "item"))
+        assert als.getNumUserBlocks() > len(counts) / 100
+        return fit(als, ratings)
+
+    monkeypatch.setattr(ALS, "fit", measuring)
+    ratings = frame(spark, "user bigint, item bigint, n bigint", [(*pair, 1) for pair in counts])
+    users, items = (dict(rows_of(side)) for side in factorize(ratings, 4, 4, ratings_per_block=100))
+    assert max(largest) < (130,) and [*users] == [*range(1, 302)] and [*items] == [*range(1, 306)]
+    assert np.dot(items[2], items[4]) > 0.9 > 0.5 > np.dot(items[2], items[3])

@@ -8,9 +8,9 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from spinmart.operators import ordered
+from spinmart.operators import ordered, similarity
 from spinmart.operators.components import with_component
-from spinmart.operators.edit_distance import probe_keys, segment_keys
+from spinmart.operators.edit_distance import CROWDED_BLOCK, near_candidates
 from spinmart.operators.joins import lookup_join, salted_join
 from spinmart.operators.pagerank import pagerank
 from spinmart.operators.ranking import one_row_per_key, top_per_group
@@ -45,9 +45,10 @@ def test_salting_a_hot_lookup_changes_no_result(spark, skewed, how):
     assert_same_rows(salted, rows.join(skewed, "key", how).toArrow())
 
 
+@pytest.mark.parametrize("partitions", [1, 32])
 @pytest.mark.parametrize("hot_side", ["rows", "lookup"])
-def test_salting_spreads_a_hot_key_over_many_tasks(spark, skewed, without_broadcasts, hot_side):
-    keys = spark.range(500).toDF("key")
+def test_salting_spreads_a_hot_key(spark, skewed, without_broadcasts, hot_side, partitions):
+    keys, skewed = spark.range(500).toDF("key"), skewed.coalesce(partitions)
     sides = (skewed, keys) if hot_side == "rows" else (keys, skewed)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -60,6 +61,11 @@ def test_salting_spreads_a_hot_key_over_many_tasks(spark, skewed, without_broadc
     assert max(tasks.values()) < tasks.total() / 3
 
 
+def test_a_costly_side_is_computed_once(spark, skewed):
+    joined = salted_join(skewed.groupBy("key").count(), spark.range(9).toDF("key"), ["key"])
+    assert "Aggregate" not in plan_of(joined) and joined.count() == 8
+
+
 def test_salting_refuses_keys_that_would_hash_differently(spark, skewed):
     with pytest.raises(TypeError):
         salted_join(skewed, spark.range(1).select(F.lit(0).alias("key")), ["key"])
@@ -103,6 +109,14 @@ def test_a_burst_within_one_period_is_cut_into_small_blocks(spark):
     assert rows_of(blocks.groupBy(ordered.TIME_BLOCK).count(), "count") == [(1_000,)] * 20
 
 
+def test_rows_under_a_stuck_clock_are_cut_along_their_ties(spark):
+    stuck = spark.range(20_000).selectExpr("0 AS key", "0L AS ts", "id AS n")
+    blocks = ordered.with_time_block(stuck, ["key"], "ts", ["n"], rows_per_block=1_000)
+    assert max(rows_of(blocks.groupBy(ordered.TIME_BLOCK).count(), "count")) < (4_000,)
+    following = ordered.with_next(blocks, ["key"], ["ts", "n"], F.col("n"), "after")
+    assert rows_of(following, "n", "after") == list(pairwise([*range(20_000), None]))
+
+
 def test_neighbours_are_found_across_blocks(blocked, timeline):
     rows = ordered.with_previous(blocked, ["key"], ["ts", "n"], F.col("n"), "before")
     rows = ordered.with_next(rows, ["key"], ["ts", "n"], F.col("n"), "after")
@@ -159,39 +173,67 @@ def test_pagerank_with_sliced_hubs(spark, without_broadcasts, dead_ends):
     assert_same_rows(scores, brute_force.pagerank(range(count), weights, 7).items())
 
 
-def test_probe_keys_meet_every_text_within_two_edits(spark):
+def near_pairs(spark, texts, **options):
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    sides = (rows.withColumn(name, F.col("text")) for name in ("probe", "entry"))
+    return set(rows_of(near_candidates(*sides, [], 2, **options), "probe", "entry"))
+
+
+@pytest.mark.parametrize("crowded_block", [3, 1000])
+def test_candidates_include_every_text_within_two_edits(spark, crowded_block):
     texts = ["".join(letters) for size in range(8) for letters in product("a𝄞", repeat=size)]
-    text = F.col("text")
-    keyed = frame(spark, "text string", [(t,) for t in texts])
-    keyed = keyed.select(text, probe_keys(text, 2), segment_keys(text, 2)).collect()
-    for (a, probes, _), (b, _, segments) in product(keyed, keyed):
-        assert set(probes) & set(segments) or brute_force.edit_distance(a, b) > 2, (a, b)
+    found = near_pairs(spark, texts, crowded_block=crowded_block)
+    for pair in product(texts, texts):
+        assert pair in found or brute_force.edit_distance(*pair) > 2, pair
 
 
-@pytest.mark.parametrize("crowd_size", [3, 12, 1000])
-def test_jaccard_neighbours_do_not_depend_on_what_counts_as_a_crowd(spark, crowd_size):
-    random = Random(4)
-    sizes = [80, 80, 60, 20, *(random.randint(1, 9) for _ in range(120))]
-    members = [
-        (group, item)
-        for group, size in enumerate(sizes)
-        for item in random.sample(range(max(size, 40)), size)
-    ]
+def test_titles_that_share_a_segment_are_not_all_paired(spark):
+    random = Random(5)
+    titles = [f"Live session, track {random.getrandbits(48):012x}" for _ in range(1_000)]
+    assert len(near_pairs(spark, titles)) < CROWDED_BLOCK * len(titles)
+
+
+def jaccard_neighbours(members, count):
     groups = defaultdict(set)
     for group, item in members:
         groups[item].add(group)
-
-    expected = []
     for item, own in groups.items():
         scored = [
             (-len(own & others) / len(own | others), other, len(own & others))
             for other, others in groups.items()
             if other != item and len(own & others) >= 2
         ]
-        for rank, (negated, other, shared) in enumerate(sorted(scored)[:3], 1):
-            expected.append((item, rank, other, shared, -negated))
-    memberships = frame(spark, "g bigint, i bigint", members * 2)
-    assert_same_rows(nearest_by_jaccard(memberships, 3, 2, crowd_size), expected)
+        for rank, (negated, other, shared) in enumerate(sorted(scored)[:count], 1):
+            yield item, rank, other, shared, -negated
+
+
+@pytest.mark.parametrize("crowd_size, most_crowds", [(3, 1024), (3, 2), (12, 1024), (1000, 1024)])
+def test_jaccard_neighbours_do_not_depend_on_crowds(spark, monkeypatch, crowd_size, most_crowds):
+    monkeypatch.setattr(similarity, "MOST_CROWDS", most_crowds)
+    random = Random(4)
+    sizes = [80, 80, 60, 20, *(random.randint(1, 9) for _ in range(120))]
+    members = [
+        (group, item)
+        for group, size in enumerate(sizes)
+        for item in random.sample(range(max(size, 40)), size)
+    ]
+    nearest = nearest_by_jaccard(frame(spark, "g bigint, i bigint", members * 2), 3, 2, crowd_size)
+    assert_same_rows(nearest, jaccard_neighbours(members, 3))
+
+
+def test_many_overlapping_crowds_yield_few_candidates(spark, monkeypatch):
+    random, items, candidates = Random(6), 1_500, []
+    members = [(group, item) for group in range(80) for item in random.sample(range(items), 250)]
+    best = similarity._best
+
+    def counting(scored, count):
+        candidates.append(scored.count())
+        return best(scored, count)
+
+    monkeypatch.setattr(similarity, "_best", counting)
+    nearest = nearest_by_jaccard(frame(spark, "g bigint, i bigint", members), 10, 2)
+    assert_same_rows(nearest, jaccard_neighbours(members, 10))
+    assert max(candidates) < 100 * items
 
 
 def test_upsert_takes_new_rows_whole(spark):
