@@ -1,7 +1,6 @@
 """Load, merge, check and query the listening data."""
 
 import inspect
-import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -11,16 +10,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.merges import daily_totals, dimensions, new_plays
-from spinmart.models.hourly import STAGING_SONGS
+from spinmart.merges import daily_totals, dimensions, double_loads, new_plays
 from spinmart.models.warehouse import USERS
-from spinmart.plans import backfill, compaction, hourly, lake, staging, warehouse
-from spinmart.quality.assertions import Check, CheckFailed, require
+from spinmart.plans import backfill, compaction, export, hourly, lake, staging, warehouse
+from spinmart.quality import migration
+from spinmart.quality.assertions import CheckFailed, Suite, parse_suite, require
 from spinmart.queries import all_queries
 from spinmart.session import build_session
 from spinmart.sources import feeds
 from spinmart.sources.json_records import read_path_list
-from spinmart.sources.raw_store import FileStore, RawStore
+from spinmart.sources.raw_store import FileStore, MixedStore, PackedStore, RawStore
 from spinmart.storage.database import Database, LoadRefused
 from spinmart.storage.lake import Lake
 from spinmart.streaming import loads, playback_errors, stretches, totals, trending, unique_events
@@ -55,7 +54,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _store(spark: SparkSession, args: Namespace) -> RawStore:
-    return feeds.raw_store(spark, args.input) if args.packed else FileStore(spark, args.input)
+    store = feeds.raw_store(spark, args.input) if args.packed else FileStore(spark, args.input)
+    if not args.packed_songs:
+        return store
+    songs = compaction.read_packed(spark, args.packed_songs)
+    return MixedStore(store, PackedStore(document_table=songs))
+
+
+def _paths(spark: SparkSession, path_list: str | None) -> staging.Paths:
+    return read_path_list(spark, path_list) if path_list else None
+
+
+def _suite(path: str) -> Suite:
+    return parse_suite(Path(path).read_text(encoding="utf-8"))
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
@@ -73,8 +84,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Stage the JSON files and append to the warehouse's fact and dimensions."""
-    database, paths = _database(spark, args), read_path_list(spark, args.path_list)
-    warehouse.run(database, _store(spark, args), paths, args.logs, args.songs, args.strict)
+    database, paths = _database(spark, args), _paths(spark, args.path_list)
+    store, song_paths = _store(spark, args), _paths(spark, args.song_path_list)
+    warehouse.run(database, store, paths, args.logs, args.songs, args.strict, song_paths)
     warehouse.load_summary(database).orderBy("table_name", "outcome").show(100)
 
 
@@ -98,15 +110,17 @@ def _lake(spark: SparkSession, args: Namespace) -> None:
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
-    """Do one scheduled run: reload staging, append the star schema, check its keys."""
+    """Do one scheduled run: reload staging, fill the star schema, run the checks."""
     hourly.run(
         _database(spark, args),
         _store(spark, args),
-        read_path_list(spark, args.path_list),
+        _paths(spark, args.path_list),
         args.run_time,
         log_template=args.logs,
         song_template=args.songs,
-        replace_dimensions=args.replace_dimensions,
+        song_paths=_paths(spark, args.song_path_list),
+        replace=hourly.DIMENSIONS if args.replace == [] else args.replace or (),
+        checks=args.checks,
         strict=args.strict,
     )
 
@@ -116,16 +130,33 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill.run(
         _database(spark, args),
         _store(spark, args),
-        read_path_list(spark, args.path_list),
+        _paths(spark, args.path_list),
         backfill.date_range(args.first, args.last or args.first),
         template=args.template,
         song_prefix=args.songs,
+        song_paths=_paths(spark, args.song_path_list),
     )
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Pack the song files that are not packed yet into Parquet."""
-    compaction.pack_song_files(_store(spark, args), args.output)
+    compaction.pack_song_files(spark, _store(spark, args), args.output)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Replace a wide table of the warehouse's plays with their users, songs, artists and times."""
+    export.export_plays(_database(spark, args), Lake(spark, args.output))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """List the keys whose rows differ between a warehouse and a lake, in a new folder."""
+    found = migration.differences(_database(spark, args), Lake(spark, args.lake))
+    found.write.parquet(args.output)
+
+
+def _repair_plays(spark: SparkSession, args: Namespace) -> None:
+    """Move the plays that were loaded twice out of the warehouse fact."""
+    double_loads.remove_copies(_database(spark, args))
 
 
 def _merge_plays(spark: SparkSession, args: Namespace) -> None:
@@ -156,15 +187,16 @@ def _merge_totals(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_staging(spark: SparkSession, args: Namespace) -> None:
     """Type the log files that have arrived since the last run."""
-    lines, paths = _line_stream(spark, args), read_path_list(spark, args.path_list)
+    lines, paths = _line_stream(spark, args), _paths(spark, args.path_list)
     loads.stage_new_lines(_database(spark, args), lines, paths)
 
 
 def _stream_logs(spark: SparkSession, args: Namespace) -> None:
-    """Restage the songs, then add the log files that have arrived to the scheduled fact."""
-    database, paths = _database(spark, args), read_path_list(spark, args.path_list)
-    staging.reload_songs(database, FileStore(spark, args.input), args.songs, load_id="latest")
-    loads.load_new_lines(database, _line_stream(spark, args), paths, database.read(STAGING_SONGS))
+    """Stage the song files that have arrived, then add new log files to the scheduled fact."""
+    database, paths = _database(spark, args), _paths(spark, args.path_list)
+    songs = FileStore(spark, args.input).document_stream(args.songs)
+    records = loads.stage_new_songs(database, songs, _paths(spark, args.song_path_list))
+    loads.load_new_lines(database, _line_stream(spark, args), paths, records)
 
 
 def _line_stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -189,22 +221,26 @@ def _event_stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run a suite of SQL checks on catalog tables and fail on the first mismatch."""
-    listed = json.loads(args.suite.read_text(encoding="utf-8"))
-    suite = {table: [Check(**check) for check in checks] for table, checks in listed.items()}
-    require({table: spark.table(table) for table in suite}, suite)
+    stored = _database(spark, args).attach() if args.database else {}
+    tables = {name: stored[name] if name in stored else spark.table(name) for name in args.suite}
+    require(tables, args.suite, stored).show(truncate=40)
 
 
 _OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "see the list command"},
     "table": {"choices": list(LIVE_TABLES)},
-    "suite": {"type": Path, "help": 'JSON like {"db.t": [{"sql": "...", "expected": 0}]}'},
+    "suite": {"type": _suite, "help": 'JSON like {"users": [{"sql": "...", "expected": 0}]}'},
+    "--checks": {"type": _suite, "default": hourly.KEY_CHECKS, "help": "a suite, as for check"},
     "--input": {"required": True, "help": "root folder of the raw JSON files"},
     "--packed": {"action": "store_true", "help": "the input is a data folder of packed files"},
+    "--packed-songs": {"help": "read the songs from this output of compact"},
+    "--lake": {"required": True, "help": "folder of the lake's tables"},
     "--data-dir": {"required": True, "help": "folder of the Parquet feeds"},
     "--output": {"required": True, "help": "folder to write to"},
     "--database": {"required": True, "help": "database in Spark's catalog"},
     "--location": {"help": "folder of the database, unless a metastore knows it"},
-    "--path-list": {"required": True, "help": "JSON file that maps log keys to staging columns"},
+    "--path-list": {"help": "JSON file that maps log keys to columns; by default, their names do"},
+    "--song-path-list": {"help": "the same for the keys of song files"},
     "--logs": {"default": staging.LOG_PREFIX, "help": "key prefix of the log files"},
     "--songs": {"default": staging.SONG_PREFIX, "help": "key prefix of the song files"},
     "--strict": {"action": "store_true", "help": "refuse a load that holds a faulty row"},
@@ -214,7 +250,7 @@ _OPTIONS = {
     "--song-folders": {"nargs": "*", "default": lake.SONG_FOLDERS, "metavar": "COLUMN"},
     "--by-month": {"action": "store_true", "help": "partition plays and times by year and month"},
     "--run-time": {"required": True, "type": datetime.fromisoformat, "help": "names the run"},
-    "--replace-dimensions": {"action": "store_true"},
+    "--replace": {"nargs": "*", "choices": hourly.DIMENSIONS, "help": "all, if none is named"},
     "--first": {"required": True, "type": date.fromisoformat},
     "--last": {"type": date.fromisoformat, "help": "by default the first date"},
     "--template": {"default": staging.DAY_TEMPLATE, "help": "key prefix of one date's logs"},
@@ -222,28 +258,32 @@ _OPTIONS = {
     "--batch-bytes": {"type": int, "default": 2**40, "help": "input size of one micro-batch"},
 }
 
-_RAW = "--input --packed"
+_RAW = "--input --packed --packed-songs"
 _TARGET = "--database --location"
+_PATHS = "--path-list --song-path-list"
 _COMMANDS = {
     "query": (_query, "name --data-dir"),
-    "warehouse": (_warehouse, f"{_RAW} {_TARGET} --path-list --logs --songs --strict"),
+    "warehouse": (_warehouse, f"{_RAW} {_TARGET} {_PATHS} --logs --songs --strict"),
     "reset": (_reset, _TARGET),
     "lake": (_lake, f"{_RAW} --output --only --song-glob --log-glob --song-folders --by-month"),
     "hourly": (
         _hourly,
-        f"{_RAW} {_TARGET} --path-list --run-time --logs --songs --replace-dimensions --strict",
+        f"{_RAW} {_TARGET} {_PATHS} --run-time --logs --songs --replace --checks --strict",
     ),
-    "backfill": (_backfill, f"{_RAW} {_TARGET} --path-list --first --last --template --songs"),
+    "backfill": (_backfill, f"{_RAW} {_TARGET} {_PATHS} --first --last --template --songs"),
     "compact": (_compact, f"{_RAW} --output"),
+    "export": (_export, f"{_TARGET} --output"),
+    "compare": (_compare, f"{_TARGET} --lake --output"),
+    "repair-plays": (_repair_plays, _TARGET),
     "merge-plays": (_merge_plays, f"--data-dir {_TARGET}"),
     "merge-users": (_merge_users, f"--data-dir {_TARGET}"),
     "merge-songs": (_merge_songs, f"{_RAW} {_TARGET} --songs"),
     "merge-totals": (_merge_totals, "--data-dir --output --delivery"),
     "stream-staging": (_stream_staging, f"--input {_TARGET} --path-list --logs --batch-bytes"),
-    "stream-logs": (_stream_logs, f"--input {_TARGET} --path-list --logs --songs --batch-bytes"),
+    "stream-logs": (_stream_logs, f"--input {_TARGET} {_PATHS} --logs --songs --batch-bytes"),
     "stream-fact": (_stream_fact, f"--data-dir {_TARGET} --batch-bytes"),
     "stream": (_stream, "table --data-dir --output --batch-bytes"),
-    "check": (_check, "suite"),
+    "check": (_check, "suite --location"),
 }
 
 
@@ -257,4 +297,5 @@ def _parser() -> ArgumentParser:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     commands.choices["query"].add_argument("--output", help="new folder for the result, as Parquet")
+    commands.choices["check"].add_argument("--database", help="database whose tables the suite names")
     return parser

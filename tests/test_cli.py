@@ -8,7 +8,7 @@ import pytest
 from spinmart.cli import main
 from spinmart.queries import all_queries
 from tests.small_service import BAD_LOG, write_service
-from tests.support import deliver, event, record
+from tests.support import data_files, deliver, event, record, rows_of, song_file, write_files
 
 
 @pytest.fixture
@@ -33,6 +33,8 @@ def run(spark, database, tmp_path):
         ("warehouse {raw} {paths} {database} --logs log_data/2018/12", "songplay", 2),
         ("reset {database}", "songplay", 0),
         ("hourly {raw} {paths} {database} --run-time 2019-01-12T10:00", "songplays", 6),
+        ("hourly {raw} {database} --run-time 2019-01-12 --replace time users", "songs", 3),
+        ("repair-plays {database}", "songplay_removed", 0),
         ("backfill {raw} {paths} {database} --first 2018-11-12", "songplays", 3),
         ("merge-plays {feeds} {database}", "songplay", 2),
         ("merge-users {feeds} {database}", "users", 2),
@@ -71,6 +73,43 @@ def test_a_refused_load_and_a_failed_check_exit_with_one(database, tmp_path, run
         assert run(f"check {tmp_path}/suite.json") == status
 
 
+def test_checks_find_the_tables_in_a_fresh_catalog(database, tmp_path, run):
+    assert run("merge-users {feeds} {database}") == 0
+    checks = [
+        {"sql": "SELECT max(level) FROM {table} WHERE level RLIKE '^[a-z]{4}$'", "expected": "free"},
+        {"sql": f"SELECT avg(user_id) FROM {database.name}_fresh.users", "expected": 1.5},
+    ]
+    (tmp_path / "suite.json").write_text(json.dumps({"users": checks}))
+    fresh = f"--database {database.name}_fresh --location {database.location}"
+    assert run(f"check {tmp_path}/suite.json {fresh}") == 0
+
+
+def test_a_lake_from_packed_songs_and_raw_logs_can_be_compared(spark, tmp_path, run):
+    assert run(f"compact {{raw}} --output {tmp_path}/packed") == 0
+    write_files(tmp_path / "raw", {"song_data/Z/Z/Z/T9.json": song_file(song_id="Not packed")})
+    assert run(f"lake {{raw}} --packed-songs {tmp_path}/packed --output {tmp_path}/lake") == 0
+    assert run("warehouse {raw} {paths} {database}") == 0
+    assert run(f"compare {{database}} --lake {tmp_path}/lake {{output}}") == 0
+    differences = spark.read.parquet(f"{tmp_path}/out").where("table_name = 'song'")
+    assert rows_of(differences) == [("song", "Not packed", 1, 0, 0)]
+
+
+def test_an_export_replaces_the_one_before(spark, tmp_path, run):
+    assert run("merge-plays {feeds} {database}") == 0
+    for _ in range(2):
+        assert run("export {database} {output}") == 0
+    assert spark.read.parquet(f"{tmp_path}/out/wide_plays.parquet").count() == 2
+
+
+def test_streaming_logs_stages_each_song_file_once(spark, database, tmp_path, run):
+    assert run("stream-logs {raw} {paths} {database}") == 0
+    staged = data_files(f"{database.location}/live_songs")
+    write_files(tmp_path / "raw", {"song_data/Z/Z/Z/T9.json": song_file(song_id="S9")})
+    assert run("stream-logs {raw} {paths} {database}") == 0
+    assert spark.table(f"{database.name}.live_songs").count() == 5
+    assert staged < data_files(f"{database.location}/live_songs")
+
+
 def test_the_list_says_what_each_query_does(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

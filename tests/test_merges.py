@@ -2,15 +2,15 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from spinmart.merges import daily_totals, dimensions, late_songs, new_plays
+from spinmart.merges import daily_totals, dimensions, double_loads, late_songs, new_plays
 from spinmart.models.warehouse import SONGPLAY, USERS
-from spinmart.plans.warehouse import restore
+from spinmart.plans.warehouse import reset, restore
 from spinmart.sources import feeds
 from spinmart.sources.raw_store import FileStore
 from spinmart.storage import merge_table
-from spinmart.storage.database import Database
 from tests.small_service import BAD_SONG, write_service
 from tests.support import (
     Stop,
@@ -18,11 +18,13 @@ from tests.support import (
     data_files,
     event,
     events_frame,
+    frame,
     ms,
     record,
     records_frame,
     rows_of,
     song_file,
+    stop_at_move,
     stopping,
 )
 
@@ -50,19 +52,45 @@ def test_upserting_again_changes_nothing(spark, database):
         assert rows_of(merged, "user_id", "level", "action") == [(1, "paid", action)]
 
 
-def test_an_upsert_that_stops_with_the_table_emptied_loses_no_user(spark, database):
+@pytest.fixture(params=[1, 2])
+def stopped_upsert(request, spark, database):
+    """Users 1 and 2 are stored, and a merge of user 3 was stopped."""
     database.insert(USERS, latest(spark, event(userid=1), event(userid=2)))
-    insert = Database.insert
+    with stop_at_move(request.param):
+        dimensions.merge_into(database, USERS, latest(spark, event(userid=3)))
+
+
+def test_a_stopped_upsert_hides_no_user(database, stopped_upsert):
+    assert rows_of(database.read(USERS), "user_id")[:2] == [(1,), (2,)]
 
-    def empty_then_stop(self, table, rows, **options):
-        insert(self, table, rows.limit(0), **options)
-        raise Stop
 
-    with stopping(Database, "insert", empty_then_stop):
-        dimensions.merge_into(database, USERS, latest(spark, event(userid=2, level="paid")))
+def test_a_user_appended_after_a_stopped_upsert_stays(spark, database, stopped_upsert):
+    database.insert(USERS, latest(spark, event(userid=50)))
     dimensions.merge_into(database, USERS, latest(spark, event(userid=3)))
-    stored = rows_of(database.read(USERS), "user_id", "level")
-    assert stored == [(1, "free"), (2, "paid"), (3, "free")]
+    assert rows_of(database.read(USERS), "user_id") == [(1,), (2,), (3,), (50,)]
+
+
+def test_a_reset_after_a_stopped_upsert_brings_nobody_back(spark, database, stopped_upsert):
+    reset(database)
+    assert not data_files(database.location)
+    dimensions.merge_into(database, USERS, latest(spark, event(userid=9)))
+    assert rows_of(database.read(USERS), "user_id") == [(9,)]
+
+
+@pytest.mark.parametrize("move", [1, 2])
+def test_a_stopped_removal_of_copies_can_be_run_again(spark, database, move):
+    def play(number, level):
+        return number, datetime(2018, 10, 1), 1, level, "S1", "A1", None, None, None
+
+    rows = [play(4, None), play(2, None), play(9, None), play(3, "free")]
+    restore(database, SONGPLAY, frame(spark, feeds.SCHEMAS["past_songplays"], rows))
+    with stop_at_move(move):
+        double_loads.remove_copies(database)
+    for _ in range(2):
+        double_loads.remove_copies(database)
+        assert rows_of(database.read(SONGPLAY)) == [play(2, None), play(3, "free")]
+        removed = database.read(double_loads.REMOVED)
+        assert rows_of(removed, "songplay_id", "kept_id") == [(4, 2), (9, 2)]
 
 
 def test_the_catalog_takes_the_last_file_and_keeps_rejected_ones(spark, database, tmp_path):
@@ -82,10 +110,10 @@ def test_the_catalog_takes_the_last_file_and_keeps_rejected_ones(spark, database
 
 def test_a_repair_fills_only_unmatched_plays_and_only_once(spark, tmp_path):
     table, arrival = late_songs.play_table(spark, str(tmp_path)), datetime(2019, 1, 1)
-    titles = ["Alpha", "Late", "Late", "Never"]
-    played = events_frame(spark, [event(song=title) for title in titles])
+    never = event(song="Never", arrived_at=datetime(2018, 12, 1))
+    played = events_frame(spark, [never, *(event(song=title) for title in ("Alpha", "Late", "Late"))])
     late_songs.load_plays(table, played, records_frame(spark, [record()]))
-    matched = data_files(tmp_path / "on_load=matched")
+    others = data_files(tmp_path) - data_files(tmp_path / "on_load=unmatched-2018-11-11")
 
     for song_id in ("S7", "S6"):
         late = record(song_id=song_id, title="Late", arrived_at=arrival)
@@ -96,7 +124,7 @@ def test_a_repair_fills_only_unmatched_plays_and_only_once(spark, tmp_path):
             ("Late", "S7", arrival),
             ("Never", None, None),
         ]
-    assert matched and data_files(tmp_path / "on_load=matched") == matched
+    assert len(others) == 2 and others < data_files(tmp_path)
 
 
 def test_a_late_delivery_corrects_its_day_and_no_other(spark, tmp_path):
