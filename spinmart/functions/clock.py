@@ -25,12 +25,9 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def _column(ms: Column | str) -> Column:
-    return F.col(ms) if isinstance(ms, str) else ms
-
-
 def _representable(ms: Column | str) -> Column:
-    return F.when(_column(ms).between(SECOND_MS - _LIMIT_MS, _LIMIT_MS), _column(ms))
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.when(ms.between(SECOND_MS - _LIMIT_MS, _LIMIT_MS), ms)
 
 
 def midnight_ms(day: date) -> int:
@@ -40,8 +37,8 @@ def midnight_ms(day: date) -> int:
 
 def period_of(ms: Column | str, width_ms: int) -> Column:
     """The number of the fixed-width period that holds a time, counted from the epoch."""
-    toward_zero = F.call_function("div", _column(ms), F.lit(width_ms))
-    return toward_zero - (_column(ms) % width_ms < 0).cast("int")
+    whole = F.floor(ms)
+    return F.call_function("div", whole, F.lit(width_ms)) - (whole % width_ms < 0).cast("int")
 
 
 def timestamp_of(ms: Column | str) -> Column:
