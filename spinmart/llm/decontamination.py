@@ -16,6 +16,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.types import DataType
 from spinmart.llm import alignment, tables
 from spinmart.llm.batches import as_lists, from_lists, map_texts, run_starts, text_slices
 from spinmart.llm.columns import packed, unpacked, whole_text
-from spinmart.llm.words import WordHasher, gram_hashes, within_texts
+from spinmart.llm.words import gram_hashes, hash_words, splitting_at, within_texts
 from spinmart.storage.scratch import materialize
 
 LEAKS_TYPE = "array<struct<similarity double, item_id bigint, score int, start int, end int>>"
@@ -35,6 +36,8 @@ _WORD = regex.compile(
     r"[\p{Han}\p{Hiragana}\p{Katakana}]|[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+",
     regex.VERSION1,
 )
+_BEYOND_LATIN_1 = r"[^\x00-\x7FÀ-ÖØ-öø-ÿ]"
+_AT_PUNCTUATION = splitting_at(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _TOKEN = regex.compile(r"[^ \t-\r]+")
 
 
@@ -127,7 +130,7 @@ def _corpus_counts(texts: DataFrame, index: "_ItemIndex") -> np.ndarray:
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(index.grams), np.int64)
         for part in text_slices(batches):
-            _, _, grams = index.hits(*index.hasher(part))
+            _, _, grams = index.hits(*_plain_words(part))
             np.add.at(counts, grams, 1)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -138,11 +141,17 @@ def _corpus_counts(texts: DataFrame, index: "_ItemIndex") -> np.ndarray:
     return counts
 
 
-def plain_words(token: bytes) -> list[bytes | str]:
-    """The letters and digits of a token, folded. Each Chinese or Japanese character is a word."""
-    if token.isalnum():
-        return [token.lower()]
-    return _WORD.findall(unicodedata.normalize("NFKC", token.decode()).casefold())
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """`hash_words` of folded runs of letters and digits, and of Chinese and Japanese characters."""
+    lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    # Only texts that go beyond ASCII and the Latin-1 letters need Unicode's tables.
+    is_beyond = pc.match_substring_regex(texts, _BEYOND_LATIN_1)
+    folded = [
+        " ".join(_WORD.findall(unicodedata.normalize("NFKC", text).casefold()))
+        for text in texts.filter(is_beyond).to_pylist()
+    ]
+    plain = pc.replace_with_mask(lowered, is_beyond, pa.array(folded, lowered.type))
+    return hash_words(plain, _AT_PUNCTUATION)
 
 
 class _ItemIndex:
@@ -152,8 +161,7 @@ class _ItemIndex:
         texts, self._ids = zip(*block)
         self._sensitivity = sensitivity
         self._type = to_arrow_type(DataType.fromDDL(LEAKS_TYPE))
-        self._words, self._offsets = WordHasher(plain_words)(pa.array(texts))
-        self.hasher = WordHasher(plain_words)
+        self._words, self._offsets = _plain_words(pa.array(texts))
         self.grams = pd.Index(np.unique(gram_hashes(self._words, sensitivity.seed_words)))
         self._items_of = None
 
@@ -187,7 +195,7 @@ class _ItemIndex:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each of some texts."""
-        words, offsets = self.hasher(texts)
+        words, offsets = _plain_words(texts)
         best: dict[int, dict[int, tuple[int, int, int]]] = {}
         for text, item, start, stop in self._passages(words, offsets):
             wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
@@ -223,7 +231,7 @@ class _ItemIndex:
 
     def _described(self, text: str, copies: dict[int, tuple[int, int, int]]) -> list[tuple]:
         tokens = list(_TOKEN.finditer(text))
-        _, first_words = self.hasher(pa.array([token[0] for token in tokens]))
+        _, first_words = _plain_words(pa.array([token[0] for token in tokens]))
         leaks = []
         for item, (score, start, stop) in copies.items():
             first, last = first_words.searchsorted([start, stop - 1], "right") - 1

@@ -3,6 +3,7 @@
 A shingle is kept as a 64-bit hash and a set is named by a 128-bit digest of its hashes.
 """
 
+import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,16 +23,13 @@ from spinmart.llm.batches import (
     text_slices,
 )
 from spinmart.llm.columns import whole_text
-from spinmart.llm.words import WordHasher, gram_hashes
+from spinmart.llm.words import gram_hashes, hash_words, splitting_at
 
 SHINGLES_PER_BUCKET = 1_000_000
 
 _SEVERAL_OWNERS = SLICE_ROWS
 _ROSTER = np.dtype([("digest", "V16"), ("size", "<i8")])
-
-
-def _lowered(token: bytes) -> list[bytes]:
-    return [token.lower()] if token else []
+_AT_WHITE_SPACE = splitting_at(string.whitespace.encode())
 
 
 class Shingler:
@@ -39,11 +37,10 @@ class Shingler:
 
     def __init__(self, words: int):
         self._words = words
-        self._hasher = WordHasher(_lowered)
 
     def sets_of(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted hashes of each of some texts."""
-        words, offsets = self._hasher(texts)
+        words, offsets = hash_words(texts, _AT_WHITE_SPACE)
         grams, sets = gram_hashes(words, self._words), []
         for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
             if stop - start >= self._words:

@@ -1,51 +1,62 @@
 """Texts as arrays of 64-bit word hashes, and hashes of their n-grams."""
 
-from collections.abc import Callable, Iterable
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_intdigest
+
+from spinmart.llm.batches import offsets_of
+
+# Words are hashed eight bytes at a time, all at once. The rare longer ones go one by one.
+_SHORT_WORD_BYTES = 32
 
-from spinmart.llm.batches import from_blobs, offsets_of
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The multipliers of the SplitMix64 finalizer.
+_MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
-# A task forgets the tokens that it has hashed once there are this many.
-_REMEMBERED = 300_000
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+def splitting_at(separators: bytes) -> bytes:
+    """A table for `hash_words` that ends words at these ASCII bytes and puts A to Z in lower case."""
+    return bytes.maketrans(separators, b" " * len(separators)).lower()
 
 
-class WordHasher:
-    """Splits texts at ASCII white space. `words_of` turns each distinct token into its words."""
+def hash_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of some texts, end to end, and the offsets at which the texts begin."""
+    parts = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    data = b" ".join([b"", *parts, b" " * 8]).translate(table)
+    is_blank = np.frombuffer(data, np.uint8) == ord(" ")
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
 
-    def __init__(self, words_of: Callable[[bytes], Iterable[bytes | str]]):
-        self._words_of = words_of
-        self._known: dict[bytes, bytes] = {}
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all words, end to end, and the offsets at which the texts begin."""
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        split = pc.ascii_split_whitespace(texts)
-        tokens = split.flatten().cast(pa.large_binary()).dictionary_encode()
-        distinct, known = tokens.dictionary.to_numpy(zero_copy_only=False), self._known.get
-        hashes = pa.array([known(token) or self._hash(token) for token in distinct], pa.binary())
-        words, token_offsets = from_blobs(hashes.take(tokens.indices), np.uint64)
-        return words, token_offsets[offsets_of(pc.list_value_length(split).to_numpy())]
+    def chunks(words: slice | np.ndarray, done: int) -> np.ndarray:
+        return eight_bytes_at[starts[words] + done] & _LOW_BYTES.take(lengths[words] - done, mode="clip")
 
-    def _hash(self, token: bytes) -> bytes:
-        self._known[token] = hashes = b"".join(map(xxh3_64_digest, self._words_of(token)))
-        return hashes
+    hashes = _mixed(_mixed(lengths.astype(np.uint64)) ^ chunks(slice(None), 0))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = _mixed(hashes[longer] ^ chunks(longer, done))
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, starts.searchsorted(offsets_of([len(part) + 1 for part in parts]))
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash for each position at which `n` words follow one another."""
     grams = np.full(max(len(words) - n + 1, 0), n, np.uint64)
     for step in range(n):
+        grams *= _MULTIPLIERS[0]
         grams ^= words[step : step + len(grams)]
-        grams *= _ODD_MULTIPLIER
-        grams ^= grams >> np.uint64(32)
-    return grams
+    return _mixed(grams)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for multiplier in _MULTIPLIERS:
+        values ^= values >> 30
+        values *= multiplier
+    values ^= values >> 31
+    return values
 
 
 def within_texts(at: np.ndarray, n: int, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
