@@ -31,4 +31,5 @@ class BloomFilter:
         """The rows whose `key` may be among the keys, and those whose key is certainly not."""
         probed = rows.join(F.broadcast(self._words), self._word() == F.col("_word"), "left")
         is_doubtful = F.col("_bits").bitwiseAND(self._bits()).eqNullSafe(self._bits())
-        return tuple(probed.where(side).select(*rows.columns) for side in (is_doubtful, ~is_doubtful))
+        doubtful, clear = probed.where(is_doubtful), probed.where(~is_doubtful)
+        return doubtful.select(rows.columns), clear.select(rows.columns)

@@ -125,7 +125,7 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str, int]
 
 
 def _corpus_counts(texts: DataFrame, index: "_ItemIndex") -> np.ndarray:
-    """How often each n-gram of the block occurs in the corpus. Each task sends one sum per n-gram."""
+    """How often each n-gram of the block occurs in the corpus. Tasks send only their sums."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(index.grams), np.int64)
@@ -173,7 +173,7 @@ class _ItemIndex:
         return at, texts, places[at]
 
     def choose_seeds(self, corpus_counts: np.ndarray) -> None:
-        """Keep the rarest n-gram of each window. A seed that the corpus lacks would find nothing."""
+        """Keep the rarest n-gram of each window. One that the corpus lacks would find nothing."""
         _, items, grams = self.hits(self._words, self._offsets)
         uses = pd.DataFrame({"item": items, "gram": grams, "count": corpus_counts[grams]})
         sharing = uses.groupby("gram")["item"].transform("nunique")
@@ -206,7 +206,8 @@ class _ItemIndex:
             score, item_end, end = alignment.best_end(wanted, passage)
             if score >= needed and score > best.setdefault(text, {}).get(item, (0,))[0]:
                 begin = alignment.start_of(wanted, passage, item_end, end)
-                best[text][item] = (score, start + begin - offsets[text], start + end - offsets[text])
+                skipped = start - offsets[text]
+                best[text][item] = (score, skipped + begin, skipped + end)
 
         leaks = [[] for _ in range(len(texts))]
         for text, copies in best.items():

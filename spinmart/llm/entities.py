@@ -106,7 +106,8 @@ _DETECTORS = (
     ),
     _Detector(
         "phone",
-        rf"{_NOT_AFTER}(0[1-9](?:[ .][0-9]{{2}}){{4}}|0[1-9][0-9]{{1,3}}[ /-][0-9]{{3,4}} ?[0-9]{{3,4}}"
+        rf"{_NOT_AFTER}(0[1-9](?:[ .][0-9]{{2}}){{4}}"
+        r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4}"
         rf"|[2-9][0-9]{{2}}-[0-9]{{4}}(?<!00)){_NOT_BEFORE}",
     ),
     _Detector(

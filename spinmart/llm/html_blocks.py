@@ -1,4 +1,4 @@
-"""Reading HTML, however broken, into blocks of text and the elements around them, in linear time."""
+"""Reading HTML, however broken, into blocks of text and their elements, in linear time."""
 
 import re
 from collections import Counter
@@ -15,7 +15,9 @@ _BLOCKS = HEADINGS | set(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 # Elements that have no content, or whose tags change nothing.
-_EMPTY = set("area base body br col embed head hr html img input link meta source track wbr".split())
+_EMPTY = set(
+    "area base body br col embed head hr html img input link meta param source track wbr".split()
+)
 # Elements whose content is neither markup nor prose, and the tags that end them.
 _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
@@ -161,5 +163,5 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _decoded(raw: str) -> str:
     if "&#" in raw:
         # `unescape` fails on numbers of thousands of digits.
-        raw = re.sub(r"&#[0-9]{8,};?", "�", re.sub(r"&#0+(?=[0-9])", "&#", raw))
+        raw = re.sub(r"&#[0-9]{8,};?", "\ufffd", re.sub(r"&#0+(?=[0-9])", "&#", raw))
     return unescape(raw)

@@ -41,6 +41,8 @@ _PUNCTUATION = re.compile("[.,;:!?…。、，！？؟،।]")
 
 # The share of a path's ratios that reaches the next path, out of a region and into one.
 _OUTWARD, _INWARD = 0.2, 0.8
+# How many times text counts where the markup hints at the story, or declares it with its title.
+_HINT, _TITLED_STORY = 3, 50
 
 
 def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
@@ -98,7 +100,7 @@ class _Outline:
 
 def extract(html: str, threshold: float = THRESHOLD) -> str:
     """The `main_text` of one page."""
-    page = Page(html.removeprefix("﻿"))
+    page = Page(html.removeprefix("\ufeff"))
     outline = _Outline(page)
     path_of = _paths(_without_furniture(page, outline), outline)
     blocks = [block for block in page.blocks if block.element in path_of]
@@ -133,28 +135,28 @@ def _without_furniture(page: Page, outline: _Outline) -> list[Element]:
     return list(in_story)
 
 
-def _focus(elements: list[Element], outline: _Outline) -> tuple[Element, float]:
-    """The element at which the markup points, and the weight of the text outside it."""
-    declared = [element for element in elements if element.tag in ("article", "main")]
-    titled = [element for element in declared if element in outline.titled]
-    if stories := [element for element in titled if element.tag == "article"] or titled:
-        return stories[0], 0.02
-    if declared:
-        return max(declared, key=outline.chars.__getitem__), 0.2
-    around_titles = [e for e in elements if e in outline.titled and outline.blocks[e] > 1]
-    return (around_titles or elements[:1])[-1], 0.3
+def _emphasis(elements: list[Element], outline: _Outline) -> dict[Element, float]:
+    """Weights for the elements at which the markup points: a declared story, and the title's."""
+    weights = {}
+    if around_titles := [e for e in elements if e in outline.titled and outline.blocks[e] > 1]:
+        weights[around_titles[-1]] = _HINT
+    for tag in ("main", "article"):
+        if declared := [element for element in elements if element.tag == tag]:
+            story = max(declared, key=lambda e: (e in outline.titled, outline.chars[e]))
+            weights[story] = _TITLED_STORY if story in outline.titled else _HINT
+    return weights
 
 
 def _paths(elements: list[Element], outline: _Outline) -> dict[Element, _Path]:
     """Each element's path. A step is a tag with its names, or one region of several blocks."""
-    focus, outside_weight = _focus(elements, outline)
+    emphasis = _emphasis(elements, outline)
     path_of, by_steps = {}, {}
     for element in elements:
         parent, names = path_of.get(element.parent), re.sub("[0-9]+", "", element.names)
         is_apart = element.tag in _REGIONS and outline.blocks[element] > 1
-        step = element if is_apart or element is focus else (element.tag, names)
+        step = element if is_apart or element in emphasis else (element.tag, names)
         if (parent, step) not in by_steps:
-            weight = 1 if element is focus else parent.weight if parent else outside_weight
+            weight = emphasis.get(element, 1) * (parent.weight if parent else 1)
             in_article = element.tag == "article" or bool(parent and parent.in_article)
             by_steps[parent, step] = _Path(parent, element, weight, in_article)
         path_of[element] = by_steps[parent, step]

@@ -27,6 +27,7 @@ _LEGAL_WORDS = (
 )
 # Legal lines with at most this many others between them form one notice.
 _GAP_LINES = 4
+_SENTENCE_END = r"(?<=\.) (?=[A-Z])"
 
 _MATCH = ("is_grant", "evidence", "license", "similarity")
 
@@ -58,9 +59,9 @@ def scan_licenses(
     )
     without_texts = described.withColumn("input", F.col("input").dropFields("text"))
     keyed = without_texts.withColumn("wording", _digest(F.to_json("notices")))
-    scanned = materialize(keyed, "license-notices")
 
     with Scratch(spark, "licenses") as scratch:
+        scanned = scratch.save(keyed)
         wordings = scanned.select("wording", "notices").distinct()
         templates = built_in_templates(spark) if templates is None else templates
         matches = _best_matches(wordings, templates, min_similarity, scratch)
@@ -69,7 +70,7 @@ def scan_licenses(
         stated = scratch.save(own.withColumn("license", F.coalesce("license", unrecognized)))
         nearest = scratch.save(_nearest_license_files(stated, scratch))
         placed = lookup_join(stated, nearest, ["repository", "directory"], "left")
-        return materialize(_resolved(placed), "licenses").transform(_with_input)
+        return materialize(_resolved(placed), "licenses")
 
 
 def _digest(text: Column | str) -> Column:
@@ -90,7 +91,7 @@ def _notices(text: Column, is_license_file: Column) -> Column:
             firsts = F.filter(legal, lambda number, at: is_edge(number, F.get(legal, at - 1)))
             lasts = F.filter(legal, lambda number, at: is_edge(number, F.get(legal, at + 1)))
             single = F.transform(legal, lambda number: lines[number])
-            sentences = F.flatten(F.transform(single, lambda line: F.split(line, r"(?<=\.) (?=[A-Z])")))
+            sentences = F.flatten(F.transform(single, lambda line: F.split(line, _SENTENCE_END)))
             legal_sentences = F.filter(sentences, lambda sentence: sentence.rlike(_LEGAL_WORDS))
             return F.concat(single, legal_sentences, F.zip_with(firsts, lasts, text_between))
 
@@ -107,7 +108,7 @@ def _terms(text: Column | str) -> Column:
     plain = F.regexp_replace(plain, r"\b(?:the|a|an|v|version)\b|v(?=\d)|(?<=\d)\.0\b", " ")
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
     return bind(F.regexp_extract_all(plain, F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0), with_pairs)
@@ -127,12 +128,14 @@ def _template_index(templates: DataFrame, scratch: Scratch) -> tuple[DataFrame,
     named = usable.withColumn("template", F.xxhash64("license", "text"))
     terms = scratch.save(_term_frequencies(named, "license", "template"))
     licenses = terms.select("license").distinct().count()
-    rarities = terms.groupBy("term").agg(F.log1p(licenses / F.count_distinct("license")).alias("idf"))
+    idf = F.log1p(licenses / F.count_distinct("license"))
+    rarities = terms.groupBy("term").agg(idf.alias("idf"))
     weighted = terms.join(rarities, "term").withColumn("weight", F.col("frequency") * F.col("idf"))
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     posting = F.struct("license", "template", (F.col("weight") / F.col("norm")).alias("unit"))
-    index = weighted.join(norms, "template").groupBy("term", "idf")
-    return scratch.save(index.agg(F.collect_list(posting).alias("postings"))), F.log1p(F.lit(licenses))
+    by_term = weighted.join(norms, "template").groupBy("term", "idf")
+    index = scratch.save(by_term.agg(F.collect_list(posting).alias("postings")))
+    return index, F.log1p(F.lit(licenses))
 
 
 def _best_matches(
@@ -190,15 +193,10 @@ def _resolved(placed: DataFrame) -> DataFrame:
     own = F.struct(*_MATCH, F.col("input.path").alias("license_path"))
     grant = F.when(inherits, F.col("handed_down")).when(F.isnotnull("license"), own)
     origin = F.when(inherits, "inherited").when(F.isnotnull("license"), "own")
-    return placed.select("input", grant.alias("grant"), origin.alias("origin"))
-
-
-def _with_input(resolved: DataFrame) -> DataFrame:
-    grant = F.col("grant")
     return unpacked(
-        resolved,
+        placed,
         license=grant.license,
         similarity=grant.similarity,
-        origin=F.col("origin"),
+        origin=origin,
         license_path=grant.license_path,
     )

@@ -3,13 +3,13 @@
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
     ("Latin", "female"): """alice amanda ana angela anna barbara camille carmen charlotte claire
-        claudia elena elizabeth emily emma hannah isabel jane jennifer jessica julia karen laura lisa
-        linda lucía maria maría marie mary monika nancy nathalie olivia patricia petra sabine sarah
-        sofia sophie susan ursula""".split(),
+        claudia elena elizabeth emily emma hannah isabel jane jennifer jessica julia karen laura
+        lisa linda lucía maria maría marie mary monika nancy nathalie olivia patricia petra sabine
+        sarah sofia sophie susan ursula""".split(),
     ("Latin", "male"): """andreas andrew anthony antonio bob brian carlos charles daniel david
-        françois george hans jacques james javier john josé joseph juan jürgen kevin klaus luis lukas
-        matthew michael miguel nicolas pablo paul peter pierre richard robert stefan steven thomas
-        william wolfgang""".split(),
+        françois george hans jacques james javier john josé joseph juan jürgen kevin klaus luis
+        lukas matthew michael miguel nicolas pablo paul peter pierre richard robert stefan steven
+        thomas william wolfgang""".split(),
     ("Cyrillic", "female"): "анна елена ирина мария наталья ольга светлана татьяна".split(),
     ("Cyrillic", "male"): "александр алексей андрей дмитрий иван михаил николай сергей".split(),
     ("Greek", "female"): "αικατερίνη βασιλική δήμητρα ελένη μαρία σοφία".split(),

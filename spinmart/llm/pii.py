@@ -1,8 +1,8 @@
 """Replacing personal data with realistic stand-ins, consistently over a whole corpus.
 
 A stand-in is a keyed function of its entity, so all mentions agree without any lookup. A first pass
-lists the distinct entities and checks their stand-ins for collisions: one that equals a real entity,
-or another's stand-in, is drawn again. Only those few redraws are joined back to the texts.
+lists the distinct entities and checks their stand-ins for collisions: one that equals a real
+entity, or another's stand-in, is drawn again. Only those few redraws are joined back to the texts.
 """
 
 import logging
@@ -89,11 +89,13 @@ def _redraws(entities: DataFrame, surrogates: Surrogates, scratch: Scratch) -> D
     pending = scratch.save(entities.where(~F.col("entity").startswith("given_name:")))
     taken, settled = [pending.select(F.col("entity").alias("drawn"))], []
     for attempt in range(_MOST_DRAWS):
-        draw = map_slices("entity", partial(_drawn, surrogates=surrogates, attempt=attempt), "string")
-        draws = scratch.save(pending.select("entity", draw.alias("drawn")))
+        draw = partial(_drawn, surrogates=surrogates, attempt=attempt)
+        drawn = map_slices("entity", draw, "string").alias("drawn")
+        draws = scratch.save(pending.select("entity", drawn))
+        # A value that is taken has no entity here, and so comes before all who draw it.
         blocked = union_all(taken).join(draws, "drawn", "left_semi")
-        first = F.row_number().over(Window.partitionBy("drawn").orderBy(F.asc_nulls_first("entity")))
-        claims = union_all([draws, blocked]).withColumn("is_free", first == 1)
+        rivals = Window.partitionBy("drawn").orderBy(F.asc_nulls_first("entity"))
+        claims = union_all([draws, blocked]).withColumn("is_free", F.row_number().over(rivals) == 1)
         claims = scratch.save(claims.where(F.isnotnull("entity")))
 
         taken.append(claims.where("is_free").select("drawn"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spinmart.llm.batches import as_lists, from_lists, map_slices, offsets_of
 from spinmart.operators.components import with_component
-from spinmart.operators.frames import empty_frame
+from spinmart.operators.frames import empty_frame, select_once
 from spinmart.operators.joins import lookup_join
 from spinmart.storage.scratch import Scratch
 
@@ -96,7 +96,8 @@ class PrefixJoin:
         # A part whose size differs between the two suffixes holds a shingle that one of them lacks.
         unshared = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in _PARITIES)
         by_suffix = suffices(F.shiftright(F.col("rest") + F.col("other_rest") - unshared, 1))
-        return by_length & by_position & by_suffix & (F.col("component") != F.col("other_component"))
+        are_apart = F.col("component") != F.col("other_component")
+        return are_apart & by_length & by_position & by_suffix
 
     def _is_early(self) -> Column:
         """Whether an entry lies in the shorter prefix that the smaller set of a link needs."""
@@ -104,7 +105,8 @@ class PrefixJoin:
 
     def _pairs(self, met: DataFrame) -> DataFrame:
         ids = ("set_id", "other_set_id")
-        return met.where(self._may_link()).select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct()
+        passed = met.where(self._may_link()).select(F.least(*ids), F.greatest(*ids))
+        return passed.toDF(*ids).distinct()
 
     def _untried(self, pairs: DataFrame, tried: DataFrame) -> DataFrame:
         return self._save(pairs.join(tried, tried.columns, "left_anti"))
@@ -125,17 +127,14 @@ class PrefixJoin:
         return self._pairs(met.where(in_order))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        both = _with_both(pairs, self._sets)
-        sizes = both.select(
+        sizes = select_once(
+            _with_both(pairs, self._sets),
             *pairs.columns,
+            F.size(F.array_intersect("shingles", "other_shingles")).cast("long").alias("n_common"),
             (F.size("shingles") + F.size("other_shingles")).alias("n_both"),
-            F.explode(F.array(F.size(F.array_intersect("shingles", "other_shingles")))).alias("n"),
         )
-        common = F.col("n").cast("bigint")
-        measured = sizes.select(
-            *pairs.columns, common.alias("n_common"), (F.col("n_both") - common).alias("n_union")
-        )
-        return self._save(measured.where(100 * F.col("n_common") >= self._percent * F.col("n_union")))
+        measured = sizes.withColumn("n_union", F.col("n_both") - F.col("n_common")).drop("n_both")
+        return self._save(measured.where(f"100 * n_common >= {self._percent} * n_union"))
 
     def _merged(self, labels: DataFrame, pairs: DataFrame, has_components: bool) -> DataFrame:
         """The labels after the pairs that verify have joined their components."""

@@ -90,7 +90,8 @@ def judge(text: Column | str, thresholds: Sequence[Threshold] = THRESHOLDS) -> C
         failed = F.array_compact(F.array(*failures).cast("array<string>"))
         return F.struct(counts.alias("counts"), failed.alias("failed"))
 
-    return bind(text_counts(text, [*BASE_COUNTS, *(rule.statistic for rule in thresholds)]), verdict)
+    needed = [*BASE_COUNTS, *(rule.statistic for rule in thresholds)]
+    return bind(text_counts(text, needed), verdict)
 
 
 def drop_junk(

@@ -100,7 +100,7 @@ def _deal(
 ) -> Iterator[pa.RecordBatch]:
     """One row per slice and bucket. An owner is a place in the roster, which one row carries."""
     for texts in text_slices(batches):
-        sets = {xxh3_128_digest(hashes): hashes for hashes in shingler.sets_of(texts) if len(hashes)}
+        sets = {xxh3_128_digest(own): own for own in shingler.sets_of(texts) if len(own)}
         if not sets:
             continue
         roster = np.array([(digest, len(hashes)) for digest, hashes in sets.items()], _ROSTER)

@@ -117,7 +117,7 @@ def _repeat_words(words: Column) -> Column:
     """
     count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
     windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(REPEAT_WINDOW)))
-    position_bits = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(count))) - 1
+    position_bits = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(count))) - 1
     starts = bind(position_bits, lambda bits: bind(windows, lambda of: _repeat_starts(of, bits)))
 
     def covered(starts: Column) -> Column:
@@ -137,7 +137,8 @@ def _repeat_starts(windows: Column, position_bits: Column) -> Column:
 
     def in_order(keys: Column) -> Column:
         def has_twin(at: Column) -> Column:
-            return keys[at].bitwiseXOR(F.get(keys, at + 1)).bitwiseOR(position_bits) == position_bits
+            differing = keys[at].bitwiseXOR(F.get(keys, at + 1))
+            return differing.bitwiseOR(position_bits) == position_bits
 
         def positions(at: Column) -> Column:
             both = (F.bitwise_not(keys[at + step]).bitwiseAND(position_bits) for step in (0, 1))

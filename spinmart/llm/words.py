@@ -15,12 +15,12 @@ _MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def splitting_at(separators: bytes) -> bytes:
-    """A table for `hash_words` that ends words at these ASCII bytes and puts A to Z in lower case."""
+    """A table for `hash_words` that ends words at these ASCII bytes and lowers A to Z."""
     return bytes.maketrans(separators, b" " * len(separators)).lower()
 
 
 def hash_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of some texts, end to end, and the offsets at which the texts begin."""
+    """The hashes of all the words, end to end, and the offsets at which the texts begin."""
     parts = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     data = b" ".join([b"", *parts, b" " * 8]).translate(table)
     is_blank = np.frombuffer(data, np.uint8) == ord(" ")
@@ -30,7 +30,8 @@ def hash_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
     def chunks(words: slice | np.ndarray, done: int) -> np.ndarray:
-        return eight_bytes_at[starts[words] + done] & _LOW_BYTES.take(lengths[words] - done, mode="clip")
+        within_word = _LOW_BYTES.take(lengths[words] - done, mode="clip")
+        return eight_bytes_at[starts[words] + done] & within_word
 
     hashes = _mixed(_mixed(lengths.astype(np.uint64)) ^ chunks(slice(None), 0))
     longer = np.flatnonzero(lengths > 8)

@@ -2,8 +2,6 @@
 
 from random import Random
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support import frame
@@ -40,10 +38,3 @@ def write_table(data_dir, name: str, rows) -> str:
     """Store a frame as a table of a data folder, and return the folder."""
     pq.write_table(rows.toArrow(), data_dir / f"{name}.parquet")
     return str(data_dir)
-
-
-def run_sql(data_dir, name: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL on one table of a data folder."""
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return connection.sql(sql).to_arrow_table()

@@ -69,7 +69,7 @@ def test_edited_copies_score_as_if_every_pair_were_aligned(spark, block_chars):
 
 def test_a_copy_is_located_whatever_its_case_punctuation_and_form(spark):
     items = ["Which café opens first, the red one or the blue one?", "这是一个用来测试的问题"]
-    copy = "WHICH café opens\nfirst:the “red” one, or the ｂｌｕｅ one"
+    copy = "WHICH cafe\u0301 opens\nfirst:the “red” one, or the ｂｌｕｅ one"
     texts = [f"𝄞 -- {copy} and so on", "他说这是一个用来测试的问题。", "the red one or the other"]
     (first,), (second,), none = leaks_of(spark, texts, items)
     assert texts[0][first.start : first.end] == copy

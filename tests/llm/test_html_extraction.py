@@ -22,9 +22,12 @@ LAYOUTS = {
         <aside>{ESSAY}</aside><footer>{NOTE}</footer></article><div>{ESSAY}</div></main>""",
     "class names": f"""<div class="page has-sidebar"><div id="cookieBanner">{ESSAY}</div>
         <div class="post">{BODY}<div class="ad-slot">{NOTE}</div><form>{NOTE}</form></div>
-        <section id="comments"><article>{ESSAY}</article><article>{ESSAY}</article></section></div>""",
+        <section id="comments"><article>{ESSAY}</article><article>{ESSAY}</article>
+        </section></div>""",
     "no hints": f"""<div>{MENU}</div><div><div><p>{NOTE}</p></div><div>{BODY}</div>
         <div><div><p>{NOTE}</p></div><div><p>{NOTE}</p></div></div></div><p>{NOTE}</p>""",
+    "comments as articles": f"<div>{BODY}</div><div><article>{STORY[1][:120]}</article></div>",
+    "comments in main": f"<main><div>{BODY}</div><div><p>{STORY[1]}</p></div></main>",
     "a layout table": f"<table><tr><td>{MENU}<td>{BODY}<td>{NOTE}<tr><td>{NOTE}</table>",
     "bare body": f"<body><div>{NOTE}</div>{BODY}<div>{NOTE}</div></body>",
     "a form around all": f'<form><div class="menu">{MENU}</div><div>{BODY}</div></form>',
@@ -53,14 +56,14 @@ def test_ratios_alone_choose_between_paths_and_the_threshold_sets_how_many():
     "markup, text",
     [
         ("<p>a &amp;\n\t b&nbsp;&#x1D11E;&lt;p&gt;&eacute</p>", "a & b 𝄞<p>é"),
-        ('<p>un<b>bro</b>ken and <a href="/" title="a > b">linked</a> text', "unbroken and linked text"),
+        ('<p>un<b>bro</b>ken, <a href="/" title="a > b">linked</a> text', "unbroken, linked text"),
         ('<p>a<script>x = "</p>"</script><!-- <p>b --><STYLE>p{}</style > c</p>', "a c"),
         ("<p>one<br>line<br> <br>two", "one line\n\ntwo"),
         ("<p>1 < 2 <3</p></div></b>", "1 < 2 <3"),
         ('<p>a<span hidden>b</span><button>c</button></p><p style="display: none">d', "a"),
         ("<article><header><h1>T</h1></header><table><tr><td>1<td>2</table>", "T\n\n1\n\n2"),
         ("<p>cut <a href='x", "cut"),
-        ("<p>&#" + "9" * 5_000 + ";", "�"),
+        ("<p>&#" + "9" * 5_000 + ";", "\ufffd"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
         ("plain words", "plain words"),
     ],
@@ -72,7 +75,8 @@ def test_markup(markup, text):
 
 def test_null_empty_huge_and_deep_pages(spark):
     pages = [None, "", "<div>" * 50_000 + "deep", "<p><b>a</i>" * 100_000, "<a " * 100_000]
-    assert values(spark, pages, main_text("text")) == ["", "", "deep", "\n\n".join("a" * 100_000), ""]
+    texts = ["", "", "deep", "\n\n".join("a" * 100_000), ""]
+    assert values(spark, pages, main_text("text")) == texts
     assert values(spark, [], main_text("text")) == []
 
 
@@ -90,5 +94,6 @@ def test_sample_pages_give_their_whole_article(spark, data_root):
 
 def test_repeated_rows_stay_and_a_text_column_is_replaced(spark, tmp_path):
     schema = "page_id bigint, url string, html string, text string"
-    data_dir = write_table(tmp_path, "pages", frame(spark, schema, [(None, None, "<p>𝄞", "old")] * 2))
+    pages = frame(spark, schema, [(None, None, "<p>𝄞", "old")] * 2)
+    data_dir = write_table(tmp_path, "pages", pages)
     assert rows_of(page_texts(spark, data_dir)) == [(None, None, "𝄞", 1)] * 2

@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from spinmart.llm.license_templates import HEADERS, RIGHTS_RESERVED, read_templates
+from spinmart.llm.license_templates import HEADERS, read_templates
 from spinmart.llm.licenses import UNRECOGNIZED, scan_licenses
 from tests.llm.support import paragraph
 from tests.support import assert_same_rows, frame, rows_of, write_files
@@ -16,7 +16,7 @@ FILES = "repository string, path string, text string"
 
 
 def as_comment(header):
-    lines = ["Copyright 2018 A Made-Up Company. All rights reserved.", "", *textwrap.wrap(header, 70)]
+    lines = ["Copyright 2018 Made-Up Ltd. All rights reserved.", "", *textwrap.wrap(header, 70)]
     return "/*\n" + "".join(f" * {line}\n" for line in lines) + " */\nint main() { return 0; }\n"
 
 
@@ -80,4 +80,5 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, tmp_path):
 
 
 def test_no_files_and_no_templates(spark):
-    assert scan_licenses(frame(spark, FILES, []), frame(spark, "license string, text string", [])).isEmpty()
+    templates = frame(spark, "license string, text string", [])
+    assert scan_licenses(frame(spark, FILES, []), templates).isEmpty()

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, frame, rows_of
 
 def shingles_of(text, n):
     words = (text or "").encode().lower().split()
-    return frozenset(tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words))))
+    starts = range(max(len(words) - n + 1, bool(words)))
+    return frozenset(tuple(words[at : at + n]) for at in starts)
 
 
 def links_of(sets, percent):
@@ -58,7 +59,7 @@ def families(random):
 
 def test_classes_equal_brute_force(spark):
     ladder = [" ".join(map(str, range(length))) for length in (7, 8, 9, 11)]
-    short = [None, "", " \n", None, "a b", "A\tB ", "a b c", "É", "é", "a b", "x " * 5, "x " * 900]
+    short = [None, "", " \n", None, "a b", "A\tB ", "a b c", "É", "é", "a\u00a0b", "x " * 5, "x " * 900]
     long = prose(Random(0), 60_000)
     texts = [*families(Random(1)), *ladder, *short, " ".join(long), " ".join(long[9_000:])]
     assert_same_rows(duplicate_classes(docs_of(spark, texts)), classes_of(texts))
@@ -107,7 +108,7 @@ def test_unrelated_texts_are_proven_isolated(spark):
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     one, two, three = (" ".join(prose(Random(seed), 80)) for seed in range(3))
-    stay = [(3, one + " more", "a"), (3, two, "b"), (None, three, "c"), (8, None, "d"), (8, None, "d")]
+    stay = [(3, one + " more", "a"), (3, two, "b"), (None, three, "c"), *[(8, None, "d")] * 2]
     go = [(None, one, "e"), (5, one, "f"), stay[0], stay[1], stay[2]]
     docs = frame(spark, "doc_id bigint, text string, row string", go + stay)
     kept = drop_near_duplicates(docs.withColumn("input", F.lit(1)))

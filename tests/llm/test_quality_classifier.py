@@ -32,7 +32,9 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, data_root, tmp_p
 def test_a_conjunction_is_learned_from_a_bounded_sample_by_few_rules(spark):
     random = Random(1)
     kinds = [(random.random() < 0.5, random.random() < 0.5) for _ in range(600)]
-    texts = [" ".join(prose(random, 150 if long else 30) + ["2018"] * 8 * dated) for long, dated in kinds]
+    texts = [
+        " ".join(prose(random, 150 if long else 30) + ["2018"] * 8 * dated) for long, dated in kinds
+    ]
     labels = [(doc_id, int(all(kind))) for doc_id, kind in enumerate(kinds)]
     docs = docs_of(spark, texts)
     model = fit(docs, frame(spark, LABELS, labels[:400] * 2), max_training_rows=300)

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 
 from spinmart.llm import quality_rules, tables
 from spinmart.llm.quality_rules import Threshold, drop_junk, judge, quality_verdicts
-from tests.llm.support import docs_of, paragraph, prose, run_sql, values, write_table
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.llm.support import docs_of, paragraph, prose, values, write_table
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 
 def assert_counts_equal_sql(spark, data_dir):
-    expected = run_sql(data_dir, "documents", quality_rules.BASE_COUNTS_SQL)
+    expected = run_sql(data_dir, quality_rules.BASE_COUNTS_SQL)
     assert_same_rows(quality_verdicts(spark, str(data_dir)).select(expected.schema.names), expected)
 
 
 def test_counts_of_awkward_texts_equal_their_sql(spark, tmp_path):
     random = Random(1)
-    parts = ["a ", "a ", "b ", "a\n", "𝄞#\t", "\r\n", "\v", "a ", " ", "<|>\f", "\n\n"]
+    parts = ["a ", "a ", "b ", "a\n", "𝄞#\t", "\r\n", "\v", "a\u00a0", "\u2028", "<|>\f", "\n\n"]
     texts = ["".join(random.choices(parts, k=random.randrange(70))) for _ in range(400)]
-    texts += [None, "", " \n ", "a " * 5, "a " * 6, "a b c d e " * 40_000, paragraph(random, 50_000)]
-    docs = docs_of(spark, texts)
+    texts += [None, "", " \n ", "a " * 5, "a " * 6, "a b c d e " * 40_000]
+    docs = docs_of(spark, [*texts, paragraph(random, 50_000)])
     assert_counts_equal_sql(spark, write_table(tmp_path, "documents", docs.union(docs.limit(3))))
 
 

@@ -18,8 +18,8 @@ from tests.llm.support import docs_of, paragraph, values, write_table
 from tests.support import assert_same_rows, rows_of
 
 PARTS = [
-    *" \n\t\r 　\x85\x1f\0'sStrevlmd1²é𝄞中!<|>-=",
-    *["  ", " ", "\n\n", "'re", "'ll", " the", "aaaa", "0000", "<|endoftext|>", "<|endof", "é"],
+    *" \n\t\r\u00a0\u3000\x85\x1f\0'sStrevlmd1²é𝄞中!<|>-=",
+    *["  ", " ", "\n\n", "'re", "'ll", " the", "aaaa", "0000", "<|endoftext|>", "<|endof", "e\u0301"],
 ]
 
 
@@ -95,7 +95,8 @@ def test_budgets_of_a_corpus(spark, corpus, library):
         (doc_id, len(text.encode()), len(ids), len(ids) > 1024)
         for (doc_id, text), ids in zip(docs, ids_of(library, (text for _, text in docs)))
     ]
-    assert_same_rows(token_counts.token_budgets(spark, data_dir).drop("chars_within_limit"), expected)
+    budgets = token_counts.token_budgets(spark, data_dir)
+    assert_same_rows(budgets.drop("chars_within_limit"), expected)
 
 
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, library):
@@ -110,7 +111,8 @@ def test_truncation_takes_the_longest_prefix_that_fits(spark, vocabulary, librar
     text = "Straightforward  internationalization, 𝄞 they're"
     counts = list(map(len, ids_of(library, (text[:end] for end in range(len(text) + 1)))))
     budgets = range(-1, max(counts) + 2)
-    counted = docs_of(spark, [text]).withColumn("counts", token_counts.prefix_counts("text", vocabulary))
+    stored = token_counts.prefix_counts("text", vocabulary)
+    counted = docs_of(spark, [text]).withColumn("counts", stored)
     cuts = counted.select(*(token_counts.truncate("text", "counts", budget) for budget in budgets))
     longest = [max(end for end, n in enumerate(counts) if n <= budget) for budget in budgets[1:]]
     assert list(cuts.first()) == [None, *(text[:end] for end in longest)]
@@ -120,7 +122,7 @@ def test_no_rows_and_bytes_that_are_no_text(spark, vocabulary, library):
     assert values(spark, [], bpe.encode("text", vocabulary)) == []
     assert values(spark, [], token_counts.prefix_counts("text", vocabulary)) == []
     broken = F.unhex("text").cast("string")
-    assert values(spark, ["61ff"], bpe.encode(broken, vocabulary)) == ids_of(library, ["a�"])
+    assert values(spark, ["61ff"], bpe.encode(broken, vocabulary)) == ids_of(library, ["a\ufffd"])
 
 
 def test_other_kinds_of_vocabulary_are_refused():

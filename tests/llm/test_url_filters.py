@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spinmart.llm import url_filters
 from spinmart.llm.url_filters import RULE_SCHEMA, judge_urls, url_verdicts
-from tests.llm.support import run_sql, write_table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.support import write_table
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 AWKWARD_URLS = [
     None,
@@ -31,14 +31,15 @@ AWKWARD_URLS = [
 def test_awkward_and_sample_urls_equal_their_sql(spark, tmp_path, data_root):
     pages = frame(spark, "page_id bigint, url string", [*enumerate(AWKWARD_URLS), (None, None)] * 2)
     for data_dir in (write_table(tmp_path, "pages", pages), str(data_root / "sf0.01")):
-        expected = run_sql(data_dir, "pages", url_filters.URL_VERDICTS_SQL)
+        expected = run_sql(data_dir, url_filters.URL_VERDICTS_SQL)
         assert_same_rows(url_verdicts(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("short_hashes_clash", [False, True])
 def test_a_long_list_equals_brute_force(spark, without_broadcasts, monkeypatch, short_hashes_clash):
     if short_hashes_clash:
-        monkeypatch.setattr(url_filters, "_short_hash", lambda: F.expr("hash(digest) % 2 short_hash"))
+        one_bit = F.expr("hash(digest) & 1 AS short_hash")
+        monkeypatch.setattr(url_filters, "_short_hash", lambda: one_bit)
     random = Random(1)
 
     def site(most):
