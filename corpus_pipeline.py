@@ -1,14 +1,17 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymize and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return rows of the same columns.
+but the last return rows of the same columns. To run them: `corpus_pipeline.py DATA_DIR OUTPUT`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.llm import bpe, decontamination, near_duplicates, pii, quality_rules, tables
 from spinmart.llm.vocabulary import default_vocabulary
+from spinmart.session import build_session
 from spinmart.storage.scratch import Scratch, materialize
 
 
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its result to a new one."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
