@@ -297,5 +297,5 @@ def _parser() -> ArgumentParser:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     commands.choices["query"].add_argument("--output", help="new folder for the result, as Parquet")
-    commands.choices["check"].add_argument("--database", help="database whose tables the suite names")
+    commands.choices["check"].add_argument("--database", help="database of the suite's tables")
     return parser

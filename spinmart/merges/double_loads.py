@@ -14,7 +14,7 @@ REMOVED = Table("songplay_removed", {**SONGPLAY.columns, "kept_id": "bigint"})
 
 
 def remove_copies(database: Database) -> None:
-    """Of fact rows that differ only in their id, keep the smallest and move the others to `REMOVED`.
+    """Of fact rows that differ only in their id, keep the smallest and move the rest to `REMOVED`.
 
     Copies are recorded before the fact is replaced, and never twice, so a stopped repair loses no
     row and can be run again. A fact without copies is not rewritten.

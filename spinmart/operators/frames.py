@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SCAN_NODES = {"LogicalRelation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+_SCAN_NODES = set("LogicalRelation LocalRelation Range Project Filter Generate Union".split())
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -54,6 +54,7 @@ def is_plain_scan(rows: DataFrame) -> bool:
         name, children = node.nodeName(), node.children()
         if name == "Join":
             return "broadcast" in node.hint().rightHint().toString() and is_plain(node.left())
-        return name in _SCAN_NODES and all(map(is_plain, map(children.apply, range(children.size()))))
+        inputs = map(children.apply, range(children.size()))
+        return name in _SCAN_NODES and all(map(is_plain, inputs))
 
     return is_plain(rows._jdf.queryExecution().optimizedPlan())

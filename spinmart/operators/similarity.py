@@ -58,7 +58,8 @@ def nearest_by_jaccard(
             offers = scratch.save(_leaders(askers, "crowds", count))
             guesses = _scored(_guesses(askers, offers, count), F.lit(0), min_shared)
             nearest = scratch.save(_best_of_both(nearest, guesses, count))
-            nearest = _best_of_both(nearest, _winners(askers, offers, nearest, count, min_shared), count)
+            winners = _winners(askers, offers, nearest, count, min_shared)
+            nearest = _best_of_both(nearest, winners, count)
         return materialize(nearest.select("item", "rank", *_NEIGHBOUR[1:]), "neighbours")
 
 
@@ -72,10 +73,11 @@ def _items(members: DataFrame, crowds: list, min_shared: int) -> DataFrame:
         F.expr(f"bit_or(IF(crowd DIV 64 = {word}, shiftleft(1L, crowd), 0L)) AS mask_{word}")
         for word in range(len(crowds) // 64 + 1)
     ]
+    smallest_first = F.sort_array(F.collect_list("crowd"))
     return (
         members.withColumn("crowd", number)
         .groupBy("item")
-        .agg(F.count("*").alias("reach"), F.sort_array(F.collect_list("crowd")).alias("crowds"), *masks)
+        .agg(F.count("*").alias("reach"), smallest_first.alias("crowds"), *masks)
         .where(F.col("reach") >= min_shared)
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -116,8 +118,10 @@ def _scored(pairs: DataFrame, met: Column, min_shared: int) -> DataFrame:
     """Add `other`, `shared` and `similarity`, given in how many ordinary groups the items met."""
     shared = sum(map(F.bit_count, _common_masks(pairs)), met)
     similarity = shared / (F.col("reach") + F.col("other_reach") - shared)
-    values = {"other": F.col("other_item"), "shared": shared.cast("bigint"), "similarity": similarity}
-    return pairs.where((shared >= min_shared) & (F.col("id") != F.col("other_id"))).withColumns(values)
+    kept = pairs.where((shared >= min_shared) & (F.col("id") != F.col("other_id")))
+    return kept.withColumns(
+        {"other": F.col("other_item"), "shared": shared.cast("bigint"), "similarity": similarity}
+    )
 
 
 def _best(scored: DataFrame, count: int) -> DataFrame:
@@ -168,14 +172,15 @@ def _winners(
     )
     offers = offers.select("*", F.explode("crowds").alias("crowd"), band("reach").alias("band"))
     on = ["crowd", "band"]
-    met = lookup_join(askers.drop("crowds"), _as_others(offers.drop("crowds"), *on), on, repeats=True)
+    others = _as_others(offers.drop("crowds"), *on)
+    met = lookup_join(askers.drop("crowds"), others, on, repeats=True)
     wins_tie = F.isnull("last") | (F.col("other") < F.col("last"))
     wins = (F.col("similarity") > bar) | (F.col("similarity") == bar) & wins_tie
     return _scored(met.where(_is_first_common_crowd(met)), F.lit(0), min_shared).where(wins)
 
 
 def _is_first_common_crowd(pairs: DataFrame) -> Column:
-    earlier = "CASE sign(crowd DIV 64 - {}) WHEN 1 THEN -1L WHEN 0 THEN ~shiftleft(-1L, crowd) ELSE 0L END"
+    earlier = "IF(crowd DIV 64 = {0}, ~shiftleft(-1L, crowd), IF(crowd DIV 64 > {0}, -1L, 0L))"
     return all_of(
         common.bitwiseAND(F.expr(earlier.format(word))) == 0
         for word, common in enumerate(_common_masks(pairs))

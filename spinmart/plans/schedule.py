@@ -50,7 +50,7 @@ def attempt_all(
 
     Returns each `attempt`'s report, with its `run_date` and each table's `row_count` after it.
     """
-    reports = []
+    checked, reports = [table for table in TABLES if table.name in checks], []
     for number, (run_time, replace) in enumerate(attempts, 1):
         try:
             report = hourly.run(
@@ -58,7 +58,7 @@ def attempt_all(
             )
         except CheckFailed as failure:
             report = failure.report
-        sizes = {table.name: database.read(table).count() for table in TABLES if table.name in checks}
+        sizes = {table.name: database.read(table).count() for table in checked}
         size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
         context = {
             "attempt": F.lit(number),

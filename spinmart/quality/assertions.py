@@ -116,7 +116,8 @@ def _measure(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
         lambda found: f"{{{fields[found[0]]}}}" if found[0] in fields else found[0] * 2,
         check.sql,
     )
-    result = tables["table"].sparkSession.sql(template, **dict(zip(fields.values(), tables.values())))
+    frames = dict(zip(fields.values(), tables.values()))
+    result = tables["table"].sparkSession.sql(template, **frames)
     result = result.toDF(*(f"cell_{number}" for number in range(len(result.columns))))
     cell, expected = F.first("cell_0"), check.expected
     return result.limit(1).agg(

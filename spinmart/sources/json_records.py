@@ -197,14 +197,15 @@ def _extract(records: DataFrame, sources: list[_Source]) -> DataFrame:
 def _spellings(keys: list[str]) -> Column:
     """The numbers, arrays and objects under `keys` as written: 1.50, not the parser's 1.5.
 
-    One walk over the record's tokens keeps track of the depth, and notes where top-level values lie.
+    One walk over the record's tokens tracks the depth, and notes where top-level values lie.
     """
 
     def step(state: Column, token: Column) -> Column:
         is_top = state.depth == 1
         ends_value = is_top & token.isin(",", "}")
         key = F.get(F.map_keys("members"), state.member)
-        value = F.trim(F.substr("raw_record", state.start, state.at - state.start), F.lit(" \t\n\r"))
+        written = F.substr("raw_record", state.start, state.at - state.start)
+        value = F.trim(written, F.lit(" \t\n\r"))
         is_noted = ends_value & key.isin(keys) & ~value.startswith('"') & (value != "null")
         noted = F.map_concat(state.found, F.create_map(key, value))
         nesting = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")

@@ -162,10 +162,11 @@ class FileStore:
         if scan is None:
             return self._records(None, keys)
         listed = files.input_files(scan).select("value", self._relative("value")).where(is_chosen)
-        new = materialize(listed.join(known.where(is_chosen), "file_path", "left_anti"), "new-files")
+        known = known.where(is_chosen)
+        new = materialize(listed.join(known, "file_path", "left_anti"), "new-files")
         if new.isEmpty():
             return self._records(None, keys)
-        if not known.where(is_chosen).isEmpty():
+        if not known.isEmpty():
             scan = files.read_whole_files(new.select(_decoded("value")))
         records = materialize(self._records(scan, keys), "new-files")
         # Spark lists files of zero bytes but gives them to no task, so they come from its listing.

@@ -10,7 +10,7 @@ Earlier loads are never rewritten, and a load repeated under the same id takes t
 first attempt, rejects included. Each table expects one writer at a time.
 
 A replacing load is written beside the table and, once whole, moved to `outcome=ready`. Only then is
-the table emptied and the load moved in. If that is cut short, the next use of the table finishes it.
+the table emptied and the load moved in. If that is cut short, the table's next use finishes it.
 """
 
 import atexit
@@ -151,7 +151,7 @@ class Database:
             self._finish_replacing(table)
 
     def attach(self) -> dict[str, DataFrame]:
-        """Enter every table stored at the location in the catalog, and return their rows by name."""
+        """Enter every table stored at the location in the catalog; return their rows by name."""
         tables = []
         for name in files.child_names(self.spark, self.location):
             note = self.notes_folder(Table(name, {}), "columns.json")
@@ -231,7 +231,7 @@ class Database:
             for name, kind in table.columns.items()
         ]
         given = rows.toDF(*columns)
-        recast = [name for name, kind in given.dtypes if table.columns[name] not in (kind, "string")]
+        recast = [n for n, kind in given.dtypes if table.columns[n] not in (kind, "string")]
         bound = given.selectExpr(*values, *(f"`{name}` AS `_given_{name}`" for name in recast))
         if table.identity and table.key not in columns:
             bound = bound.withColumn(table.key, self._new_identity(table))

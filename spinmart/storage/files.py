@@ -80,7 +80,7 @@ def input_files(scan: DataFrame) -> DataFrame:
 
 
 def read_whole_files(paths: DataFrame) -> DataFrame:
-    """Read each file that the only column of `paths` names as one text. The list stays in the JVM."""
+    """Read each file that a column of `paths` names as one text. The list stays in the JVM."""
     spark = paths.sparkSession
     patterns = paths.select(F.regexp_replace(paths[0], _GLOB_CHARACTER, r"\\$1"))
     names = getattr(patterns._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())

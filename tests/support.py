@@ -148,11 +148,9 @@ def stop_at_move(number: int):
 def run_sql(data_dir: Path, sql: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                parts = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{parts}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{parts}'")
         return connection.sql(sql).to_arrow_table()
 
 

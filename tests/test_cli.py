@@ -76,7 +76,7 @@ def test_a_refused_load_and_a_failed_check_exit_with_one(database, tmp_path, run
 def test_checks_find_the_tables_in_a_fresh_catalog(database, tmp_path, run):
     assert run("merge-users {feeds} {database}") == 0
     checks = [
-        {"sql": "SELECT max(level) FROM {table} WHERE level RLIKE '^[a-z]{4}$'", "expected": "free"},
+        {"sql": "SELECT max(level) FROM {table} WHERE level RLIKE '[a-z]{4}'", "expected": "free"},
         {"sql": f"SELECT avg(user_id) FROM {database.name}_fresh.users", "expected": 1.5},
     ]
     (tmp_path / "suite.json").write_text(json.dumps({"users": checks}))

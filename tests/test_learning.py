@@ -198,7 +198,8 @@ def test_a_hit_and_a_venue_are_learned_in_shards_that_fit_a_block(spark, monkeyp
     largest, fit = [], ALS.fit
 
     def measuring(als, ratings):
-        largest.extend(max(rows_of(ratings.groupBy(side).count(), "count")) for side in ("user", "item"))
+        for side in ("user", "item"):
+            largest.append(max(rows_of(ratings.groupBy(side).count(), "count")))
         assert als.getNumUserBlocks() > len(counts) / 100
         return fit(als, ratings)
 

@@ -111,7 +111,7 @@ def test_the_catalog_takes_the_last_file_and_keeps_rejected_ones(spark, database
 def test_a_repair_fills_only_unmatched_plays_and_only_once(spark, tmp_path):
     table, arrival = late_songs.play_table(spark, str(tmp_path)), datetime(2019, 1, 1)
     never = event(song="Never", arrived_at=datetime(2018, 12, 1))
-    played = events_frame(spark, [never, *(event(song=title) for title in ("Alpha", "Late", "Late"))])
+    played = events_frame(spark, [event(), event(song="Late"), event(song="Late"), never])
     late_songs.load_plays(table, played, records_frame(spark, [record()]))
     others = data_files(tmp_path) - data_files(tmp_path / "on_load=unmatched-2018-11-11")
 

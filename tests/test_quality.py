@@ -67,7 +67,11 @@ def test_checks_take_any_sql_and_any_scalar(tables):
 
 @pytest.mark.parametrize(
     "report, count",
-    [(arrival_delays, "row_count"), (errors_by_platform, "requests"), (daily_peaks, "plays_started")],
+    [
+        (arrival_delays, "row_count"),
+        (errors_by_platform, "requests"),
+        (daily_peaks, "plays_started"),
+    ],
 )
 def test_dated_reports_count_every_clock(spark, report, count):
     clocks = [86_400_000, 10**16, 1_541_894_400 * 10**9, -(2**63)]

@@ -50,8 +50,9 @@ def test_a_star_never_crosses_a_slash(store):
 
 def test_no_matching_file_gives_no_rows(spark, store):
     assert texts(store.lines(Keys.under("log_data/2030/"))) == []
+    known = frame(spark, "file_path string", [])
     for prefix in ("nothing", "nothing/"):
-        assert texts(store.new_documents(Keys.under(prefix), frame(spark, "file_path string", []))) == []
+        assert texts(store.new_documents(Keys.under(prefix), known)) == []
 
 
 def test_new_documents_keep_their_paths_and_bytes(spark, store):
