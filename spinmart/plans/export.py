@@ -32,7 +32,7 @@ def export_plays(database: Database, target: Lake) -> DataFrame:
 
     Of a dimension's rows with one key, the smallest counts. A key that it lacks gives nulls.
     """
-    database.create(*model.TABLES)
+    database.create(*(table for table in model.TABLES if not database.exists(table)))
     wide = database.read(model.SONGPLAY)
     with Scratch(database.spark, "export") as scratch:
         for table, details in _DETAILS:

@@ -10,7 +10,8 @@ Earlier loads are never rewritten, and a load repeated under the same id takes t
 first attempt, rejects included. Each table expects one writer at a time.
 
 A replacing load is written beside the table and, once whole, moved to `outcome=ready`. Only then is
-the table emptied and the load moved in. If that is cut short, the table's next use finishes it.
+the table emptied and the load moved in. If that is cut short, reads see the ready load, and the
+next writer finishes the move.
 """
 
 import atexit
@@ -141,24 +142,20 @@ class Database:
         return database
 
     def create(self, *tables: Table) -> None:
-        """Create the tables where absent. Stored rows stay."""
+        """Create the tables where absent, and make them ready to be written. Stored rows stay."""
         for table in tables:
-            if not self._is_registered(table):
-                self._create(table, REJECTED)
-                self._create(table, ACCEPTED)
-                note = self.notes_folder(table, "columns.json")
-                files.write_note(self.spark, note, json.dumps(dict(table.columns)))
+            self._register(table)
             self._finish_replacing(table)
 
     def attach(self) -> dict[str, DataFrame]:
         """Enter every table stored at the location in the catalog; return their rows by name."""
-        tables = []
+        stored = {}
         for name in files.child_names(self.spark, self.location):
             note = self.notes_folder(Table(name, {}), "columns.json")
             if columns := files.read_note(self.spark, note):
-                tables.append(Table(name, json.loads(columns)))
-        self.create(*tables)
-        return {table.name: self.read(table) for table in tables}
+                self._register(table := Table(name, json.loads(columns)))
+                stored[name] = self.read(table)
+        return stored
 
     def drop(self, table: Table) -> None:
         """Drop a table, where present, with its rows, rejects, notes and unfinished loads."""
@@ -171,12 +168,13 @@ class Database:
     def exists(self, table: Table) -> bool:
         """Whether the table is there. Loads left by a session without a metastore are attached."""
         if files.matches_anything(self.spark, self._pattern(table, "*", "load_id=*")):
-            self.create(table)
+            self._register(table)
         return self._is_registered(table)
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows."""
-        self._finish_replacing(table)
+        if ready := self._entries(table, _READY, "*"):
+            return self._read_paths(table, ready)
         return self.spark.table(self._name(table, ACCEPTED))
 
     def rejects(self, table: Table) -> DataFrame:
@@ -185,9 +183,8 @@ class Database:
 
     def read_loads(self, table: Table, load_ids: Sequence[str], outcome: str) -> DataFrame:
         """The accepted or the rejected rows of some loads, each with its `load_id`."""
-        self._finish_replacing(table)
         schema = f"{_ddl(_columns(table, outcome))}, load_id string"
-        folder = self._folder(table, outcome)
+        folder = self._folder(table, self._current(table) if outcome == ACCEPTED else outcome)
         return read_partitions(self.spark, folder, schema, "load_id", load_ids)
 
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
@@ -195,9 +192,8 @@ class Database:
 
         Only the folders of those months are listed, and the files that plain SQL has added.
         """
-        self._finish_replacing(table)
         months = ",".join(sorted({day.replace(day=1).isoformat() for day in days}))
-        found = self._entries(table, ACCEPTED, "part-*", f"load_id=*/filed={{{months}}}")
+        found = self._entries(table, self._current(table), "part-*", f"*/filed={{{months}}}")
         stored = self._read_paths(table, found)
         return stored.where(filing_day(F.col(table.filed_by)).isin(list(days)))
 
@@ -291,6 +287,16 @@ class Database:
     def _pattern(self, table: Table, outcome: str, entry: str) -> str:
         return f"{files.escape_glob(self._folder(table))}/outcome={outcome}/{entry}"
 
+    def _current(self, table: Table) -> str:
+        return _READY if self._entries(table, _READY, "*") else ACCEPTED
+
+    def _register(self, table: Table) -> None:
+        if not self._is_registered(table):
+            note = self.notes_folder(table, "columns.json")
+            files.write_note(self.spark, note, json.dumps(dict(table.columns)))
+            self._create(table, REJECTED)
+            self._create(table, ACCEPTED)
+
     def _create(self, table: Table, outcome: str) -> None:
         folder, columns = self._folder(table, outcome), _columns(table, outcome)
         files.make_folder(self.spark, folder)

@@ -60,8 +60,10 @@ def stopped_upsert(request, spark, database):
         dimensions.merge_into(database, USERS, latest(spark, event(userid=3)))
 
 
-def test_a_stopped_upsert_hides_no_user(database, stopped_upsert):
-    assert rows_of(database.read(USERS), "user_id")[:2] == [(1,), (2,)]
+def test_a_reader_sees_every_user_after_a_stop_and_changes_nothing(database, stopped_upsert):
+    before = data_files(database.location)
+    assert rows_of(database.attach()["users"], "user_id")[:2] == [(1,), (2,)]
+    assert data_files(database.location) == before
 
 
 def test_a_user_appended_after_a_stopped_upsert_stays(spark, database, stopped_upsert):
