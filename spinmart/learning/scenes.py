@@ -12,7 +12,7 @@ from spinmart.learning.tastes import learn_tastes
 from spinmart.models.events import plays
 from spinmart.operators.joins import lookup_join
 from spinmart.sources import feeds
-from spinmart.storage.scratch import materialize
+from spinmart.storage.scratch import Scratch, materialize
 
 MOST_SCENES = 32
 
@@ -20,12 +20,13 @@ MOST_SCENES = 32
 def find_scenes(events: DataFrame, most: int = MOST_SCENES) -> DataFrame:
     """Every played artist with their scene, its size and its most widely heard artist."""
     played = plays(events, "userid", "artist")
-    heard = materialize(played.groupBy("userid", "artist").count(), "heard")
-    _, artists = learn_tastes(heard)
-    reach = heard.groupBy("artist").agg(F.count("*").alias("listeners"))
-    clustered = materialize(artists.clusters(most, "cluster").join(reach, "artist"), "clusters")
+    with Scratch(events.sparkSession, "heard") as scratch:
+        heard = scratch.save(played.groupBy("userid", "artist").count())
+        _, artists = learn_tastes(heard)
+        reach = heard.groupBy("artist").agg(F.count("*").alias("listeners"))
+        clustered = materialize(artists.clusters(most, "cluster").join(reach, "artist"), "clusters")
+        scene_of = merge_by_modularity(_ties(lookup_join(heard, clustered, ["artist"]), most))
 
-    scene_of = merge_by_modularity(_ties(lookup_join(heard, clustered, ["artist"]), most))
     placed = clustered.withColumn("community_id", F.lit(scene_of)[F.col("cluster")])
     # At most `most` rows, so it can be broadcast.
     scenes = placed.groupBy("community_id").agg(
