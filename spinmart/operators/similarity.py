@@ -4,15 +4,19 @@ Counting shared groups by pairing their members is quadratic in the size of a gr
 groups are not paired. Each gets one bit of a mask on the item instead:
 
 * For items that meet in an ordinary group, the crowds they share are the bits common to both.
-* Those meetings, and a few min-hash guesses, give each item a bar: its worst neighbour so far.
-* Any other neighbour shares only crowds and must beat the bar. That bounds its reach, and it must
-  be in one of the item's smallest crowds. Items meet on those two, and only winners leave the join.
+* Any other neighbour shares only crowds, and must beat the item's bar: its worst neighbour so far.
+  That bounds its reach, and it must be in one of the item's smallest crowds. Items meet on those
+  two, and only winners leave the join.
+* All items are offered, but in random lots that grow eightfold. Each lot raises the bars, so an
+  item can expect about seven winners per place from a lot, however large that is.
 * Among items with one mask, the first few by reach stand in for all the others.
 
 What stays quadratic is the number of masks compared inside that join, when many items of like reach
 share crowds at random, and the pairing of large groups beyond the `MOST_CROWDS` largest.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +29,7 @@ from spinmart.storage.scratch import Scratch, materialize
 CROWD_SIZE = 200
 MOST_CROWDS = 1024
 
-_GUESSES = [(seed, width) for seed in range(3) for width in (2, 3)]
+_LOT_GROWTH = 8
 _NEIGHBOUR = ["item", "other", "shared", "similarity"]
 
 
@@ -55,11 +59,11 @@ def nearest_by_jaccard(
 
         if len(crowds) >= min_shared:
             askers = items.where(F.size("crowds") >= min_shared)
-            offers = scratch.save(_leaders(askers, "crowds", count))
-            guesses = _scored(_guesses(askers, offers, count), F.lit(0), min_shared)
-            nearest = scratch.save(_best_of_both(nearest, guesses, count))
-            winners = _winners(askers, offers, nearest, count, min_shared)
-            nearest = _best_of_both(nearest, winners, count)
+            offers = top_per_group(askers, ["crowds"], ["reach", "item"], count + 1, "rank")
+            for lot in _lots(scratch.save(offers.drop("rank")), _LOT_GROWTH * count):
+                nearest = scratch.save(nearest)
+                winners = _winners(askers, lot, nearest, count, min_shared)
+                nearest = _best_of_both(nearest, winners, count)
         return materialize(nearest.select("item", "rank", *_NEIGHBOUR[1:]), "neighbours")
 
 
@@ -135,20 +139,11 @@ def _best_of_both(nearest: DataFrame, scored: DataFrame, count: int) -> DataFram
     return _best(both.agg(*(F.max(name).alias(name) for name in ("shared", "similarity"))), count)
 
 
-def _leaders(items: DataFrame, key: str, count: int) -> DataFrame:
-    return top_per_group(items, [key], ["reach", "item"], count + 1, "_rank").drop("_rank")
-
-
-def _guesses(askers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
-    """A bounded number of likely neighbours: those whose first crowds in a random order agree."""
-
-    def key(seed: int, width: int) -> Column:
-        ranks = F.sort_array(F.transform("crowds", lambda crowd: F.hash(crowd, F.lit(seed))))
-        return F.xxhash64(F.slice(ranks, 1, width))
-
-    keys = F.explode(F.array(*(key(*guess) for guess in _GUESSES)))
-    askers, offers = (side.withColumn("key", keys).drop("crowds") for side in (askers, offers))
-    return lookup_join(askers, _as_others(_leaders(offers, "key", count), "key"), ["key"])
+def _lots(offers: DataFrame, first_size: int) -> Iterator[DataFrame]:
+    total, start, end = offers.count(), 0, first_size
+    while start < total:
+        yield offers.where(F.pmod(F.xxhash64("item"), F.lit(total)).between(start, end - 1))
+        start, end = end, _LOT_GROWTH * end
 
 
 def _winners(
@@ -164,7 +159,7 @@ def _winners(
     bar, crowds = F.col("bar"), F.size("crowds")
     fewest = F.greatest(F.floor(bar * F.col("reach")), F.lit(min_shared)).cast("int")
     (widest,) = offers.agg(F.max("reach")).first()
-    most = F.least(F.try_divide(crowds, bar) + 1, F.lit(widest))
+    most = F.least(F.try_divide(crowds, bar) + 1, F.lit(widest or 0))
     askers = (
         askers.where(fewest <= F.least(crowds, most))
         .withColumn("crowd", F.explode(F.slice("crowds", 1, crowds - fewest + 1)))
