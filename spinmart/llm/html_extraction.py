@@ -40,7 +40,7 @@ _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 _PUNCTUATION = re.compile("[.,;:!?…。、，！？؟،।]")
 
 # The share of a path's ratios that reaches the next path, out of a region and into one.
-_OUTWARD, _INWARD = 0.2, 0.8
+_OUTWARD, _INWARD = 0.2, 0.7
 # How many times text counts where the markup hints at the story, or declares it with its title.
 _HINT, _TITLED_STORY = 3, 50
 
@@ -72,17 +72,23 @@ class _Path:
 
 
 class _Outline:
-    """How much each element holds, its descendants included."""
+    """How much each element holds, its descendants included.
+
+    `titled` elements hold an `h1`, `main` ones a declared story, and `nested` ones a child of
+    several blocks, which tells a table row that lays out a page from one that holds data.
+    """
 
     def __init__(self, page: Page):
         self.blocks, self.chars = Counter(), Counter()
-        self.titled, self.main = set(), set()
+        self.titled, self.main, self.nested = set(), set(), set()
         for element, text, link_chars in page.blocks:
             self.blocks[element] += 1
             self.chars[element] += len(text) - link_chars
         for element in reversed(page.elements):
             self.blocks[element.parent] += self.blocks[element]
             self.chars[element.parent] += self.chars[element]
+            if self.blocks[element] > 1:
+                self.nested.add(element.parent)
             if element.tag == "h1" or element in self.titled:
                 self.titled |= {element, element.parent}
             is_story = element.tag == "article" and element in self.titled
@@ -165,7 +171,8 @@ def _paths(elements: list[Element], outline: _Outline) -> dict[Element, _Path]:
 
 
 def _is_link_list(path: _Path) -> bool:
-    return path.link_chars > 2 * path.chars and path.first.tag not in HEADINGS
+    tag = path.first.tag
+    return tag not in HEADINGS and path.link_chars > path.chars * (3 if tag == "p" else 1)
 
 
 def _ratio(path: _Path, amount: int) -> float:
@@ -177,7 +184,10 @@ def _coupling(path: _Path, outline: _Outline) -> tuple[float, float]:
     """The share of ratios that passes from a path to its parent, and from the parent to it."""
     element = path.first
     is_region = element.tag in _REGIONS or (element.tag == "section" and element.names)
-    if not is_region or (path.parent.in_article and element.tag != "article"):
+    is_cell = element.tag == "td" and path.elements > 3 and element.parent not in outline.nested
+    if not is_region or is_cell:
+        return 1, 1
+    if path.parent.in_article and element.tag != "article":
         return 1, 1
     wraps_paragraphs = path.elements > 1 and outline.blocks[element] <= 1
     stands_alone = path.parent.parent is None or element.tag == "article"

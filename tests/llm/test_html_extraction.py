@@ -12,7 +12,8 @@ from tests.llm.support import paragraph, values, write_table
 from tests.support import assert_same_rows, frame, rows_of
 
 _random = Random(1)
-STORY = ["A title", *(paragraph(_random, 50) for _ in range(2)), "A part", "Short.", "one", "two"]
+_PARAGRAPHS = [" ".join(paragraph(_random, 17) for _ in range(3)) for _ in range(2)]
+STORY = ["A title", *_PARAGRAPHS, "A part", "Short.", "one", "two"]
 BODY = "<h1>{}</h1><p>{}</p><p>{}<h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul>".format(*STORY)
 MENU = "<ul>" + '<li><a href="/x">Somewhere else, really.</a></li>' * 9 + "</ul>"
 NOTE, ESSAY = paragraph(_random, 14), "<p>" + paragraph(_random, 400) + "</p>"
@@ -28,6 +29,7 @@ LAYOUTS = {
         <div><div><p>{NOTE}</p></div><div><p>{NOTE}</p></div></div></div><p>{NOTE}</p>""",
     "comments as articles": f"<div>{BODY}</div><div><article>{STORY[1][:120]}</article></div>",
     "comments in main": f"<main><div>{BODY}</div><div><p>{STORY[1]}</p></div></main>",
+    "replies below": f"<div>{BODY}<div><div><p>{NOTE}</div><div><p>{NOTE}</div></div></div>",
     "a layout table": f"<table><tr><td>{MENU}<td>{BODY}<td>{NOTE}<tr><td>{NOTE}</table>",
     "bare body": f"<body><div>{NOTE}</div>{BODY}<div>{NOTE}</div></body>",
     "a form around all": f'<form><div class="menu">{MENU}</div><div>{BODY}</div></form>',
@@ -41,6 +43,12 @@ def test_the_story_is_found_in(layout):
     assert extract(LAYOUTS[layout]) == "\n\n".join(STORY)
 
 
+def test_a_wrapped_data_table_stays_and_a_linked_advert_goes():
+    table = "<div><table><tr><td>1<td>2<tr><td>3<td>4</table></div>"
+    advert = '<div class="x7">New: <a href="/buy">buy this now</a></div>'
+    assert extract(f"<div>{BODY}{advert}{table}</div>") == "\n\n".join([*STORY, *"1234"])
+
+
 def test_ratios_alone_choose_between_paths_and_the_threshold_sets_how_many():
     def page(first, second):
         return f'<div class="x">{first}</div><div class="y">{second}</div>'
