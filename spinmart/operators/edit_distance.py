@@ -17,7 +17,7 @@ from spinmart.operators.frames import union_all
 from spinmart.operators.joins import lookup_join
 from spinmart.storage.scratch import materialize
 
-CROWDED_BLOCK = 100
+CROWDED_BLOCK = 500
 
 
 def near_candidates(
@@ -27,9 +27,10 @@ def near_candidates(
     max_edits: int,
     crowded_block: int = CROWDED_BLOCK,
 ) -> DataFrame:
-    """Distinct pairs of rows equal in `on`, among them all whose `text` is within `max_edits`.
+    """Pairs of rows equal in `on`, among them all whose `text` is within `max_edits`.
 
-    The result has all columns of both sides but `text`. `crowded_block` affects only the cost.
+    The result has all columns of both sides but `text`. Very similar texts share several segments,
+    and so come several times. `crowded_block` affects only the cost.
     """
     probe_places = [
         (surplus, number, shift)
@@ -48,7 +49,7 @@ def near_candidates(
         sizes = entries.where(F.length("text") > max_edits).groupBy(*block).count()
         crowded = materialize(sizes.where(F.col("count") > crowded_block), "crowded-blocks")
         if crowded.isEmpty():
-            return union_all([*found, _pairs(probes, entries, block)]).distinct()
+            return union_all([*found, _pairs(probes, entries, block)])
         marked = [lookup_join(side, crowded, block, "left") for side in (probes, entries)]
         found.append(_pairs(*(side.where(F.isnull("count")) for side in marked), block))
         probes, entries = (side.where(F.isnotnull("count")).drop("count") for side in marked)
