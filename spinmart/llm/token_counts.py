@@ -6,6 +6,8 @@ at a position, just one can follow the last token of the prefix before it, and t
 that prefix's count plus one. With the counts stored, budgets and cuts need no further encoding.
 """
 
+from array import array
+from itertools import filterfalse
 from math import inf
 
 import numpy as np
@@ -21,7 +23,9 @@ from spinmart.llm.vocabulary import LETTER, SPACE, JoinedTexts, Vocabulary, defa
 CONTEXT_TOKENS = 1024
 
 # A task forgets the pieces and pairs that it has solved once there are this many.
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
+# How far back the search for the bytes that two pieces share begins.
+_SHARED_BYTES = 32
 
 
 def prefix_counts(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -80,32 +84,40 @@ class PrefixCounter:
                 return True
         return False
 
-    def _solve(self, piece: bytes) -> bytes:
-        """By how much each byte of a piece changes its token count, as 16-bit integers."""
+    def _solve(self, pieces: list[bytes]) -> None:
+        """Note by how much each byte of each piece changes its token count, as 16-bit integers.
+
+        In sorted order, a piece takes over the table of the one before as far as they agree.
+        """
         token_of, neighbours = self._tokens.get, self._neighbours
-        last, counts, changes = [-1], [0], []
-        for end in range(1, len(piece) + 1):
-            for start in range(end - 1, -1, -1):
-                token = token_of(piece[start:end])
-                if token is not None and start:
-                    pair = last[start] << 32 | token
-                    if pair not in neighbours:
-                        neighbours[pair] = self._stay_apart(last[start], token)
-                    if neighbours[pair]:
-                        break
-            last.append(token)
-            changes.append(counts[start] + 1 - counts[-1])
-            counts.append(counts[start] + 1)
-        self._solved[piece] = solution = np.array(changes, np.int16).tobytes()
-        return solution
+        last, counts, changes, agreed = [-1], [0], array("h"), b""
+        for piece in sorted(pieces):
+            while not piece.startswith(agreed):
+                agreed = agreed[:-1]
+            done = len(agreed) + 1
+            del last[done:], counts[done:], changes[done - 1 :]
+            for end in range(done, len(piece) + 1):
+                for start in range(end - 1, -1, -1):
+                    token = token_of(piece[start:end])
+                    if token is not None and start:
+                        fits = neighbours.get(pair := last[start] << 32 | token)
+                        if fits is None:
+                            fits = neighbours[pair] = self._stay_apart(last[start], token)
+                        if fits:
+                            break
+                last.append(token)
+                counts.append(counts[start] + 1)
+                changes.append(counts[-1] - counts[-2])
+            self._solved[piece], agreed = changes.tobytes(), piece[:_SHARED_BYTES]
 
     def _changes(self, pieces: pa.DictionaryArray) -> pa.ListArray:
         for memory in (self._solved, self._neighbours):
             if len(memory) > _REMEMBERED:
                 memory.clear()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        solutions = [self._solved.get(piece) or self._solve(piece) for piece in distinct]
-        return as_lists(*from_blobs(pa.array(solutions, pa.binary()), np.int16)).take(pieces.indices)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._solve(list(filterfalse(self._solved.__contains__, distinct)))
+        solutions = pa.array(list(map(self._solved.get, distinct)), pa.binary())
+        return as_lists(*from_blobs(solutions, np.int16)).take(pieces.indices)
 
     def count_texts(self, texts: pa.Array) -> pa.ListArray:
         """The `prefix_counts` of each of some texts."""
