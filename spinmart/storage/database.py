@@ -160,7 +160,11 @@ class Database:
     def drop(self, table: Table) -> None:
         """Drop a table, where present, with its rows, rejects, notes and unfinished loads."""
         if self.exists(table):
-            overwrite_with_nothing(self.spark, self._folder(table))
+            outcomes = (_READY, _INCOMING, REJECTED, ACCEPTED)
+            folders = [self._folder(table, outcome) for outcome in outcomes]
+            for folder in (*folders, self.notes_folder(table, "")):
+                if files.child_count(self.spark, folder):
+                    overwrite_with_nothing(self.spark, folder)
             self._refresh(table)
             for outcome in (ACCEPTED, REJECTED):
                 self.spark.sql(f"DROP TABLE {self._name(table, outcome)}")
@@ -199,7 +203,7 @@ class Database:
 
     def notes_folder(self, table: Table, purpose: str) -> str:
         """Where a job may note what it has loaded. Only dropping the table clears the notes."""
-        return f"{self._folder(table)}/_{purpose}"
+        return f"{self._folder(table)}/_notes/{purpose}"
 
     def insert(
         self,
@@ -318,7 +322,7 @@ class Database:
     def _finish_replacing(self, table: Table) -> None:
         ready, accepted = self._folder(table, _READY), self._folder(table, ACCEPTED)
         for name in files.child_names(self.spark, ready):
-            if files.matches_anything(self.spark, self._pattern(table, ACCEPTED, "*")):
+            if files.child_count(self.spark, accepted):
                 overwrite_with_nothing(self.spark, accepted)
             files.move(self.spark, f"{ready}/{name}", f"{accepted}/{name}")
             self._refresh(table)

@@ -157,6 +157,14 @@ def test_a_new_catalog_finds_and_drops_the_rows_at_its_location(spark, database)
     assert later.read(PEOPLE).isEmpty() and later.rejects(PEOPLE).isEmpty()
 
 
+def test_a_drop_leaves_files_that_no_load_wrote(spark, tmp_path):
+    write_files(tmp_path, {"people/readme.txt": "keep"})
+    database = Database(spark, "annotated", str(tmp_path))
+    database.insert(PEOPLE, people(spark, (1, "a")))
+    database.drop(PEOPLE)
+    assert (tmp_path / "people/readme.txt").exists() and database.attach() == {}
+
+
 def test_a_database_stays_at_the_location_it_was_given(spark, tmp_path):
     folder = tmp_path / "it's here"
     Database(spark, "placed", os.path.relpath(folder)).insert(PEOPLE, people(spark, (1, "a")))
