@@ -122,7 +122,10 @@ def _paths(node, bounds: dict[tuple[str, str], float]) -> Iterator[Rule]:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with rules learned from the labels, a third of the ids held out."""
+    """Score every document with rules learned from the labels, a third of the ids held out.
+
+    An id is held out if the CRC-32 of its digits leaves 1 when divided by 3. A null id is not.
+    """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     labels = tables.labels(spark, data_dir).select("doc_id", F.col("quality").alias("label"))

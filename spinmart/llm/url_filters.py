@@ -110,9 +110,9 @@ def _expressions(urls: DataFrame, listed: DataFrame) -> DataFrame:
     shapes = sorted(shape for (shape,) in listed.select("shape").distinct().collect())
     all_shapes = F.from_json(F.lit(str(shapes)), "array<array<int>>")
     labels, length = F.col("shape")[0], F.col("shape")[1]
-    shaped = urls.select("*", F.explode(all_shapes).alias("shape"))
-    has_labels = labels <= F.size(F.split("host", r"\."))
-    possible = shaped.where(has_labels & (length <= F.length("path")))
+    sized = urls.withColumns({"labels": F.size(F.split("host", r"\.")), "length": F.length("path")})
+    shaped = sized.withColumn("shape", F.explode(all_shapes))
+    possible = shaped.where((labels <= F.col("labels")) & (length <= F.col("length")))
     suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
     return select_once(possible, "host", "path", _digest(F.concat(suffix, F.left("path", length))))
 
