@@ -179,7 +179,7 @@ class _ItemIndex:
         sharing = uses.groupby("gram")["item"].transform("nunique")
         is_own = sharing <= self._sensitivity.template_items
         is_usable = (is_own | ~is_own.groupby(items).transform("any")) & (uses["count"] > 0)
-        costs = (uses["count"] * sharing).where(is_usable, np.inf).to_numpy()
+        costs = np.where(is_usable, uses["count"] * sharing, np.inf)
 
         window = self._sensitivity.seed_window
         first, last = items.searchsorted(items), items.searchsorted(items, "right") - 1
