@@ -177,7 +177,7 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows."""
-        if ready := self._entries(table, _READY, "*"):
+        if ready := self._ready_loads(table):
             return self._read_paths(table, ready)
         return self.spark.table(self._name(table, ACCEPTED))
 
@@ -291,8 +291,11 @@ class Database:
     def _pattern(self, table: Table, outcome: str, entry: str) -> str:
         return f"{files.escape_glob(self._folder(table))}/outcome={outcome}/{entry}"
 
+    def _ready_loads(self, table: Table) -> list[str]:
+        return self._entries(table, _READY, "load_id=*")
+
     def _current(self, table: Table) -> str:
-        return _READY if self._entries(table, _READY, "*") else ACCEPTED
+        return _READY if self._ready_loads(table) else ACCEPTED
 
     def _register(self, table: Table) -> None:
         if not self._is_registered(table):
@@ -320,11 +323,11 @@ class Database:
         return reader.parquet(*map(files.escape_glob, paths))
 
     def _finish_replacing(self, table: Table) -> None:
-        ready, accepted = self._folder(table, _READY), self._folder(table, ACCEPTED)
-        for name in files.child_names(self.spark, ready):
+        accepted = self._folder(table, ACCEPTED)
+        for ready in self._ready_loads(table):
             if files.child_count(self.spark, accepted):
                 overwrite_with_nothing(self.spark, accepted)
-            files.move(self.spark, f"{ready}/{name}", f"{accepted}/{name}")
+            files.move(self.spark, ready, f"{accepted}/{ready.rpartition('/')[2]}")
             self._refresh(table)
 
     def _new_identity(self, table: Table) -> Column:
