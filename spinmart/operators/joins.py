@@ -62,7 +62,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+    if any(dict(rows.dtypes)[name] != dict(lookup.dtypes)[name] for name in on):
         raise TypeError(f"the keys {on} must have the same types on both sides")
 
     rows, lookup = _scannable(rows), _scannable(lookup) if repeats else lookup

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinmart.operators import ordered, similarity
 from spinmart.operators.components import with_component
-from spinmart.operators.edit_distance import CROWDED_BLOCK, near_candidates
+from spinmart.operators.edit_distance import near_candidates
 from spinmart.operators.joins import lookup_join, salted_join
 from spinmart.operators.pagerank import pagerank
 from spinmart.operators.ranking import one_row_per_key, top_per_group
@@ -71,6 +71,12 @@ def test_salting_refuses_keys_that_would_hash_differently(spark, skewed):
         salted_join(skewed, spark.range(1).select(F.lit(0).alias("key")), ["key"])
 
 
+def test_nested_keys_may_differ_in_whether_they_allow_null(spark):
+    fixed = spark.range(1).select(F.struct("id").alias("key"))
+    nullable = frame(spark, "id bigint", [(0,), (None,)]).select(F.struct("id").alias("key"))
+    assert salted_join(fixed, nullable, ["key"]).count() == 1
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
     small, large = (spark.range(size).toDF("key") for size in (100, 10**9))
     assert "Broadcast" in plan_of(lookup_join(skewed, small, ["key"], "left"))
@@ -190,7 +196,7 @@ def test_candidates_include_every_text_within_two_edits(spark, crowded_block):
 def test_titles_that_share_a_segment_are_not_all_paired(spark):
     random = Random(5)
     titles = [f"Live session, track {random.getrandbits(48):012x}" for _ in range(1_000)]
-    assert len(near_pairs(spark, titles)) < CROWDED_BLOCK * len(titles)
+    assert len(near_pairs(spark, titles, crowded_block=100)) < 100 * len(titles)
 
 
 def jaccard_neighbours(members, count):
@@ -233,7 +239,7 @@ def test_many_overlapping_crowds_yield_few_candidates(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_best", counting)
     nearest = nearest_by_jaccard(frame(spark, "g bigint, i bigint", members), 10, 2)
     assert_same_rows(nearest, jaccard_neighbours(members, 10))
-    assert max(candidates) < 100 * items
+    assert sum(candidates) < 200 * items
 
 
 def test_upsert_takes_new_rows_whole(spark):
