@@ -106,7 +106,7 @@ def test_unrelated_texts_are_proven_isolated(spark):
     assert isolated_sets(docs, Shingler(5), 80, 10**9).count() == 199
 
 
-def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+def test_one_row_of_each_class_stays_whatever_the_ids(spark, without_broadcasts):
     one, two, three = (" ".join(prose(Random(seed), 80)) for seed in range(3))
     stay = [(3, one + " more", "a"), (3, two, "b"), (None, three, "c"), *[(8, None, "d")] * 2]
     go = [(None, one, "e"), (5, one, "f"), stay[0], stay[1], stay[2]]
