@@ -11,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from spinmart.llm.batches import (
     offsets_of,
     run_starts,
 )
-from spinmart.llm.columns import whole_text
+from spinmart.llm.columns import packed, unpacked
 from spinmart.llm.vocabulary import JoinedTexts, Vocabulary, default_vocabulary
 
 # The symbol between pieces, and the one left behind where a merge has taken a right half.
@@ -41,18 +42,21 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
-    return map_slices(ids, partial(_decode_lists, spellings=spellings), "string")
+    return map_slices(ids, partial(_decode_lists, spellings=_spellings(vocabulary)), "string")
 
 
 def with_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add, or replace, `token_ids`, `n_tokens`, and whether decoding `restores_text`."""
-    encoded = docs.withColumn("token_ids", encode(text, vocabulary))
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "restores_text": decode("token_ids", vocabulary) == whole_text(text),
-        }
+    """Add, or replace, `token_ids`, `n_tokens`, and whether decoding `restores_text`.
+
+    Unlike `decode` after `encode`, this needs only one Python worker for each task.
+    """
+    compute = partial(_round_trip, merges=MergeRanks(vocabulary), spellings=_spellings(vocabulary))
+    tokens = map_texts(text, compute, "struct<ids array<int>, restores_text boolean>")
+    return unpacked(
+        packed(docs, tokens=tokens),
+        token_ids=F.col("tokens.ids"),
+        n_tokens=F.size("tokens.ids").cast("bigint"),
+        restores_text=F.col("tokens.restores_text"),
     )
 
 
@@ -149,6 +153,11 @@ def encode_texts(texts: pa.Array, merges: MergeRanks) -> pa.ListArray:
     return as_lists(ids, offsets[starts.searchsorted(joined.bounds)])
 
 
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and last those of an unknown one."""
+    return pa.array([*vocabulary.spellings, b""], pa.large_binary())
+
+
 def _decode_lists(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
     ids, offsets = from_lists(lists)
     unknown = len(spellings) - 1
@@ -158,6 +167,12 @@ def _decode_lists(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
     return pa.array([str(part, "utf-8", "replace") for part in parts], pa.string())
 
 
+def _round_trip(texts: pa.Array, merges: MergeRanks, spellings: pa.Array) -> pa.Array:
+    ids = encode_texts(texts, merges)
+    restored = pc.equal(_decode_lists(ids, spellings), texts)
+    return pa.StructArray.from_arrays([ids, restored], ["ids", "restores_text"])
+
+
 def _digests(lists: pa.ListArray) -> pa.Array:
     ids, offsets = from_lists(lists)
     parts = np.split(ids.astype("<u4"), offsets[1:-1])
