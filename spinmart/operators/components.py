@@ -19,7 +19,8 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     with Scratch(nodes.sparkSession, "components") as scratch:
         edges = scratch.save(edges.where(F.col("high") != F.col("low")).distinct())
         while not _is_forest_of_stars(edges):
-            edges = scratch.save(_small_star(scratch.save(_large_star(edges))))
+            for step in (_large_star, _small_star):
+                edges = scratch.save(step(edges, scratch.save(_lowest_neighbours(edges))))
         labelled = lookup_join(nodes, edges.toDF(node, name), [node], "left")
         return materialize(labelled.withColumn(name, F.coalesce(name, node)), "components")
 
@@ -28,16 +29,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup_join(edges, lowest, ["low"], "left")
+    moved = lookup_join(edges, lowest.withColumnRenamed("high", "low"), ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Tie each node, and all of its lower neighbours, to the lowest of them."""
-    moved = lookup_join(edges, _lowest_neighbours(edges), ["high"])
+    moved = lookup_join(edges, lowest, ["high"])
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(other.alias("high"), F.col("lowest").alias("low")).distinct()
 
