@@ -10,6 +10,7 @@ or repeated. The corpus is scanned three times, and only texts that may have a l
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ def similar_pairs(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PE
     A set goes by the smallest id that has it, as `copy_of` does in `duplicate_classes`. A crowd of
     near copies has quadratically many links; to group documents, use that function instead.
     """
-    with _joined(docs, words, percent) as (_, _, suspects, join):
-        ids = suspects.select("set_id", "copy_of")
-        links = lookup_join(join.links(), ids, ["set_id"])
+    with _joined(docs, words, percent) as corpus:
+        ids = corpus.suspects.select("set_id", "copy_of")
+        links = lookup_join(corpus.join.links(), ids, ["set_id"])
         links = lookup_join(links, ids.toDF("other_set_id", "other"), ["other_set_id"])
         ends = F.sort_array(F.array("copy_of", "other"))
         similarity = (F.col("n_common") / F.col("n_union")).alias("similarity")
@@ -91,9 +92,18 @@ def _row() -> Column:
     )
 
 
-@contextmanager
-def _joined(docs: DataFrame, words: int, percent: int) -> Iterator[tuple]:
+class _Corpus(NamedTuple):
     """The rows' summaries, the distinct sets, those that may have links, and the join of these."""
+
+    members: DataFrame
+    distinct: DataFrame
+    suspects: DataFrame
+    join: PrefixJoin
+    scratch: Scratch
+
+
+@contextmanager
+def _joined(docs: DataFrame, words: int, percent: int) -> Iterator[_Corpus]:
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be 1 to 100 percent")
     spark, shingler = docs.sparkSession, Shingler(words)
@@ -114,7 +124,7 @@ def _joined(docs: DataFrame, words: int, percent: int) -> Iterator[tuple]:
         likely, _ = BloomFilter(suspects, "row").split(texts)
         chosen = likely.dropDuplicates(["row"]).join(suspects.select("row", "set_id"), "row")
         sets = scratch.save(chosen.select("set_id", shingler.shingles("text").alias("shingles")))
-        yield members, distinct, suspects, PrefixJoin(sets, percent, scratch)
+        yield _Corpus(members, distinct, suspects, PrefixJoin(sets, percent, scratch), scratch)
 
 
 @contextmanager
@@ -130,12 +140,13 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 def _classified(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Each row's summary and, if it has a duplicate, its class's `keeper` and `class_size`."""
-    with _joined(docs, words, percent) as (members, distinct, suspects, join):
-        linked = lookup_join(suspects, join.components(), ["set_id"])
+    with _joined(docs, words, percent) as (members, distinct, suspects, join, scratch):
+        linked = scratch.save(lookup_join(suspects, join.components(), ["set_id"]))
         totals = linked.groupBy("component").agg(
             F.min("row").alias("keeper"), F.sum("copies").alias("class_size")
         )
-        linked = lookup_join(linked.select("digest", "component"), totals, ["component"])
+        linked = linked.select("digest", "component")
+        linked = lookup_join(linked, scratch.save(totals), ["component"])
         classes = distinct.join(linked, "digest", "left").select(
             "digest",
             "copy_of",
