@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from spinmart.llm.html_furniture import furniture_marks, name_words
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that begin a new block of text.
@@ -42,12 +44,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_INLINE_ADVERT = re.compile(r"\b(?:ads?|advert\w*|sponsor\w*)\b", re.IGNORECASE)
+_INLINE_FURNITURE = re.compile(
+    r"\b(?:ads?|adsbygoogle|advert\w*|sponsor\w*|share[-_](?:button|btn|link)s?"
+    r"|sr-only|visually-?hidden|screen-reader-text)\b",
+    re.IGNORECASE,
+)
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. `names` holds its classes, id and role."""
+    """A block element. `names` holds its classes, id, role and other labels."""
 
     tag: str
     names: str = ""
@@ -108,7 +114,7 @@ class Page:
         self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, written: str) -> None:
-        if tag in _BLOCKS:
+        if is_block := _is_block(tag):
             self._finish_block()
             while (nearest := self._stack[-1].element.tag) in ("p", *_CLOSES.get(tag, ())):
                 self._close(nearest)
@@ -118,40 +124,53 @@ class Page:
                 self._finish_block()
             self._parts.append(" ")
             self._follows_break = True
-        if tag in _EMPTY or (written.endswith("/") and tag != "a" and tag not in _BLOCKS):
+        if tag in _EMPTY or (written.endswith("/") and tag != "a" and not is_block):
             return
 
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+        names = _names(tag, attributes)
         _, element, is_unread = self._stack[-1]
         is_unread |= tag in _UNREAD or _is_hidden(attributes)
-        if tag in _BLOCKS:
+        if is_block:
             self.elements.append(element := Element(tag, names, element))
         else:
-            is_unread |= bool(_INLINE_ADVERT.search(names))
+            is_unread |= bool(_INLINE_FURNITURE.search(names))
         if tag == "a":
             self._link_depth = len(self._stack) if "href" in attributes else 0
         self._stack.append(_Open(tag, element, is_unread))
-        self._open_tags[tag if tag in _BLOCKS else (tag, element)] += 1
+        self._open_tags[tag if is_block else (tag, element)] += 1
 
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        if tag in _BLOCKS:
+        if is_block := _is_block(tag):
             self._finish_block()
         # The end of an inline element never closes a block.
-        if self._open_tags[tag if tag in _BLOCKS else (tag, self._stack[-1].element)]:
+        if self._open_tags[tag if is_block else (tag, self._stack[-1].element)]:
             self._close(tag)
 
     def _close(self, wanted: str) -> None:
         tag = None
         while tag != wanted:
             tag, element, _ = self._stack.pop()
-            self._open_tags[tag if tag in _BLOCKS else (tag, element)] -= 1
+            self._open_tags[tag if _is_block(tag) else (tag, element)] -= 1
         if len(self._stack) <= self._link_depth:
             self._link_depth = 0
 
 
+def _is_block(tag: str) -> bool:
+    """A custom element is inline, unless its tag names it as furniture."""
+    return tag in _BLOCKS or ("-" in tag and bool(furniture_marks(name_words(tag))))
+
+
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    names = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+    # A label of several words may be a title, and then says nothing of the element's role.
+    if (label := attributes.get("aria-label", "")).isalpha():
+        names.append(label)
+    return " ".join([*names, tag] if "-" in tag else names)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes

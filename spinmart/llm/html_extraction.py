@@ -19,24 +19,21 @@ from pyspark.sql import functions as F
 from spinmart.llm import tables
 from spinmart.llm.batches import map_texts
 from spinmart.llm.html_blocks import HEADINGS, Block, Element, Page
+from spinmart.llm.html_furniture import (
+    FURNITURE_TAGS,
+    announces_comments,
+    announces_pointers,
+    furniture_marks,
+    name_words,
+)
 
 THRESHOLD = 0.5
 
-# Tags, and words in classes, ids and roles, by which authors mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner
-    cookie cookies consent gdpr notice alert alertdialog dialog popup modal overlay paywall
-    newsletter subscribe signup login search nav navbar navigation menu menubar breadcrumb
-    breadcrumbs pagination pager toolbar topbar masthead header footer foot contentinfo copyright
-    sidebar side aside complementary widget rail related recommended trending popular share sharing
-    social tags comment comments reply replies disqus""".split()
-)
-
 _REGIONS = FURNITURE_TAGS | {"article", "center", "div", "main", "td"}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DESCRIBES_PAGE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_LISTS = {"dl", "ol", "table", "ul"}
 _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
+# Sibling regions that share a name with one of these words are parts of one text.
+_PART_WORDS = {"chapter", "paragraph", "paragraphs", "part", "prose", "richtext"}
 _PUNCTUATION = re.compile("[.,;:!?…。、，！？؟،।]")
 
 # The share of a path's ratios that reaches the next path, out of a region and into one.
@@ -79,14 +76,16 @@ class _Outline:
     """
 
     def __init__(self, page: Page):
-        self.blocks, self.chars = Counter(), Counter()
+        self.blocks, self.chars, self.link_chars = Counter(), Counter(), Counter()
         self.titled, self.main, self.nested = set(), set(), set()
         for element, text, link_chars in page.blocks:
             self.blocks[element] += 1
             self.chars[element] += len(text) - link_chars
+            self.link_chars[element] += link_chars
         for element in reversed(page.elements):
             self.blocks[element.parent] += self.blocks[element]
             self.chars[element.parent] += self.chars[element]
+            self.link_chars[element.parent] += self.link_chars[element]
             if self.blocks[element] > 1:
                 self.nested.add(element.parent)
             if element.tag == "h1" or element in self.titled:
@@ -95,10 +94,15 @@ class _Outline:
             if is_story or element.tag == "main" or element in self.main:
                 self.main |= {element, element.parent}
 
+    def share(self, element: Element) -> float:
+        """How much of the page's text outside links lies in an element."""
+        return self.chars[element] / max(self.chars[None], 1)
+
     def wraps_content(self, element: Element) -> bool:
         """Whether an element that is marked as furniture is in fact the frame of the whole page."""
-        share = self.chars[element] / max(self.chars[None], 1)
-        if element.tag == "form" and share > 0.8 and self.chars[element] > 500:
+        share = self.share(element)
+        is_whole_layout = self.blocks[element] == self.blocks[None] and element in self.nested
+        if element.tag == "form" and share > 0.8 and (self.chars[element] > 500 or is_whole_layout):
             return True
         is_titled = element in self.titled and element.tag != "header"
         return (is_titled and share > 0.5) or (element in self.main and element.tag != "aside")
@@ -126,17 +130,61 @@ def extract(html: str, threshold: float = THRESHOLD) -> str:
     return "\n\n".join(_with_headings(blocks, [path_of[b.element] in content for b in blocks]))
 
 
+def _announced_furniture(page: Page, outline: _Outline) -> set[Element]:
+    """The headings that announce comments or pointers, and the elements that they stand over.
+
+    Comments run to the end of their parent, or to a heading there of at least their own's rank.
+    Pointers may interrupt an article, so their heading takes only a box that it opens with it.
+    """
+    found, comments_from, first_block = set(), {}, {}
+    for number, (element, text, _) in enumerate(page.blocks):
+        holder = element
+        while holder and holder not in first_block:
+            first_block[holder], holder = number, holder.parent
+        if element.tag not in HEADINGS or element.tag == "h1":
+            continue
+        if (is_comments := announces_comments(text)) or announces_pointers(text):
+            heading = element
+            while heading.parent.parent and outline.blocks[heading.parent] == 1:
+                heading = heading.parent
+            box = heading.parent
+            is_own_box = first_block[box] == number and outline.share(box) < 0.5
+            found.add(box if is_own_box and box not in outline.titled else heading)
+            if is_comments:
+                comments_from[heading] = element.tag
+
+    open_rank = {}
+    for element in page.elements if comments_from else ():
+        if element in comments_from:
+            open_rank[element.parent] = comments_from[element]
+        elif element.tag in HEADINGS and element.tag <= open_rank.get(element.parent, ""):
+            del open_rank[element.parent]
+        elif element.parent in open_rank:
+            found.add(element)
+    return found
+
+
+def _nested_articles(page: Page, outline: _Outline) -> set[Element]:
+    """The articles within a titled one that has prose of its own, which HTML means for comments."""
+    article_of = {None: None}
+    for element in page.elements:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent]
+    paragraphs = Counter(article_of[b.element] for b in page.blocks if b.element.tag == "p")
+    stories = {story for story, n in paragraphs.items() if story and n > 1} & outline.titled
+    return {e for e in page.elements if e.tag == "article" and article_of[e.parent] in stories}
+
+
 def _without_furniture(page: Page, outline: _Outline) -> list[Element]:
     body, *others = page.elements
+    unnamed = _announced_furniture(page, outline) | _nested_articles(page, outline)
     in_story = {body: False}
     for element in (element for element in others if element.parent in in_story):
-        names = _DESCRIBES_PAGE.sub("", element.names) if element.tag not in HEADINGS else ""
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
+        words = name_words(element.names if element.tag not in HEADINGS else "")
+        marks = furniture_marks(words) | {element.tag} & FURNITURE_TAGS
         is_story = element.tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
         if is_story or in_story[element.parent]:
             marks -= {"header"}
-        if not marks or outline.wraps_content(element):
+        if not (marks or element in unnamed) or outline.wraps_content(element):
             in_story[element] = is_story or in_story[element.parent]
     return list(in_story)
 
@@ -159,8 +207,11 @@ def _paths(elements: list[Element], outline: _Outline) -> dict[Element, _Path]:
     path_of, by_steps = {}, {}
     for element in elements:
         parent, names = path_of.get(element.parent), re.sub("[0-9]+", "", element.names)
-        is_apart = element.tag in _REGIONS and outline.blocks[element] > 1
-        step = element if is_apart or element in emphasis else (element.tag, names)
+        is_region = element.tag in _REGIONS and outline.blocks[element] > 1
+        is_apart = (is_region or element in emphasis) and name_words(names).isdisjoint(_PART_WORDS)
+        # A list of links must not take the article's own lists with it.
+        is_menu = element.tag in _LISTS and outline.link_chars[element] > outline.chars[element]
+        step = element if is_apart else (element.tag, names, is_menu)
         if (parent, step) not in by_steps:
             weight = emphasis.get(element, 1) * (parent.weight if parent else 1)
             in_article = element.tag == "article" or bool(parent and parent.in_article)

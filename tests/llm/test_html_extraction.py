@@ -35,6 +35,19 @@ LAYOUTS = {
     "a form around all": f'<form><div class="menu">{MENU}</div><div>{BODY}</div></form>',
     "an unclosed menu": f"<nav>{MENU}<article>{BODY}</article>",
     "a wrapper with a bad name": f'<div class="sidebar-layout"><div>{BODY}</div>{MENU}</div>',
+    "comments under a heading": f"<article>{BODY}<section><h2>3 Comments</h2>{ESSAY}</section>",
+    "comments beside the story": f"<main>{BODY}<div><h3>Leserkommentare</h3></div><ol><li>{ESSAY}",
+    "comments as nested articles": f"<article>{BODY}<article>{ESSAY}</article></article>",
+    "pointers under a heading": f"<article>{BODY}<div><h3>Related posts</h3><p>{NOTE}</div>",
+    "names run together": f"""<article>{BODY}<div class="adbox">{NOTE}</div>
+        <div class="cookiebanner">{NOTE}</div><ol id="commentlist"><li>{ESSAY}</ol></article>""",
+    "names in other languages": f"""<article>{BODY}<div class="werbung">{NOTE}</div>
+        <div id="comentarios">{ESSAY}</div></article>""",
+    "labels": f"""<article aria-label="The search for life">{BODY}
+        <div aria-label="Advertisement">{NOTE}</div><div itemprop="comment">{ESSAY}</div>
+        <ins class="adsbygoogle">{NOTE}</ins><span class="sr-only">{NOTE}</span></article>""",
+    "custom elements": f"""<side-nav-frame><article>{BODY}<comment-list><p>{NOTE}</comment-list>
+        </article></side-nav-frame>""",
 }
 
 
@@ -49,6 +62,38 @@ def test_a_wrapped_data_table_stays_and_a_linked_advert_goes():
     assert extract(f"<div>{BODY}{advert}{table}</div>") == "\n\n".join([*STORY, *"1234"])
 
 
+@pytest.mark.parametrize(
+    "rest, kept",
+    [
+        ("<h2>Comments</h2><h3>Kim</h3><p>Nice.<h2>Outlook</h2><p>Fine.", ["Outlook", "Fine."]),
+        (f"<h3>Read more</h3>{MENU}<p>It goes on.", ["It goes on."]),
+        ("<h2>Discussion</h2><p>It holds.", ["Discussion", "It holds."]),
+        ("<h2>Comments in code</h2><p>They help.", ["Comments in code", "They help."]),
+        ('<p class="footnote address">At <local-time>noon</local-time>.', ["At noon."]),
+    ],
+)
+def test_what_only_resembles_or_follows_furniture_stays(rest, kept):
+    assert extract(f"<article>{BODY}{rest}</article>") == "\n\n".join(STORY + kept)
+
+
+def test_a_story_in_parts_keeps_its_short_last_part():
+    page = f'<div class="part">{BODY}</div><div>{NOTE}</div><div class="part"><p>The end.</div>'
+    assert extract(page) == "\n\n".join([*STORY, "The end."])
+
+
+def test_a_short_page_in_a_form_stays_and_a_mere_form_goes():
+    assert extract(f"<form>{MENU}<div><h2>News</h2><p>{NOTE}</div></form>") == f"News\n\n{NOTE}"
+    assert extract(f"<form><h2>Sign in</h2><p>{NOTE}</form>") == ""
+
+
+def test_any_soup_of_tags_is_read():
+    random = Random(2)
+    tags = "div p h1 h2 h3 article form li td a b section comment-list x-y".split()
+    parts = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), "Comments", "Related", "a."]
+    for _ in range(3_000):
+        assert "<" not in extract("".join(random.choices(parts, k=random.randint(1, 30))))
+
+
 def test_ratios_alone_choose_between_paths_and_the_threshold_sets_how_many():
     def page(first, second):
         return f'<div class="x">{first}</div><div class="y">{second}</div>'
