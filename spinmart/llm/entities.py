@@ -8,11 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from spinmart.llm.person_names import GIVEN_NAMES, LONG_TITLES, SHORT_TITLES
+from spinmart.llm.person_names import GIVEN_NAMES, INTRODUCTIONS, LONG_TITLES, SHORT_TITLES
 
 # Kinds whose separators are a matter of taste, so that only letters and digits identify them.
 GROUPED_KINDS = frozenset({"card", "iban", "mac", "phone", "ssn"})
 
+# How people spell the signs of a mail address to hide it from harvesters.
+SPELLED_AT, SPELLED_DOT = (rf" ?[\[(](?i:{word})[\])] ?" for word in ("at", "dot"))
+
+# Words for a street: endings in German, and words before its name in French and Spanish.
+STREET_ENDINGS = "straße|strasse|str\\.|gasse|allee"
+STREET_WORDS = "rue|avenue|boulevard|impasse|calle|avenida|paseo"
+STREET_PARTICLES = "de|del|des|du|la|las|los"
+
 _GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
 
 
@@ -63,8 +71,20 @@ class _Detector(NamedTuple):
 
 # In order of precedence. The group is what gets replaced.
 _NOT_AFTER, _NOT_BEFORE = r"(?<![\w+]|[0-9][.,-])", r"(?!\w|[.,-][0-9])"
+_STREET = rf"(?i:{STREET_WORDS})(?: (?:{STREET_PARTICLES})){{0,2}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}"
 _DETECTORS = (
-    _Detector("email", r"(?<![\w.+%-])([\w.+%-]++@(?:[\w-]++\.)+\p{L}{2,}+)"),
+    _Detector(
+        "secret",
+        r"://[\w.%-]++:([^\s/@${}<>]++)@",
+        lambda value: sum(map(str.isalnum, value)) >= 4,
+    ),
+    # A domain name has at most 127 labels.
+    _Detector(
+        "email",
+        rf"(?<![\w.+%-])([\w.+%-]++(?:@|(?:{SPELLED_DOT}[\w+%-]++){{0,3}}{SPELLED_AT})"
+        rf"(?:[\w-]++(?:\.|{SPELLED_DOT})){{1,126}}\p{{L}}{{2,}}+)",
+    ),
+    _Detector("secret", r"(?<![\w-])eyJ[\w-]{8,}+\.([\w-]{8,}+\.[\w-]{8,}+)"),
     _Detector(
         "secret",
         r"\b(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_(?:live|test)_|sk-|Bearer )"
@@ -94,6 +114,11 @@ _DETECTORS = (
         _is_card,
     ),
     _Detector("ssn", rf"{_NOT_AFTER}([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){_NOT_BEFORE}"),
+    _Detector(
+        "ssn",
+        r"\b(?:SSN|(?i:social security (?:number|no\.)))(?: is|:)? ?"
+        rf"([0-9]{{3}} ?[0-9]{{2}} ?[0-9]{{4}}){_NOT_BEFORE}",
+    ),
     _Detector(
         "phone",
         rf"(?:\+1[ .-]?|{_NOT_AFTER}(?:1-)?)"
@@ -110,6 +135,17 @@ _DETECTORS = (
         r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4}"
         rf"|[2-9][0-9]{{2}}-[0-9]{{4}}(?<!00)){_NOT_BEFORE}",
     ),
+    _Detector(
+        "phone",
+        r"\b(?i:t[eé]l(?:[eé](?:phone|fono?))?|phone|mobile|fax)(?:\.? ?:|\.) ?"
+        rf"([0-9](?:[ /-]?[0-9]){{6,13}}){_NOT_BEFORE}",
+    ),
+    _Detector(
+        "street",
+        rf"\b([0-9]{{1,4}},? {_STREET}"
+        rf"|(?:{_STREET},?|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{STREET_ENDINGS})) [0-9]{{1,3}}[a-z]?)"
+        rf"{_NOT_BEFORE}",
+    ),
     _Detector(
         "street",
         r"\b([0-9]{1,5}(?: \p{Lu}\p{Ll}++){1,3}) "
@@ -118,18 +154,26 @@ _DETECTORS = (
 )
 _PATTERNS = [(detector, regex.compile(detector.pattern)) for detector in _DETECTORS]
 # Every pattern above needs one of these, and none spans lines.
-_CLUE = r"""[0-9@=:"'_-]|AKIA|ASIA|AIza|Bearer"""
+_CLUE = r"""[0-9@=:"'_-]|AKIA|ASIA|AIza|Bearer|eyJ|[\[(][aA][tT]"""
 _CLUE_PATTERN = regex.compile(_CLUE)
+_PRIVATE_KEY = regex.compile(
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s++(?:[\w-]++: .{0,200}+\s++){0,4}"
+    r"([A-Za-z0-9+/=]{16,}+(?:\s++(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=\s++[-=])))*+)"
+)
 
 _NAME = r"(?:Ma?c|[OD]['’])?\p{Lu}[\p{Ll}\p{M}]++(?:-\p{Lu}[\p{Ll}\p{M}]++)?"
 _TITLE = rf"(?:{'|'.join(SHORT_TITLES)})\.?|{'|'.join(LONG_TITLES)}"
 _KNOWN = "|".join(sorted(map(str.capitalize, _GIVEN)))
 _LINK = r" (?:\p{Lu}\. |(?:van|von|van der) )?"
+_INTRODUCTION = "|".join(f"(?i:{phrase[0]}){phrase[1:]}" for phrase in INTRODUCTIONS)
+_MAILBOX = r" <[^\s<>@]+@"
 _PERSON = regex.compile(
-    rf"\b(?:(?:{_TITLE})(?: (?:{_TITLE}))?|(?P<part>{_KNOWN}))(?:{_LINK}(?P<part>{_NAME})\b){{1,2}}"
+    rf"\b(?:(?:{_TITLE}|{_INTRODUCTION})(?: (?:{_TITLE}))?|(?P<part>{_KNOWN}))"
+    rf"(?:{_LINK}(?P<part>{_NAME})\b){{1,2}}"
+    rf"|\b(?P<part>{_NAME}){_LINK}(?P<part>{_NAME})(?={_MAILBOX})"
 )
 _CAPITALIZED = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{3,}}+)\b")
-_PERSON_CLUE = rf"(?:{_TITLE}|{_KNOWN}){_LINK}\p{{Lu}}"
+_PERSON_CLUE = rf"(?:{_TITLE}|{_INTRODUCTION}|{_KNOWN}){_LINK}\p{{Lu}}|{_MAILBOX}"
 
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
@@ -143,13 +187,23 @@ def find_mentions(texts: pa.Array) -> list[list[Mention]]:
 
 def _mentions(text: str, has_people: bool) -> list[Mention]:
     taken, kept = bytearray(len(text)), []
-    for mention in (*_patterned(text), *(_people(text) if has_people else ())):
+    people = _people(text) if has_people else ()
+    for mention in (*_private_keys(text), *_patterned(text), *people):
         if 1 not in taken[mention.start : mention.end]:
             taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             kept.append(mention)
     return sorted(kept)
 
 
+def plain_address(written: str) -> str:
+    """A mail address with `[at]` and `[dot]` as the signs that they stand for."""
+    return regex.sub(SPELLED_AT, "@", regex.sub(SPELLED_DOT, ".", written))
+
+
+def _private_keys(text: str) -> Iterator[Mention]:
+    return (Mention(*key.span(1), "secret", key[1]) for key in _PRIVATE_KEY.finditer(text))
+
+
 def _patterned(text: str) -> Iterator[Mention]:
     end = 0
     while clue := _CLUE_PATTERN.search(text, end):
@@ -160,12 +214,14 @@ def _patterned(text: str) -> Iterator[Mention]:
                 value = match[1] if kind == "secret" else match[1].lower()
                 if kind in GROUPED_KINDS:
                     value = "".join(filter(str.isalnum, value))
+                elif kind == "email":
+                    value = plain_address(value)
                 if accepts(value):
                     yield Mention(*match.span(1), kind, value)
 
 
 def _people(text: str) -> Iterator[Mention]:
-    """The parts of each full or titled name, wherever in the text they stand, also alone."""
+    """The parts of each recognized name, wherever in the text they stand, also alone."""
     parts = {part.lower() for person in _PERSON.finditer(text) for part in person.captures("part")}
     for word in _CAPITALIZED.finditer(text):
         if (value := word[0].lower()) in parts:

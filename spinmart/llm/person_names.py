@@ -20,6 +20,18 @@ GIVEN_NAMES = {
 SHORT_TITLES = "Mr Mrs Ms Mx Dr Prof Mme Mlle Sr Sra Srta".split()
 LONG_TITLES = "Miss Herr Herrn Frau Madame Monsieur Señor Señora".split()
 
+# Phrases after which capitalized words are a name. They may begin in either case.
+INTRODUCTIONS = (
+    "my name is",
+    "full name:",
+    "signed-off-by:",
+    "ich heiße",
+    "mein Name ist",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+)
+
 # Endings that show the gender of a name's bearer, the longer before the shorter.
 GENDERED_ENDINGS = """dóttir son ová ova ska ski ская ский ова ева ина ов ев ин ου ος ης ας
     a o а я α η""".split()

@@ -7,13 +7,28 @@ import unicodedata
 from itertools import zip_longest
 from random import Random
 
-from spinmart.llm.entities import GROUPED_KINDS, iban_remainder, luhn_remainder
+from spinmart.llm.entities import (
+    GROUPED_KINDS,
+    SPELLED_AT,
+    SPELLED_DOT,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
+    STREET_WORDS,
+    iban_remainder,
+    luhn_remainder,
+    plain_address,
+)
 from spinmart.llm.person_names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
 
 # After this many draws in the original's own format, each further one is a character longer.
 EXACT_FORMAT_DRAWS = 4
 
 _OCTETS_BY_DIGITS = {1: range(1, 10), 2: range(10, 100), 3: range(128, 224)}
+_ADDRESS_SIGN = re.compile(rf"{SPELLED_AT}|{SPELLED_DOT}|[.@]")
+_STREET_PART = re.compile(
+    rf"\b(?:{STREET_WORDS}|{STREET_PARTICLES})\b|(?P<number>[0-9]+)"
+    rf"|(?P<name>[^\W\d]+?)(?P<ending>{STREET_ENDINGS}|\b)"
+)
 
 
 class Surrogates:
@@ -54,6 +69,8 @@ class Surrogates:
             case "phone":
                 first = "0" if value[0] == "0" else random.choice("23456789")
                 drawn = first + _scrambled(value[1:] + "0" * extra, random)
+            case "street":
+                drawn = _street(value, extra, random)
             case "ipv6" if extra:
                 drawn = random.randbytes(16).hex(":", 2)
             case "secret" | "mac" | "ipv6":
@@ -87,6 +104,9 @@ def written_like(mention: str, surrogate: str) -> str:
     kind, _, value = surrogate.partition(":")
     if kind == "secret":
         return value
+    if kind == "email" and (plain := plain_address(mention)) != mention:
+        signs = iter(_ADDRESS_SIGN.findall(mention))
+        return re.sub("[.@]", lambda sign: next(signs, sign[0]), written_like(plain, surrogate))
     if kind in GROUPED_KINDS:
         rest = iter(value)
         value = "".join([next(rest) if c.isalnum() else c for c in mention] + list(rest))
@@ -96,6 +116,17 @@ def written_like(mention: str, surrogate: str) -> str:
     return "".join(new.upper() if old.isupper() else new for new, old in pairs)
 
 
+def _street(address: str, extra: int, random: Random) -> str:
+    """Another name and house number, around the words that make it a street."""
+
+    def redrawn(part: re.Match) -> str:
+        if part["number"]:
+            return random.choice("123456789") + _scrambled(part[0][1:] + "0" * extra, random)
+        return _scrambled(part["name"], random) + part["ending"] if part["name"] else part[0]
+
+    return _STREET_PART.sub(redrawn, address)
+
+
 def _alike(character: str) -> str:
     """The characters that may stand for one: digits, or the vowels or consonants of its script."""
     if character in string.digits:
