@@ -24,6 +24,8 @@ SITE_RULES = (
 )
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# The escapes of letters, digits and `-._~`, which mean the same as those characters (RFC 3986).
+_NEEDLESS_ESCAPE = "(?i:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 URL_VERDICTS_SQL = """
 WITH rules(host, path, verdict) AS (
@@ -78,6 +80,37 @@ def judge_urls(
     )
 
 
+def canonical_url(url: Column | str) -> Column:
+    """The URL without the disguises by which it could slip past the lists of `judge_urls`.
+
+    Line breaks, tabs and needless escapes go. The host loses its user, port, capitals and spare
+    dots, and the path its empty, `.` and `..` steps. Null, and text without `://`, stay unchanged.
+    """
+    text = F.regexp_replace(F.trim(url), r"[\t\n\r]", "")
+    # Browsers read a backslash before the query as a slash.
+    parts = r"(?s)\A(.*?://)([^/\\?#]*)([^?#]*)(.*)"
+    scheme, authority, path, rest = (F.regexp_extract(text, parts, n) for n in range(1, 5))
+    host = _unescaped(F.regexp_replace(authority, r"(?s)\A.*@|:[0-9]*+\z", ""))
+    host = F.array_join(F.array_remove(F.split(host, r"\."), ""), ".")
+    whole = F.concat(ascii_lower(F.concat(scheme, host)), _resolved(_unescaped(path)), rest)
+    return F.coalesce(F.when(scheme != "", whole), url)
+
+
+def _unescaped(text: Column) -> Column:
+    protected = F.regexp_replace(text, f"%(?!{_NEEDLESS_ESCAPE})", "%25")
+    return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(path: Column) -> Column:
+    def walk(walked: Column, step: Column) -> Column:
+        folder = F.when(walked.endswith("/"), walked).otherwise(F.concat(walked, F.lit("/")))
+        parent = F.regexp_replace(folder, r"/[^/]++/\z", "/")
+        child = F.concat(folder, step)
+        return F.when(step == "..", parent).when(step == ".", folder).otherwise(child)
+
+    return F.aggregate(F.split(path, r"[/\\]"), F.lit("/"), walk)
+
+
 def _digest(expression: Column) -> Column:
     return F.unhex(F.sha2(expression, 256)).alias("digest")
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinmart.llm import url_filters
-from spinmart.llm.url_filters import RULE_SCHEMA, judge_urls, url_verdicts
-from tests.llm.support import write_table
+from spinmart.llm.url_filters import RULE_SCHEMA, canonical_url, judge_urls, url_verdicts
+from tests.llm.support import values, write_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 AWKWARD_URLS = [
@@ -62,6 +62,22 @@ def test_a_long_list_equals_brute_force(spark, without_broadcasts, monkeypatch,
     assert_same_rows(judged.drop("url"), [(*site, *decide(*site)) for site in sites])
 
 
+def test_canonical_urls(spark):
+    changed = {
+        " HTTP://kim:x@y@..Ex%61mple..COM.:8080": "http://example.com/",
+        "http://example.com//en/../%64e/./a\tb/..?%41/../": "http://example.com/de/?%41/../",
+        "http://example.com\\@other.org/%2e%2E/../de/.": "http://example.com/de/",
+        "http://[::1]:80/a": "http://[::1]/a",
+    }
+    same = [None, "", " no url ", "http://a.org/É+%2F%3f%2541%zz%/..a", AWKWARD_URLS[-1]]
+    assert values(spark, [*changed, *same], canonical_url("text")) == [*changed.values(), *same]
+
+    urls = frame(spark, "url string", [(url,) for url in list(changed)[1:3]])
+    rules = frame(spark, RULE_SCHEMA, url_filters.SITE_RULES)
+    judged = judge_urls(urls.withColumn("url", canonical_url("url")), rules)
+    assert rows_of(judged, "verdict") == [("block",)] * 2
+
+
 def test_null_rules_no_rules_no_rows_and_clashing_columns(spark):
     rows = frame(spark, "link string, host bigint, digest string", [("ftp://a.org", 1, "mine")])
     rules = [(None, "", "allow"), ("a.org", "", None), ("", "", "allow"), ("ORG", None, "block")]
