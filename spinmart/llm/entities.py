@@ -64,13 +64,18 @@ def _is_address(text: str) -> bool:
 
 
 class _Detector(NamedTuple):
+    """A pattern that `may_overrun` can take in the words after an entity, which are then cut off."""
+
     kind: str
     pattern: str
     accepts: Callable[[str], bool] = bool
+    may_overrun: bool = False
 
 
 # In order of precedence. The group is what gets replaced.
-_NOT_AFTER, _NOT_BEFORE = r"(?<![\w+]|[0-9][.,-])", r"(?!\w|[.,-][0-9])"
+_NOT_AFTER, _NOT_BEFORE = r"(?<![\w+]|[0-9][.-])", r"(?!\w|[.-][0-9])"
+_HEX = "[0-9a-fA-F]"
+_NO_GROUP_BEFORE, _NO_GROUP_AFTER = rf"(?<!\w|::|\b{_HEX}{{1,4}}:)", r"(?!\w|:[\w:])"
 _STREET = rf"(?i:{STREET_WORDS})(?: (?:{STREET_PARTICLES})){{0,2}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}}"
 _DETECTORS = (
     _Detector(
@@ -81,7 +86,8 @@ _DETECTORS = (
     # A domain name has at most 127 labels.
     _Detector(
         "email",
-        rf"(?<![\w.+%-])([\w.+%-]++(?:@|(?:{SPELLED_DOT}[\w+%-]++){{0,3}}{SPELLED_AT})"
+        r"(?<![\w.+%-])([\w.+%-]++(?:['’](?<=\b[Oo].)[\w.+%-]++)?"
+        rf"(?:@|(?:{SPELLED_DOT}[\w+%-]++){{0,3}}{SPELLED_AT})"
         rf"(?:[\w-]++(?:\.|{SPELLED_DOT})){{1,126}}\p{{L}}{{2,}}+)",
     ),
     _Detector("secret", r"(?<![\w-])eyJ[\w-]{8,}+\.([\w-]{8,}+\.[\w-]{8,}+)"),
@@ -101,10 +107,18 @@ _DETECTORS = (
         "iban",
         r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
         lambda value: len(value) >= 15 and iban_remainder(value) == 1,
+        may_overrun=True,
+    ),
+    _Detector("mac", rf"{_NO_GROUP_BEFORE}((?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}){_NO_GROUP_AFTER}"),
+    _Detector(
+        "mac",
+        rf"(?<![\w-])((?:{_HEX}{{2}}-){{5}}{_HEX}{{2}})(?![\w-])",
+        lambda value: not value.isdigit(),
     ),
-    _Detector("mac", r"(?<![\w:-])((?:[0-9a-fA-F]{2}:){5}[0-9a-fA-F]{2})(?![\w:])"),
     _Detector(
-        "ipv6", r"(?<![\w:])([0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){2,7})(?![\w:])", _is_address
+        "ipv6",
+        rf"{_NO_GROUP_BEFORE}({_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{1,7}}(?:::)?){_NO_GROUP_AFTER}",
+        _is_address,
     ),
     _Detector("ipv4", r"(?<!\w|[0-9]\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])", _is_address),
     _Detector(
@@ -129,11 +143,12 @@ _DETECTORS = (
         r"(?<!\w)\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?"
         rf"(\(?[0-9](?:(?:\) ?|[ .-])?[0-9]){{6,11}}){_NOT_BEFORE}",
     ),
+    # These forms are loose enough to be part of an amount that is written with commas.
     _Detector(
         "phone",
-        rf"{_NOT_AFTER}(0[1-9](?:[ .][0-9]{{2}}){{4}}"
+        rf"{_NOT_AFTER}(?<![0-9],)(0[1-9](?:[ .][0-9]{{2}}){{4}}"
         r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4}"
-        rf"|[2-9][0-9]{{2}}-[0-9]{{4}}(?<!00)){_NOT_BEFORE}",
+        rf"|[2-9][0-9]{{2}}-[0-9]{{4}}(?<!00))(?!,[0-9]){_NOT_BEFORE}",
     ),
     _Detector(
         "phone",
@@ -209,15 +224,23 @@ def _patterned(text: str) -> Iterator[Mention]:
     while clue := _CLUE_PATTERN.search(text, end):
         start = text.rfind("\n", 0, clue.start()) + 1
         end = text.find("\n", clue.end()) % (len(text) + 1)
-        for (kind, _, accepts), pattern in _PATTERNS:
-            for match in pattern.finditer(text, start, end):
-                value = match[1] if kind == "secret" else match[1].lower()
-                if kind in GROUPED_KINDS:
-                    value = "".join(filter(str.isalnum, value))
-                elif kind == "email":
-                    value = plain_address(value)
-                if accepts(value):
-                    yield Mention(*match.span(1), kind, value)
+        for detector, pattern in _PATTERNS:
+            for match in pattern.finditer(text, start, end, overlapped=detector.may_overrun):
+                if mention := _accepted(detector, match[1], match.start(1)):
+                    yield mention
+
+
+def _accepted(detector: _Detector, written: str, start: int) -> Mention | None:
+    value = written if detector.kind == "secret" else written.lower()
+    if detector.kind in GROUPED_KINDS:
+        value = "".join(filter(str.isalnum, value))
+    elif detector.kind == "email":
+        value = plain_address(value)
+    if detector.accepts(value):
+        return Mention(start, start + len(written), detector.kind, value)
+    if detector.may_overrun and " " in written:
+        return _accepted(detector, written.rpartition(" ")[0], start)
+    return None
 
 
 def _people(text: str) -> Iterator[Mention]:
