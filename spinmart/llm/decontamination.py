@@ -1,8 +1,8 @@
 """Finding test items in training text, also where they were edited or lightly paraphrased.
 
-A first pass counts the items' n-grams over the whole corpus. Of every few neighbouring n-grams of
-an item, the rarest becomes a seed. A second pass hash-joins the corpus to the seeds, and scores the
-passage around each hit against its item by Smith-Waterman alignment.
+Every n-gram of an item is a seed. One pass hash-joins the corpus to the seeds, and scores the
+passage around each hit against its item by Smith-Waterman alignment. What is found in a document
+does not depend on the other documents.
 
 The items go to the tasks in blocks of bounded size, so no document is ever shuffled, and an item
 that a third of the corpus repeats is neither a hot key nor too frequent to be found.
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from spinmart.llm import alignment, tables
-from spinmart.llm.batches import as_lists, from_lists, map_texts, run_starts, text_slices
+from spinmart.llm.batches import as_lists, from_lists, map_texts, run_starts
 from spinmart.llm.columns import packed, unpacked, whole_text
 from spinmart.llm.words import gram_hashes, hash_words, splitting_at, within_texts
 from spinmart.storage.scratch import materialize
@@ -49,16 +49,15 @@ class Sensitivity:
     `min_words` matching words, so a shorter item must be verbatim, and never more than
     `enough_words`, so a long quotation from a long item counts.
 
-    Seeds have `seed_words` words; raise that for a large benchmark. One of every `seed_window`
-    neighbouring n-grams is a seed. One that over `template_items` items share is the benchmark's
-    boilerplate, and is a seed only for items that have no other.
+    Seeds have `seed_words` words, and a copy must keep that many in a row. One that over
+    `template_items` items share is the benchmark's boilerplate, and is a seed only for items that
+    have no other.
     """
 
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 20
     seed_words: int = 3
-    seed_window: int = 3
     template_items: int = 50
 
     def needed_score(self, item_words: int) -> int:
@@ -81,7 +80,7 @@ def find_leaks(
     punctuation and Unicode form are ignored. Null texts hold nothing; items of fewer words than a
     seed are never found, and items with equal text go by their smallest id.
 
-    Each `block_chars` of items costs two passes, and the rows are stored between blocks.
+    Each `block_chars` of items costs one pass, and the rows are stored between blocks.
     """
     return unpacked(_searched(docs, items, sensitivity, text, block_chars), leaks=F.col("leaks"))
 
@@ -105,7 +104,6 @@ def _searched(
         if number:
             rows = materialize(rows, "leaks")
         index = _ItemIndex(block, sensitivity)
-        index.choose_seeds(_corpus_counts(docs.select(whole_text(text)), index))
         found = F.concat("leaks", map_texts(body, index.search, LEAKS_TYPE))
         rows = rows.withColumn("leaks", F.sort_array(found, asc=False))
     return rows
@@ -124,23 +122,6 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str, int]
         yield block
 
 
-def _corpus_counts(texts: DataFrame, index: "_ItemIndex") -> np.ndarray:
-    """How often each n-gram of the block occurs in the corpus. Tasks send only their sums."""
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(index.grams), np.int64)
-        for part in text_slices(batches):
-            _, _, grams = index.hits(*_plain_words(part))
-            np.add.at(counts, grams, 1)
-        yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial_counts = texts.mapInArrow(count_partition, "gram bigint, count bigint")
-    grams, sums = partial_counts.groupBy("gram").sum("count").toArrow().columns
-    counts = np.zeros(len(index.grams), np.int64)
-    counts[grams.to_numpy()] = sums.to_numpy()
-    return counts
-
-
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """`hash_words` of folded runs of letters and digits, and of Chinese and Japanese characters."""
     lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
@@ -163,7 +144,7 @@ class _ItemIndex:
         self._type = to_arrow_type(DataType.fromDDL(LEAKS_TYPE))
         self._words, self._offsets = _plain_words(pa.array(texts))
         self.grams = pd.Index(np.unique(gram_hashes(self._words, sensitivity.seed_words)))
-        self._items_of = None
+        self._choose_seeds()
 
     def hits(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The position, text number and place in `grams` of every occurrence of one of `grams`."""
@@ -172,21 +153,13 @@ class _ItemIndex:
         at, texts = within_texts(np.flatnonzero(places >= 0), n, offsets)
         return at, texts, places[at]
 
-    def choose_seeds(self, corpus_counts: np.ndarray) -> None:
-        """Keep the rarest n-gram of each window. One that the corpus lacks would find nothing."""
+    def _choose_seeds(self) -> None:
         _, items, grams = self.hits(self._words, self._offsets)
-        uses = pd.DataFrame({"item": items, "gram": grams, "count": corpus_counts[grams]})
+        uses = pd.DataFrame({"item": items, "gram": grams})
         sharing = uses.groupby("gram")["item"].transform("nunique")
         is_own = sharing <= self._sensitivity.template_items
-        is_usable = (is_own | ~is_own.groupby(items).transform("any")) & (uses["count"] > 0)
-        costs = np.where(is_usable, uses["count"] * sharing, np.inf)
-
-        window = self._sensitivity.seed_window
-        first, last = items.searchsorted(items), items.searchsorted(items, "right") - 1
-        starts = np.maximum(np.minimum(np.arange(len(items)), last - window + 1), first)
-        windows = np.minimum(starts[:, None] + np.arange(window), last[:, None])
-        chosen = windows[np.arange(len(items)), costs[windows].argmin(axis=1)]
-        seeds = uses.iloc[chosen[np.isfinite(costs[chosen])]].drop_duplicates().sort_values("gram")
+        is_usable = is_own | ~is_own.groupby(items).transform("any")
+        seeds = uses[is_usable].drop_duplicates().sort_values("gram")
 
         grams = seeds["gram"].to_numpy()
         starts = run_starts(grams)

@@ -36,6 +36,20 @@ def leaks_of(spark, texts, items, **options):
     return [row.leaks for row in sorted(found.select("doc_id", "leaks").collect())]
 
 
+def all_pair_scores(texts, items):
+    return {
+        (doc_id, item_id, score)
+        for doc_id, words in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := local_score(item, words)) >= Sensitivity().needed_score(len(item))
+    }
+
+
+def found_scores(spark, texts, items, **options):
+    leaks = leaks_of(spark, map(" ".join, texts), map(" ".join, items), **options)
+    return {(doc_id, leak.item_id, leak.score) for doc_id, own in enumerate(leaks) for leak in own}
+
+
 def test_alignment_equals_the_textbook_recurrence():
     random = Random(1)
     for _ in range(300):
@@ -110,3 +124,20 @@ def test_the_samples_leaks_are_its_verbatim_copies(spark, data_root):
     docs = rows_of(tables.documents(spark, data_dir), "doc_id", "text")
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
     assert rows_of(benchmark_leaks(spark, data_dir), "doc_id", "contaminated") == expected
+
+
+@pytest.mark.parametrize("with_verbatim", [False, True])
+def test_evenly_edited_copies_are_found_whatever_else_the_corpus_holds(spark, with_verbatim):
+    random = Random(5)
+    # The edits are made up for the test: every fourth or fifth word is replaced.
+    edits = [(step, phase) for step in (4, 5) for phase in range(step)] * 2
+    items = [prose(random, random.randint(30, 60)) for _ in edits]
+    texts = [
+        ["edit" if at % step == phase else word for at, word in enumerate(item)]
+        for item, (step, phase) in zip(items, edits)
+    ]
+    texts += items * with_verbatim
+    expected = all_pair_scores(texts, items)
+    assert len(expected) == len(texts)
+    found = found_scores(spark, texts, items)
+    assert len(found) == len(expected) and found == expected
