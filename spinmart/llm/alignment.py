@@ -1,16 +1,47 @@
 """Smith-Waterman local alignment of two sequences of words, in linear memory."""
 
+from itertools import pairwise
+
 import numpy as np
+import pandas as pd
+
+from spinmart.llm.words import gram_hashes
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+_STEP_WORDS = 8
+_KNOWN_BYTES = 16 * 1024**2
+
+
+def best_end(
+    item: np.ndarray, passage: np.ndarray, known: dict | None = None
+) -> tuple[int, int, int]:
+    """The best local score, and the words of `item` and `passage` up to its earliest end.
 
-def best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local score, and the words of `item` and `passage` up to its earliest end."""
+    Calls for one passage may share a dict, `known`, so that wording their items share is aligned
+    once. Items are cut into steps by the values of their words, and so at the same places in each.
+    """
+    known = {} if known is None else known
+    row, best = np.zeros(len(passage) + 1, np.int64).tobytes(), (0, 0, 0)
+    cuts = np.flatnonzero(item[:-1] % _STEP_WORDS == 0) + 1
+    for first, stop in pairwise([0, *cuts.tolist(), len(item)]):
+        step = (row, item[first:stop].tobytes())
+        if step not in known:
+            if len(known) * len(row) > _KNOWN_BYTES:
+                known.clear()
+            known[step] = _advanced(row, item[first:stop], passage)
+        row, (score, read, end) = known[step]
+        if score > best[0]:
+            best = (score, first + read, end)
+    return best
+
+
+def _advanced(scores: bytes, words: np.ndarray, passage: np.ndarray) -> tuple[bytes, tuple]:
+    """The row of scores after some more words of an item, and the best end among them."""
     gaps = GAP * np.arange(len(passage) + 1)
-    row = np.zeros_like(gaps)
+    row = np.frombuffer(scores, np.int64).copy()
     best = (0, 0, 0)
-    for read, word in enumerate(item, 1):
+    for read, word in enumerate(words, 1):
         paired = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
         row[1:] = np.maximum(np.maximum(paired, row[1:] + GAP), 0)
         # With a linear gap cost, all gaps along a row are one running maximum.
@@ -18,10 +49,50 @@ def best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
         end = int(row.argmax())
         if row[end] > best[0]:
             best = (int(row[end]), read, end)
-    return best
+    return row.tobytes(), best
 
 
-def start_of(item: np.ndarray, passage: np.ndarray, item_end: int, passage_end: int) -> int:
-    """Where in `passage` the alignment that `best_end` found begins."""
-    _, _, length = best_end(item[:item_end][::-1], passage[:passage_end][::-1])
+def start_of(
+    item: np.ndarray,
+    passage: np.ndarray,
+    item_end: int,
+    passage_end: int,
+    known: dict | None = None,
+) -> int:
+    """Where in `passage` the alignment that `best_end` found begins. `known` is as it is there."""
+    known = {} if known is None else known
+    if known.get("end") != passage_end:
+        known.update(end=passage_end, backwards={})
+    _, _, length = best_end(item[:item_end][::-1], passage[:passage_end][::-1], known["backwards"])
     return passage_end - length
+
+
+class ScoreBound:
+    """The words and word pairs of some texts, which limit what an item can score in each."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray):
+        tagged = _tagged(words, offsets, np.arange(len(offsets) - 1))
+        self._words = pd.Index(pd.unique(tagged))
+        self._pairs = pd.Index(pd.unique(gram_hashes(tagged, 2)))
+
+    def gains(self, words: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """A gain for each word of some items. None scores over its `best_sums` in its text."""
+        tagged = _tagged(words, offsets, texts)
+        is_present = self._words.get_indexer(tagged) >= 0
+        # Two words that the text holds, but never side by side, cost at least a gap.
+        is_parted = is_present & np.roll(is_present, 1)
+        is_parted[offsets[:-1]] = False
+        is_parted[1:] &= self._pairs.get_indexer(gram_hashes(tagged, 2)) < 0
+        return np.where(is_present, MATCH + GAP * is_parted, max(MISMATCH, GAP))
+
+
+def _tagged(words: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return words + np.repeat(texts.astype(np.uint64), np.diff(offsets))
+
+
+def best_sums(gains: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The largest sum of neighbouring gains in each run between offsets. No run may be empty."""
+    # Each run is lowered below all earlier ones, so the running minimum starts anew in it.
+    drops = np.repeat(np.arange(len(offsets) - 1) * np.abs(gains).sum(), np.diff(offsets))
+    sums = np.cumsum(gains) - drops
+    return np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), offsets[:-1]).clip(0)

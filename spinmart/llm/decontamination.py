@@ -11,7 +11,9 @@ that a third of the corpus repeats is neither a hot key nor too frequent to be f
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from spinmart.llm import alignment, tables
-from spinmart.llm.batches import as_lists, from_lists, map_texts, run_starts
+from spinmart.llm.batches import as_lists, from_lists, map_texts, offsets_of, run_starts
 from spinmart.llm.columns import packed, unpacked, whole_text
 from spinmart.llm.words import gram_hashes, hash_words, splitting_at, within_texts
 from spinmart.storage.scratch import materialize
@@ -32,6 +34,7 @@ from spinmart.storage.scratch import materialize
 LEAKS_TYPE = "array<struct<similarity double, item_id bigint, score int, start int, end int>>"
 BLOCK_CHARS = 8_000_000
 
+_ITEM_WORDS_AT_ONCE = 500_000
 _WORD = regex.compile(
     r"[\p{Han}\p{Hiragana}\p{Katakana}]|[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+",
     regex.VERSION1,
@@ -49,9 +52,10 @@ class Sensitivity:
     `min_words` matching words, so a shorter item must be verbatim, and never more than
     `enough_words`, so a long quotation from a long item counts.
 
-    Seeds have `seed_words` words, and a copy must keep that many in a row. One that over
-    `template_items` items share is the benchmark's boilerplate, and is a seed only for items that
-    have no other.
+    Seeds have `seed_words` words, and a copy must keep that many in a row. Seeds that over
+    `template_items` items of the whole benchmark share are its boilerplate. They find copies like
+    any other, but an alignment that owes its score to one stretch of boilerplate, such as a
+    preamble, must reach `enough_words`.
     """
 
     min_similarity: float = 0.5
@@ -65,6 +69,13 @@ class Sensitivity:
         share = min(self.min_similarity * item_words, self.enough_words)
         return ceil(alignment.MATCH * max(share, min(self.min_words, item_words)))
 
+    def needed_lead(self, other_words: int) -> int:
+        """What a short copy must score beyond a stretch of boilerplate, given the item's rest.
+
+        Among many items, some go on with the same word or two as the text does by mere chance.
+        """
+        return ceil(alignment.MATCH * min(self.min_similarity * other_words, self.seed_words))
+
 
 def find_leaks(
     docs: DataFrame,
@@ -100,7 +111,7 @@ def _searched(
     docs: DataFrame, items: DataFrame, sensitivity: Sensitivity, text: str, block_chars: int
 ) -> DataFrame:
     rows, body = packed(docs, leaks=F.array().cast(LEAKS_TYPE)), F.col("input")[text]
-    for number, block in enumerate(_blocks(items, block_chars)):
+    for number, block in enumerate(_blocks(items, sensitivity, block_chars)):
         if number:
             rows = materialize(rows, "leaks")
         index = _ItemIndex(block, sensitivity)
@@ -109,19 +120,39 @@ def _searched(
     return rows
 
 
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str, int]]]:
-    distinct = items.groupBy(whole_text("text").alias("text")).agg(F.min("item_id"))
+def _blocks(items: DataFrame, sensitivity: Sensitivity, block_chars: int) -> Iterator[list[tuple]]:
+    distinct = items.groupBy(whole_text("text").alias("text")).agg(F.min("item_id").alias("id"))
+    grams = map_texts("text", lambda part: _grams(part, sensitivity.seed_words), "array<bigint>")
+    numbered = distinct.withColumns({"item": F.monotonically_increasing_id(), "grams": grams})
+    stored = materialize(numbered, "items")
+    uses = stored.select("item", F.posexplode("grams").alias("at", "gram"))
+    marked = stored.join(_boilerplate(uses, sensitivity), "item", "left")
     block, chars = [], 0
-    for text, item_id in distinct.orderBy(F.xxhash64("text")).toLocalIterator():
-        if block and chars + len(text) > block_chars:
+    for row in marked.select("text", "id", "shared").orderBy(F.xxhash64("text")).toLocalIterator():
+        if block and chars + len(row.text) > block_chars:
             yield block
             block, chars = [], 0
-        block.append((text, item_id))
-        chars += len(text)
+        block.append(row)
+        chars += len(row.text)
     if block:
         yield block
 
 
+def _boilerplate(uses: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """For each item that has any, the positions of the n-grams `shared` by many items."""
+    sharing = uses.groupBy("gram").agg(F.count_distinct("item").alias("items"))
+    common = sharing.where(F.col("items") > sensitivity.template_items)
+    return uses.join(common, "gram", "semi").groupBy("item").agg(F.array_agg("at").alias("shared"))
+
+
+def _grams(texts: pa.Array, n: int) -> pa.Array:
+    """The hashes of each text's n-grams, in their order."""
+    words, offsets = _plain_words(texts)
+    grams = gram_hashes(words, n).view(np.int64)
+    at, _ = within_texts(np.arange(len(grams)), n, offsets)
+    return as_lists(grams[at], at.searchsorted(offsets))
+
+
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """`hash_words` of folded runs of letters and digits, and of Chinese and Japanese characters."""
     lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
@@ -135,73 +166,148 @@ def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(plain, _AT_PUNCTUATION)
 
 
+def _joined(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
+    """Ascending ranges, merged where they touch."""
+    is_apart = starts[1:] > stops[:-1]
+    firsts, lasts = np.append(True, is_apart), np.append(is_apart, True)
+    return list(zip(starts[firsts].tolist(), stops[lasts].tolist()))
+
+
 class _ItemIndex:
-    """A block of items. `grams` holds all their n-grams at first, and later only the seeds."""
+    """A block of items, and for each of their n-grams the items that hold it."""
 
-    def __init__(self, block: list[tuple[str, int]], sensitivity: Sensitivity):
-        texts, self._ids = zip(*block)
+    def __init__(self, block: list[tuple], sensitivity: Sensitivity):
+        texts, self._ids, shared = zip(*block)
+        self._words, self._offsets = _plain_words(pa.array(texts))
+        grams, bounds = from_lists(_grams(pa.array(texts), sensitivity.seed_words))
+        uses = pd.DataFrame({"gram": grams, "item": np.repeat(range(len(texts)), np.diff(bounds))})
+        grams, holders = uses.drop_duplicates().sort_values("gram").to_numpy().T
+        bounds = np.append(run_starts(grams), len(grams))
+        self._seeds = pd.Index(grams[bounds[:-1]])
+        self._items_of = as_lists(holders, bounds)
         self._sensitivity = sensitivity
         self._type = to_arrow_type(DataType.fromDDL(LEAKS_TYPE))
-        self._words, self._offsets = _plain_words(pa.array(texts))
-        self.grams = pd.Index(np.unique(gram_hashes(self._words, sensitivity.seed_words)))
-        self._choose_seeds()
-
-    def hits(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The position, text number and place in `grams` of every occurrence of one of `grams`."""
-        n = self._sensitivity.seed_words
-        places = self.grams.get_indexer(gram_hashes(words, n))
-        at, texts = within_texts(np.flatnonzero(places >= 0), n, offsets)
-        return at, texts, places[at]
-
-    def _choose_seeds(self) -> None:
-        _, items, grams = self.hits(self._words, self._offsets)
-        uses = pd.DataFrame({"item": items, "gram": grams})
-        sharing = uses.groupby("gram")["item"].transform("nunique")
-        is_own = sharing <= self._sensitivity.template_items
-        is_usable = is_own | ~is_own.groupby(items).transform("any")
-        seeds = uses[is_usable].drop_duplicates().sort_values("gram")
 
-        grams = seeds["gram"].to_numpy()
-        starts = run_starts(grams)
-        self._items_of = as_lists(seeds["item"].to_numpy(), np.append(starts, len(grams)))
-        self.grams = self.grams[grams[starts]]
+        lengths = np.diff(self._offsets)
+        self._item_words_of = np.diff(offsets_of(lengths[holders])[bounds])
+        self._needed = np.array([sensitivity.needed_score(length) for length in lengths])
+        self._enough = alignment.MATCH * sensitivity.enough_words
+        self._mark_boilerplate(shared)
+
+    def _mark_boilerplate(self, shared: list[list[int] | None]) -> None:
+        """Note each item's stretches of boilerplate, its longest, and the lead needed over that."""
+        self._stretches = {}
+        self._in_longest = np.zeros(len(self._words), bool)
+        self._leads = np.zeros(len(shared), np.int64)
+        for item, positions in enumerate(shared):
+            if positions:
+                at = np.sort(positions)
+                self._stretches[item] = _joined(at, at + self._sensitivity.seed_words)
+                start, stop = max(self._stretches[item], key=lambda ends: ends[1] - ends[0])
+                marks = self._in_longest[self._offsets[item] : self._offsets[item + 1]]
+                marks[start:stop] = True
+                self._leads[item] = self._sensitivity.needed_lead(len(marks) - (stop - start))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each of some texts."""
         words, offsets = _plain_words(texts)
-        best: dict[int, dict[int, tuple[int, int, int]]] = {}
-        for text, item, start, stop in self._passages(words, offsets):
-            wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
-            passage, needed = words[start:stop], self._sensitivity.needed_score(len(wanted))
-            present = set(passage.tolist())
-            if alignment.MATCH * sum(word in present for word in wanted.tolist()) < needed:
-                continue
-            score, item_end, end = alignment.best_end(wanted, passage)
-            if score >= needed and score > best.setdefault(text, {}).get(item, (0,))[0]:
-                begin = alignment.start_of(wanted, passage, item_end, end)
-                skipped = start - offsets[text]
-                best[text][item] = (score, skipped + begin, skipped + end)
-
         leaks = [[] for _ in range(len(texts))]
-        for text, copies in best.items():
-            leaks[text] = self._described(texts[text].as_py(), copies)
+        for text, candidates in groupby(self._candidates(words, offsets), itemgetter(0)):
+            own = words[offsets[text] : offsets[text + 1]]
+            passages: dict[tuple[int, int], list[int]] = {}
+            for _, item, at in candidates:
+                for ends in self._passages(item, at - offsets[text], len(own)):
+                    passages.setdefault(ends, []).append(item)
+            best: dict[int, tuple[int, int, int]] = {}
+            for (start, stop), items in sorted(passages.items()):
+                for item, score, begin, end in self._copies(own[start:stop], items):
+                    if score > best.get(item, (0,))[0]:
+                        best[item] = (score, start + begin, start + end)
+            if best:
+                leaks[text] = self._described(texts[text].as_py(), best)
         return pa.array(leaks, self._type)
 
-    def _passages(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """The text, item and range of words around seed hits, merged where they overlap."""
-        at, texts, seeds = self.hits(words, offsets)
-        items, bounds = from_lists(self._items_of.take(seeds))
-        order = items.argsort(kind="stable")
-        at, texts = (np.repeat(column, np.diff(bounds))[order] for column in (at, texts))
-        items = items[order]
-
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Text by text, each item that shares a seed and may be copied, and where its seeds lie."""
+        n = self._sensitivity.seed_words
+        places = self._seeds.get_indexer(gram_hashes(words, n).view(np.int64))
+        at, texts = within_texts(np.flatnonzero(places >= 0), n, offsets)
+        if not len(at):
+            return
+        at = at[np.lexsort((places[at], texts))]
+        firsts = run_starts(texts, places[at])
+        positions = as_lists(at, np.append(firsts, len(at)))
+        texts, seeds = texts[firsts], places[at[firsts]]
+        bound = alignment.ScoreBound(words, offsets)
+
+        # One seed can stand for a great many items, so texts are paired with them a few at a time.
+        work_before = offsets_of(self._item_words_of[seeds])[texts.searchsorted(texts)]
+        cuts = run_starts(work_before // _ITEM_WORDS_AT_ONCE)[1:]
+        for part in np.split(np.arange(len(seeds)), cuts):
+            items, bounds = from_lists(self._items_of.take(seeds[part]))
+            hits = np.repeat(part, np.diff(bounds))
+            order = np.lexsort((items, texts[hits]))
+            hits, items = hits[order], items[order]
+            starts = run_starts(texts[hits], items)
+            stops = np.append(starts[1:], len(hits))
+            is_open = self._may_be_copied(bound, items[starts], texts[hits[starts]])
+            for start, stop in zip(starts[is_open], stops[is_open]):
+                found_at = positions.take(hits[start:stop]).flatten().to_numpy()
+                yield int(texts[hits[start]]), int(items[start]), np.sort(found_at)
+
+    def _may_be_copied(
+        self, bound: alignment.ScoreBound, items: np.ndarray, texts: np.ndarray
+    ) -> np.ndarray:
+        """For pairs of an item and a text, False only where no alignment could count as a copy."""
+        lengths = self._offsets[items + 1] - self._offsets[items]
+        offsets = offsets_of(lengths)
+        at = np.arange(offsets[-1]) + np.repeat(self._offsets[items] - offsets[:-1], lengths)
+        gains, in_longest = bound.gains(self._words[at], offsets, texts), self._in_longest[at]
+        most = alignment.best_sums(gains, offsets)
+        # An alignment that begins right after the boilerplate pays no gap to get there.
+        gains[np.roll(in_longest, 1) & (gains > 0)] = alignment.MATCH
+        gains[in_longest] = 0
+        may_lead = alignment.best_sums(gains, offsets) >= self._leads[items]
+        return (most >= self._needed[items]) & (may_lead | (most >= self._enough))
+
+    def _passages(self, item: int, at: np.ndarray, text_words: int) -> list[tuple[int, int]]:
+        """The ranges of words around an item's seed hits, merged where they overlap."""
+        length = int(self._offsets[item + 1] - self._offsets[item])
         # No alignment with a positive score is longer than this.
-        reach = (1 - alignment.MATCH // alignment.GAP) * np.diff(self._offsets)[items]
-        starts = np.maximum(at - reach, offsets[texts])
-        stops = np.minimum(at + reach, offsets[texts + 1])
-        firsts = run_starts(items, texts, np.cumsum(starts > np.roll(stops, 1)))
-        lasts = np.append(firsts, len(items))[1:] - 1
-        return zip(texts[firsts].tolist(), items[firsts].tolist(), starts[firsts], stops[lasts])
+        reach = (1 - alignment.MATCH // alignment.GAP) * length
+        # Widened to a grid, similar items get the same passage and so share their alignment.
+        grid = 1 << length.bit_length()
+        starts, stops = (at - reach) // grid * grid, ((at + reach) // grid + 1) * grid
+        return _joined(np.maximum(starts, 0), np.minimum(stops, text_words))
+
+    def _copies(self, passage: np.ndarray, items: list[int]) -> Iterator[tuple[int, ...]]:
+        """The item, score and range of words of copies in a passage, each item's best included."""
+        present, shared_steps = set(passage.tolist()), {}
+        for item in items:
+            wanted = self._words[self._offsets[item] : self._offsets[item + 1]]
+            needed = self._needed[item]
+            if alignment.MATCH * sum(word in present for word in wanted.tolist()) < needed:
+                continue
+            parts = [(0, passage, shared_steps)]
+            while parts:
+                skipped, part, known = parts.pop()
+                score, item_end, end = alignment.best_end(wanted, part, known)
+                if score < needed:
+                    continue
+                begin = alignment.start_of(wanted, part, item_end, end, known)
+                if self._is_boilerplate(item, wanted, part[begin:end], score):
+                    # It may outscore a true copy beside it.
+                    parts += [(skipped + end, part[end:], {}), (skipped, part[:begin], {})]
+                else:
+                    yield item, score, skipped + begin, skipped + end
+
+    def _is_boilerplate(self, item: int, wanted: np.ndarray, copy: np.ndarray, score: int) -> bool:
+        """Whether an alignment is short, and owes its score to one stretch of boilerplate."""
+        return score < self._enough and any(
+            score - alignment.best_end(wanted[start:stop], copy)[0]
+            < self._sensitivity.needed_lead(len(wanted) - (stop - start))
+            for start, stop in self._stretches.get(item, ())
+        )
 
     def _described(self, text: str, copies: dict[int, tuple[int, int, int]]) -> list[tuple]:
         tokens = list(_TOKEN.finditer(text))

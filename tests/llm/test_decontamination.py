@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinmart.llm import alignment, tables
+from spinmart.llm.batches import offsets_of
 from spinmart.llm.decontamination import (
     Sensitivity,
     benchmark_leaks,
@@ -141,3 +142,54 @@ def test_evenly_edited_copies_are_found_whatever_else_the_corpus_holds(spark, wi
     assert len(expected) == len(texts)
     found = found_scores(spark, texts, items)
     assert len(found) == len(expected) and found == expected
+
+
+@pytest.mark.parametrize("questions, block_chars", [(50, 10**6), (51, 10**6), (60, 50_000)])
+def test_a_passage_is_found_however_many_items_share_it(spark, questions, block_chars):
+    random = Random(6)
+    passage = prose(random, 200)
+    items = [[*prose(random, n % 3), *passage, *prose(random, 10)] for n in range(questions)]
+    found = found_scores(spark, [passage, passage[:19]], items, block_chars=block_chars)
+    assert len(found) == questions and found == {(0, item, 400) for item in range(questions)}
+
+
+@pytest.mark.parametrize("part_words", [5, 12])
+def test_a_templated_item_is_found_with_its_slots_changed(spark, part_words):
+    random = Random(7)
+    head, middle, tail = (prose(random, part_words) for _ in range(3))
+    *items, text = ([*head, f"x{n}", *middle, f"y{n}", *tail] for n in range(61))
+    found = found_scores(spark, [text], items)
+    assert len(found) == 60 and found == all_pair_scores([text], items)
+
+
+@pytest.mark.parametrize("block_chars", [4_000, 10**6])
+def test_a_preamble_is_no_leak_and_hides_none_however_the_items_are_split(spark, block_chars):
+    preamble = [f"p{at}" for at in range(16)]
+    items = [[*preamble, *(f"q{n}w{at}" for at in range(8))] for n in range(60)]
+    beside_a_copy = [*preamble, *["filler"] * 40, *items[3][10:]]
+    texts = [preamble, items[1][:17], items[2], beside_a_copy]
+    assert found_scores(spark, texts, items, block_chars=block_chars) == {(2, 2, 48), (3, 3, 28)}
+
+
+def test_neither_the_score_bound_nor_reused_steps_lose_an_alignment():
+    random = Random(8)
+
+    def drawn():
+        return np.array(random.choices(range(10), k=random.randint(1, 25)), np.uint64)
+
+    for _ in range(100):
+        passage, shared, known = drawn(), drawn(), {}
+        items = [np.concatenate([drawn()[:3], shared, drawn()[:3]]) for _ in range(5)] + [passage]
+        scores = [local_score(item, passage) for item in items]
+        assert [alignment.best_end(item, passage, known)[0] for item in items] == scores
+        offsets = offsets_of([len(item) for item in items])
+        bound = alignment.ScoreBound(passage, offsets_of([len(passage)]))
+        gains = bound.gains(np.concatenate(items), offsets, np.zeros(len(items), int))
+        assert (alignment.best_sums(gains, offsets) >= scores).all()
+
+
+def test_a_passage_that_items_share_is_aligned_once():
+    passage, known = np.arange(800), {}
+    for own in range(1_001, 1_101, 2):
+        assert alignment.best_end(np.r_[own, passage, own], passage, known) == (1_600, 801, 800)
+    assert len(known) < 250
