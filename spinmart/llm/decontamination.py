@@ -322,7 +322,7 @@ class _ItemIndex:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and where the closest copy lies."""
+    """Whether each document holds benchmark items, how many, the closest copy, and all `leaks`."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     closest = F.get("leaks", 0)
     return find_leaks(docs, tables.benchmark(spark, data_dir)).select(
@@ -333,4 +333,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         closest.item_id.alias("item_id"),
         closest.start.alias("start_char"),
         closest.end.alias("end_char"),
+        "leaks",
     )

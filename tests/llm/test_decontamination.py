@@ -12,7 +12,7 @@ from spinmart.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from tests.llm.support import docs_of, prose
+from tests.llm.support import docs_of, prose, write_table
 from tests.support import frame, rows_of
 
 
@@ -193,3 +193,15 @@ def test_a_passage_that_items_share_is_aligned_once():
     for own in range(1_001, 1_101, 2):
         assert alignment.best_end(np.r_[own, passage, own], passage, known) == (1_600, 801, 800)
     assert len(known) < 250
+
+
+def test_the_query_lists_every_item_that_a_document_holds(spark, tmp_path):
+    random = Random(9)
+    whole, quoted, rest = (" ".join(prose(random, 30)) for _ in range(3))
+    text = f"{quoted} and then {whole}"
+    write_table(tmp_path, "documents", docs_of(spark, [text, "nothing to see"]))
+    data_dir = write_table(tmp_path, "benchmark", items_of(spark, [whole, f"{quoted} {rest}"]))
+    both, clean = benchmark_leaks(spark, data_dir).orderBy("doc_id").collect()
+    listed = [(leak.item_id, leak.score, text[leak.start : leak.end]) for leak in both.leaks]
+    assert listed == [(0, 60, whole), (1, 60, quoted)]
+    assert (both.n_items, both.item_id, clean.leaks) == (2, 0, [])
