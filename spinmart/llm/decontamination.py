@@ -4,8 +4,9 @@ Every n-gram of an item is a seed. One pass hash-joins the corpus to the seeds,
 passage around each hit against its item by Smith-Waterman alignment. What is found in a document
 does not depend on the other documents.
 
-The items go to the tasks in blocks of bounded size, so no document is ever shuffled, and an item
-that a third of the corpus repeats is neither a hot key nor too frequent to be found.
+Spark splits the items into words, counts what they share and groups them by seed. The finished
+seeds and their items go to the tasks a block at a time, so no document is ever shuffled, and an
+item that a third of the corpus repeats is neither a hot key nor too frequent to be found.
 """
 
 import unicodedata
@@ -29,7 +30,7 @@ from spinmart.llm import alignment, tables
 from spinmart.llm.batches import as_lists, from_lists, map_texts, offsets_of, run_starts
 from spinmart.llm.columns import packed, unpacked, whole_text
 from spinmart.llm.words import gram_hashes, hash_words, splitting_at, within_texts
-from spinmart.storage.scratch import materialize
+from spinmart.storage.scratch import Scratch, materialize
 
 LEAKS_TYPE = "array<struct<similarity double, item_id bigint, score int, start int, end int>>"
 BLOCK_CHARS = 8_000_000
@@ -91,7 +92,8 @@ def find_leaks(
     punctuation and Unicode form are ignored. Null texts hold nothing; items of fewer words than a
     seed are never found, and items with equal text go by their smallest id.
 
-    Each `block_chars` of items costs one pass, and the rows are stored between blocks.
+    Items are dealt by hash into blocks of about `block_chars`. Each block costs one pass, and the
+    rows are stored between blocks. The result is the same for any size of block.
     """
     return unpacked(_searched(docs, items, sensitivity, text, block_chars), leaks=F.col("leaks"))
 
@@ -111,31 +113,45 @@ def _searched(
     docs: DataFrame, items: DataFrame, sensitivity: Sensitivity, text: str, block_chars: int
 ) -> DataFrame:
     rows, body = packed(docs, leaks=F.array().cast(LEAKS_TYPE)), F.col("input")[text]
-    for number, block in enumerate(_blocks(items, sensitivity, block_chars)):
+    for number, index in enumerate(_indexes(items, sensitivity, block_chars)):
         if number:
             rows = materialize(rows, "leaks")
-        index = _ItemIndex(block, sensitivity)
         found = F.concat("leaks", map_texts(body, index.search, LEAKS_TYPE))
         rows = rows.withColumn("leaks", F.sort_array(found, asc=False))
     return rows
 
 
-def _blocks(items: DataFrame, sensitivity: Sensitivity, block_chars: int) -> Iterator[list[tuple]]:
+def _indexes(
+    items: DataFrame, sensitivity: Sensitivity, block_chars: int
+) -> Iterator["_ItemIndex"]:
+    with Scratch(items.sparkSession, "items") as scratch:
+        stored = scratch.save(_hashed(items, sensitivity.seed_words)).where(F.size("grams") > 0)
+        blocks = ceil((stored.agg(F.sum("chars")).first()[0] or 0) / block_chars)
+        if not blocks:
+            return
+        dealt = stored.withColumn("block", F.pmod("hash", F.lit(blocks)))
+        uses = dealt.select("block", "item", F.posexplode("grams").alias("at", "gram"))
+        boilerplate = scratch.save(_boilerplate(uses, sensitivity))
+        for block in range(blocks):
+            in_block = F.col("block") == block
+            marked = dealt.where(in_block).join(boilerplate, "item", "left")
+            members = marked.select("item", "id", "words", "shared").toArrow()
+            if members.num_rows:
+                seeds = uses.where(in_block).groupBy("gram").agg(F.collect_set("item").alias("of"))
+                yield _ItemIndex(members, seeds.toArrow(), sensitivity)
+
+
+def _hashed(items: DataFrame, n: int) -> DataFrame:
+    """Each distinct text's smallest `id`, words and n-grams, and a number, as ids may repeat."""
     distinct = items.groupBy(whole_text("text").alias("text")).agg(F.min("item_id").alias("id"))
-    grams = map_texts("text", lambda part: _grams(part, sensitivity.seed_words), "array<bigint>")
-    numbered = distinct.withColumns({"item": F.monotonically_increasing_id(), "grams": grams})
-    stored = materialize(numbered, "items")
-    uses = stored.select("item", F.posexplode("grams").alias("at", "gram"))
-    marked = stored.join(_boilerplate(uses, sensitivity), "item", "left")
-    block, chars = [], 0
-    for row in marked.select("text", "id", "shared").orderBy(F.xxhash64("text")).toLocalIterator():
-        if block and chars + len(row.text) > block_chars:
-            yield block
-            block, chars = [], 0
-        block.append(row)
-        chars += len(row.text)
-    if block:
-        yield block
+    return distinct.select(
+        "id",
+        F.monotonically_increasing_id().alias("item"),
+        F.xxhash64("text").alias("hash"),
+        F.length("text").alias("chars"),
+        map_texts("text", _words, "array<bigint>").alias("words"),
+        map_texts("text", lambda texts: _grams(texts, n), "array<bigint>").alias("grams"),
+    )
 
 
 def _boilerplate(uses: DataFrame, sensitivity: Sensitivity) -> DataFrame:
@@ -145,6 +161,12 @@ def _boilerplate(uses: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     return uses.join(common, "gram", "semi").groupBy("item").agg(F.array_agg("at").alias("shared"))
 
 
+def _words(texts: pa.Array) -> pa.Array:
+    """The hashes of each text's words, in their order."""
+    words, offsets = _plain_words(texts)
+    return as_lists(words.view(np.int64), offsets)
+
+
 def _grams(texts: pa.Array, n: int) -> pa.Array:
     """The hashes of each text's n-grams, in their order."""
     words, offsets = _plain_words(texts)
@@ -176,14 +198,13 @@ def _joined(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
 class _ItemIndex:
     """A block of items, and for each of their n-grams the items that hold it."""
 
-    def __init__(self, block: list[tuple], sensitivity: Sensitivity):
-        texts, self._ids, shared = zip(*block)
-        self._words, self._offsets = _plain_words(pa.array(texts))
-        grams, bounds = from_lists(_grams(pa.array(texts), sensitivity.seed_words))
-        uses = pd.DataFrame({"gram": grams, "item": np.repeat(range(len(texts)), np.diff(bounds))})
-        grams, holders = uses.drop_duplicates().sort_values("gram").to_numpy().T
-        bounds = np.append(run_starts(grams), len(grams))
-        self._seeds = pd.Index(grams[bounds[:-1]])
+    def __init__(self, items: pa.Table, seeds: pa.Table, sensitivity: Sensitivity):
+        self._ids = items["id"].to_pylist()
+        words, self._offsets = from_lists(items["words"].combine_chunks())
+        self._words = words.view(np.uint64)
+        numbers, bounds = from_lists(seeds["of"].combine_chunks())
+        holders = pd.Index(items["item"].to_numpy()).get_indexer(numbers)
+        self._seeds = pd.Index(seeds["gram"].to_numpy())
         self._items_of = as_lists(holders, bounds)
         self._sensitivity = sensitivity
         self._type = to_arrow_type(DataType.fromDDL(LEAKS_TYPE))
@@ -192,7 +213,7 @@ class _ItemIndex:
         self._item_words_of = np.diff(offsets_of(lengths[holders])[bounds])
         self._needed = np.array([sensitivity.needed_score(length) for length in lengths])
         self._enough = alignment.MATCH * sensitivity.enough_words
-        self._mark_boilerplate(shared)
+        self._mark_boilerplate(items["shared"].to_pylist())
 
     def _mark_boilerplate(self, shared: list[list[int] | None]) -> None:
         """Note each item's stretches of boilerplate, its longest, and the lead needed over that."""

@@ -2,9 +2,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from spinmart.llm import alignment, tables
+from spinmart.llm import alignment, decontamination, tables
 from spinmart.llm.batches import offsets_of
 from spinmart.llm.decontamination import (
     Sensitivity,
@@ -205,3 +206,16 @@ def test_the_query_lists_every_item_that_a_document_holds(spark, tmp_path):
     listed = [(leak.item_id, leak.score, text[leak.start : leak.end]) for leak in both.leaks]
     assert listed == [(0, 60, whole), (1, 60, quoted)]
     assert (both.n_items, both.item_id, clean.leaks) == (2, 0, [])
+
+
+def test_items_are_split_into_words_only_inside_tasks(spark, monkeypatch):
+    plain_words = decontamination._plain_words
+
+    def inside_a_task(texts):
+        if TaskContext.get() is None:
+            raise RuntimeError("text was split outside a task")
+        return plain_words(texts)
+
+    monkeypatch.setattr(decontamination, "_plain_words", inside_a_task)
+    items = [prose(Random(seed), 20) for seed in range(4)]
+    assert found_scores(spark, items, items, block_chars=300) == {(n, n, 40) for n in range(4)}
