@@ -74,14 +74,8 @@ def read_plays(
 
 
 def write_songs(lake: Lake, records: DataFrame, folders: Sequence[str] = SONG_FOLDERS) -> None:
-    """Replace the song table, by default in one folder per year and artist.
-
-    The cost lies in the number of folders rather than in bytes, so all shuffle partitions are
-    used. Ranges give most folders a single file and still split a prolific artist.
-    """
-    tasks = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
-    songs = model.songs(records).repartitionByRange(tasks, *folders, "song_id")
-    lake.replace(model.SONG_TABLE, songs, folders)
+    """Replace the song table, by default in one folder per year and artist."""
+    lake.replace(model.SONG_TABLE, model.songs(records), folders, many_folders=True)
 
 
 def write_times(lake: Lake, played: DataFrame, by_month: bool = False) -> None:

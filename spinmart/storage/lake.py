@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinmart.storage import files
+from spinmart.storage import files, small_folders
+from spinmart.storage.small_folders import ESCAPED, NULL_FOLDER
 
 _LONGEST_NAME_BYTES = 255
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# The characters that Spark writes as %XX in a folder name.
-_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _UNFILED = "unfiled_"
 
 
@@ -33,8 +31,17 @@ class Lake:
         """The folder of a table."""
         return f"{self.root}/{name}.parquet"
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace a table and expose it as a view. In a partition column, '' becomes null."""
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        many_folders: bool = False,
+    ) -> None:
+        """Replace a table and expose it as a view. In a partition column, '' becomes null.
+
+        Set `many_folders` if most partitions may hold only a few rows.
+        """
         self._claim(name)
         for column, kind in rows.dtypes:
             if column in partition_by and kind == "string":
@@ -42,8 +49,11 @@ class Lake:
                 if not rows.where(unfit).isEmpty():
                     filed, unfiled = (F.when(side, F.col(column)) for side in (~unfit, unfit))
                     rows = rows.withColumns({column: filed, _UNFILED + column: unfiled})
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        if many_folders and partition_by:
+            small_folders.overwrite(rows, self.path(name), partition_by)
+        else:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*partition_by).parquet(self.path(name))
         files.write_note(self.spark, self._schema_note(name), rows.schema.toDDL())
         self._written[name] = self._open(name)
         self._written[name].createOrReplaceTempView(name)
@@ -54,9 +64,9 @@ class Lake:
 
     def _is_unfit(self, column: str) -> Column:
         value = F.col(column)
-        size = len(column) + 1 + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+        size = len(column) + 1 + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(ESCAPED))
         barred = r"\x00" if files.takes_any_name(self.spark, self.root) else r"[^\x01-\x7f]"
-        return (size > _LONGEST_NAME_BYTES) | value.rlike(barred) | (value == _NULL_FOLDER)
+        return (size > _LONGEST_NAME_BYTES) | value.rlike(barred) | (value == NULL_FOLDER)
 
     def _claim(self, name: str) -> None:
         """Note that the table's folder is the lake's own. Any other folder is never overwritten."""
@@ -77,6 +87,8 @@ class Lake:
                 # A union, unlike coalesce, lets a filter on the column prune folders.
                 restored = rows.where(F.isnull(column)).withColumn(column, F.col(stored))
                 rows = rows.where(F.isnotnull(column)).union(restored).drop(stored)
+        if files.matches_anything(self.spark, f"{files.escape_glob(self.path(name))}/*=*"):
+            return small_folders.in_few_tasks(rows)
         return rows
 
     def _schema_note(self, name: str) -> str:

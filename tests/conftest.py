@@ -47,3 +47,11 @@ def without_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Give every file a scan task of its own, so that a few files stand for very many."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
