@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.clock import SECOND_MS
 from spinmart.functions.predicates import present
-from spinmart.models.events import is_play, plays, song_steps
+from spinmart.models.events import is_play, plays, song_graph, song_steps
 from spinmart.operators.joins import lookup_join
 from spinmart.operators.ordered import with_next_time
 from spinmart.operators.pagerank import pagerank
@@ -33,15 +33,11 @@ def likeliest_successors(events: DataFrame, count: int = 3) -> DataFrame:
 
 def rank_by_flow(events: DataFrame, iterations: int = 20) -> DataFrame:
     """Every played song's PageRank over the song-to-song transitions, and their number into it."""
-    pairs = materialize(song_steps(events).groupBy(*_SONG, *_NEXT_SONG).count(), "transitions")
-    songs = pairs.select(*_SONG).distinct().withColumn("node", F.monotonically_increasing_id())
-    songs = materialize(songs, "songs")
-
-    sourced = lookup_join(pairs, songs.toDF(*_SONG, "source"), _SONG)
-    linked = lookup_join(sourced, songs.toDF(*_NEXT_SONG, "target"), _NEXT_SONG)
-    edges = materialize(linked.select("source", "target", F.col("count").alias("weight")), "edges")
+    songs, transitions = song_graph(events)
+    edges = transitions.where(present("target"))
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("incoming"))
-    ranked = pagerank(songs, edges, iterations).join(incoming, "node", "left")
+    scores = pagerank(songs.select("node"), edges, iterations)
+    ranked = songs.join(scores, "node").join(incoming, "node", "left")
     return ranked.select(*_SONG, "score", F.coalesce("incoming", F.lit(0)).alias("incoming"))
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.predicates import present
+from spinmart.operators.joins import lookup_join
 from spinmart.operators.ordered import with_next, with_time_block
+from spinmart.storage.scratch import materialize
 
 # The pages and subscription levels that jobs give a meaning. They compare exactly.
 PLAY_PAGE = "NextSong"
@@ -58,3 +60,21 @@ def song_steps(events: DataFrame) -> DataFrame:
         F.col("next.song").alias("next_song"),
         F.col("next.artist").alias("next_artist"),
     )
+
+
+def song_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored `(song, artist, node)` and `(source, target, weight)` that sum up `song_steps`.
+
+    `target` is null for the plays that end a session. Nodes are numbered in the order of their
+    names, so numbers break ties as the names would, and no text is carried while ordering plays.
+    """
+    song, moment = ["song", "artist"], ["sessionid", "ts"]
+    played = plays(events, *moment, *song).select(*moment, *song)
+    names = played.select(*song).distinct().orderBy(*song)
+    songs = materialize(names.withColumn("node", F.monotonically_increasing_id()), "songs")
+
+    blocked = with_time_block(played, ["sessionid"], "ts", song)
+    distinct_plays = lookup_join(blocked, songs, song).drop(*song).distinct()
+    steps = with_next(distinct_plays, ["sessionid"], ["ts", "node"], F.col("node"), "target")
+    pairs = steps.groupBy("node", "target").count().toDF("source", "target", "weight")
+    return songs, materialize(pairs, "transitions")

@@ -40,7 +40,8 @@ def pagerank(
             F.col("id").alias("node"), F.ceil(F.lit(count / edges_per_slice)).alias("slices")
         )
         slices = union_all([degrees.drop("total"), pool])
-        links = scratch.save(_sliced(_flows(edges, degrees, count, damping), slices))
+        hubs = scratch.save(slices.where("slices > 1"))
+        links = scratch.save(_sliced(_flows(edges, degrees, count, dead_ends, damping), hubs))
 
         pooled = 1 - damping + damping * dead_ends / count
         start = F.when(F.col("node") == _POOL, pooled).otherwise(1 / count)
@@ -63,33 +64,40 @@ def _degrees(nodes: DataFrame, edges: DataFrame, edges_per_slice: int) -> DataFr
     )
 
 
-def _flows(edges: DataFrame, degrees: DataFrame, count: int, damping: float) -> DataFrame:
+def _flows(
+    edges: DataFrame, degrees: DataFrame, count: int, dead_ends: int, damping: float
+) -> DataFrame:
     """The `share` of a `node`'s score that reaches each `target`, the pool included.
 
     The pool holds what the next iteration spreads. It therefore takes its part of a dead end's
     score at the moment when that score flows into the dead end.
     """
     pool = F.lit(_POOL).cast("bigint")
-    followed = lookup_join(edges.withColumnRenamed("source", "node"), degrees, ["node"]).select(
+    totals = degrees.select("node", "total")
+    followed = lookup_join(edges.withColumnRenamed("source", "node"), totals, ["node"]).select(
         "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    flows = followed.union(degrees.select(pool, "node", F.lit(1 / count)))
-    ends = degrees.select(F.col("node").alias("target"), F.isnull("total").alias("is_dead_end"))
-    pooled = (
-        lookup_join(flows, ends, ["target"])
-        .where(F.col("is_dead_end") | (F.col("node") == pool))
-        .groupBy("node", pool)
-        .agg(damping * F.sum(F.when(F.col("is_dead_end"), F.col("share")).otherwise(0.0)))
-    )
-    return flows.union(pooled)
+    followed = materialize(followed, "flows")
+    ends = materialize(totals.where(F.isnull("total")).select("node").toDF("target"), "dead-ends")
+    ending = lookup_join(followed, ends, ["target"])
+    pooled = ending.groupBy("node", pool).agg(damping * F.sum("share"))
+    spread = degrees.select(pool, "node", F.lit(1 / count))
+    returned = F.lit(damping * dead_ends / count)
+    kept = edges.sparkSession.range(1, numPartitions=1).select(pool, pool, returned)
+    return followed.union(pooled).union(spread).union(kept)
 
 
-def _sliced(flows: DataFrame, slices: DataFrame) -> DataFrame:
-    """Give each flow its slice, and the number of slices that its target's score must serve."""
-    sourced = lookup_join(flows, slices, ["node"]).select(
-        "node", F.pmod(F.xxhash64("target"), "slices").alias("slice"), "target", "share"
+def _sliced(flows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Give each flow its slice, and the number of slices that its target's score must serve.
+
+    Only the few `hubs` have more than one slice, so the flows need no shuffle for this.
+    """
+    slices = F.coalesce("slices", F.lit(1))
+    sourced = lookup_join(flows, hubs, ["node"], "left").select(
+        "node", F.pmod(F.xxhash64("target"), slices).alias("slice"), "target", "share"
     )
-    return lookup_join(sourced, slices.withColumnRenamed("node", "target"), ["target"])
+    targeted = lookup_join(sourced, hubs.withColumnRenamed("node", "target"), ["target"], "left")
+    return targeted.withColumn("slices", slices)
 
 
 def _iterate(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:

@@ -7,6 +7,7 @@ from random import Random
 
 from spinmart.analytics.sequences import rank_by_flow
 from spinmart.catalog.identities import group_artists, group_recordings
+from spinmart.models import events
 from tests import brute_force
 from tests.awkward_data import awkward_events, awkward_records
 from tests.brute_force import fold
@@ -64,3 +65,18 @@ def test_songs_are_ranked_by_twenty_iterations_of_pagerank(spark):
     incoming = Counter(song for _, song in steps)
     expected = [(*song, score, incoming[song]) for song, score in scores.items()]
     assert_same_rows(rank_by_flow(events_frame(spark, rows)), expected)
+
+
+def test_ranking_orders_plays_by_number_and_carries_no_text(spark, monkeypatch, without_broadcasts):
+    ordered, with_next = [], events.with_next
+
+    def watching(rows, *arguments):
+        ordered.extend(kind for _, kind in rows.dtypes)
+        return with_next(rows, *arguments)
+
+    monkeypatch.setattr(events, "with_next", watching)
+    rows = [event(song=song) for song in ("𝄞", "b", "\uffff", "B", "b")]
+    ranked = rank_by_flow(events_frame(spark, rows), iterations=1)
+    assert set(ordered) == {"bigint"}
+    expected = [("B", 0), ("b", 1), ("\uffff", 1), ("𝄞", 1)]
+    assert_same_rows(ranked.select("song", "incoming"), expected)
