@@ -19,13 +19,18 @@ def nearest_records(
     """For each unmatched (song, artist, length), the closest record of the same folded artist.
 
     Closest means fewest edits in the folded title, then nearest duration, then smallest id. Only
-    records that share the artist, a band of durations and a piece of the title are compared, which
-    loses no candidate and keeps a prolific artist cheap.
+    records that share the artist and a band of durations are compared and, where those are many,
+    a piece of the title too. That loses no candidate and keeps a prolific artist cheap.
     """
     played = list(EVENT_FIELDS)
-    known = records.select(*RECORD_FIELDS).toDF(*played).distinct()
-    counts = plays(events, *played).groupBy(*played).agg(F.count("*").alias("plays"))
-    missed = materialize(counts.join(known, played, "left_anti"), "unmatched")
+    heard = plays(events, *played).select(*played, F.lit(True).alias("is_play"))
+    counts = (
+        heard.union(records.select(*RECORD_FIELDS, F.lit(False)))
+        .groupBy(*played)
+        .agg(F.count("*").alias("plays"), F.every("is_play").alias("is_missed"))
+    )
+    missed = counts.where("is_missed").withColumn("probe", F.monotonically_increasing_id())
+    missed = materialize(missed.drop("is_missed"), "unmatched")
 
     margin = max_seconds + 1
 
@@ -34,8 +39,8 @@ def nearest_records(
 
     length = F.col("length")
     probes = (
-        missed.select(*played, folded("artist").alias("name"), folded("song").alias("heard"))
-        .withColumn("text", F.col("heard"))
+        missed.withColumns({"name": folded("artist"), "heard": folded("song")})
+        .select("probe", "length", "name", "heard", F.col("heard").alias("text"))
         .withColumn("band", F.explode(F.sequence(band(length - margin), band(length + margin))))
     )
     entries = (
@@ -52,8 +57,8 @@ def nearest_records(
         .withColumn("edits", F.levenshtein("heard", "listed", max_edits))
         .where(F.col("edits") >= 0)
     )
-    best = first_per_group(candidates, played, ["edits", "apart", "song_id"])
-    return missed.join(best.select(*played, "song_id", "edits"), played, "left")
+    best = first_per_group(candidates, ["probe"], ["edits", "apart", "song_id"])
+    return missed.join(best.select("probe", "song_id", "edits"), "probe", "left").drop("probe")
 
 
 def fuzzy_song_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ If a text is cut into k + 1 segments, k edits leave one of them whole and move i
 small distance. Joining on the segments therefore finds every near text without comparing all
 pairs. See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2012).
 
-Where many texts share a segment, as numbered titles do, the same holds for what is left of them
-without it. Crowded blocks are therefore keyed again, on the segments of that rest.
+That takes a copy of each probe for every place where a segment may lie, so only crowded blocks are
+keyed on segments; the others are paired as they are. Where many texts share a segment, as numbered
+titles do, the block is keyed again, on the segments of what is left of them without it.
 """
 
 from collections.abc import Sequence
@@ -42,18 +43,21 @@ def near_candidates(
     entry_places = [(0, number, 0) for number in range(max_edits + 1)]
 
     block, found = [*on, "piece"], []
-    probes, entries = (side.withColumn("piece", F.lit(0)) for side in (probes, entries))
+    probes, entries = (
+        side.where(F.isnotnull("text")).withColumn("piece", F.lit(0)) for side in (probes, entries)
+    )
+    divisible = entries = materialize(entries, "entries")
     while True:
-        probes = _keyed(probes, probe_places, max_edits + 1)
-        entries = materialize(_keyed(entries, entry_places, max_edits + 1), "segments")
-        sizes = entries.where(F.length("text") > max_edits).groupBy(*block).count()
+        sizes = divisible.groupBy(*block).count()
         crowded = materialize(sizes.where(F.col("count") > crowded_block), "crowded-blocks")
         if crowded.isEmpty():
             return union_all([*found, _pairs(probes, entries, block)])
         marked = [lookup_join(side, crowded, block, "left") for side in (probes, entries)]
         found.append(_pairs(*(side.where(F.isnull("count")) for side in marked), block))
         probes, entries = (side.where(F.isnotnull("count")).drop("count") for side in marked)
-        probes = materialize(probes.distinct(), "segments")
+        probes = _keyed(materialize(probes.distinct(), "segments"), probe_places, max_edits + 1)
+        entries = materialize(_keyed(entries, entry_places, max_edits + 1), "segments")
+        divisible = entries.where(F.length("text") > max_edits)
 
 
 def _pairs(probes: DataFrame, entries: DataFrame, block: list[str]) -> DataFrame:

@@ -199,6 +199,12 @@ def test_titles_that_share_a_segment_are_not_all_paired(spark):
     assert len(near_pairs(spark, titles, crowded_block=100)) < 100 * len(titles)
 
 
+def test_probes_of_a_small_block_are_not_copied_for_each_segment(spark):
+    rows = frame(spark, "text string", [("the same title",)])
+    sides = (rows.withColumn(name, F.col("text")) for name in ("probe", "entry"))
+    assert near_candidates(*sides, [], 2).count() == 1
+
+
 def jaccard_neighbours(members, count):
     groups = defaultdict(set)
     for group, item in members:
