@@ -10,6 +10,7 @@ from pyspark.ml.recommendation import ALS
 
 from spinmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from spinmart.learning import outlook
+from spinmart.learning import embeddings
 from spinmart.learning.anomalies import score_accounts
 from spinmart.learning.embeddings import embed_songs
 from spinmart.learning.forecast import forecast_plays
@@ -96,6 +97,30 @@ def test_songs_that_follow_each_other_in_unseen_sessions_lie_close(spark):
     assert share_of_pairs_in_order(neighbours, strangers) > 0.7
 
 
+def test_contexts_are_counted_without_joining_a_row_for_each(spark, monkeypatch):
+    random, joined, counted = Random(4), [], []
+    songs = [(f"Song {n}", f"Artist {n % 3}") for n in random.choices(range(6), k=60)]
+    rows = [event(ts=ts, song=song, artist=artist) for ts, (song, artist) in enumerate(songs)]
+    steps = list(zip(songs, songs[1:]))
+    seen = [(song, song[1]) for song in songs]
+    seen += [pair for a, b in steps for pair in ((a, b), (a, b[1]), (b, a), (b, a[1]))]
+    lookup_join = embeddings.lookup_join
+
+    def joining(left, *arguments):
+        joined.append(left.count())
+        return lookup_join(left, *arguments)
+
+    def factorizing(counts, rank):
+        counted.extend(count for _, _, count in counts.collect())
+        return frame(spark, "id bigint, vector string", [(1, "")]), None
+
+    monkeypatch.setattr(embeddings, "lookup_join", joining)
+    monkeypatch.setattr(embeddings, "factorize", factorizing)
+    embed_songs(events_frame(spark, rows))
+    assert sorted(counted) == sorted(map(seen.count, set(seen)))
+    assert max(joined) <= len(set(steps)) + 1
+
+
 def fading_and_curious_users() -> list[dict]:
     """Users stop for good on a random day; those who visit the upgrade page tend to upgrade."""
     random, rows = Random(4), awkward_events(50)
