@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinmart.storage import files, small_folders
+from spinmart.storage import files, folder_scans, small_folders
 from spinmart.storage.small_folders import ESCAPED, NULL_FOLDER
 
 _LONGEST_NAME_BYTES = 255
@@ -81,14 +81,12 @@ class Lake:
         if ddl is None:
             raise FileNotFoundError(f"{self.path(name)} holds no finished table")
         schema = StructType.fromDDL(ddl)
-        rows = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        rows = folder_scans.read(self.spark, self.path(name), schema)
         for column in schema.names:
             if (stored := _UNFILED + column) in schema.names:
                 # A union, unlike coalesce, lets a filter on the column prune folders.
                 restored = rows.where(F.isnull(column)).withColumn(column, F.col(stored))
                 rows = rows.where(F.isnotnull(column)).union(restored).drop(stored)
-        if files.matches_anything(self.spark, f"{files.escape_glob(self.path(name))}/*=*"):
-            return small_folders.in_few_tasks(rows)
         return rows
 
     def _schema_note(self, name: str) -> str:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.operators.frames import estimated_bytes
@@ -31,10 +31,14 @@ _FOLDERS_PER_TASK = 5_000
 _SCAN_BYTES_PER_TASK = 4 * 1024**2
 
 
+def scan_tasks(spark: SparkSession, size: int) -> int:
+    """The number of tasks that read small files of `size` bytes in all."""
+    return max(2 * spark.sparkContext.defaultParallelism, size // _SCAN_BYTES_PER_TASK)
+
+
 def in_few_tasks(scan: DataFrame) -> DataFrame:
     """The scan with tasks in proportion to its bytes. Spark would start one for every few files."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(2 * cores, estimated_bytes(scan) // _SCAN_BYTES_PER_TASK))
+    return scan.coalesce(scan_tasks(scan.sparkSession, estimated_bytes(scan)))
 
 
 def overwrite(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from tests.support import LOG_PATHS, deliver, log_line, song_file
 
 
-def deliver_artists(spark, data_dir: Path) -> int:
+def deliver_artists(spark, data_dir: Path, at_least: int = 0) -> int:
     """Write the raw feeds, with one song per artist, and return the number of artists."""
-    artists = 20 + 5 * spark.sparkContext.defaultParallelism
+    artists = max(at_least, 20 + 5 * spark.sparkContext.defaultParallelism)
     texts = [song_file(song_id=f"S{n}", artist_id=f"A{n}") for n in range(artists)]
     songs = [{"file_path": f"song_data/A/B/C/{n}.json", "raw_text": t} for n, t in enumerate(texts)]
     line = {"file_path": "log_data/2018/11/events.json", "line_no": 1, "raw_line": log_line()}

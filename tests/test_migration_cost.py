@@ -9,3 +9,10 @@ def test_the_comparison_starts_no_task_per_song_folder(spark, tmp_path, tiny_spl
     songs = lake_migration_check(spark, str(tmp_path)).where("table_name = 'song'")
     rows, tasks = most_tasks_in_a_stage(songs)
     assert rows == [] and tasks < artists / 2
+
+
+def test_the_comparison_keeps_no_list_of_a_large_catalogs_folders_in_one_process(spark, tmp_path):
+    deliver_artists(spark, tmp_path, at_least=1_100)
+    songs = lake_migration_check(spark, str(tmp_path)).where("table_name = 'song'")
+    assert not any("/artist_id=" in file for file in songs.inputFiles())
+    assert songs.collect() == []
