@@ -8,3 +8,11 @@ def test_songs_meet_their_artists_without_a_task_per_folder(spark, tmp_path, tin
     artists = deliver_artists(spark, tmp_path)
     rows, tasks = most_tasks_in_a_stage(lake_song_job(spark, str(tmp_path)))
     assert len({row.artist_id for row in rows if row.name}) == artists and tasks < artists / 2
+
+
+def test_the_song_view_keeps_no_list_of_a_large_catalogs_folders_in_one_process(spark, tmp_path):
+    artists = deliver_artists(spark, tmp_path, at_least=1_100)
+    songs = lake_song_job(spark, str(tmp_path))
+    assert not any("/artist_id=" in file for file in spark.table("song_table").inputFiles())
+    credited = sorted((row.song_id, row.artist_id) for row in songs.collect() if row.name)
+    assert credited == sorted((f"S{n}", f"A{n}") for n in range(artists))
