@@ -8,7 +8,7 @@ instead. Either way, a filter on a partition column keeps the files of other fol
 import os
 from collections.abc import Iterator
 from itertools import accumulate, batched, islice
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from spinmart.session import default_settings
 from spinmart.storage import files
 from spinmart.storage.scratch import materialize
 from spinmart.storage.small_folders import NULL_FOLDER, in_few_tasks, scan_tasks
@@ -26,6 +27,7 @@ MOST_DISCOVERED_FOLDERS = 1_000
 # Arrow reads a file whole, so a table with a larger one is left to Spark's reader.
 _LARGEST_WHOLE_FILE_BYTES = 32 * 1024**2
 _ENTRIES_PER_BATCH = 10_000
+_LISTING_TASKS_PER_CORE = 4
 
 
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -42,20 +44,37 @@ def _scan_few(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _scan_anywhere(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Spark lists and opens the files, on any file system, without a look at the folder names."""
-    scan = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-    folders = files.input_files(scan).select(F.regexp_replace("value", "/[^/]*$", ""))
-    some = folders.distinct().take(MOST_DISCOVERED_FOLDERS + 1)
-    if len(some) <= MOST_DISCOVERED_FOLDERS:
+    names = _stored_partition_columns(spark, path)
+    # Given the table's own folder, Spark would walk all below a top-level folder in a single task.
+    innermost = files.escape_glob(path) + "/*=*" * len(names)
+    if files.match_count(spark, innermost) <= MOST_DISCOVERED_FOLDERS:
         return _scan_few(spark, path, schema)
-    names = _partition_columns(files.absolute_path(spark, path), unquote(urlparse(some[0][0]).path))
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        # A scan task reads thousands of files, so it has no use for the hosts of each.
+        "spark.sql.sources.ignoreDataLocality": "true",
+    }
+    with default_settings(spark, listing):
+        scan = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(innermost)
     file = _unescaped(F.col("_metadata.file_path"))
     return in_few_tasks(scan.withColumns(_partition_values(file, names, schema)))
 
 
+def _stored_partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that name the folders of the first data file found in a partition."""
+    root = files.absolute_path(spark, path)
+    for file in files.files_below(spark, path):
+        *folders, name = file.removeprefix(f"{root}/").split("/")
+        if folders and all("=" in folder for folder in folders) and not name.startswith((".", "_")):
+            return _partition_columns(root, os.path.dirname(file))
+    return []
+
+
 def _scan_disk(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The tasks list the files and open them with Arrow, at a fraction of Spark's cost per file."""
-    root = files.absolute_path(spark, path)
-    some = list(islice(_innermost_folders(root.encode()), MOST_DISCOVERED_FOLDERS + 1))
+    root = files.disk_path(spark, path)
+    some = list(islice(_data_folders(root.encode()), MOST_DISCOVERED_FOLDERS + 1))
     if len(some) <= MOST_DISCOVERED_FOLDERS:
         return _scan_few(spark, path, schema)
     names = max((_partition_columns(root, folder.decode()) for folder in some), key=len)
@@ -72,15 +91,16 @@ def _scan_disk(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return located.select(*names, F.inline(_rows_in_file(F.col("_path"), stored)))
 
 
-def _innermost_folders(folder: bytes) -> Iterator[bytes]:
-    """The partition folders that hold no others, found only as far as they are asked for."""
-    is_innermost = True
+def _data_folders(folder: bytes) -> Iterator[bytes]:
+    """The partition folders that hold data files, found only as far as they are asked for."""
+    holds_data = False
     with os.scandir(folder) as entries:
         for entry in entries:
             if b"=" in entry.name and entry.is_dir():
-                is_innermost = False
-                yield from _innermost_folders(entry.path)
-    if is_innermost:
+                yield from _data_folders(entry.path)
+            elif not entry.name.startswith((b".", b"_")):
+                holds_data = True
+    if holds_data:
         yield folder
 
 

@@ -66,7 +66,7 @@ def overwrite(
         )
         if files.is_on_disk(spark, path):
             overwrite_with_nothing(spark, path)
-            _write_to_disk(dealt, files.absolute_path(spark, path), list(partition_by))
+            _write_to_disk(dealt, files.disk_path(spark, path), list(partition_by))
         else:
             writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy(*partition_by).parquet(path)

@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -55,3 +56,13 @@ def tiny_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The address of `tmp_path` in a Hadoop mount table."""
+    table = f"table{uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield f"viewfs://{table}/data"
+    spark.conf.unset(link)

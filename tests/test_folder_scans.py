@@ -7,7 +7,7 @@ from spinmart.operators.joins import fits_broadcast
 from spinmart.storage import files, folder_scans
 from spinmart.storage.lake import Lake
 from spinmart.storage.small_folders import NULL_FOLDER
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of, write_files
 
 
 @pytest.fixture(params=["disk", "disk with a large file", "elsewhere"])
@@ -62,3 +62,28 @@ def test_a_short_list_of_files_does_not_make_a_table_look_small(spark, tmp_path,
     lake.replace("tall", spark.range(30_000).selectExpr("id", "id % 3 AS part"), ["part"], True)
     assert spark.table("tall").distinct().count() == 30_000
     assert not fits_broadcast(spark.table("tall"))
+
+
+def test_a_crowded_year_is_listed_by_artist_on_any_file_system(spark, tmp_path, monkeypatch):
+    rows = spark.range(140).selectExpr("id", "greatest(id - 100, 0) AS year", "id AS artist")
+    Lake(spark, str(tmp_path)).replace("uneven", rows, ["year", "artist"], many_folders=True)
+    monkeypatch.setattr(folder_scans, "MOST_DISCOVERED_FOLDERS", 2)
+    monkeypatch.setattr(files, "is_on_disk", lambda *_: False)
+
+    settings = spark.conf.getAll
+    stored = Lake(spark, str(tmp_path)).read("uneven")
+    # Spark shares out the paths that a scan starts from, and walks each of them in one task.
+    assert "InMemoryFileIndex(140 paths)" in plan_of(stored)
+    assert spark.conf.getAll == settings
+    assert_same_rows(stored, rows_of(rows))
+
+
+def test_hidden_files_and_empty_folders_add_no_rows_and_hide_no_column(spark, tmp_path, reopen):
+    rows = spark.range(4).selectExpr("id", "0 AS year", "concat('A', id) AS artist")
+    lake = Lake(spark, str(tmp_path))
+    lake.replace("untidy", rows, ["year", "artist"], many_folders=True)
+    # Made up for the test: what a stopped writer and other tools could leave behind.
+    strays = ["_temporary/0/year=0/artist=B/part-0", *(f"year={n}/.keep" for n in range(30))]
+    write_files(tmp_path / "untidy.parquet", dict.fromkeys(strays, "not Parquet"))
+    (tmp_path / "untidy.parquet/year=0/artist=gone").mkdir()
+    assert_same_rows(reopen(lake, "untidy"), rows_of(rows))

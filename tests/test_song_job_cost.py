@@ -1,7 +1,10 @@
 """What it costs to read back the song half of a lake of many song folders."""
 
-from spinmart.plans.lake import lake_song_job
+from spinmart.plans.lake import lake_song_job, run
+from spinmart.sources import feeds
+from spinmart.storage.lake import Lake
 from tests.many_artists import deliver_artists, most_tasks_in_a_stage
+from tests.support import rows_of
 
 
 def test_songs_meet_their_artists_without_a_task_per_folder(spark, tmp_path, tiny_splits):
@@ -16,3 +19,14 @@ def test_the_song_view_keeps_no_list_of_a_large_catalogs_folders_in_one_process(
     assert not any("/artist_id=" in file for file in spark.table("song_table").inputFiles())
     credited = sorted((row.song_id, row.artist_id) for row in songs.collect() if row.name)
     assert credited == sorted((f"S{n}", f"A{n}") for n in range(artists))
+
+
+def test_a_disk_behind_a_mount_table_costs_no_more_per_folder(spark, tmp_path, mounted):
+    artists = deliver_artists(spark, tmp_path, at_least=1_100)
+    run(Lake(spark, f"{mounted}/a lake"), feeds.raw_store(spark, str(tmp_path)), logs=False)
+
+    assert len([*tmp_path.glob("a lake/song_table.parquet/year=*/artist_id=*/*")]) == artists
+    songs = spark.table("song_table")
+    assert not any("/artist_id=" in file for file in songs.inputFiles())
+    expected = sorted((f"S{n}", f"A{n}") for n in range(artists))
+    assert rows_of(songs, "song_id", "artist_id") == expected
