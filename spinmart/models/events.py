next_song_transitions: put plays in order with one narrow shuffle

Symptom: On 49 MB of events the query wrote 338 MB of shuffle and read 436 MB.
Evidence: Most of it went into ordering the plays. All were shuffled once to drop repeats and again to find their successors, and the window shuffles carried extra copies of song and artist. The stage that pairs them read 135 MB.
Fix: Repeats are dropped in the sort that finds the successors, and each ordering shuffle carries song and artist once. Only crowded periods drop their repeats beforehand, so copies of one row cannot pile up in a task.
Effect: at 1 GB of input CPU 478 -> 500 s, shuffle 3.67 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 1888 -> 1679 s, shuffle 22.75 -> 14.78 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 6.96 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 540 -> 487 s, shuffle 3.72 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.predicates import present
 from spinmart.operators.joins import lookup_join
-from spinmart.operators.ordered import with_next, with_time_block
+from spinmart.operators.ordered import distinct_in_time_blocks, with_next, with_time_block
 from spinmart.storage.scratch import materialize
 
 # The pages and subscription levels that jobs give a meaning. They compare exactly.
@@ -52,7 +52,7 @@ def song_steps(events: DataFrame) -> DataFrame:
     """One row per distinct play, with the song that follows in its session; null for the last."""
     fields = ["sessionid", "ts", "song", "artist"]
     played = plays(events, *fields).select(*fields)
-    distinct_plays = with_time_block(played, ["sessionid"], "ts", fields[2:]).distinct()
+    distinct_plays = distinct_in_time_blocks(played, ["sessionid"], "ts", fields[2:])
     steps = with_next(distinct_plays, fields[:1], fields[1:], F.struct("song", "artist"), "next")
     return steps.select(
         "song",
