join_rule_comparison: match plays before making a row per rule

Symptom: On 58 MB of events and records the query wrote and read 365 MB of shuffle.
Evidence: Both sides were copied once per rule before the join. 0.9 million daily counts became 2.6 million rows, which were shuffled twice, at 134 and 137 MB.
Fix: Each daily count gets a column of matches per rule and is copied only for the final sum. One shuffle serves the exact and rounded rules, and a narrow join the title rule. Hot keys are salted in both, so on a cluster the query now needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 437 -> 352 s, shuffle 3.82 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.64 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 503 -> 214 MB; at 6 GB of input CPU 1938 -> 1121 s, shuffle 22.88 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 3.81 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 772 -> 587 MB; with hot keys, at 1 GB of input CPU 416 -> 359 s, shuffle 3.81 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 214 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions.aggregates import sum_if
@@ -10,34 +10,28 @@ from spinmart.functions.clock import date_of
 from spinmart.functions.predicates import present
 from spinmart.models.events import plays
 from spinmart.models.matching import EVENT_FIELDS, RECORD_FIELDS, Rule, match_keys
-from spinmart.operators.frames import fan_out
+from spinmart.operators.frames import fan_out, union_all
+from spinmart.operators.joins import ROWS_PER_SALT, salted_join
 from spinmart.sources import feeds
 
-_KEY = ["match_rule", "_title", "_artist", "_length"]
+_ROUNDED_KEY = ["_title", "_artist", "_seconds"]
+
+# Bounds the broadcast list of hit songs. A song beyond the list holds less than one in this many
+# plays, and is matched like any other.
+_MOST_HITS = 10_000
 
 
 def compare_rules(events: DataFrame, records: DataFrame) -> DataFrame:
     """Per rule and day, the plays that match no, one or several records.
 
-    Both sides are counted per join key first, so no pair is ever produced and a hit song is one
-    row per day.
+    Both sides are counted first, so no pair is ever produced and a hit song is one row per day.
+    That row gets a column of matches for each rule, and becomes a row per rule only to be summed.
     """
-    play_date = F.coalesce(date_of("ts").cast("string"), F.lit("unknown")).alias("play_date")
-    daily = plays(events).groupBy(play_date, *EVENT_FIELDS).count()
-    wanted = (
-        daily.select(_keys_under_every_rule(daily, EVENT_FIELDS), "play_date", "count")
-        .groupBy(*_KEY, "play_date")
-        .agg(F.sum("count").alias("count"))
-    )
-    offered = (
-        records.select(_keys_under_every_rule(records, RECORD_FIELDS))
-        .where(present(*_KEY))
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("matches"))
-    )
+    matched = _with_title_matches(_exact_and_rounded_matches(plays(events), records), records)
+    by_rule = fan_out(*({"match_rule": rule.value, "matches": F.col(rule.value)} for rule in Rule))
     matches = F.coalesce("matches", F.lit(0))
     return (
-        wanted.join(offered, _KEY, "left")
+        matched.select(by_rule, "play_date", "count")
         .groupBy("match_rule", "play_date")
         .agg(
             F.sum("count").alias("plays"),
@@ -46,14 +40,69 @@ def compare_rules(events: DataFrame, records: DataFrame) -> DataFrame:
             sum_if("count", matches > 1).alias("matched_many"),
             F.sum(F.col("count") * matches).alias("pairs"),
         )
+        .withColumn("play_date", F.coalesce(F.col("play_date").cast("string"), F.lit("unknown")))
     )
 
 
-def _keys_under_every_rule(rows: DataFrame, fields: Sequence[str]) -> Column:
-    ignored = {"_title": "", "_artist": "", "_length": 0.0}
-    return fan_out(
-        *({"match_rule": rule.value, **ignored, **match_keys(rows, fields, rule)} for rule in Rule)
+def _exact_and_rounded_matches(played: DataFrame, records: DataFrame) -> DataFrame:
+    """Daily play counts with their matches under these two rules; null for none.
+
+    Equal lengths round alike, so one shuffle of both sides by the rounded key serves both rules.
+    """
+    daily = played.groupBy(date_of("ts").alias("play_date"), *EVENT_FIELDS).count()
+    wanted = daily.select(*_keys_under_every_rule(daily, EVENT_FIELDS), "play_date", "count")
+    offered = (
+        records.where(present(*RECORD_FIELDS))
+        .groupBy(*RECORD_FIELDS)
+        .agg(F.count("*").alias("records"))
+        .select(*_keys_under_every_rule(records, RECORD_FIELDS), "records")
     )
+    by_length = Window.partitionBy(*_ROUNDED_KEY, "_salt").orderBy("_length")
+    same_length = by_length.rangeBetween(Window.currentRow, Window.currentRow)
+    any_length = by_length.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matched = _with_salt(union_all([wanted, offered]), played).select(
+        "_title",
+        "play_date",
+        "count",
+        F.sum("records").over(same_length).alias(Rule.EXACT.value),
+        F.sum("records").over(any_length).alias(Rule.ROUNDED.value),
+    )
+    return matched.where(present("count"))
+
+
+def _with_salt(sides: DataFrame, played: DataFrame) -> DataFrame:
+    """Add `_salt`, which deals out a hit song's plays and copies its records to each share.
+
+    Counting by day does not shrink a hit whose plays all differ a little in length. The hits are
+    found by hash; a song that shares a hit's hash is merely dealt out too.
+    """
+    song = F.hash(*_ROUNDED_KEY).alias("_song")
+    hits = (
+        played.select(*_keys_under_every_rule(played, EVENT_FIELDS))
+        .groupBy(song)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_song")
+        .limit(_MOST_HITS)
+    )
+    marked = sides.select("*", song).join(F.broadcast(hits), "_song", "left")
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = F.array(F.pmod(F.xxhash64("_length", "play_date"), salts))
+    copied = F.sequence(F.lit(0), salts - 1)
+    return marked.withColumn("_salt", F.explode(F.when(present("count"), dealt).otherwise(copied)))
+
+
+def _with_title_matches(wanted: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the matches by title; null for none. Any number of artists may share a title."""
+    titles = records.withColumns(match_keys(records, RECORD_FIELDS, Rule.TITLE))
+    offered = titles.groupBy("_title").agg(F.count("*").alias(Rule.TITLE.value))
+    return salted_join(wanted, offered, ["_title"], "left")
+
+
+def _keys_under_every_rule(rows: DataFrame, fields: Sequence[str]) -> list[Column]:
+    seconds = match_keys(rows, fields, Rule.ROUNDED)["_length"]
+    keys = {**match_keys(rows, fields, Rule.EXACT), "_seconds": seconds}
+    return [key.alias(name) for name, key in keys.items()]
 
 
 def join_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """What reports on the activity log send through shuffles. All songs and sessions are made up."""
 
+from functools import partial
 from itertools import pairwise
+from math import nan
 from typing import NamedTuple
 
 import pytest
@@ -8,10 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.analytics.sequences import likeliest_successors
-from spinmart.functions.clock import HOUR_MS, MINUTE_MS
+from spinmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from spinmart.models.events import song_steps
-from spinmart.operators import ordered
-from tests.support import assert_same_rows, event, events_frame, frame, rows_of
+from spinmart.operators import joins, ordered
+from spinmart.quality import match_rules
+from spinmart.quality.match_rules import compare_rules
+from tests.support import (
+    assert_same_rows,
+    event,
+    events_frame,
+    frame,
+    record,
+    records_frame,
+    rows_of,
+)
 
 
 class Shuffle(NamedTuple):
@@ -82,3 +94,59 @@ def test_transitions_pass_over_repeated_and_incomplete_plays(spark):
     alone = [event(sessionid=11, ts=1)] * 2
     assert_same_rows(likeliest_successors(events_frame(spark, rows + ignored + alone)), expected)
     assert rows_of(likeliest_successors(events_frame(spark, ignored))) == []
+
+
+@pytest.fixture
+def in_one_plan(monkeypatch):
+    """Store no side of a join, so that the plan of a result shows the shuffles of its sides."""
+    monkeypatch.setattr(joins, "_scannable", lambda rows: rows)
+
+
+def test_plays_and_records_are_not_shuffled_once_per_rule(spark, in_one_plan):
+    titles = [f"Song {n}" for n in range(100)]
+    played = [event(song=title, ts=day * DAY_MS) for title in titles for day in range(5)]
+    records = records_frame(spark, [record(title=title) for title in titles])
+    shuffles = shuffles_of(compare_rules(events_frame(spark, played), records))
+    both_sides = len(played) + len(titles)
+    assert shuffles[0].rows <= both_sides
+    assert sum(shuffle.rows for shuffle in shuffles) < 3 * both_sides
+
+
+@pytest.fixture(params=["plain", "salted"])
+def each_join_plan(request, monkeypatch):
+    if request.param == "salted":
+        request.getfixturevalue("without_broadcasts")
+        monkeypatch.setattr(match_rules, "salted_join", partial(joins.salted_join, rows_per_salt=2))
+        monkeypatch.setattr(match_rules, "ROWS_PER_SALT", 1)
+
+
+def test_rules_count_repeats_and_never_match_null(spark, each_join_plan):
+    both = [("A", "Ann", 152.5)] * 2 + [("", "", nan)]
+    both += [(None, "Ann", 152.5), ("A", None, 152.5), ("A", "Ann", None)]
+    played = both + [("A", "Ann", 153.0), ("A", "Bo", 152.5), ("B", "Bo", -0.0), ("B", "Bo", -0.4)]
+    recorded = both + [("A", "Ann", 153.4), ("A", "Ann", 152.4), ("B", "Bo", 0.0), ("C", "Bo", 1.0)]
+    rows = [event(song=song, artist=artist, length=length) for song, artist, length in played]
+    events = events_frame(spark, [*rows, event(song="D", ts=None), event(page="Home", ts=0)])
+    records = records_frame(
+        spark, [record(title=t, artist_name=a, duration=d) for t, a, d in recorded]
+    )
+    expected = [
+        ("title", "2018-11-11", 10, 1, 3, 6, 39),
+        ("exact", "2018-11-11", 10, 6, 2, 2, 6),
+        ("rounded", "2018-11-11", 10, 4, 3, 3, 12),
+        *((rule, "unknown", 1, 1, 0, 0, 0) for rule in ("title", "exact", "rounded")),
+    ]
+    assert_same_rows(compare_rules(events, records), expected)
+    unmatched = [(rule, day, count, count, 0, 0, 0) for rule, day, count, *_ in expected]
+    assert_same_rows(compare_rules(events, records_frame(spark, [])), unmatched)
+    assert rows_of(compare_rules(events_frame(spark, []), records)) == []
+
+
+def test_a_hit_whose_plays_all_differ_in_length_is_matched_in_shares(spark, in_one_plan):
+    count, shares = 3 * joins.ROWS_PER_SALT, 3
+    lengths = spark.range(count).select((200 + F.col("id") / count / 4).alias("length"))
+    events = lengths.crossJoin(events_frame(spark, [event()]).drop("length"))
+    compared = compare_rules(events, records_frame(spark, [record(duration=200.0)]))
+    assert shuffles_of(compared)[0].rows == count + shares
+    expected = [("exact", 1), ("rounded", count), ("title", count)]
+    assert rows_of(compared, "match_rule", "pairs") == expected
