stream_trending_songs: shuffle each slot count once for all its windows

Symptom: On 49 MB of events the stream wrote and read 240 MB of shuffle.
Evidence: Each six-hour count was copied into its four windows before being summed. 1.0 million counts became 3.9 million shuffled rows, or 154 MB, in the stage that also held the most memory.
Fix: The counts are shuffled once, by song, and the windows are summed along each song's slots. Counts of earlier batches are added up first, so even a hit song has at most two rows per slot. The stored tables keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 520 -> 425 s, shuffle 2.62 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1958 -> 1205 s, shuffle 14.88 -> 7.81 GB, spill 8.67 -> 0.00 GB, read 4.48 -> 4.48 GB, longest task 86 -> 19 s, peak JVM execution memory of a task 2953 -> 772 MB; with hot keys, at 1 GB of input CPU 517 -> 404 s, shuffle 2.63 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,10 +1,11 @@
 """The most played songs of sliding 24-hour windows that start every six hours."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions.clock import DAY_MS, HOUR_MS, date_of, filing_day, period_of, timestamp_of
 from spinmart.models.events import plays
+from spinmart.operators.frames import fan_out
 from spinmart.operators.ranking import top_per_group
 from spinmart.sources import feeds
 from spinmart.storage import files
@@ -37,6 +38,7 @@ def keep_trending_songs(events: DataFrame, folder: str, places: int = 5) -> Data
 
             window_days = around(filing_days(fresh, slot_day), before=1, after=0)
             earlier = counts.before(batch_id, around(window_days, before=0, after=1))
+            earlier = earlier.groupBy("slot", "song", "artist").agg(F.sum("count").alias("count"))
             ranked = _rank_windows(fresh.unionByName(earlier), places)
             affected = ranked.where(F.col("day").isin(window_days))
             overwrite_partitions(gathered(affected, "day"), ranking, "day")
@@ -47,13 +49,29 @@ def keep_trending_songs(events: DataFrame, folder: str, places: int = 5) -> Data
     return spark.read.schema(_RANKING).parquet(ranking).drop("day")
 
 
-def _rank_windows(slot_counts: DataFrame, places: int) -> DataFrame:
-    first_slots = F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot")
-    totals = (
-        slot_counts.withColumn("slot", F.explode(first_slots))
-        .groupBy("slot", "song", "artist")
-        .agg(F.sum("count").alias("plays"))
+def _window_totals(slot_counts: DataFrame) -> DataFrame:
+    """Each song's `plays` in every window that has any; `slot` is the window's first slot.
+
+    The counts are shuffled once, by song, and a window is summed onward from the earliest count in
+    it. A song has only a count or two per slot, however often it is played.
+    """
+    by_slot = Window.partitionBy("song", "artist").orderBy("slot")
+    sums = {
+        f"_plays_{ahead}": F.sum("count").over(by_slot.rangeBetween(0, ahead))
+        for ahead in range(SLOTS_PER_WINDOW)
+    }
+    summed = slot_counts.withColumns({**sums, "_previous": F.lag("slot").over(by_slot)})
+    windows = (
+        {"slot": F.col("slot") + ahead - (SLOTS_PER_WINDOW - 1), "plays": F.col(name)}
+        for ahead, name in enumerate(sums)
     )
+    totals = summed.select("song", "artist", "_previous", fan_out(*windows))
+    is_earliest = F.isnull("_previous") | (F.col("_previous") < F.col("slot"))
+    return totals.where(is_earliest).drop("_previous")
+
+
+def _rank_windows(slot_counts: DataFrame, places: int) -> DataFrame:
+    totals = _window_totals(slot_counts)
     start = timestamp_of(F.try_multiply("slot", F.lit(SLOT_MS)))
     order = [F.desc("plays"), "song", "artist"]
     best = top_per_group(totals, ["slot"], order, places, "trend_rank")

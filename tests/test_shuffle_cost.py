@@ -9,20 +9,25 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart import plain_sql
 from spinmart.analytics.sequences import likeliest_successors
 from spinmart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from spinmart.models.events import song_steps
 from spinmart.operators import joins, ordered
 from spinmart.quality import match_rules
 from spinmart.quality.match_rules import compare_rules
+from spinmart.sources import feeds
+from spinmart.streaming import trending
 from tests.support import (
     assert_same_rows,
+    deliver,
     event,
     events_frame,
     frame,
     record,
     records_frame,
     rows_of,
+    run_sql,
 )
 
 
@@ -150,3 +155,23 @@ def test_a_hit_whose_plays_all_differ_in_length_is_matched_in_shares(spark, in_o
     assert shuffles_of(compared)[0].rows == count + shares
     expected = [("exact", 1), ("rounded", count), ("title", count)]
     assert rows_of(compared, "match_rule", "pairs") == expected
+
+
+def test_slot_counts_are_not_shuffled_once_per_window(spark):
+    counts = [(slot, f"Song {n}", "Ann", n) for slot in (0, 4) for n in range(1, 2_001)]
+    slot_counts = frame(spark, "slot bigint, song string, artist string, count bigint", counts)
+    all_counts, *others = shuffles_of(trending._rank_windows(slot_counts, places=5))
+    assert all_counts.rows == len(counts)
+    assert sum(shuffle.rows for shuffle in others) < len(counts) / 5
+
+
+def test_trends_add_up_over_gaps_repeats_and_batches_without_plays(spark, tmp_path):
+    slots = {"A": [-1, 0, 0, 2, 5, 9, 14], "": [0, 3, 3, 4], "B": [-9, 1, 2, 3, 4, 5]}
+    rows = [event(song=song, ts=slot * trending.SLOT_MS) for song in slots for slot in slots[song]]
+    ignored = [event(**{name: None}) for name in ("ts", "song", "artist", "page")]
+    late = [*rows[::2], event(song="A", artist="", ts=-1)]
+    for delivery in (ignored, rows + ignored, late):
+        deliver(tmp_path, "listen_events", delivery)
+    events = feeds.read_stream(spark, str(tmp_path), "listen_events", maxFilesPerTrigger=1)
+    trends = trending.keep_trending_songs(events, str(tmp_path / "out"))
+    assert_same_rows(trends, run_sql(tmp_path, plain_sql.statement("stream_trending_songs")))
